@@ -56,14 +56,18 @@ def badge_counts(badges: DataFrame) -> DataFrame:
     return counts.select("site", "user_id", "badge_count")
 
 
-def post_reception(votes: DataFrame, comments: DataFrame) -> DataFrame:
-    """``vote_counts`` and ``comment_counts`` side by side, from a single shuffle."""
+def post_reactions(votes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Votes and comments in one table, each with what it adds to its post's counts and null for the other's."""
     flags = [F.col("vote_type_id").eqNullSafe(code).cast("int").alias(name) for name, code in VOTE_TYPES.items()]
-    reactions = votes.select(*POST_KEY, *flags).unionByName(
+    return votes.select(*POST_KEY, *flags).unionByName(
         comments.select(*POST_KEY, F.lit(1).alias("comment_count")), allowMissingColumns=True
     )
+
+
+def post_reception(votes: DataFrame, comments: DataFrame) -> DataFrame:
+    """``vote_counts`` and ``comment_counts`` side by side, from a single shuffle."""
     sums = [F.sum(name).alias(name) for name in (*VOTE_TYPES, "comment_count")]
-    return reactions.where(F.col("post_id").isNotNull()).groupBy(POST_KEY).agg(*sums)
+    return post_reactions(votes, comments).where(F.col("post_id").isNotNull()).groupBy(POST_KEY).agg(*sums)
 
 
 def post_base(posts: DataFrame, *extra: Column) -> DataFrame:

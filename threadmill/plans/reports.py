@@ -4,7 +4,7 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.sources.filesystem import escape_glob
@@ -16,11 +16,12 @@ def publish_report(report: DataFrame, output_root: str, name: str, **totals: Col
     """Write a report as JSON lines to a new folder in ``<output_root>/_reports``, log ``totals``, and return it."""
     started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     path = f"{output_root}/_reports/{name}/{started}-{uuid.uuid4().hex[:8]}"
-    summary = Observation()
-    measures = [total.alias(label) for label, total in {"rows": F.count("*"), **totals}.items()]
-    report.observe(summary, *measures).write.json(path, ignoreNullFields=False)
-    log.info("%s report: %s (%s)", name, summary.get, path)
-    return report.sparkSession.read.schema(report.schema).json(escape_glob(path))
+    report.write.json(path, ignoreNullFields=False)
+    stored = report.sparkSession.read.schema(report.schema).json(escape_glob(path))
+    if log.isEnabledFor(logging.INFO):
+        summary = stored.agg(F.count("*").alias("rows"), *(total.alias(label) for label, total in totals.items()))
+        log.info("%s report: %s (%s)", name, summary.first().asDict(), path)
+    return stored
 
 
 def publish_file_report(report: DataFrame, output_root: str) -> DataFrame:

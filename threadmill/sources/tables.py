@@ -41,6 +41,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes:
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(source)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it vanish from the plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def string_table(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
     """A table of names or paths that the application already holds."""
     arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}

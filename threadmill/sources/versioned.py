@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from threadmill.operators.ordering import first_rows
 from threadmill.sources.filesystem import create_file, escape_glob, glob
+from threadmill.sources.tables import empty_table
 
 _MARKER = "_COMMITTED"
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
@@ -45,6 +46,8 @@ class AppendTable:
         return True
 
     def _scan(self, folders: Sequence[str], schema: str | None = None) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema or self.schema)
         return self.spark.read.schema(schema or self.schema).parquet(*map(escape_glob, folders))
 
     def versions(self) -> list[int]:

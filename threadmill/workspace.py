@@ -4,12 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill.sources.filesystem import staging_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,6 +48,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Compute a micro-batch once, as a Parquet copy in ``spark`` that is removed when the block ends.
+
+    Unlike the batch itself, the copy has a known size and belongs to a session with adaptive execution.
+    """
+    with staging_folder(spark, shared_root(spark)) as folder:
+        rows.write.mode("append").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
