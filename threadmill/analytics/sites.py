@@ -80,7 +80,8 @@ def unanswered_backlog(dump: Dump) -> DataFrame:
             "quiet_until": F.coalesce(F.add_months(F.lead("month").over(calendar), -1), "month"),
         }
     )
-    months = spans.withColumn("backlog_month", F.explode(F.sequence("month", "quiet_until", F.expr("interval 1 month"))))
+    until_next_busy = F.sequence("month", "quiet_until", F.expr("interval 1 month"))
+    months = spans.withColumn("backlog_month", F.explode(until_next_busy))
     is_busy = F.col("backlog_month") == F.col("month")
     counts = [F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("asked", "answered")]
     return months.select("site", "backlog_month", *counts, "backlog")

@@ -1,9 +1,11 @@
 SELECT p.site, p.post_id, p.owner_user_id AS user_id,
     (
-        SELECT count(*) FROM post e WHERE e.site = p.site AND e.owner_user_id = p.owner_user_id AND e.created < p.created
+        SELECT count(*) FROM post e
+        WHERE e.site = p.site AND e.owner_user_id = p.owner_user_id AND e.created < p.created
     ) AS earlier_posts,
     (
-        SELECT count(badge_id) FROM badge b WHERE b.site = p.site AND b.user_id = p.owner_user_id AND awarded < p.created
+        SELECT count(badge_id) FROM badge b
+        WHERE b.site = p.site AND b.user_id = p.owner_user_id AND awarded < p.created
     ) AS earlier_badges,
     (
         SELECT count(*) FROM vote v JOIN post e USING (site, post_id)

@@ -1,5 +1,6 @@
 SELECT site, tag,
-    (row_number() OVER (PARTITION BY site, tag ORDER BY score DESC, answer_count DESC, user_id))::INTEGER AS expert_rank,
+    (row_number() OVER (PARTITION BY site, tag ORDER BY score DESC, answer_count DESC, user_id))::INTEGER
+        AS expert_rank,
     user_id, score, answer_count
 FROM (
     SELECT a.site, tag, a.owner_user_id AS user_id, sum(up - down)::BIGINT AS score, count(*) AS answer_count

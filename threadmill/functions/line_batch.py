@@ -68,6 +68,8 @@ class LineBatch:
     def values(self, attribute: str) -> pa.Array:
         """The decoded value of one attribute for each line, null where the line has none."""
         chosen = self._name == self._names.index(attribute).as_py()
+        if not chosen.any():
+            return pa.nulls(len(self._kind), self._pieces.type)
         places = np.full(len(self._kind), -1)
         places[self._line[chosen]] = self._value[chosen]
         values = self._pieces.take(pa.array(places, mask=places < 0))

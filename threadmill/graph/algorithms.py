@@ -1,4 +1,4 @@
-"""Iterative graph algorithms over a table of links between numbered nodes.
+"""Components, cores and communities of a network.
 
 Each runs until it has converged, and cuts its lineage with reliable checkpoints on the way. No step gathers a node's
 neighbours in one place: messages are combined before they are shuffled, and joins on a hub can be split.
@@ -7,42 +7,13 @@ neighbours in one place: messages are combined before they are shuffled, and joi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.graph.network import Network, both_ways, follow_labels, rename_ends
+from threadmill.graph.network import Network, both_ways, follow_labels, join_node, rename_ends
 from threadmill.operators.joins import lookup_join
 from threadmill.workspace import checkpoint, materialize
 
-_RANK_STEPS_PER_CHECKPOINT = 6
 _CORE_STEPS_PER_CHECKPOINT = 3
 
 
-def page_rank(network: Network, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
-    """The nodes with their weighted PageRank ``score`` within their site.
-
-    Every node starts with one unit, keeps what it receives, and passes on ``damping`` times that along its links.
-    Scaling the totals to 1 per site then equals spreading restarts and dead ends evenly. Once no node has more than
-    ``tolerance`` left to pass on, what is missing is at most that fraction of each single score, small ones included.
-    """
-    out_weights = network.links.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    share = damping * F.col("weight") / F.col("out_weight")
-    links = lookup_join(network.links, out_weights, ["source"]).select("source", "target", share.alias("share"))
-    links = materialize(links, "shares")
-
-    state = network.nodes.select("node", F.lit(1.0).alias("total"), F.lit(1.0).alias("recent"))
-    while True:
-        for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-            sent = lookup_join(links, state.withColumnRenamed("node", "source"), ["source"])
-            received = sent.select("target", F.col("share") * F.col("total"), F.col("share") * F.col("recent"))
-            start = network.nodes.select("node", F.lit(1.0).alias("total"), F.lit(0.0).alias("recent"))
-            state = start.union(received).groupBy("node").agg(F.sum("total").alias("total"), F.sum("recent").alias("recent"))
-        state = checkpoint(state)
-        if state.where(F.col("recent") > tolerance).isEmpty():
-            break
-    totals = network.nodes.join(state, "node")
-    site_totals = totals.groupBy("site").agg(F.sum("total").alias("site_total"))
-    score = F.col("total") / F.col("site_total")
-    return lookup_join(totals, site_totals, ["site"]).select("site", "name", score.alias("score"))
-
-
 def components(network: Network) -> DataFrame:
     """The nodes with a ``label`` that is equal exactly within a connected component.
 
@@ -57,8 +28,7 @@ def components(network: Network) -> DataFrame:
         lower_end = F.when(source_hash < target_hash, F.col("source")).otherwise(F.col("target"))
         choice = F.min_by(lower_end, F.least(source_hash, target_hash))
         steps.append(checkpoint(both_ways(links).groupBy(F.col("source").alias("node")).agg(choice.alias("label"))))
-        between_groups = rename_ends(links, steps[-1]).where(F.col("source") != F.col("target"))
-        ordered = between_groups.select(F.least("source", "target"), F.greatest("source", "target"))
+        ordered = rename_ends(links, steps[-1]).select(F.least("source", "target"), F.greatest("source", "target"))
         links = checkpoint(ordered.toDF("source", "target").distinct())
     return follow_labels(network.nodes, steps)
 
@@ -71,15 +41,15 @@ def core_numbers(network: Network) -> DataFrame:
     so even a hub's window has fewer than sqrt(4 * links) rows.
     """
     links = materialize(both_ways(network.links.select("source", "target")).distinct(), "neighbours")
-    degrees = links.groupBy("source").agg(F.count("*").alias("estimate"))
+    degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("estimate"))
     at_least = F.sum("count").over(Window.partitionBy("target").orderBy(F.desc("estimate")))
 
     estimates, previous_sum, current_sum = degrees, -1, 0
     while current_sum != previous_sum:
         for _ in range(_CORE_STEPS_PER_CHECKPOINT):
-            heard = lookup_join(links, estimates, ["source"]).groupBy("target", "estimate").count()
-            supported = heard.select(F.col("target").alias("source"), F.least("estimate", at_least).alias("estimate"))
-            estimates = supported.groupBy("source").agg(F.max("estimate").alias("estimate"))
+            heard = join_node(links, "source", estimates).groupBy("target", "estimate").count()
+            supported = heard.select(F.col("target").alias("node"), F.least("estimate", at_least).alias("estimate"))
+            estimates = supported.groupBy("node").agg(F.max("estimate").alias("estimate"))
         estimates = checkpoint(estimates)
         previous_sum, current_sum = current_sum, estimates.agg(F.sum("estimate")).first()[0]
     with_degree = network.nodes.join(degrees.toDF("node", "neighbour_count"), "node")
@@ -106,30 +76,24 @@ def communities(network: Network, min_gain: float = 0.001) -> DataFrame:
         if step.groupBy("site").agg(F.sum("gain").alias("gain")).where(F.col("gain") >= min_gain).isEmpty():
             return follow_labels(nodes, steps)
         groups = step.groupBy(F.col("label").alias("node"), "site", "site_volume").agg(F.sum("volume").alias("volume"))
-        between_groups = rename_ends(links, step).where(F.col("source") != F.col("target"))
-        links = checkpoint(between_groups.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        links = checkpoint(rename_ends(links, step).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
 def _choose_mergers(links: DataFrame, groups: DataFrame) -> DataFrame:
     """Every community with the ``label`` of the one that it joins, or its own, and the ``gain`` of joining."""
-    own = groups.select(F.col("node").alias("source"), "volume", "site_volume")
-    other = groups.select(F.col("node").alias("target"), F.col("volume").alias("other_volume"))
+    own = groups.select("node", "volume", "site_volume")
+    other = groups.select("node", F.col("volume").alias("other_volume"))
     by_chance = F.col("volume") / F.col("site_volume") * F.col("other_volume")
     gain = 2 * (F.col("weight") - by_chance) / F.col("site_volume")
     is_larger = F.array("other_volume", "target") > F.array("volume", "source")
+    offer = F.struct(gain.alias("gain"), F.col("target").alias("label"), is_larger.alias("larger"))
     wishes = checkpoint(
-        lookup_join(lookup_join(links, own, ["source"]), other, ["target"])
+        join_node(join_node(links, "source", own), "target", other)
         .where(gain > 0)
         .groupBy(F.col("source").alias("node"))
-        .agg(F.max(F.struct(gain.alias("gain"), F.col("target").alias("label"), is_larger.alias("larger"))).alias("best"))
+        .agg(F.max(offer).alias("best"))
         .where("best.larger")
         .select("node", "best.label", "best.gain")
     )
-    granted = lookup_join(wishes, wishes.select(F.col("node").alias("label")), ["label"], "left_anti")
+    granted = join_node(wishes, "label", wishes.select("node"), "left_anti")
     return groups.join(granted, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
-
-def name_groups(labelled: DataFrame, name: str, size: str) -> DataFrame:
-    """Add to labelled nodes the smallest name in their group, and the group's size."""
-    groups = labelled.groupBy("label").agg(F.min("name").alias(name), F.count("*").alias(size))
-    return lookup_join(labelled, groups, ["label"])

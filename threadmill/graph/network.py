@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import lookup_join
-from threadmill.operators.ordering import number_rows
 from threadmill.workspace import checkpoint, materialize
 
 
@@ -21,9 +20,9 @@ class Network:
     def from_pairs(cls, pairs: DataFrame, source: str, target: str, weight: str) -> "Network":
         """Number the ends of a table of distinct pairs. Equal names on two sites become two nodes."""
         named = checkpoint(pairs.select("site", source, target, F.col(weight).alias("weight")))
-        names = named.select(F.explode(F.array(source, target)).alias("name"), "site").distinct()
-        numbered = number_rows(names, [], ["site", "name"], "node")
-        nodes = materialize(numbered.select("node", "site", "name"), "nodes")
+        names = named.select("site", F.explode(F.array(source, target)).alias("name")).distinct()
+        numbered = names.sortWithinPartitions("name", "site").select(F.monotonically_increasing_id().alias("node"), "*")
+        nodes = materialize(numbered, "nodes")
         for end, column in (("source", source), ("target", target)):
             named = lookup_join(named, nodes.toDF(end, "site", column), [column, "site"])
         return cls(nodes, materialize(named.select("source", "target", "weight"), "links"))
@@ -31,15 +30,25 @@ class Network:
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Every link and its reverse."""
-    return links.union(links.select("target", "source", *links.columns[2:]))
+    ends = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
+    return links.select(ends, *links.columns[2:])
+
+
+def join_node(rows: DataFrame, column: str, nodes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the row of ``nodes`` whose ``node`` is in ``column``.
+
+    Comparing the complements serves the purpose of the hash in ``lookup_join``: it keeps a hub's rows splittable.
+    """
+    same_node = F.bitwise_not(column) == F.bitwise_not("_node")
+    return rows.join(nodes.withColumnRenamed("node", "_node"), same_node, how).drop("_node")
 
 
 def rename_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of every link with the ``label`` of their ``node``. Nodes without one stay as they are."""
+    """Replace both ends of every link with the ``label`` of their ``node``, and drop the links within a label."""
     for end in ("source", "target"):
-        labelled = lookup_join(links, labels.select(F.col("node").alias(end), "label"), [end], "left")
-        links = labelled.withColumn(end, F.coalesce("label", end)).select(links.columns)
-    return links
+        links = join_node(links, end, labels.select("node", F.col("label").alias(f"new_{end}")))
+    renamed = links.withColumns({"source": F.col("new_source"), "target": F.col("new_target")})
+    return renamed.drop("new_source", "new_target").where(F.col("source") != F.col("target"))
 
 
 def follow_labels(nodes: DataFrame, steps: list[DataFrame]) -> DataFrame:
@@ -47,8 +56,17 @@ def follow_labels(nodes: DataFrame, steps: list[DataFrame]) -> DataFrame:
 
     The steps shrink, so they are chained from the last to the first and the nodes are joined only once.
     """
-    chained = nodes.select("node", F.col("node").alias("label")).limit(0)
-    for step in reversed(steps):
-        onward = lookup_join(step.select("node", "label"), chained.toDF("label", "final"), ["label"], "left")
-        chained = onward.select("node", F.coalesce("final", "label").alias("label"))
-    return nodes.join(chained, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    chained = None
+    for step in reversed([nodes.withColumn("label", F.col("node")), *steps]):
+        if chained is not None:
+            onward = join_node(step, "label", chained.select("node", F.col("label").alias("final")), "left")
+            step = onward.withColumn("label", F.coalesce("final", "label")).drop("final")
+        chained = step
+    return chained
+
+
+def name_groups(labelled: DataFrame, name: str, size: str) -> DataFrame:
+    """Add to labelled nodes the smallest name in their group, and the group's size."""
+    labelled = checkpoint(labelled)
+    groups = labelled.groupBy(F.col("label").alias("node")).agg(F.min("name").alias(name), F.count("*").alias(size))
+    return join_node(labelled, "label", groups)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.graph import algorithms
-from threadmill.graph.network import Network
+from threadmill.graph.network import Network, name_groups
+from threadmill.graph.ranking import page_rank
 from threadmill.model import Dump
 from threadmill.operators import views
-from threadmill.workspace import checkpoint
 
 _PAIR = ["site", "asker_id", "answerer_id"]
 
@@ -36,13 +36,12 @@ def answer_network(dump: Dump) -> Network:
 
 def expertise_rank(dump: Dump) -> DataFrame:
     """Each linked user's PageRank, so that answering someone who answers others counts for more."""
-    return algorithms.page_rank(answer_network(dump)).select("site", F.col("name").alias("user_id"), "score")
+    return page_rank(answer_network(dump)).select("site", F.col("name").alias("user_id"), "score")
 
 
 def user_components(dump: Dump) -> DataFrame:
     """Each linked user's connected group, named after its smallest user id."""
-    labelled = checkpoint(algorithms.components(answer_network(dump)))
-    named = algorithms.name_groups(labelled, "component_id", "component_size")
+    named = name_groups(algorithms.components(answer_network(dump)), "component_id", "component_size")
     return named.select("site", F.col("name").alias("user_id"), "component_id", "component_size")
 
 

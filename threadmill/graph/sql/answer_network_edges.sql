@@ -5,5 +5,6 @@ WITH edge AS (
     WHERE a.post_type_id = '2' AND a.owner_user_id <> q.owner_user_id GROUP BY ALL
 )
 SELECT *,
-    EXISTS (FROM edge r WHERE r.site = e.site AND r.asker_id = e.answerer_id AND r.answerer_id = e.asker_id) AS is_mutual
+    EXISTS (FROM edge r WHERE r.site = e.site AND r.asker_id = e.answerer_id AND r.answerer_id = e.asker_id)
+        AS is_mutual
 FROM edge e

@@ -57,7 +57,9 @@ def classifier_quality(scored: DataFrame, label: str) -> DataFrame:
         .withColumn("beaten", F.sum(negatives).over(Window.partitionBy("is_test").orderBy("step")) - negatives / 2)
     )
     area = F.try_divide(F.sum(positives * F.col("beaten")), F.sum(positives).cast("double") * F.sum(negatives))
-    return steps.agg(F.sum(positives + negatives).alias("test_rows"), F.sum(positives).alias("positives"), area.alias("auc"))
+    return steps.agg(
+        F.sum(positives + negatives).alias("test_rows"), F.sum(positives).alias("positives"), area.alias("auc")
+    )
 
 
 def classify(examples: DataFrame, label: str, output_root: str) -> DataFrame:
@@ -75,7 +77,7 @@ def classify(examples: DataFrame, label: str, output_root: str) -> DataFrame:
 
 
 def regress(examples: DataFrame, label: str, output_root: str) -> DataFrame:
-    """Fit a linear regression in one pass and score all rows. The model and an error report go below ``output_root``."""
+    """Fit a linear regression and score all rows. The model and an error report go below ``output_root``."""
     examples = checkpoint(examples)
     training = _training_rows(examples, label)
     if training is None:

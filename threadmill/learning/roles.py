@@ -11,6 +11,7 @@ from threadmill.operators.features import badge_counts
 from threadmill.workspace import checkpoint
 
 TRAITS = ["question_count", "answer_count", "upvotes", "badge_count"]
+_ATTEMPTS = 10
 
 
 def author_traits(dump: Dump) -> DataFrame:
@@ -29,18 +30,28 @@ def author_traits(dump: Dump) -> DataFrame:
     )
 
 
-def cluster_authors(dump: Dump, roles: int = 5, seed: int = 1) -> DataFrame:
+def _centres(points: DataFrame, roles: int) -> list[list[float]]:
+    """The cluster centres of distinct points with weights. A fit that leaves a cluster empty is tried anew."""
+    few = points.take(roles + 1)
+    if len(few) <= roles:
+        return [row.point for row in few]
+    weighted = points.select(array_to_vector("point").alias("features"), "count")
+    for seed in range(_ATTEMPTS):
+        model = KMeans(k=roles, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(weighted)
+        if sum(size > 0 for size in model.summary.clusterSizes) == roles:
+            break
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def cluster_authors(dump: Dump, roles: int = 5) -> DataFrame:
     """The authors of all sites with their ``cluster_no``, numbered from the least to the most active role.
 
     Most authors have the same few small counts, so the model is fitted to the distinct points with their weights.
     """
-    point = array_to_vector(F.array(*map(F.log1p, TRAITS))).alias("features")
+    point = [F.log1p(trait) for trait in TRAITS]
     authors = checkpoint(author_traits(dump))
-    points = checkpoint(authors.groupBy(TRAITS).count().sortWithinPartitions(TRAITS))
-    if points.isEmpty():
-        return authors.withColumn("cluster_no", F.lit(0))
-    model = KMeans(k=roles, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(points.select(point, "count"))
-    activity = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
-    role_of_cluster = F.lit([sorted(activity).index(level) for level in activity])
-    clustered = model.transform(authors.select("*", point))
-    return clustered.select(*authors.columns, role_of_cluster[F.col("prediction")].alias("cluster_no"))
+    distinct = authors.groupBy(TRAITS).count().sortWithinPartitions(TRAITS)
+    centres = sorted(_centres(checkpoint(distinct.select(F.array(*point).alias("point"), "count")), roles), key=sum)
+    distances = F.array(*(sum((own - mean) ** 2 for own, mean in zip(point, centre)) for centre in centres))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(0)
+    return authors.withColumn("cluster_no", nearest.cast("int"))

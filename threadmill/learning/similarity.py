@@ -79,5 +79,6 @@ def similar_sets(
 def similar_answerers(dump: Dump, min_tags: int = 5, threshold: float = 0.4, peers: int = 5) -> DataFrame:
     """For each answerer with at least ``min_tags`` tags, the peers on the site who answer the most similar tags."""
     answers = views.answers(dump.posts).where(F.col("user_id").isNotNull())
-    sets = views.by_tag(views.with_question(answers, dump.posts)).groupBy(USER_KEY).agg(F.collect_set("tag").alias("tags"))
+    answered_tags = views.by_tag(views.with_question(answers, dump.posts))
+    sets = answered_tags.groupBy(USER_KEY).agg(F.collect_set("tag").alias("tags"))
     return similar_sets(sets.where(F.size("tags") >= min_tags), threshold, peers)

@@ -57,7 +57,8 @@ def best_outcomes(asked: DataFrame, chances: DataFrame, count: int) -> DataFrame
         .groupBy(*POST_KEY, "outcome")
         .agg(F.max("score").alias("score"))
     )
-    return first_rows(scores, POST_KEY, best_first, count, "choice_no").select("site", "post_id", "choice_no", "outcome")
+    chosen = first_rows(scores, POST_KEY, best_first, count, "choice_no")
+    return chosen.select("site", "post_id", "choice_no", "outcome")
 
 
 def recommend_answerers(
@@ -83,6 +84,6 @@ def suggest_tags(dump: Dump, test_from: date = date(2023, 7, 1), count: int = 3)
     """Tags for each question from ``test_from`` on, judged by its title and learned only from earlier questions."""
     is_new = F.col("created").cast("date") >= F.lit(test_from)
     asked = views.questions(dump.posts).withColumn("cues", word_list("title"))
-    cases = views.by_tag(asked.where(~is_new)).select("site", "cues", F.col("tag").alias("outcome"), F.lit(1).alias("weight"))
+    cases = views.by_tag(asked.where(~is_new)).withColumns({"outcome": F.col("tag"), "weight": F.lit(1)})
     chances = learn_chances(cases, prior_weight=5)
     return best_outcomes(asked.where(is_new), chances, count).withColumnRenamed("outcome", "tag")

@@ -83,6 +83,16 @@ DUMP_TABLES = (POSTS, USERS, VOTES, COMMENTS, BADGES)
 DUMP_FILES = [table.file_name for table in DUMP_TABLES]
 DUMP_ATTRIBUTES = list(dict.fromkeys(attribute for table in DUMP_TABLES for attribute in table.columns))
 
+# The attributes of each file that are loaded, and those among them that the feature table needs.
+ALL_INPUTS = {table.file_name: list(table.columns) for table in DUMP_TABLES}
+FEATURE_INPUTS = {
+    "Posts.xml": ["Id", "PostTypeId", "ParentId", "CreationDate", "ViewCount", "OwnerUserId", "Tags"],
+    "Users.xml": ["Id", "Reputation", "CreationDate", "LastAccessDate"],
+    "Votes.xml": ["PostId", "VoteTypeId"],
+    "Comments.xml": ["PostId"],
+    "Badges.xml": ["Id", "UserId"],
+}
+
 # Values of PostTypeId and VoteTypeId in the dump format.
 QUESTION, ANSWER = "1", "2"
 ACCEPTANCE_VOTE, UPVOTE, DOWNVOTE = "1", "2", "3"
@@ -123,9 +133,11 @@ class Dump:
 
     def union(self, other: "Dump") -> "Dump":
         """The sites of two separately loaded dumps together."""
-        return Dump(
-            lambda table: self.read(table).select(table.column_names).union(other.read(table).select(table.column_names))
-        )
+
+        def read(table: DumpTable) -> DataFrame:
+            return self.read(table).select(table.column_names).union(other.read(table).select(table.column_names))
+
+        return Dump(read)
 
     @property
     def posts(self) -> DataFrame:

@@ -4,16 +4,19 @@ The XML is by far the largest input, and most of it is text that no table needs.
 therefore all cut from the parsed copy, never from another pass over the XML.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.xml import ENVELOPE, MALFORMED, RECORD
-from threadmill.model import DUMP_ATTRIBUTES, DUMP_FILES, Dump, DumpTable
+from threadmill.model import ALL_INPUTS, DUMP_ATTRIBUTES, DUMP_FILES, Dump, DumpTable
 from threadmill.operators.xml_lines import FILE_KEY, parse_lines, records, with_line_numbers
 from threadmill.workspace import checkpoint, materialize
 
+Inputs = Mapping[str, Sequence[str]]
+
 
 def table_records(lines: DataFrame, table: DumpTable) -> DataFrame:
     """The records of one kind of file, straight from XML lines, with the table's columns and ``line_id``."""
@@ -21,10 +24,16 @@ def table_records(lines: DataFrame, table: DumpTable) -> DataFrame:
     return records(own_lines, list(table.columns)).toDF("site", "line_id", *table.columns.values())
 
 
-def parse_dump_lines(lines: DataFrame) -> DataFrame:
-    """Parse the lines of the five dump files, with the attributes of all five tables. Other files are left out."""
+def parse_dump_lines(lines: DataFrame, inputs: Inputs = ALL_INPUTS) -> DataFrame:
+    """Parse the lines of the five dump files. Attributes that ``inputs`` does not ask of a file stay null."""
     known = lines.where(F.col("file_name").isin(DUMP_FILES)).select(*FILE_KEY, "line_id", "line_text")
-    return parse_lines(known, DUMP_ATTRIBUTES)
+
+    def where_wanted(attribute: str) -> Column:
+        files = [file_name for file_name, attributes in inputs.items() if attribute in attributes]
+        return F.when(F.col("file_name").isin(files), F.col(attribute))
+
+    spared = {name for file_name in DUMP_FILES for name in ALL_INPUTS[file_name] if name not in inputs[file_name]}
+    return parse_lines(known, DUMP_ATTRIBUTES).withColumns({name: where_wanted(name) for name in spared})
 
 
 def table_rows(parsed: DataFrame, table: DumpTable) -> DataFrame:
@@ -67,9 +76,9 @@ class Delivery:
     files: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "Delivery":
+    def from_lines(cls, lines: DataFrame, inputs: Inputs = ALL_INPUTS) -> "Delivery":
         """Parse a table of lines. A file is present if it has any line."""
-        parsed = materialize(parse_dump_lines(lines), "parsed")
+        parsed = materialize(parse_dump_lines(lines, inputs), "parsed")
         return cls(parsed, checkpoint(line_counts(parsed)))
 
     @property

@@ -98,6 +98,6 @@ def site_locations(spark: SparkSession, data_dir: str, stop_prefix: str = STOP_P
 
 def dump_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites are listed, downloaded and unpacked, and which of their files are missing."""
-    large, small = (read_table(spark, data_dir, name).select(xml_lines.FILE_KEY) for name in ("dump_lines", "dump_files"))
+    large, small = (read_table(spark, data_dir, name) for name in ("dump_lines", "dump_files"))
     entries, archives = read_table(spark, data_dir, "site_manifest"), read_table(spark, data_dir, "dump_archives")
-    return manifest.site_readiness(entries, archives, large.union(small))
+    return manifest.site_readiness(entries, archives, large.unionByName(small, allowMissingColumns=True))

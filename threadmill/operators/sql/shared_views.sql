@@ -48,8 +48,12 @@ votes_of AS (
         count(*) FILTER (vote_type_id = '3') AS downvotes
     FROM qa_votes WHERE post_id IS NOT NULL GROUP BY ALL
 ),
-comments_of AS (SELECT site, post_id, count(*) AS comment_count FROM qa_comments WHERE post_id IS NOT NULL GROUP BY ALL),
-badges_of AS (SELECT site, user_id, count(badge_id) AS badge_count FROM qa_badges WHERE user_id IS NOT NULL GROUP BY ALL),
+comments_of AS (
+    SELECT site, post_id, count(*) AS comment_count FROM qa_comments WHERE post_id IS NOT NULL GROUP BY ALL
+),
+badges_of AS (
+    SELECT site, user_id, count(badge_id) AS badge_count FROM qa_badges WHERE user_id IS NOT NULL GROUP BY ALL
+),
 received AS (
     SELECT post.*, coalesce(acceptance, 0) > 0 AS accepted, coalesce(upvotes, 0) AS up, coalesce(downvotes, 0) AS down,
         coalesce(comment_count, 0) AS comments

@@ -8,17 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.model import DUMP_FILES, FEATURE_TYPES, POSTS, Dump
+from threadmill.model import DUMP_FILES, FEATURE_INPUTS, FEATURE_TYPES, POSTS, Dump
 from threadmill.operators.delivery import Delivery, complete_sites, expected_files
 from threadmill.operators.features import authors, feature_layout, join_features, post_base, post_features
-from threadmill.operators.joins import only_sites
+from threadmill.operators.joins import only_sites, site_filter
 from threadmill.operators.manifest import build_manifest, listed_sites
 from threadmill.operators.ordering import number_rows
 from threadmill.operators.xml_lines import FILE_KEY
 from threadmill.plans.reports import log, publish_file_report, publish_report
 from threadmill.sources import csv_files
 from threadmill.sources.archives import list_archives, unpack_archives
-from threadmill.sources.dump_folders import list_dump_files, list_site_folders, read_delivery
+from threadmill.sources.dump_folders import find_dumps, read_delivery
 from threadmill.workspace import checkpoint, run_together
 
 ON_MISSING = ("skip", "fail", "empty")
@@ -44,9 +44,10 @@ def publish_manifest(pages: DataFrame, base_url: str, path: str) -> DataFrame:
 
 def export_sites(dump: Dump, output_root: str, without_posts: DataFrame | None = None) -> None:
     """Replace the export of each site with posts in ``dump``, and empty that of each site in ``without_posts``."""
-    csv_files.write_site_features(post_features(dump), output_root)
+    writes = [lambda: csv_files.write_site_features(post_features(dump), output_root)]
     if without_posts is not None:
-        csv_files.write_empty_sites(without_posts, output_root)
+        writes.append(lambda: csv_files.write_empty_sites(without_posts, output_root))
+    run_together(dump.posts.sparkSession, *writes)
 
 
 def sites_without_posts(delivery: Delivery, sites: DataFrame) -> DataFrame:
@@ -77,18 +78,17 @@ def convert_dumps(
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
-    files = list_dump_files(spark, input_root)
-    if sites is None:
-        sites = list_site_folders(spark, input_root)
-    else:
-        sites = checkpoint(sites.select("site").distinct())
-        files = files.join(sites, "site", "left_semi")
+    files, sites = find_dumps(spark, input_root, sites)
     if on_missing == "fail":
         _require_all_files(files, sites)
     converted = files.select("site").distinct() if on_missing == "empty" else complete_sites(files)
-    delivery = read_delivery(files, converted, layout)
-    export_sites(delivery.dump, output_root, sites_without_posts(delivery, converted))
-    return Conversion(publish_file_report(delivery.file_report(sites), output_root))
+    delivery = read_delivery(files, converted, layout, FEATURE_INPUTS)
+    _, report = run_together(
+        spark,
+        lambda: export_sites(delivery.dump, output_root, sites_without_posts(delivery, converted)),
+        lambda: publish_file_report(delivery.file_report(sites), output_root),
+    )
+    return Conversion(report)
 
 
 def convert_listed_dumps(
@@ -105,12 +105,12 @@ def convert_listed_dumps(
     return convert_dumps(spark, input_root, output_root, sites, layout, on_missing)
 
 
-def _archive_outcomes(sites: DataFrame, members: DataFrame) -> DataFrame:
+def _archive_outcomes(sites: DataFrame, archives: DataFrame, members: DataFrame) -> DataFrame:
     """Whether each site was ``converted``, or its archive ``absent``, ``unreadable``, ``unsafe`` or ``incomplete``."""
     complete = F.count_if(F.col("member_path").isin(DUMP_FILES)) == len(DUMP_FILES)
     status = F.max("status")
     outcome = F.when(status != "ok", status).when(complete, "converted").otherwise("incomplete")
-    opened = members.groupBy("site").agg(outcome.alias("outcome"))
+    opened = archives.select("site").join(members, "site", "left").groupBy("site").agg(outcome.alias("outcome"))
     return sites.join(opened, "site", "left").fillna({"outcome": "absent"})
 
 
@@ -123,17 +123,19 @@ def convert_archives(
     """
     spark = manifest.sparkSession
     sites = checkpoint(listed_sites(manifest, stop_prefix))
-    members = unpack_archives(list_archives(spark, archive_root).join(sites, "site", "left_semi"), unpack_root)
+    archives = site_filter(sites)(list_archives(spark, archive_root))
+    members = unpack_archives(archives, unpack_root)
     files = members.select("site", F.col("member_path").alias("file_name"), "path")
     files = files.where(F.col("file_name").isin(DUMP_FILES))
     converted = complete_sites(files)
-    delivery = read_delivery(files, converted)
-    export_sites(delivery.dump, output_root, sites_without_posts(delivery, converted))
+    delivery = read_delivery(files, converted, inputs=FEATURE_INPUTS)
+    outcomes = _archive_outcomes(sites, archives, members)
     set_aside = F.count_if(F.col("outcome") != "converted")
-    reports = run_together(
+    _, *reports = run_together(
         spark,
+        lambda: export_sites(delivery.dump, output_root, sites_without_posts(delivery, converted)),
         lambda: publish_file_report(delivery.file_report(delivery.sites()), output_root),
-        lambda: publish_report(_archive_outcomes(sites, members), output_root, "sites", set_aside=set_aside),
+        lambda: publish_report(outcomes, output_root, "sites", set_aside=set_aside),
         lambda: publish_report(delivery.malformed_lines(), output_root, "skipped_lines"),
     )
     return Conversion(*reports)

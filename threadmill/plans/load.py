@@ -12,7 +12,7 @@ from threadmill.operators.xml_lines import rejected_lines
 from threadmill.plans.reports import publish_file_report, publish_report
 from threadmill.sources.csv_files import read_features
 from threadmill.sources.filesystem import escape_glob
-from threadmill.sources.site_partitions import replace_sites, site_writer
+from threadmill.sources.site_partitions import replace_sites, write_sites
 from threadmill.sources.tables import table_path
 from threadmill.workspace import run_together
 
@@ -28,15 +28,17 @@ TYPED_COLUMNS = {
 def load_tables(delivery: Delivery, sites: DataFrame, data_dir: str) -> DataFrame:
     """Store a delivery as the five tables of a data folder, and return the report on the files of ``sites``.
 
-    The rows of ``sites`` are replaced in every table, and in ``malformed_lines``, which keeps the damaged lines.
+    The rows of each delivered site are replaced in every table, and in ``malformed_lines``, which keeps the damaged
+    lines. A site without any of the five files is only reported.
     """
+    delivered = delivery.sites()
 
     def store(table: DumpTable) -> None:
         rows = delivery.dump.read(table).select(table.column_names)
-        replace_sites(rows, sites, table_path(data_dir, table.stored_name))
+        replace_sites(rows, delivered, table_path(data_dir, table.stored_name))
 
     def quarantine() -> None:
-        replace_sites(delivery.malformed_lines(), sites, table_path(data_dir, "malformed_lines"))
+        replace_sites(delivery.malformed_lines(), delivered, table_path(data_dir, "malformed_lines"))
 
     run_together(sites.sparkSession, quarantine, *(partial(store, table) for table in DUMP_TABLES))
     return publish_file_report(delivery.file_report(sites), data_dir)
@@ -58,7 +60,7 @@ def load_typed_features(spark: SparkSession, export_root: str, path: str) -> Dat
     typed = {name: convert(name) for name, convert in TYPED_COLUMNS.items()}
     failed = [F.when(F.col(name).isNotNull() & value.isNull(), name) for name, value in typed.items()]
     rows = features.withColumns({**typed, "unconverted": F.array_compact(F.array(*failed)), "site": F.col("SourceId")})
-    site_writer(rows).parquet(path)
+    write_sites(rows, path)
 
     table = spark.read.schema(rows.schema).parquet(escape_glob(path))
     counts = table.agg(*(F.count_if(F.array_contains("unconverted", name)).alias(name) for name in TYPED_COLUMNS))

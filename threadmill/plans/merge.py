@@ -34,13 +34,9 @@ def post_changes(posts: DataFrame, lines: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in POST_VALUES))
-    return (
-        _pair_versions(posts, lines)
-        .where(~old.eqNullSafe(new))
-        .select(
-            "site", "post_id", change.alias("change_type"), F.when(change == "changed", differing).alias("changed_columns")
-        )
-    )
+    changed_columns = F.when(change == "changed", differing).alias("changed_columns")
+    changes = _pair_versions(posts, lines).where(~old.eqNullSafe(new))
+    return changes.select("site", "post_id", change.alias("change_type"), changed_columns)
 
 
 class PostStore:

@@ -7,7 +7,7 @@ written to a new folder in the session's shared folder, and the result is read b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.model import POSTS
+from threadmill.model import FEATURE_INPUTS, POSTS
 from threadmill.operators import features, xml_lines
 from threadmill.operators.delivery import Delivery
 from threadmill.operators.manifest import listed_sites
@@ -16,14 +16,12 @@ from threadmill.plans.site_export import SiteExport
 from threadmill.settings import BASE_URL, STOP_PREFIX
 from threadmill.sources import archives, csv_files, dump_folders
 from threadmill.sources.tables import read_dump, read_table
-from threadmill.workspace import materialize, run_together, scratch_path
+from threadmill.workspace import run_together, scratch_path
 
 
 def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post of all sites with its author's details and its counts, also exported as one CSV data set."""
-    table = materialize(features.post_features(read_dump(spark, data_dir)), "features")
-    csv_files.write_features(table, scratch_path(spark, "export"))
-    return table
+    return csv_files.write_features(features.post_features(read_dump(spark, data_dir)), scratch_path(spark, "export"))
 
 
 def dump_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,7 @@ def archives_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_in_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete site's features in the order of its posts file, also written as one file per site."""
-    delivery = Delivery.from_lines(read_table(spark, data_dir, "dump_lines"))
+    delivery = Delivery.from_lines(read_table(spark, data_dir, "dump_lines"), FEATURE_INPUTS)
     return convert.export_in_source_order(delivery, scratch_path(spark, "export"))
 
 
@@ -94,7 +92,7 @@ def site_output_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     export = SiteExport(spark, scratch_path(spark, "export"))
     delivery, _ = run_together(
         spark,
-        lambda: Delivery.from_lines(read_table(spark, data_dir, "dump_lines")),
+        lambda: Delivery.from_lines(read_table(spark, data_dir, "dump_lines"), FEATURE_INPUTS),
         lambda: export.add_unfinished(read_dump(spark, data_dir)),
     )
     export.refresh(delivery)

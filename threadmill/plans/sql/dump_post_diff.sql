@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT site, post_id,
-        CASE WHEN o.post_id IS NULL THEN 'added' WHEN n.post_id IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+        CASE WHEN o.post_id IS NULL THEN 'added' WHEN n.post_id IS NULL THEN 'removed' ELSE 'changed' END
+            AS change_type,
         concat_ws(',',
             if(o.post_type_id IS DISTINCT FROM n.post_type_id, 'post_type_id', NULL),
             if(o.parent_id IS DISTINCT FROM n.parent_id, 'parent_id', NULL),

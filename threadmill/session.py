@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit the jobs. Any other Spark 4.1 session works as well."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,14 +13,46 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_overrides: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("threadmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change performance settings for one step. The session's own return when the last such step has ended."""
+    with _overrides_lock:
+        for key, value in settings.items():
+            original, users = _overrides.get((spark, key)) or (spark.conf.get(key, None), 0)
+            _overrides[spark, key] = original, users + 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for key in settings:
+                original, users = _overrides.pop((spark, key))
+                if users > 1:
+                    _overrides[spark, key] = original, users - 1
+                elif original is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, original)
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """While a reader is opened, list its many folders with one task per core instead of one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -1,45 +1,49 @@
 """Feature tables and manifests as standard CSV: a header, doubled quotes, and nothing trimmed.
 
-CSV cannot tell the empty string from null; both are written as an empty field and read back as null.
+The per-site exports write both the empty string and null as an empty field, which is read back as null.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.model import FEATURE_COLUMNS, FEATURE_SCHEMA
+from threadmill.session import quick_listing
 from threadmill.sources.filesystem import escape_glob, qualify
 from threadmill.sources.named_files import write_ordered_files
-from threadmill.sources.site_partitions import site_writer
+from threadmill.sources.site_partitions import write_sites
 from threadmill.sources.tables import string_table
 
 # The header of a manifest file, and the columns it stands for.
 MANIFEST_HEADER = {"Download Links": "download_link", "Platform Name": "platform_name"}
 
 _WRITE = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_READ = {"escape": '"', "header": "true", "multiLine": "true"}
+_READ = {"escape": '"', "charToEscapeQuoteEscaping": '"', "header": "true", "multiLine": "true"}
 
 
 def _csv_line(columns: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*columns), _WRITE)
 
 
-def write_features(features: DataFrame, path: str) -> None:
-    """Write all sites as one new CSV data set."""
-    features.select(FEATURE_COLUMNS).write.options(**_WRITE).csv(path, header=True)
+def write_features(features: DataFrame, path: str) -> DataFrame:
+    """Write all sites as one new CSV data set, and return it. The empty string is quoted, so nothing is lost."""
+    features.select(FEATURE_COLUMNS).write.options(**_WRITE).csv(path, header=True, emptyValue='""')
+    # Spark keeps a quoted empty field only if some other text stands for null, so it is given one that never occurs.
+    return read_features(features.sparkSession, path, nullValue=uuid.uuid4().hex)
 
 
 def write_site_features(features: DataFrame, root: str) -> None:
     """Write one CSV data set per site, ``<root>/site=<site>/``, in place of that site's earlier one."""
     by_site = features.select(*FEATURE_COLUMNS, F.col("SourceId").alias("site"))
-    site_writer(by_site).options(**_WRITE).csv(root, header=True)
+    write_sites(by_site, root, "csv", header=True, **_WRITE)
 
 
 def write_empty_sites(sites: DataFrame, root: str) -> None:
     """Give sites without posts a CSV that holds only the header, in place of their earlier one."""
     headers = sites.select(*(F.lit(name).alias(name) for name in FEATURE_COLUMNS), "site")
-    site_writer(headers).csv(root, header=False)
+    write_sites(headers, root, "csv", header=False)
 
 
 def write_site_files(features: DataFrame, order: Sequence[str], sites: DataFrame, root: str) -> None:
@@ -51,10 +55,11 @@ def write_site_files(features: DataFrame, order: Sequence[str], sites: DataFrame
     write_ordered_files(lines, order, root, ",".join(FEATURE_COLUMNS), names)
 
 
-def read_features(spark: SparkSession, root: str) -> DataFrame:
+def read_features(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """Read back an export of any of the three shapes."""
-    reader = spark.read.schema(FEATURE_SCHEMA).options(**_READ, lineSep="\n", mode="FAILFAST")
-    return reader.csv(escape_glob(root), recursiveFileLookup=True)
+    reader = spark.read.schema(FEATURE_SCHEMA).options(**_READ, lineSep="\n", mode="FAILFAST", **options)
+    with quick_listing(spark):
+        return reader.csv(escape_glob(root), recursiveFileLookup=True)
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.xml import ENVELOPE, MALFORMED, RECORD, is_well_formed, root_children
-from threadmill.model import DUMP_ATTRIBUTES, DUMP_FILES
-from threadmill.operators.delivery import Delivery, line_counts, parse_dump_lines
+from threadmill.model import ALL_INPUTS, DUMP_ATTRIBUTES, DUMP_FILES
+from threadmill.operators.delivery import Delivery, Inputs, line_counts, malformed_rows, parse_dump_lines
+from threadmill.operators.joins import lookup_join, site_filter
 from threadmill.operators.tasks import flat_map
 from threadmill.operators.xml_lines import FILE_KEY
+from threadmill.session import quick_listing
 from threadmill.sources.filesystem import escape_glob, glob, open_in_task
 from threadmill.sources.named_files import write_ordered_files
 from threadmill.sources.tables import string_table
@@ -31,9 +33,15 @@ def list_dump_files(spark: SparkSession, root: str, file_names: Sequence[str] =
     return paths.select(F.element_at(segments, -2).alias("site"), F.element_at(segments, -1).alias("file_name"), "path")
 
 
-def list_site_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The sites whose folder holds any XML file."""
-    return list_dump_files(spark, root, ["*.xml"]).select("site").distinct()
+def find_dumps(spark: SparkSession, root: str, sites: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The dump files of ``sites``, and those sites. By default they are all whose folder holds any XML file."""
+    files = list_dump_files(spark, root, ["*.xml"])
+    if sites is None:
+        sites = files.select("site").distinct()
+    else:
+        sites = checkpoint(sites.select("site").distinct())
+        files = site_filter(sites)(files)
+    return files.where(F.col("file_name").isin(DUMP_FILES)), sites
 
 
 def read_lines(files: DataFrame) -> DataFrame:
@@ -49,7 +57,9 @@ def read_lines(files: DataFrame) -> DataFrame:
         for name in (folder, F.col("_metadata.file_name"))
     )
     line_id = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("no"))
-    return files.sparkSession.read.text(paths).select(
+    with quick_listing(files.sparkSession):
+        text = files.sparkSession.read.text(paths)
+    return text.select(
         site.alias("site"), file_name.alias("file_name"), line_id.alias("line_id"), F.col("value").alias("line_text")
     )
 
@@ -87,7 +97,23 @@ def _reread_other_layouts(parsed: DataFrame, files: DataFrame) -> DataFrame:
     return parsed.join(reread, FILE_KEY, "left_anti").unionByName(documents)
 
 
-def read_delivery(files: DataFrame, sites: DataFrame | None = None, layout: str = "auto") -> Delivery:
+class _ScannedDelivery(Delivery):
+    def malformed_lines(self) -> DataFrame:
+        """Lines of a split are numbered without gaps, so the splits' sizes give line numbers and no line is sorted."""
+        split_key = [*FILE_KEY, "split"]
+        lines_before = F.sum("lines").over(Window.partitionBy(FILE_KEY).orderBy("split")) - F.col("lines")
+        offsets = (
+            self.parsed.groupBy(*FILE_KEY, "line_id.split")
+            .agg(F.min("line_id.no").alias("first_no"), F.count("*").alias("lines"))
+            .select(*split_key, (lines_before - F.col("first_no") + 1).alias("offset"))
+        )
+        located = lookup_join(malformed_rows(self.parsed).select("*", "line_id.*"), offsets, split_key)
+        return located.select(*FILE_KEY, (F.col("no") + F.col("offset")).alias("line_no"), "raw_text")
+
+
+def read_delivery(
+    files: DataFrame, sites: DataFrame | None = None, layout: str = "auto", inputs: Inputs = ALL_INPUTS
+) -> Delivery:
     """Parse listed files, or only those of ``sites``.
 
     With the layout ``auto``, a well-formed file gives its root's children and a damaged one its intact lines. With
@@ -95,9 +121,9 @@ def read_delivery(files: DataFrame, sites: DataFrame | None = None, layout: str
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
-    chosen = files if sites is None else files.join(sites, "site", "left_semi")
-    parsed = materialize(parse_dump_lines(read_lines(chosen)), "parsed")
+    chosen = files if sites is None else site_filter(sites)(files)
+    parsed = materialize(parse_dump_lines(read_lines(chosen), inputs), "parsed")
     if layout == "auto":
         parsed = _reread_other_layouts(parsed, chosen)
     counts = chosen.select(FILE_KEY).join(line_counts(parsed), FILE_KEY, "left").fillna(0)
-    return Delivery(parsed, checkpoint(files.select(FILE_KEY).join(counts, FILE_KEY, "left")))
+    return _ScannedDelivery(parsed, checkpoint(files.select(FILE_KEY).join(counts, FILE_KEY, "left")))

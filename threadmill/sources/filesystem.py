@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -35,6 +35,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or ()]
 
 
+def partition_value(path: str, column: str) -> str:
+    """The value that Spark's writer has put into the folder name ``<column>=<value>`` of a path."""
+    return unquote(path.rpartition(f"/{column}=")[2].partition("/")[0])
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small new file."""
     filesystem, hadoop_path = _hadoop(spark, path)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.tasks import flat_map
-from threadmill.sources.filesystem import open_in_task, publish_in_task, qualify, staging_folder
+from threadmill.sources.filesystem import glob, open_in_task, partition_value, publish_in_task, qualify, staging_folder
+from threadmill.sources.tables import string_table
 from threadmill.workspace import shared_root
 
 _COPY_BYTES = 8 << 20
-_PIECES = "path string, modificationTime timestamp, length bigint, content binary, name string"
 
 
 def _run(actions: DataFrame) -> None:
@@ -55,7 +55,8 @@ def write_ordered_files(
         ranges = lines.repartitionByRange("name", *order).sortWithinPartitions("name", *order)
         ranges.select("name", "text").write.mode("append").partitionBy("name").text(staging, compression="none")
 
-        pieces = spark.read.format("binaryFile").schema(_PIECES).load(staging).select("name", "path")
+        paths = glob(spark, staging, "name=*/part-*")
+        pieces = string_table(spark, name=[partition_value(path, "name") for path in paths], path=paths)
         if names is not None:
             pieces = pieces.unionByName(names.select("name"), allowMissingColumns=True)
         range_no = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("bigint")

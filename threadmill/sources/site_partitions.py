@@ -1,27 +1,28 @@
 """Outputs with one folder per site, in which writing a site again replaces it and leaves the others alone."""
 
-from urllib.parse import unquote
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, DataFrameWriter
-
-from threadmill.sources.filesystem import glob
+from threadmill.session import tuned
+from threadmill.sources.filesystem import glob, partition_value
 from threadmill.sources.tables import string_table
 
 
-def site_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces the sites in ``rows``. Large sites are split into several files, small ones are not."""
-    writer = rows.hint("rebalance", "site").write.partitionBy("site")
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_sites(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> None:
+    """Replace the sites that occur in ``rows``. Large sites are split into several files, small ones are not."""
+    writer = rows.hint("rebalance", "site").write.options(partitionOverwriteMode="dynamic", **options)
+    # A small site costs a file rather than bytes, so many of them must not be merged into one task.
+    with tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        writer.save(path, file_format, "overwrite", "site")
 
 
 def replace_sites(rows: DataFrame, sites: DataFrame, path: str) -> None:
     """Make ``rows`` the content of ``sites`` in a Parquet table, also for sites that now have no rows."""
     spark = rows.sparkSession
     folders = glob(spark, path, "site=*")
-    site_writer(rows).parquet(path)
+    write_sites(rows, path)
     if not folders:
         return
-    stored = string_table(spark, site=[unquote(folder.rpartition("/site=")[2]) for folder in folders], folder=folders)
+    stored = string_table(spark, site=[partition_value(folder, "site") for folder in folders], folder=folders)
     emptied = stored.join(sites, "site", "left_semi").join(rows.select("site").distinct(), "site", "left_anti")
     for site in emptied.collect():
         rows.drop("site").limit(0).write.mode("overwrite").parquet(site.folder)

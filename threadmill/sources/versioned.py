@@ -107,8 +107,8 @@ class KeyedTable(AppendTable):
         folders = self._live_folders(before)
         rows = self._scan(folders[:1], schema)
         if folders[1:]:
-            layers = [self._scan([folder], schema).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders[1:])]
-            changes = reduce(DataFrame.union, layers)
+            layers = [self._scan([folder], schema) for folder in folders[1:]]
+            changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
             latest = first_rows(changes, self.key, [F.desc("_layer")], 1, "_rank").select(rows.columns)
             rows = rows.join(changes, self.key, "left_anti").unionByName(latest)
         return rows.where(~F.col("_deleted")).select(*(field.name for field in self._fields))

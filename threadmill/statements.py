@@ -8,10 +8,13 @@ from collections.abc import Callable
 from importlib import resources
 
 
+def with_shared_views(select: str) -> str:
+    """A statement that may use the named subqueries, made complete."""
+    shared = resources.files("threadmill.operators") / "sql" / "shared_views.sql"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{select})"
+
+
 def statement_of(query: Callable) -> str | None:
     """The SQL that gives the same rows as a query function, or None if SQL cannot state them."""
     own = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not own.is_file():
-        return None
-    shared = resources.files("threadmill.operators") / "sql" / "shared_views.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"
+    return with_shared_views(own.read_text("utf-8")) if own.is_file() else None

@@ -52,8 +52,8 @@ class LatestPosts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        values = ", ".join(f"{name} string" for name in self.ATTRIBUTES)
-        self.posts = KeyedTable(spark, f"{root}/posts", f"site string, Id string, line_id bigint, {values}", ["Id", "site"])
+        schema = "site string, Id string, line_id bigint, " + ", ".join(f"{name} string" for name in self.ATTRIBUTES)
+        self.posts = KeyedTable(spark, f"{root}/posts", schema, ["Id", "site"])
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         lines = feed.where(F.col("file_name") == POSTS.file_name).select("site", "line_id", "line_text")
@@ -85,8 +85,10 @@ class LinkCatalogue(StreamJob):
         )
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        # Parsing a page costs far more than shuffling it, and a batch may be a single file.
+        pages = feed.repartition(self.spark.sparkContext.defaultParallelism, "page_id")
         sightings = (
-            feed.select("fetched_at", F.explode(links.download_hrefs("html")).alias("href"))
+            pages.select("fetched_at", F.explode(links.download_hrefs("html")).alias("href"))
             .groupBy(links.download_link(self.base_url, F.col("href")).alias("download_link"))
             .agg(
                 F.min("fetched_at").alias("first_seen"),
