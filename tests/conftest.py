@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.samples import awkward_tables
+from tests.support import write_tables
 from threadmill.session import build_session
 
 
@@ -30,3 +32,13 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def large_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,18 +1,21 @@
 """Helpers for building small inputs and for comparing results."""
 
+import json
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.samples import CSV_HEADER
 from threadmill.sources.tables import SCHEMAS
-from threadmill.statements import statement_of
+from threadmill.statements import statement_of, with_shared_views
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -66,6 +69,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a statement over the tables and their shared views."""
+    return database(data_dir).sql(with_shared_views(select)).fetchall()
+
+
 def _sort_key(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 
@@ -83,30 +91,39 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_statement(query: Callable, result: DataFrame, data_dir: str) -> None:
+def assert_matches_statement(query: Callable, actual: pa.Table, data_dir: str) -> None:
     """Compare names, types and rows of a query's result with those of its SQL statement."""
-    actual, expected = result.toArrow(), pa.table(database(data_dir).sql(statement_of(query)))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    expected = pa.table(database(data_dir).sql(statement_of(query)))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that was actually run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def file_contents(folder: Path) -> dict[str, bytes]:
+    """Every file below a folder, by its relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def report_rows(output_root: Path, name: str) -> list[dict]:
+    """The rows of all stored reports of one name."""
+    parts = (output_root / "_reports" / name).glob("*/part-*")
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
+def exported_rows(root: Path) -> dict[str, list[str]]:
+    """The sorted CSV lines of each site of an export, after checking that every file starts with the header."""
+    sites = {}
+    for part in root.glob("site=*/*.csv"):
+        header, *lines = part.read_text().splitlines()
+        assert header == CSV_HEADER
+        sites.setdefault(unquote(part.parent.name.removeprefix("site=")), []).extend(lines)
+    return {site: sorted(lines) for site, lines in sites.items()}
+
+
+def tag_set(tags: str | None) -> set[str]:
+    return set(re.findall("[^<>|]+", tags or ""))
