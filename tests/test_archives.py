@@ -5,12 +5,15 @@ import random
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from tests.by_hand import exported_features
 from tests.samples import SMALL_DUMP, dump_files, small_dump_csv
 from tests.support import bag, exported_rows, file_contents, frame, stored_rows
 from threadmill.plans import queries
 from threadmill.plans.convert import convert_archives
 from threadmill.sources.archives import list_archives, unpack_archives, write_archives
+from threadmill.sources.tables import read_table
 
 
 @pytest.fixture
@@ -76,10 +79,15 @@ def test_good_archives_come_out_whole_and_bad_ones_leave_nothing(spark, tmp_path
     assert not list(tmp_path.rglob("escaped"))
 
 
-def test_every_sample_archive_gets_one_status(spark, sample_dir):
-    statuses = queries.archive_extract(spark, sample_dir).select("site", "status").distinct().collect()
-    assert sorted(row.site for row in statuses) == sorted(site for site, _ in stored_rows(sample_dir, "dump_archives"))
-    assert "ok" in {row.status for row in statuses}
+def test_sample_archives_convert_as_their_members_do_by_hand(spark, tmp_path, sample_dir):
+    write_archives(read_table(spark, sample_dir, "dump_archives"), str(tmp_path / "7z"))
+    members = unpack_archives(list_archives(spark, str(tmp_path / "7z")), str(tmp_path / "xml"))
+    sites = [site for site, _ in stored_rows(sample_dir, "dump_archives")]
+    assert bag(members.select("site", "status").distinct().select("site")) == bag(zip(sites))
+
+    listed = {name for _, _, name in stored_rows(sample_dir, "site_manifest")} & set(sites)
+    expected = [row for site in listed for row in exported_features(site, file_contents(tmp_path / "xml" / site))]
+    assert expected and bag(queries.archives_to_csv(spark, sample_dir)) == bag(expected)
 
 
 def test_listed_archives_become_csv_and_the_others_are_reported(spark, tmp_path, pack):
@@ -106,3 +114,19 @@ def test_listed_archives_become_csv_and_the_others_are_reported(spark, tmp_path,
     assert dict(reports.sites.collect()) == outcomes | dict.fromkeys(converted, "converted")
     assert bag(reports.skipped_lines) == bag([("damaged", "Posts.xml", 3, '<row Id="&" />')])
     assert not (tmp_path / "xml" / "unlisted").exists()
+
+
+def test_a_mounted_file_system_works_like_the_local_one(spark, tmp_path, pack):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./lake", tmp_path.as_uri())
+    folders = [f"viewfs://tests/lake/{name}" for name in ("7z", "xml", "csv")]
+    manifest = frame(spark, "site_manifest", [(1, None, "alpha")])
+    for posts in ("<posts />", SMALL_DUMP["Posts.xml"].replace("\n", "")):
+        write_archives(frame(spark, "dump_archives", [("alpha", pack(dump_files(Posts=posts).items()))]), folders[0])
+        convert_archives(manifest, *folders)
+    assert exported_rows(tmp_path / "csv") == {"alpha": sorted(small_dump_csv("alpha"))}
+
+
+def test_a_site_name_cannot_lead_out_of_the_archive_folder(spark, tmp_path):
+    with pytest.raises(Py4JJavaError, match="below the output folder"):
+        write_archives(frame(spark, "dump_archives", [("../up", b"")]), str(tmp_path / "7z"))
+    assert not list(tmp_path.rglob("*"))

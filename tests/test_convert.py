@@ -2,16 +2,19 @@
 
 import csv
 import itertools
+from collections import defaultdict
 
 import pytest
 
+from tests.by_hand import exported_features
 from tests.samples import CSV_HEADER, SMALL_DUMP, site_lines, small_dump_csv, write_site
-from tests.support import bag, exported_rows, file_contents, frame, report_rows
+from tests.support import bag, exported_rows, file_contents, frame, report_rows, stored_rows
 from threadmill.model import FEATURE_SCHEMA, Dump
 from threadmill.operators.delivery import Delivery
 from threadmill.operators.features import post_features
 from threadmill.plans.convert import convert_dumps, convert_listed_dumps, export_in_source_order
 from threadmill.plans.load import load_tables, load_typed_features
+from threadmill.plans.queries import whole_files_to_csv
 from threadmill.plans.site_export import SiteExport
 from threadmill.session import tuned
 from threadmill.sources import csv_files, dump_folders
@@ -29,6 +32,7 @@ def test_every_layout_of_a_dump_gives_the_same_csv(spark, tmp_path):
         "bad byte+%41": {"Votes": votes.encode().replace(b"<votes>", b'<votes>\n<row PostId="4" X="\xff" />')},
         "one line": {"Posts": posts.replace("\n", "")},
         "wrapped": {"Votes": votes.replace(" VoteTypeId", "\n    VoteTypeId")},
+        "commented and cut": {"Posts": posts.replace("</posts>", "<!-- the end -->")},
         "commented": {"Posts": posts.replace("<posts>", '<posts>\n<!--\n<row Id="6" />\n-->')},
     }
     for site, changes in variants.items():
@@ -40,7 +44,16 @@ def test_every_layout_of_a_dump_gives_the_same_csv(spark, tmp_path):
 
     expected = {site: sorted(small_dump_csv(site)) for site in variants}
     assert exported_rows(tmp_path / "csv") == expected | {"nested": ["," * 15 + "nested"], "zero bytes": []}
-    assert bag(report.where("malformed_count > 0")) == bag([("bad byte+%41", "Votes.xml", "loaded", 11, 1)])
+    damaged = [("bad byte+%41", "Votes.xml", "loaded", 11, 1), ("commented and cut", "Posts.xml", "loaded", 5, 1)]
+    assert bag(report.where("malformed_count > 0")) == bag(damaged)
+
+
+def test_sample_files_convert_as_they_do_by_hand(spark, sample_dir):
+    sites = defaultdict(dict)
+    for site, name, content in stored_rows(sample_dir, "dump_files"):
+        sites[site][name] = content
+    expected = [row for site, files in sites.items() for row in exported_features(site, files)]
+    assert expected and bag(whole_files_to_csv(spark, sample_dir)) == bag(expected)
 
 
 def test_missing_files_are_skipped_refused_or_taken_as_empty(spark, tmp_path):

@@ -1,30 +1,16 @@
 """The XML readers against an independent parser. All XML here is made up, and much of it is damaged on purpose."""
 
-from xml.etree import ElementTree
-
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.by_hand import parsed_alone, parsed_as_document
 from tests.support import bag, final_plan, frame, stored_rows
 from threadmill.functions.line_batch import LineBatch
+from threadmill.functions.xml import may_be_other_layout
 from threadmill.operators import xml_documents, xml_lines
-
-
-def parsed_alone(line: str | bytes) -> dict | None:
-    try:
-        element = ElementTree.fromstring(line if isinstance(line, str) else line.decode())
-    except (ElementTree.ParseError, UnicodeDecodeError):
-        return None
-    return element.attrib if element.tag == "row" or element.attrib else None
-
-
-def parsed_as_document(content: bytes) -> list[dict] | None:
-    try:
-        return [child.attrib for child in ElementTree.fromstring(content.decode("utf-8-sig"))]
-    except (ElementTree.ParseError, UnicodeDecodeError):
-        return None
+from threadmill.operators.xml_layouts import doubtful_files
 
 
 def read_batch(lines: list[str]) -> list[dict | str]:
@@ -113,6 +99,13 @@ def test_unknown_files_get_a_column_per_attribute(spark):
         xml_lines.records_with_all_attributes(lines, max_columns=1)
 
 
+def test_damage_is_summed_up_by_cause(spark):
+    texts = ["<a>", '<row X="é&no;" />', '<row Id="1" />', '<row X="&nor;" />', '<row X="1" X="2" />', "<a></a>"]
+    lines = frame(spark, "dump_lines", [(no, "s", "f", text) for no, text in enumerate(texts)])
+    expected = [("undefined entity", 2, 35, 1), ("duplicate attribute", 1, 19, 4), ("element is no record", 1, 7, 5)]
+    assert bag(xml_lines.damage_causes(lines).drop("site", "file_name")) == bag(expected)
+
+
 ODD_DOCUMENTS = [
     b"",
     b"<votes />",
@@ -143,3 +136,37 @@ def test_whole_files_read_like_a_tree_parser_with_a_line_fallback(spark, sample_
     table = frame(spark, "dump_files", files)
     assert bag(xml_documents.document_attributes(table)) == bag(attributes)
     assert bag(xml_documents.check_documents(table)) == bag(checks)
+
+
+LINE_CHOICES = [
+    *["<a>", "</a>", '<row Id="1" />'] * 4,
+    *['<?xml version="1.0"?>', "", "text", "<x/>", "<row", 'Id="2" />', '<row Id="&" />', "<a><b/></a>", '<a n="1">'],
+    *["<!--", "-->", '<row Id="-->" />', "<![CDATA[", '<row Id="]]>" />', "<?note", '<row Id="?>" />'],
+    '<a n="1"><row/></a>',
+]
+
+
+@settings(max_examples=1_500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(LINE_CHOICES), max_size=5), st.booleans(), st.integers(1, 8))
+def test_a_file_is_cleared_only_if_a_second_reading_would_change_nothing(lines, framed, examined):
+    lines = ["<a>", *lines, "</a>"] if framed else lines
+    skipped = [line for line in lines if parsed_alone(line) is None][:examined]
+    if not may_be_other_layout(skipped, complete=len(skipped) < examined):
+        by_line = [record for record in map(parsed_alone, lines) if record is not None]
+        assert parsed_as_document("\n".join(lines).encode()) in (None, by_line)
+
+
+def test_plain_and_plainly_damaged_files_are_not_read_again(spark):
+    rows = ['<row Id="1" />'] * 500
+    files = {
+        "plain": ['<?xml version="1.0"?>', "<a>", *rows, "", "</a>"],
+        "cut": ["<a>", *rows, '<row Id="'],
+        "unclosed": ["<a>", *rows],
+        "often damaged": ["<a>", *['<row Id="&" />'] * 500, "</a>"],
+        "wrapped": ["<a>", *["<row", 'Id="1" />'] * 500, "</a>"],
+        "one record": rows[:1],
+    }
+    numbered = [(no, "s", name, text) for name, texts in files.items() for no, text in enumerate(texts)]
+    lines = frame(spark, "dump_lines", numbered)
+    doubtful = doubtful_files(xml_lines.parse_lines(lines), lines.select("site", "file_name").distinct())
+    assert bag(doubtful) == bag([("s", "wrapped"), ("s", "one record")])

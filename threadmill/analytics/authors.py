@@ -124,20 +124,21 @@ def lifetime_survival(dump: Dump, period_days: int = 30, gone_after_days: int =
     """The Kaplan-Meier estimate of how long users stay on each site.
 
     A user has left if last seen more than ``gone_after_days`` before the site's latest visit; the others are censored.
-    Users are first counted by period and date of last visit, so that the windows run over the calendar.
     """
     last_day = F.col("last_seen").cast("date")
     lifetime = F.datediff(last_day, F.col("joined").cast("date"))
-    site = Window.partitionBy("site")
-    has_left = F.datediff(F.max("last_day").over(site), "last_day") > gone_after_days
-    periods = (
+    last_visits = checkpoint(
         views.accounts(dump.users)
         .where(lifetime >= 0)
         .groupBy("site", F.floor(lifetime / period_days).cast("int").alias("period_no"), last_day.alias("last_day"))
         .count()
-        .withColumn("leavers", F.when(has_left, F.col("count")).otherwise(0))
+    )
+    site = Window.partitionBy("site")
+    has_left = F.datediff("latest_day", "last_day") > gone_after_days
+    periods = (
+        lookup_join(last_visits, last_visits.groupBy("site").agg(F.max("last_day").alias("latest_day")), ["site"])
         .groupBy("site", "period_no")
-        .agg(F.sum("count").alias("users"), F.sum("leavers").alias("left_count"))
+        .agg(F.sum("count").alias("users"), F.sum(F.when(has_left, F.col("count")).otherwise(0)).alias("left_count"))
         .withColumn("at_risk", F.sum("users").over(site.orderBy(F.desc("period_no"))))
     )
     survival = F.product(1 - F.col("left_count") / F.col("at_risk")).over(site.orderBy("period_no"))

@@ -14,11 +14,13 @@ from threadmill.model import (
     DUMP_TABLES,
     POST_KEY,
     POSTS,
+    USER_KEY,
     USERS,
     VOTES,
     Dump,
     DumpTable,
 )
+from threadmill.operators.features import VOTE_TYPES, attach_by_author, post_base, post_reception
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.views import questions
 from threadmill.sources.filesystem import escape_glob
@@ -65,6 +67,30 @@ def orphan_references(dump: Dump) -> DataFrame:
     )
 
 
+def reconcile_features(dump: Dump) -> DataFrame:
+    """Why a column of the feature table does not add up to its source, per site and measure.
+
+    ``exported_total`` is ``source_total``, less what is ``lost`` with posts that do not exist, plus what is
+    ``repeated`` because a post or its author is listed more than once.
+    """
+    rows_per_post = attach_by_author(post_base(dump.posts), dump.users.groupBy(USER_KEY).count())
+    rows_per_post = rows_per_post.groupBy(POST_KEY).agg(F.sum(F.coalesce("count", F.lit(1))).alias("rows"))
+    amount, rows = F.col("amount"), F.zeroifnull("rows")
+    return (
+        post_reception(dump.votes, dump.comments)
+        .join(rows_per_post, POST_KEY, "left")
+        .unpivot(["site", "rows"], [*VOTE_TYPES, "comment_count"], "measure", "amount")
+        .where(amount > 0)
+        .groupBy("site", "measure")
+        .agg(
+            F.sum(amount).alias("source_total"),
+            F.sum(F.when(rows == 0, amount).otherwise(0)).alias("lost"),
+            F.sum(amount * F.greatest(rows - 1, F.lit(0))).alias("repeated"),
+            F.sum(amount * rows).alias("exported_total"),
+        )
+    )
+
+
 def repeated_keys(dump: Dump) -> DataFrame:
     """The ids that occur more than once in their own table, with their numbers of rows and of different rows."""
 

@@ -12,6 +12,11 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_references(read_dump(spark, data_dir))
 
 
+def feature_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each site's vote and comment totals in the feature table follow from those in the source tables."""
+    return quality.reconcile_features(read_dump(spark, data_dir))
+
+
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once, and so multiply feature rows or inflate counts."""
     return quality.repeated_keys(read_dump(spark, data_dir))

@@ -1,17 +1,16 @@
 """What counts as a record in a line or a document of XML. The standard library's parser decides."""
 
 import re
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
 from xml.parsers import expat
 
 RECORD, ENVELOPE, MALFORMED = "record", "envelope", "malformed"
 
-_CHUNK_BYTES = 1 << 20
 _SPACE = r"[ \t\r\n]"
 _ROOT_NAME = r"(?!row(?![\w.:-]))(?![\d.-])[\w.:-]++"
+_DECLARATION = re.compile(rf"<\?xml{_SPACE}[^<>?]*+\?>")
 _ENVELOPE = re.compile(
-    rf"\ufeff?{_SPACE}*+(?:<\?xml{_SPACE}[^<>?]*+\?>|<{_ROOT_NAME}{_SPACE}*+/?>|</{_ROOT_NAME}{_SPACE}*+>)?{_SPACE}*+"
+    rf"\ufeff?{_SPACE}*+(?:{_DECLARATION.pattern}|<{_ROOT_NAME}{_SPACE}*+/?>|</{_ROOT_NAME}{_SPACE}*+>)?{_SPACE}*+"
 )
 
 
@@ -40,24 +39,30 @@ def is_envelope(line: str) -> bool:
     return _ENVELOPE.fullmatch(line) is not None
 
 
-def is_well_formed(document: BinaryIO) -> bool:
-    """Whether a stream is one XML document in UTF-8. Reading stops at the first fault."""
-    parser = expat.ParserCreate("utf-8")
-    chunk = document.read(_CHUNK_BYTES)
-    if _looks_like_utf16(chunk):
-        return False
+def is_well_formed(document: bytes, complete: bool = True) -> bool:
+    """Whether the bytes are one XML document in UTF-8 or, if not ``complete``, could be the start of one."""
     try:
-        while chunk:
-            parser.Parse(chunk, False)
-            chunk = document.read(_CHUNK_BYTES)
-        parser.Parse(b"", True)
+        expat.ParserCreate("utf-8").Parse(document, complete)
     except expat.ExpatError:
         return False
-    return True
+    return not _looks_like_utf16(document)
+
+
+def may_be_other_layout(skipped_lines: list[str], complete: bool) -> bool:
+    """Whether a file could be well-formed with other records than its lines have, judging by the skipped lines.
 
+    Taking whole elements out of a root leaves a document well-formed, so a fault among the remaining lines is a fault
+    of the file. That reasoning fails only if a record line may be the root, or may lie in a comment or the like.
+    """
+    text = _DECLARATION.sub("", "\n".join(skipped_lines), count=1)
+    if "<" not in text or "<!" in text or "<?" in text:
+        return True
+    only_root_tags = complete and text.count("<") == 2 and all(map(is_envelope, skipped_lines))
+    return not only_root_tags and is_well_formed(text.encode(), complete)
 
-def root_children(document: BinaryIO) -> Iterator[dict[str, str]]:
-    """The attributes of each direct child of a well-formed document's root, read in constant memory."""
+
+def root_children(chunks: Iterable[bytes]) -> Iterator[dict[str, str]]:
+    """The attributes of each direct child of a document's root. Raises ``ExpatError`` on reaching a fault."""
     open_elements: list[str] = []
     children: list[dict[str, str]] = []
 
@@ -69,10 +74,20 @@ def root_children(document: BinaryIO) -> Iterator[dict[str, str]]:
     parser = expat.ParserCreate("utf-8")
     parser.StartElementHandler = start
     parser.EndElementHandler = lambda name: open_elements.pop()
-    while True:
-        chunk = document.read(_CHUNK_BYTES)
-        parser.Parse(chunk, not chunk)
+    for number, chunk in enumerate(chunks):
+        if number == 0 and _looks_like_utf16(chunk):
+            raise expat.ExpatError("not UTF-8")
+        parser.Parse(chunk, False)
         yield from children
         children.clear()
-        if not chunk:
-            return
+    parser.Parse(b"", True)
+    yield from children
+
+
+def fault_of(line: str) -> str:
+    """Why a malformed line is no record, in the parser's words."""
+    try:
+        expat.ParserCreate("utf-8").Parse(line, True)
+    except expat.ExpatError as fault:
+        return expat.errors.messages[fault.code]
+    return "invalid encoding" if "\0" in line or "\N{REPLACEMENT CHARACTER}" in line else "element is no record"

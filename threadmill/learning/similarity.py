@@ -35,7 +35,7 @@ def _candidate_pairs(profiles: DataFrame, threshold: float, bands: int, block_si
         F.size("tags").alias("size"),
         F.xxhash64("site", "band", _min_hashes(_BUCKET_HASHES)).alias("bucket"),
         _min_hashes(_ORDER_HASHES).alias("signature"),
-        F.xxhash64("band", "profile").alias("shuffle"),
+        F.xxhash64("band", "tags").alias("shuffle"),
     )
     placed = running_totals(checkpoint(entries), ["bucket"], ["signature", "shuffle"], place=F.lit(1))
     blocks = F.ceil(F.col("place_total") / block_size)
@@ -56,9 +56,9 @@ def similar_sets(
         first_rows(users, ["site", "tags"], ["user_id"], peers + 1, "place")
         .groupBy("site", "tags")
         .agg(F.collect_list("user_id").alias("members"))
-        .withColumn("profile", F.struct("site", F.array_min("members").alias("first_member")))
+        .withColumn("profile", F.monotonically_increasing_id())
     )
-    others = profiles.select(F.col("profile").alias("other"), F.col("tags").alias("other_tags"), "members")
+    others = profiles.toDF("other_site", "other_tags", "members", "other")
     candidates = _candidate_pairs(profiles, threshold, bands, block_size)
     either_way = F.stack(F.lit(2), "profile", "other", "other", "profile").alias("profile", "other")
     pairs = candidates.select(either_way).union(profiles.select("profile", "profile"))
@@ -67,7 +67,7 @@ def similar_sets(
     matches = (
         lookup_join(lookup_join(pairs, profiles.drop("members"), ["profile"]), others, ["other"])
         .withColumn("similarity", shared / (F.size("tags") + F.size("other_tags") - shared))
-        .where((F.col("similarity") >= threshold) & (F.col("other.site") == F.col("site")))
+        .where((F.col("similarity") >= threshold) & (F.col("other_site") == F.col("site")))
         .select("site", "tags", F.explode("members").alias("peer_id"), "similarity")
     )
     best_first = [F.desc("similarity"), "peer_id"]

@@ -13,23 +13,12 @@ from pyspark.sql import functions as F
 from threadmill.workspace import checkpoint
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], **weights: Column
-) -> DataFrame:
-    """Add, for each weight, its sum up to and including the row (``name``) and over the group (``name_total``).
-
-    Group columns must not be null, and null weights count as 0. Rows that tie in ``order`` stay in one slice, so
-    merge them beforehand or add a column that breaks the tie. The last stage of ``rows`` runs twice, once to find
-    the ranges; checkpoint it first if it is costly.
-    """
-    weights = {name: F.coalesce(weight, F.lit(0)) for name, weight in weights.items()}
-    # The range boundaries come from a sample, so the checkpoint is what makes both uses see the same slices.
-    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-
+def _carried_totals(sliced: DataFrame, group: Sequence[str], weights: dict[str, Column]) -> DataFrame:
+    """For each group that spans slices, and each of those slices: its weight in the earlier and in all other ones."""
     # Without a group this window holds one row per slice; the constant keeps Spark from warning about it.
     all_slices = Window.partitionBy(*group or [F.col("_slice") * 0])
     earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    return (
         sliced.groupBy(*group, "_slice")
         .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         .select(
@@ -42,15 +31,35 @@ def running_totals(
         .where(F.col("_slices") > 1)
     )
 
+
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], **weights: Column
+) -> DataFrame:
+    """Add, for each weight, its sum up to and including the row (``name``) and over the group (``name_total``).
+
+    Group columns must not be null, and null weights count as 0. Rows that tie in ``order`` stay in one slice, so
+    merge them beforehand or add a column that breaks the tie. The last stage of ``rows`` runs twice, once to find
+    the ranges; checkpoint it first if it is costly.
+    """
+    weights = {name: F.zeroifnull(weight) for name, weight in weights.items()}
+    # The range boundaries come from a sample, so the checkpoint is what makes both uses see the same slices.
+    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+
     this_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
     so_far = this_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = this_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
+    local_totals, full_totals = {}, {}
     for name, weight in weights.items():
-        totals.append((F.sum(weight).over(so_far) + F.zeroifnull(f"_earlier_{name}")).alias(name))
-        totals.append((F.sum(weight).over(whole) + F.zeroifnull(f"_other_{name}")).alias(f"{name}_total"))
-    # Only the first and last group of a slice can reach into another, so at most two rows per slice are broadcast.
-    return sliced.join(F.broadcast(carried), [*group, "_slice"], "left").select(*rows.columns, *totals)
+        for total, frame, carried in ((name, so_far, f"_earlier_{name}"), (f"{name}_total", whole, f"_other_{name}")):
+            local_totals[total] = F.sum(weight).over(frame)
+            full_totals[total] = F.col(total) + F.zeroifnull(carried)
+    totals = sliced.repartitionById(slices, "_slice").withColumns(local_totals)
+    if slices > 1:
+        # Only a slice's first and last group can reach into another, so at most two rows per slice are broadcast.
+        from_other_slices = F.broadcast(_carried_totals(sliced, group, weights))
+        totals = totals.join(from_other_slices, [*group, "_slice"], "left").withColumns(full_totals)
+    return totals.select(*rows.columns, *local_totals)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.model import DUMP_FILES
 from threadmill.operators import features, manifest, xml_documents, xml_lines
 from threadmill.settings import DOWNLOAD_URL, STOP_PREFIX
 from threadmill.sources.tables import read_dump, read_table
@@ -56,6 +57,17 @@ def xml_attribute_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return xml_lines.discover_attributes(read_table(spark, data_dir, "dump_lines"))
 
 
+def xml_extra_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of files other than the five known ones, with a column for each attribute that they have."""
+    lines = read_table(spark, data_dir, "dump_lines")
+    return xml_lines.records_with_all_attributes(lines.where(~F.col("file_name").isin(DUMP_FILES)))
+
+
+def xml_damage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each file's malformed lines, and how much is lost to each cause."""
+    return xml_lines.damage_causes(read_table(spark, data_dir, "dump_lines"))
+
+
 def xml_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of every record of the whole XML files, whatever their layout."""
     return xml_documents.document_attributes(read_table(spark, data_dir, "dump_files"))

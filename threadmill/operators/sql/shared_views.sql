@@ -131,12 +131,11 @@ latest_post AS (
     QUALIFY line_id = max(line_id) OVER (PARTITION BY site, post_id)
 ),
 newer_feature AS (
-    SELECT nullif(p.post_id, '') AS PostId, nullif(p.post_type_id, '') AS PostTypeId,
-        nullif(p.creation_date, '') AS CreationDate, nullif(p.owner_user_id, '') AS UserId,
-        nullif(p.tags, '') AS Tags, c.Comments, nullif(p.parent_id, '') AS ParentId, v.Acceptance, v.Upvotes,
-        v.Downvotes, nullif(u.a['CreationDate'], '') AS UserDate, nullif(u.a['LastAccessDate'], '') AS LastAccess,
-        nullif(u.a['Reputation'], '') AS Reputation, b.Badges, nullif(p.view_count, '') AS ViewCount,
-        p.site AS SourceId, row_number() OVER (PARTITION BY p.site ORDER BY p.line_id, u.line_id) AS row_no
+    SELECT p.post_id AS PostId, p.post_type_id AS PostTypeId, p.creation_date AS CreationDate,
+        p.owner_user_id AS UserId, p.tags AS Tags, c.Comments, p.parent_id AS ParentId, v.Acceptance, v.Upvotes,
+        v.Downvotes, u.a['CreationDate'] AS UserDate, u.a['LastAccessDate'] AS LastAccess,
+        u.a['Reputation'] AS Reputation, b.Badges, p.view_count AS ViewCount, p.site AS SourceId,
+        row_number() OVER (PARTITION BY p.site ORDER BY p.line_id, u.line_id) AS row_no
     FROM newer_post p
     LEFT JOIN (SELECT * FROM record WHERE file_name = 'Users.xml') u
         ON u.site = p.site AND u.a['Id'] = p.owner_user_id
@@ -153,6 +152,7 @@ newer_feature AS (
     ) b ON b.site = p.site AND b.id = p.owner_user_id
     WHERE p.site IN (SELECT site FROM complete_site)
 ),
+newer_csv AS (SELECT if(COLUMNS(*)::TEXT = '', NULL, COLUMNS(*)) FROM newer_feature),
 
 -- Anchors of listing pages. Of the named entities, only those of XML are known here.
 anchor_tag AS (

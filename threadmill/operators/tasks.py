@@ -17,14 +17,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Call ``expand`` with the values of each row, passing on what it yields without ever holding all of it."""
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through a generator of tuples, in Arrow batches, without ever holding all of it."""
     spark_schema = StructType.fromDDL(schema)
     row_type = pa.struct(to_arrow_schema(spark_schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in expand(*row.values()))
+        results = iter(transform(row for batch in batches for row in zip(*batch.to_pydict().values())))
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     return rows.mapInArrow(run, spark_schema)
+
+
+def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Call ``expand`` with the values of each row, and pass on the rows that it yields."""
+    return map_rows(rows, lambda partition: (result for row in partition for result in expand(*row)), schema)

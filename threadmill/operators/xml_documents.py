@@ -5,7 +5,6 @@ records on their own.
 """
 
 from collections.abc import Iterator
-from io import BytesIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +12,26 @@ from pyspark.sql import functions as F
 from threadmill.functions.xml import is_well_formed, line_record, root_children
 from threadmill.operators.tasks import flat_map, spread
 
+_CHUNK_BYTES = 1 << 20
+
+
+def _children(content: bytes) -> Iterator[dict[str, str]]:
+    return root_children(content[start : start + _CHUNK_BYTES] for start in range(0, len(content), _CHUNK_BYTES))
+
 
 def _line_records(content: bytes) -> Iterator[dict[str, str]]:
     return (record for record in map(line_record, content.splitlines()) if record is not None)
 
 
 def _numbered_records(site: str, file_name: str, content: bytes) -> Iterator[tuple]:
-    found = root_children(BytesIO(content)) if is_well_formed(BytesIO(content)) else _line_records(content)
+    found = _children(content) if is_well_formed(content) else _line_records(content)
     for record_no, attributes in enumerate(found, start=1):
         yield site, file_name, record_no, attributes
 
 
 def _record_counts(site: str, file_name: str, content: bytes) -> Iterator[tuple]:
-    well_formed = is_well_formed(BytesIO(content))
-    children = sum(1 for _ in root_children(BytesIO(content))) if well_formed else None
+    well_formed = is_well_formed(content)
+    children = sum(1 for _ in _children(content)) if well_formed else None
     yield site, file_name, well_formed, children, sum(1 for _ in _line_records(content))
 
 

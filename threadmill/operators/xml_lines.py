@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from threadmill.functions.line_batch import LineBatch
-from threadmill.functions.xml import RECORD
+from threadmill.functions.xml import MALFORMED, RECORD, fault_of
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.ordering import number_rows
 from threadmill.workspace import checkpoint
@@ -75,6 +75,24 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _faults(texts: pa.Array) -> pa.Array:
+    return pa.array([fault_of(text.as_py()) for text in texts], pa.string())
+
+
+def damage_causes(lines: DataFrame) -> DataFrame:
+    """Each file's malformed lines by what is wrong with them, with their size and where the first one is."""
+    malformed = parse_lines(lines).where(F.col("kind") == MALFORMED)
+    return (
+        malformed.withColumn("cause", F.arrow_udf(_faults, "string")("raw_text"))
+        .groupBy(*FILE_KEY, "cause")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("raw_text")).alias("lost_bytes"),
+            F.min("line_id").alias("first_line_id"),
+        )
+    )
+
+
 def discover_attributes(lines: DataFrame) -> DataFrame:
     """Each file's attributes, with how many of its records have them and how many leave them empty.
 

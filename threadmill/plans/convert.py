@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.model import DUMP_FILES, FEATURE_INPUTS, FEATURE_TYPES, POSTS, Dump
+from threadmill.model import DUMP_FILES, FEATURE_INPUTS, POSTS, Dump
 from threadmill.operators.delivery import Delivery, complete_sites, expected_files
 from threadmill.operators.features import authors, feature_layout, join_features, post_base, post_features
 from threadmill.operators.joins import only_sites, site_filter
 from threadmill.operators.manifest import build_manifest, listed_sites
-from threadmill.operators.ordering import number_rows
 from threadmill.operators.xml_lines import FILE_KEY
 from threadmill.plans.reports import log, publish_file_report, publish_report
 from threadmill.sources import csv_files
@@ -22,6 +21,7 @@ from threadmill.sources.dump_folders import find_dumps, read_delivery
 from threadmill.workspace import checkpoint, run_together
 
 ON_MISSING = ("skip", "fail", "empty")
+SOURCE_ORDER = ["post_line", "user_line"]
 _FILES_NAMED_IN_ERROR = 20
 
 
@@ -144,13 +144,12 @@ def convert_archives(
 def export_in_source_order(delivery: Delivery, output_root: str) -> DataFrame:
     """Write ``<site>.csv`` for each complete site, with rows in the order of its posts and then of its users.
 
-    Returns the rows as a reader of the files sees them, with their position as ``row_no``.
+    Returns the written rows, with the columns of ``SOURCE_ORDER``.
     """
     sites = complete_sites(delivery.files)
     dump = only_sites(delivery.dump, sites)
-    posts = post_base(dump.posts, F.col("line_id").alias("post_line"))
-    users = authors(dump.users, F.col("line_id").alias("user_line"))
-    numbered = number_rows(join_features(posts, users, dump), ["site"], ["post_line", "user_line"], "row_no")
-    features = feature_layout(numbered, "row_no")
-    csv_files.write_site_files(features, ["row_no"], sites, output_root)
-    return features.replace("", None, [name for name, kind in FEATURE_TYPES.items() if kind == "string"])
+    post_line, user_line = (F.col("line_id").alias(name) for name in SOURCE_ORDER)
+    joined = join_features(post_base(dump.posts, post_line), authors(dump.users, user_line), dump)
+    features = checkpoint(feature_layout(joined, *SOURCE_ORDER))
+    csv_files.write_site_files(features, SOURCE_ORDER, sites, output_root)
+    return features

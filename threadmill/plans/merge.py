@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.model import POST_KEY, POSTS, VOTES
-from threadmill.operators.delivery import table_records
+from threadmill.model import POST_KEY, POSTS, VOTES, Dump
+from threadmill.operators.delivery import Delivery, complete_sites, table_records
 from threadmill.operators.features import VOTE_TYPES, vote_counts, vote_tallies
-from threadmill.operators.joins import lookup_join, site_filter
+from threadmill.operators.joins import lookup_join, only_sites, site_filter
 from threadmill.sources.versioned import AppendTable, KeyedTable
+from threadmill.workspace import run_together
 
 POST_VALUES = [column for column in POSTS.column_names if column not in POST_KEY]
 VOTE_KEY = ["vote_id", "site"]
 
 
+def with_delivered_sites(loaded: Dump, delivery: Delivery) -> Dump:
+    """A loaded dump in which the complete sites of a delivery take the place of their older selves."""
+    delivered = complete_sites(delivery.files)
+    others = loaded.posts.select("site").distinct().exceptAll(delivered)
+    return only_sites(loaded, others).union(only_sites(delivery.dump, delivered))
+
+
 def _pair_versions(posts: DataFrame, lines: DataFrame) -> DataFrame:
     """For the sites with a posts file: each post's ``old`` values and the ``new`` ones of its last record."""
     delivered = lines.where(F.col("file_name") == POSTS.file_name).select("site").distinct()
@@ -83,8 +91,8 @@ class VoteCountStore:
 
     def initialize(self, votes: DataFrame) -> None:
         """Store the loaded votes and their counts. Does nothing if they are stored."""
-        self.votes.commit(votes, 0)
-        self.counts.commit(vote_counts(self.votes.read_version(0)).withColumn("new_votes", F.lit(0)), 0)
+        counts = vote_counts(votes).withColumn("new_votes", F.lit(0))
+        run_together(votes.sparkSession, lambda: self.votes.commit(votes, 0), lambda: self.counts.commit(counts, 0))
 
     def apply(self, lines: DataFrame) -> None:
         """Count the votes of XML lines whose id is not known yet."""

@@ -11,6 +11,7 @@ from threadmill.model import FEATURE_INPUTS, POSTS
 from threadmill.operators import features, xml_lines
 from threadmill.operators.delivery import Delivery
 from threadmill.operators.manifest import listed_sites
+from threadmill.operators.ordering import number_rows
 from threadmill.plans import convert, load, merge
 from threadmill.plans.site_export import SiteExport
 from threadmill.settings import BASE_URL, STOP_PREFIX
@@ -32,6 +33,14 @@ def dump_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_features(spark, f"{work}/csv")
 
 
+def whole_files_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete site's whole XML files converted to CSV, whatever their layout."""
+    work = scratch_path(spark, "convert")
+    dump_folders.write_whole_files(read_table(spark, data_dir, "dump_files"), f"{work}/xml")
+    convert.convert_dumps(spark, f"{work}/xml", f"{work}/csv")
+    return csv_files.read_features(spark, f"{work}/csv")
+
+
 def manifest_build(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
     """The ordered manifest of the listing pages' download links, also written as a CSV file."""
     pages = read_table(spark, data_dir, "listing_pages")
@@ -75,7 +84,9 @@ def archives_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_in_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete site's features in the order of its posts file, also written as one file per site."""
     delivery = Delivery.from_lines(read_table(spark, data_dir, "dump_lines"), FEATURE_INPUTS)
-    return convert.export_in_source_order(delivery, scratch_path(spark, "export"))
+    written = convert.export_in_source_order(delivery, scratch_path(spark, "export"))
+    numbered = number_rows(written, ["SourceId"], convert.SOURCE_ORDER, "row_no")
+    return numbered.drop(*convert.SOURCE_ORDER).replace("", None)
 
 
 def batch_resume_after_stop(spark: SparkSession, data_dir: str, stop_prefix: str = STOP_PREFIX) -> DataFrame:
@@ -129,6 +140,12 @@ def xml_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.quarantine_lines(read_table(spark, data_dir, "dump_lines"), scratch_path(spark, "quarantine"))
 
 
+def current_post_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature table over all sites, each from the newer dump if that is complete and from the loaded one if not."""
+    delivery = Delivery.from_lines(read_table(spark, data_dir, "dump_lines"), FEATURE_INPUTS)
+    return features.post_features(merge.with_delivered_sites(read_dump(spark, data_dir), delivery))
+
+
 def dump_post_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that the newer dump adds, removes or changes."""
     return merge.post_changes(read_dump(spark, data_dir).posts, read_table(spark, data_dir, "dump_lines"))

@@ -1 +1 @@
-SELECT * EXCLUDE (row_no) FROM newer_feature
+SELECT * EXCLUDE (row_no) FROM newer_csv

@@ -1 +1 @@
-SELECT * FROM newer_feature
+SELECT * FROM newer_csv

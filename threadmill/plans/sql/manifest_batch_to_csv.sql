@@ -1 +1 @@
-SELECT * EXCLUDE (row_no) FROM newer_feature WHERE SourceId IN (SELECT platform_name FROM entry WHERE reached)
+SELECT * EXCLUDE (row_no) FROM newer_csv WHERE SourceId IN (SELECT platform_name FROM entry WHERE reached)

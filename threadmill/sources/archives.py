@@ -1,44 +1,14 @@
-"""7z archives in storage, ``<root>/<site>.7z``, and the job that unpacks them on the executors.
-
-Spark ships a 7z decoder for the JVM. ``SevenZipUnpacker.java`` exposes it as a function, and is compiled on first
-use with the compiler that Spark also ships, so neither a JDK nor another package is needed.
-"""
-
-import io
-import zipfile
-from importlib import resources
+"""7z archives in storage, ``<root>/<site>.7z``, and the job that unpacks them with the decoder that Spark ships."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.links import site_path
-from threadmill.sources.filesystem import create_file, glob, qualify
+from threadmill.sources.filesystem import glob, qualify
+from threadmill.sources.java_functions import call_java
 from threadmill.sources.named_files import write_binary_files
 from threadmill.sources.tables import string_table
-from threadmill.workspace import checkpoint, scratch_path
-
-_FUNCTION = "threadmill_unpack_7z"
-_MEMBERS = "array<struct<member_path: string, status: string, size_bytes: bigint, sha256: string>>"
-_TASKS_PER_CORE = 2
-
-
-def _register_unpacker(spark: SparkSession) -> None:
-    if spark.catalog.functionExists(_FUNCTION):
-        return
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.setTargetVersion(8)
-    compiler.cook(resources.files(__package__).joinpath("SevenZipUnpacker.java").read_text("utf-8"))
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as jar:
-        for class_name, bytecode in compiler.getBytecodes().items():
-            jar.writestr(class_name.replace(".", "/") + ".class", bytecode)
-    jar_path = qualify(spark, scratch_path(spark, "unpacker") + ".jar")
-    create_file(spark, jar_path, content.getvalue())
-    spark._jsc.addJar(jar_path)
-    # ``registerJavaFunction`` looks for type arguments, which this compiler does not emit.
-    unpacker = compiler.getClassLoader().loadClass("threadmill.sources.SevenZipUnpacker").newInstance()
-    result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(_MEMBERS)
-    spark._jsparkSession.udf().register(_FUNCTION, unpacker, result_type)
+from threadmill.workspace import checkpoint
 
 
 def write_archives(archives: DataFrame, root: str) -> None:
@@ -62,8 +32,7 @@ def unpack_archives(archives: DataFrame, root: str) -> DataFrame:
     only be decoded from its start, which makes the archive the unit of parallelism.
     """
     spark = archives.sparkSession
-    _register_unpacker(spark)
     folder = site_path(qualify(spark, root), F.col("site"))
-    tasks = archives.repartition(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    members = checkpoint(tasks.select("site", F.inline(F.call_function(_FUNCTION, F.col("path"), folder))))
+    tasks = archives.repartition(spark.sparkContext.defaultParallelism)
+    members = checkpoint(tasks.select("site", F.inline(call_java(spark, "SevenZipUnpacker", F.col("path"), folder))))
     return members.withColumn("path", F.when(F.col("status") == "ok", F.concat_ws("/", folder, "member_path")))

@@ -1,19 +1,19 @@
 """Unpacked dumps in storage: ``<root>/<site>/Posts.xml`` and so on."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.xml import ENVELOPE, MALFORMED, RECORD, is_well_formed, root_children
+from threadmill.functions.xml import ENVELOPE
 from threadmill.model import ALL_INPUTS, DUMP_ATTRIBUTES, DUMP_FILES
 from threadmill.operators.delivery import Delivery, Inputs, line_counts, malformed_rows, parse_dump_lines
 from threadmill.operators.joins import lookup_join, site_filter
-from threadmill.operators.tasks import flat_map
+from threadmill.operators.xml_layouts import doubtful_files, parse_documents
 from threadmill.operators.xml_lines import FILE_KEY
 from threadmill.session import quick_listing
-from threadmill.sources.filesystem import escape_glob, glob, open_in_task
-from threadmill.sources.named_files import write_ordered_files
+from threadmill.sources.filesystem import escape_glob, glob
+from threadmill.sources.named_files import write_binary_files, write_ordered_files
 from threadmill.sources.tables import string_table
 from threadmill.workspace import checkpoint, materialize
 
@@ -26,6 +26,12 @@ def write_dump_folders(lines: DataFrame, root: str) -> None:
     write_ordered_files(named, ["line_id"], root)
 
 
+def write_whole_files(files: DataFrame, root: str) -> None:
+    """Restore a table of whole files, with ``file_bytes``, to one folder per site."""
+    named = files.select(F.concat_ws("/", *FILE_KEY).alias("name"), F.col("file_bytes").alias("content"))
+    write_binary_files(named, root)
+
+
 def list_dump_files(spark: SparkSession, root: str, file_names: Sequence[str] = DUMP_FILES) -> DataFrame:
     """``site``, ``file_name`` and ``path`` of the files in the sites' folders. Empty files count as present."""
     paths = string_table(spark, path=glob(spark, root, "*/{" + ",".join(file_names) + "}"))
@@ -64,37 +70,18 @@ def read_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _document_rows(site: str, file_name: str, path: str) -> Iterator[tuple]:
-    """For a well-formed file, an envelope row for its root and a row per record; nothing for a damaged one."""
-    with open_in_task(path) as document:
-        if not is_well_formed(document):
-            return
-    yield site, file_name, (0, 0), ENVELOPE, None, *[None] * len(DUMP_ATTRIBUTES)
-    with open_in_task(path) as document:
-        for record_no, attributes in enumerate(root_children(document), start=1):
-            yield site, file_name, (0, record_no), RECORD, None, *map(attributes.get, DUMP_ATTRIBUTES)
-
-
 def _reread_other_layouts(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """Replace the lines of well-formed files that are not written one record per line with their root's children.
-
-    A file with nothing but records and two root tags reads the same either way, and keeps its parallel scan. Only a
-    parser that starts at the top can tell whether another file is damaged or merely laid out differently, so each of
-    those is streamed through one, in constant memory and only up to its first fault.
-    """
-    is_root_tag = (F.col("kind") == ENVELOPE) & F.col("raw_text").rlike("<[^?]")
-    plain = (
-        parsed.where(F.col("kind") != RECORD)
-        .groupBy(FILE_KEY)
-        .agg(((F.count_if(F.col("kind") == MALFORMED) == 0) & (F.count_if(is_root_tag) == 2)).alias("plain"))
-        .where("plain")
-    )
-    doubtful = files.join(plain, FILE_KEY, "left_anti").select(*FILE_KEY, "path")
-    tasks = doubtful.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    documents = materialize(flat_map(tasks, _document_rows, parsed.schema.toDDL()), "documents")
-    # One row per file, so no larger than the list of paths that the scan was given.
-    reread = F.broadcast(documents.where(F.col("kind") == ENVELOPE).select(FILE_KEY))
-    return parsed.join(reread, FILE_KEY, "left_anti").unionByName(documents)
+    """Replace the lines of well-formed files that are not written one record per line with their root's children."""
+    doubtful = checkpoint(doubtful_files(parsed, files))
+    if doubtful.isEmpty():
+        return parsed
+    documents = materialize(parse_documents(read_lines(doubtful), DUMP_ATTRIBUTES), "documents")
+    # One name per file, so this list is no longer than that of the paths which were just scanned.
+    file = F.concat_ws("/", *FILE_KEY)
+    well_formed = file.isin([name for (name,) in documents.where(F.col("kind") == ENVELOPE).select(file).collect()])
+    line_id = F.struct(F.lit(0).cast("bigint").alias("split"), F.col("record_no").alias("no"))
+    children = documents.where(well_formed).withColumn("line_id", line_id).drop("record_no")
+    return parsed.where(~well_formed).unionByName(children, allowMissingColumns=True)
 
 
 class _ScannedDelivery(Delivery):

@@ -1,21 +1,22 @@
-"""Access to shared storage: through Hadoop where a job is planned, and through Arrow inside Python tasks."""
+"""Paths and listings on any file system that the cluster is set up for."""
 
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+def hadoop_configuration(spark: SparkSession) -> object:
+    """The settings with which Spark's own readers and writers reach storage."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def _hadoop(spark: SparkSession, path: str) -> tuple:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    return hadoop_path.getFileSystem(hadoop_configuration(spark)), hadoop_path
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -60,35 +61,3 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield folder
     finally:
         filesystem.delete(hadoop_path, True)
-
-
-def _arrow(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, authority, path = re.fullmatch(r"([^:/]+):(?://([^/]*))?(/.*)", qualified_path, re.DOTALL).groups("")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), path
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
-
-
-def open_in_task(qualified_path: str) -> BinaryIO:
-    """Open a file for reading from inside a task."""
-    filesystem, path = _arrow(qualified_path)
-    return filesystem.open_input_stream(path, compression=None)
-
-
-@contextmanager
-def publish_in_task(qualified_root: str, name: str) -> Iterator[BinaryIO]:
-    """Write ``<root>/<name>`` from inside a task. It appears only when complete, so retries are harmless."""
-    if any(segment in ("", ".", "..") for segment in name.split("/")):
-        raise ValueError(f"{name!r} does not name a file below {qualified_root}")
-    filesystem, path = _arrow(f"{qualified_root}/{name}")
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    filesystem.create_dir(folder)
-    stream = filesystem.open_output_stream(draft, compression=None)
-    try:
-        with stream:
-            yield stream
-        filesystem.move(draft, path)
-    except BaseException:
-        filesystem.delete_file(draft)
-        raise

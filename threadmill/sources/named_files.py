@@ -1,43 +1,28 @@
 """Sinks for outputs that have to be single files with given names, which Spark's own writers cannot produce."""
 
-import shutil
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.tasks import flat_map
-from threadmill.sources.filesystem import glob, open_in_task, partition_value, publish_in_task, qualify, staging_folder
+from threadmill.sources.filesystem import glob, partition_value, qualify, staging_folder
+from threadmill.sources.java_functions import call_java
 from threadmill.sources.tables import string_table
 from threadmill.workspace import shared_root
 
-_COPY_BYTES = 8 << 20
 
-
-def _run(actions: DataFrame) -> None:
-    actions.write.format("noop").mode("append").save()
-
-
-def _store(root: str, name: str, content: bytes) -> Iterator[tuple]:
-    with publish_in_task(root, name) as target:
-        target.write(content)
-    yield (name,)
-
-
-def _concatenate(root: str, header: bytes, name: str, pieces: list[str]) -> Iterator[tuple]:
-    with publish_in_task(root, name) as target:
-        target.write(header)
-        for piece in pieces:
-            with open_in_task(piece) as source:
-                shutil.copyfileobj(source, target, _COPY_BYTES)
-    yield (name,)
+def _assemble(files: DataFrame, root: str, first_bytes: Column, pieces: Column) -> None:
+    spark, name = files.sparkSession, F.col("name")
+    leaves_root = name.rlike(r"(^|/)\.{0,2}(/|\z)")
+    refusal = F.raise_error(F.concat(F.lit("Not the name of a file below the output folder: "), name))
+    target = F.when(leaves_root, refusal).otherwise(F.concat(F.lit(qualify(spark, root) + "/"), name))
+    written = files.select(call_java(spark, "FileAssembler", target, first_bytes, pieces))
+    written.write.format("noop").mode("append").save()
 
 
 def write_binary_files(files: DataFrame, root: str) -> None:
     """Write each row's ``content`` to ``<root>/<name>``."""
-    store = partial(_store, qualify(files.sparkSession, root))
-    _run(flat_map(files.select("name", "content"), store, "name string"))
+    _assemble(files, root, F.col("content"), F.array().cast("array<string>"))
 
 
 def write_ordered_files(
@@ -50,7 +35,6 @@ def write_ordered_files(
     written even if they have no lines.
     """
     spark = lines.sparkSession
-    head = b"" if header is None else f"{header}\n".encode()
     with staging_folder(spark, shared_root(spark)) as staging:
         ranges = lines.repartitionByRange("name", *order).sortWithinPartitions("name", *order)
         ranges.select("name", "text").write.mode("append").partitionBy("name").text(staging, compression="none")
@@ -64,6 +48,6 @@ def write_ordered_files(
         files = (
             pieces.repartition(spark.sparkContext.defaultParallelism, "name")
             .groupBy("name")
-            .agg(F.sort_array(F.collect_list(piece))["path"].alias("pieces"))
+            .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         )
-        _run(flat_map(files, partial(_concatenate, qualify(spark, root), head), "name string"))
+        _assemble(files, root, F.lit(b"" if header is None else f"{header}\n".encode()), F.col("pieces.path"))

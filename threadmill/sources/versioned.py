@@ -109,6 +109,6 @@ class KeyedTable(AppendTable):
         if folders[1:]:
             layers = [self._scan([folder], schema) for folder in folders[1:]]
             changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
-            latest = first_rows(changes, self.key, [F.desc("_layer")], 1, "_rank").select(rows.columns)
-            rows = rows.join(changes, self.key, "left_anti").unionByName(latest)
+            latest = first_rows(changes, self.key, [F.desc("_layer")], 1, "_rank") if layers[1:] else changes
+            rows = rows.join(changes, self.key, "left_anti").unionByName(latest.select(rows.columns))
         return rows.where(~F.col("_deleted")).select(*(field.name for field in self._fields))
