@@ -10,6 +10,7 @@ import pytest
 from tests.support import bag, frame, stored_rows, tag_set, tuples
 from threadmill.graph import people, subjects
 from threadmill.model import Dump
+from threadmill.session import tuned
 
 
 def exchanges(site: str, links: list[tuple]) -> list[tuple]:
@@ -80,12 +81,14 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, posts):
     assert sum(score for site, _, score in rows if site == "rings") == pytest.approx(1)
 
 
-def test_components_follow_chains_of_any_length(spark, posts):
+@pytest.mark.parametrize("links_per_batch", [10_000, 5])
+def test_components_follow_chains_of_any_length(spark, posts, links_per_batch):
     order = random.Random(2).sample(range(1, 2_001), 2_000)
     posts = posts + exchanges("chain", list(zip(order, order[1:])))
     groups = connected_groups(neighbours_of(weighted_links(posts)))
     expected = [(*user, min(group)[1], len(group)) for group in groups for user in group]
-    assert bag(people.user_components(dump_of(spark, posts))) == bag(expected)
+    with tuned(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        assert bag(people.user_components(dump_of(spark, posts))) == bag(expected)
 
 
 def test_core_numbers_equal_those_from_peeling(spark, posts):

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.graph import algorithms
+from threadmill.graph.components import components
+from threadmill.graph.cores import core_numbers
 from threadmill.graph.network import Network, name_groups
 from threadmill.graph.ranking import page_rank
 from threadmill.model import Dump
@@ -41,11 +42,11 @@ def expertise_rank(dump: Dump) -> DataFrame:
 
 def user_components(dump: Dump) -> DataFrame:
     """Each linked user's connected group, named after its smallest user id."""
-    named = name_groups(algorithms.components(answer_network(dump)), "component_id", "component_size")
+    named = name_groups(components(answer_network(dump)), "component_id", "component_size")
     return named.select("site", F.col("name").alias("user_id"), "component_id", "component_size")
 
 
 def user_cores(dump: Dump) -> DataFrame:
     """Each linked user's number of neighbours, and how deep they sit in the site's tightly knit core."""
-    cores = algorithms.core_numbers(answer_network(dump))
+    cores = core_numbers(answer_network(dump))
     return cores.select("site", F.col("name").alias("user_id"), "neighbour_count", "core_number")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threadmill.graph.network import Network, join_node
 from threadmill.operators.joins import lookup_join
-from threadmill.workspace import checkpoint, materialize
+from threadmill.workspace import cached, checkpoint
 
 _PASSES = 10
 # Extrapolation can stall on contrived graphs, so later cycles go without; they always converge.
@@ -74,15 +74,16 @@ def page_rank(network: Network, damping: float = 0.85, tolerance: float = 0.001)
     """``site``, ``name`` and ``score`` of every node. Each score is within the fraction ``tolerance`` of its limit."""
     out_weights = network.links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out_weight"))
     share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    shares = materialize(join_node(network.links, "source", out_weights).select("source", "target", share), "shares")
+    weighted = join_node(network.links, "source", out_weights).select("source", "target", share)
 
     # Scaling to 1 can add the error of the site's sum to that of a node.
     is_unsettled = F.abs("pending") > tolerance / (2 + tolerance)
     state = network.nodes.select("node", "site", F.lit(0.0).alias("total"), F.lit(1.0).alias("pending"))
-    for cycle in count():
-        state = _settle(_waves(state, shares), extrapolate=cycle < _EXTRAPOLATED_CYCLES)
-        if state.where(is_unsettled).isEmpty():
-            break
+    with cached(weighted, "shares") as shares:
+        for cycle in count():
+            state = _settle(_waves(state, shares), extrapolate=cycle < _EXTRAPOLATED_CYCLES)
+            if state.where(is_unsettled).isEmpty():
+                break
     site_totals = state.groupBy("site").agg(F.sum("total").alias("site_total"))
     scored = lookup_join(network.nodes.join(state.drop("site"), "node"), site_totals, ["site"])
     return scored.select("site", "name", (F.col("total") / F.col("site_total")).alias("score"))

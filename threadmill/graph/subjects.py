@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.analytics.tags import tag_pairs
-from threadmill.graph import algorithms
+from threadmill.graph.communities import communities
 from threadmill.graph.network import Network, name_groups
 from threadmill.model import Dump
 
@@ -12,5 +12,5 @@ from threadmill.model import Dump
 def tag_communities(dump: Dump) -> DataFrame:
     """The community of each tag that shares a question with another, named after the community's smallest tag."""
     network = Network.from_pairs(tag_pairs(dump.posts), "tag_a", "tag_b", "pair_count")
-    named = name_groups(algorithms.communities(network), "community_tag", "size")
+    named = name_groups(communities(network), "community_tag", "size")
     return named.select("site", F.col("name").alias("tag"), F.col("volume").alias("link_weight"), "community_tag")

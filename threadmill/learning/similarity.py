@@ -9,7 +9,7 @@ The work is linear in the number of users, however alike they are:
   with those that agree with it longest.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.model import USER_KEY, Dump
@@ -18,26 +18,30 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.ordering import first_rows, running_totals
 from threadmill.workspace import checkpoint
 
-_BUCKET_HASHES, _ORDER_HASHES = range(0, 2), range(2, 5)
+_BUCKET_HASHES, _ORDER_HASHES = 2, 3
 
 
-def _min_hashes(seeds: range) -> Column:
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("tags", lambda tag: F.xxhash64("band", F.lit(seed), tag)))
-
-    return F.array(*map(min_hash, seeds))
+def _bucket_entries(profiles: DataFrame, bands: int) -> DataFrame:
+    """For each profile and band: its ``bucket``, and the ``signature`` that places it within the bucket."""
+    min_hashes = [F.min(F.xxhash64("tag", "band", F.lit(seed))) for seed in range(_BUCKET_HASHES + _ORDER_HASHES)]
+    hashed = profiles.select("profile", F.xxhash64("site").alias("site"), F.xxhash64("tags").alias("whole_set"), "tags")
+    return (
+        hashed.withColumn("tag", F.explode("tags"))
+        .withColumn("tag", F.xxhash64("tag"))
+        .withColumn("band", F.explode(F.lit(list(range(bands)))))
+        .groupBy("profile", "site", "whole_set", "band")
+        .agg(
+            F.count("*").alias("size"),
+            F.xxhash64("site", "band", *min_hashes[:_BUCKET_HASHES]).alias("bucket"),
+            F.struct(*min_hashes[_BUCKET_HASHES:], F.xxhash64("whole_set", "band")).alias("signature"),
+        )
+        .select("profile", "size", "bucket", "signature")
+    )
 
 
 def _candidate_pairs(profiles: DataFrame, threshold: float, bands: int, block_size: int) -> DataFrame:
     """The distinct pairs of profiles that share a block and are close enough in size to reach the threshold."""
-    entries = profiles.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).select(
-        "profile",
-        F.size("tags").alias("size"),
-        F.xxhash64("site", "band", _min_hashes(_BUCKET_HASHES)).alias("bucket"),
-        _min_hashes(_ORDER_HASHES).alias("signature"),
-        F.xxhash64("band", "tags").alias("shuffle"),
-    )
-    placed = running_totals(checkpoint(entries), ["bucket"], ["signature", "shuffle"], place=F.lit(1))
+    placed = running_totals(_bucket_entries(profiles, bands), ["bucket"], ["signature"], place=F.lit(1))
     blocks = F.ceil(F.col("place_total") / block_size)
     block = F.floor((F.col("place") - 1) * blocks / F.col("place_total"))
     members = placed.where(F.col("place_total") > 1).select("bucket", block.alias("block"), "profile", "size")

@@ -25,6 +25,8 @@ _CUE_KEY = ["cue", "site"]
 _ANY = ""
 # The site-wide chances are discounted by this factor, so that they mostly fill up what specific cues leave open.
 _FALLBACK_DISCOUNT = 0.3
+# Weights are summed as whole numbers of this many units, so that the order of rows cannot decide a tie.
+_WEIGHT_UNITS = 1 << 20
 
 
 def _each_cue(cues: Column) -> Column:
@@ -36,14 +38,15 @@ def learn_chances(cases: DataFrame, prior_weight: float) -> DataFrame:
     together = checkpoint(
         cases.select("site", _each_cue(F.col("cues")), "outcome", "weight")
         .groupBy(*_CUE_KEY, "outcome")
-        .agg(F.sum(F.col("weight").cast("decimal(18, 12)")).alias("together"))
+        .agg(F.sum(F.ceil(F.col("weight") * _WEIGHT_UNITS)).alias("together"))
     )
-    per_cue = together.groupBy(_CUE_KEY).agg(F.sum("together").cast("double").alias("seen"))
-    counts = lookup_join(together, per_cue, _CUE_KEY).withColumn("together", F.col("together").cast("double"))
+    per_cue = together.groupBy(_CUE_KEY).agg(F.sum("together").alias("seen"))
+    counts = lookup_join(together, per_cue, _CUE_KEY)
     overall = counts.where(F.col("cue") == _ANY).select(
-        "outcome", "site", F.zeroifnull(F.try_divide("together", "seen")).alias("overall")
+        "outcome", "site", (F.col("together") / F.col("seen")).alias("overall")
     )
-    shrunk = (F.col("together") + prior_weight * F.col("overall")) / (F.col("seen") + prior_weight)
+    prior = prior_weight * _WEIGHT_UNITS
+    shrunk = (F.col("together") + prior * F.col("overall")) / (F.col("seen") + prior)
     score = F.when(F.col("cue") == _ANY, _FALLBACK_DISCOUNT * shrunk).otherwise(shrunk)
     return lookup_join(counts, overall, ["outcome", "site"]).select(*_CUE_KEY, "outcome", score.alias("score"))
 

@@ -48,6 +48,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Keep rows that a loop reads often on the executors. What is lost with one is read again from a Parquet copy."""
+    kept = materialize(rows, purpose).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Compute a micro-batch once, as a Parquet copy in ``spark`` that is removed when the block ends.
