@@ -74,6 +74,11 @@ def test_missing_files_are_skipped_refused_or_taken_as_empty(spark, tmp_path):
     assert [row[13] for row in csv.reader(exported_rows(output)["part"])] == [""] * 5
 
 
+def test_a_mistyped_input_folder_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        convert_dumps(spark, str(tmp_path / "nowhere"), str(tmp_path / "csv"))
+
+
 def test_a_manifest_batch_stops_for_good_and_reports_absent_sites(spark, tmp_path):
     for site in ("alpha", "hobby", "beta"):
         write_site(tmp_path / "xml", site)

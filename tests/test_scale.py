@@ -60,6 +60,17 @@ def test_features_split_ownerless_posts_a_hot_author_and_copies(spark, sample_di
         assert "skew=true" in final_plan(post_features(dump))
 
 
+def test_features_split_a_user_who_is_listed_very_often(spark, sample_dir):
+    sample = read_dump(spark, sample_dir)
+    values = {name: F.col("text") for name in sample.users.columns} | {"site": F.lit("a"), "user_id": F.col("key")}
+    users = crowded(spark, 0).select(*(value.cast("string").alias(name) for name, value in values.items()))
+    posts = frame(spark, "qa_posts", [("a", str(no), "1", None, None, None, owner) for no, owner in enumerate("002x")])
+    dump = Dump.of(posts=posts, users=users, votes=sample.votes, comments=sample.comments, badges=sample.badges)
+    with tuned(spark, LIKE_A_CLUSTER):
+        assert post_features(dump).count() == 2 * 20_000 + 2
+        assert largest_share(post_features(dump)) < 0.12
+
+
 def test_running_totals_spread_a_hot_group_and_stay_exact(spark):
     rng = random.Random(1)
     sizes = {"a": 1, "b": 4_000, "c": 7, "d": 900}
@@ -81,7 +92,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 def test_features_stay_in_the_jvm_and_read_only_their_columns(spark, sample_dir):
     with tuned(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(post_features(read_dump(spark, sample_dir)))
-    assert plan.count("FileScan") == 5
+    scanned = re.findall(r"Location: [^\n]*?/qa_(\w+)\.parquet", plan)
+    assert sorted(scanned) == ["badges", "comments", "posts", "posts", "users", "users", "votes"]
+    assert "struct<site:string,owner_user_id:string>" in plan and "struct<site:string,user_id:string>" in plan
     assert not re.search("Python|Arrow|title|vote_id|comment_id|badge_name|Cartesian|NestedLoop", plan)
 
 

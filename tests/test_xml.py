@@ -99,6 +99,13 @@ def test_unknown_files_get_a_column_per_attribute(spark):
         xml_lines.records_with_all_attributes(lines, max_columns=1)
 
 
+def test_line_numbers_hold_for_any_gaps_between_ids(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 65, 127, 2**40, 2**63 - 2, 2**63 - 1]
+    lines = frame(spark, "dump_lines", [(line_id, "s", "f", f"line {no}") for no, line_id in enumerate(ids, start=1)])
+    numbered = xml_lines.rejected_lines(lines).select("line_no", "raw_text")
+    assert bag(numbered) == bag((no, f"line {no}") for no in range(1, len(ids) + 1))
+
+
 def test_damage_is_summed_up_by_cause(spark):
     texts = ["<a>", '<row X="é&no;" />', '<row Id="1" />', '<row X="&nor;" />', '<row X="1" X="2" />', "<a></a>"]
     lines = frame(spark, "dump_lines", [(no, "s", "f", text) for no, text in enumerate(texts)])

@@ -30,7 +30,7 @@ def _manifest(spark: SparkSession, options: Namespace) -> None:
 def _unpack(spark: SparkSession, options: Namespace) -> None:
     """Unpack every <site>.7z into a folder of its own."""
     members = archives.unpack_archives(archives.list_archives(spark, options.archives), options.output)
-    publish_report(members, options.output, "members", set_aside=F.count_if(F.col("status") != "ok"))
+    publish_report(members, options.output, "members", {"set_aside": F.count_if(F.col("status") != "ok")})
 
 
 def _convert(spark: SparkSession, options: Namespace) -> None:

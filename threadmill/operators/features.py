@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.model import ACCEPTANCE_VOTE, DOWNVOTE, POST_KEY, UPVOTE, USER_KEY, Dump
-from threadmill.operators.joins import lookup_join
+from threadmill.operators.joins import lookup_join, pad_keys, padded_join
 
 VOTE_TYPES = {"acceptance": ACCEPTANCE_VOTE, "upvotes": UPVOTE, "downvotes": DOWNVOTE}
 
@@ -85,15 +85,20 @@ def authors(users: DataFrame, *extra: Column) -> DataFrame:
 
 
 def attach_by_post(base: DataFrame, details: DataFrame) -> DataFrame:
-    """Add details that are keyed by post. Posts without any stay."""
+    """Add details that have one row per post. Posts without any stay."""
     return lookup_join(base, details, POST_KEY, "left")
 
 
 def attach_by_author(base: DataFrame, details: DataFrame) -> DataFrame:
-    """Add details that are keyed by user. Posts without an owner, or whose owner has none, stay."""
+    """Add details that have one row per user. Posts without an owner, or whose owner has none, stay."""
     return lookup_join(base, details, USER_KEY, "left")
 
 
+def attach_user_records(base: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per post and record of its owner, however many there are of either. Posts without any stay."""
+    return padded_join(base, pad_keys(users, base, USER_KEY), USER_KEY)
+
+
 def feature_layout(rows: DataFrame, *extra: str) -> DataFrame:
     """Those working columns that ``rows`` has, under their exported names and in their exported order."""
     present = set(rows.columns)
@@ -107,8 +112,8 @@ def join_features(base: DataFrame, users: DataFrame, dump: Dump) -> DataFrame:
     What belongs to a post and what belongs to a user are each put together first, so that the wide post rows are
     shuffled twice rather than four times. Badges need no user record.
     """
-    by_author = users.where(F.col("user_id").isNotNull()).join(badge_counts(dump.badges), USER_KEY, "full")
-    return attach_by_author(attach_by_post(base, post_reception(dump.votes, dump.comments)), by_author)
+    by_author = attach_by_author(pad_keys(users, base, USER_KEY), badge_counts(dump.badges))
+    return padded_join(attach_by_post(base, post_reception(dump.votes, dump.comments)), by_author, USER_KEY)
 
 
 def post_features(dump: Dump) -> DataFrame:

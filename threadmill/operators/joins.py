@@ -24,6 +24,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_hash")
 
 
+def pad_keys(matches: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``matches`` with a row of nulls for each key of ``rows`` that it lacks. A key with a null always lacks."""
+    matches = matches.dropna(subset=keys)
+    sightings = matches.select(*keys, F.lit(True).alias("_found")).union(rows.select(*keys, F.lit(False)))
+    lacking = sightings.groupBy(*keys).agg(F.bool_or("_found").alias("_found")).where(~F.col("_found"))
+    return matches.unionByName(lacking.drop("_found"), allowMissingColumns=True)
+
+
+def padded_join(rows: DataFrame, padded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which both sides may crowd on one key. ``padded`` comes from ``pad_keys``.
+
+    Adaptive execution can split only the left side of a left join, but either side of an inner one. As every row
+    has a partner, an inner join loses none.
+    """
+    key = F.struct(*keys)
+    return lookup_join(rows.withColumn("_key", key), padded.withColumn("_key", key).drop(*keys), ["_key"]).drop("_key")
+
+
 def site_filter(sites: DataFrame, max_listed: int = MAX_LISTED_SITES) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of ``sites`` in any table.
 

@@ -27,7 +27,7 @@ def badge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with its author's reputation, sign-up and last access."""
     dump = read_dump(spark, data_dir)
-    joined = features.attach_by_author(features.post_base(dump.posts), features.authors(dump.users))
+    joined = features.attach_user_records(features.post_base(dump.posts), features.authors(dump.users))
     return features.feature_layout(joined)
 
 

@@ -6,7 +6,7 @@ Every line is judged alone, so a file of any size is read in parallel and a dama
 * ``envelope`` if it is blank, an XML declaration or a bare root tag,
 * ``malformed`` otherwise.
 
-The operators take a table of lines: ``site``, ``file_name``, ``line_id`` (any type that sorts) and ``line_text``.
+The operators take a table of lines: ``site``, ``file_name``, ``line_id``, which orders them, and ``line_text``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from threadmill.functions.line_batch import LineBatch
 from threadmill.functions.xml import MALFORMED, RECORD, fault_of
 from threadmill.operators.joins import lookup_join
-from threadmill.operators.ordering import number_rows
+from threadmill.operators.ordering import running_totals
 from threadmill.workspace import checkpoint
 
 FILE_KEY = ["site", "file_name"]
@@ -62,9 +62,19 @@ def records(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add to some lines their position from 1 among all ``lines`` of their file. Only the keys are sorted."""
-    keys = [*FILE_KEY, "line_id"]
-    return chosen.join(number_rows(lines.select(keys), FILE_KEY, ["line_id"], "line_no"), keys)
+    """Add to some lines their position from 1 among all ``lines`` of their file. ``line_id`` must be a number.
+
+    The lines themselves are never sorted. Every 64 consecutive ids are folded into one word with a bit per line, and
+    a position is a count of bits.
+    """
+    word_no = F.shiftright("line_id", 6).alias("word_no")
+    bit_no = F.pmod("line_id", F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no)
+    words = lines.groupBy(*FILE_KEY, word_no).agg(F.bit_or(bit).alias("bits"))
+    counted = running_totals(words, FILE_KEY, ["word_no"], lines_so_far=F.bit_count("bits"))
+    from_here_on = F.bit_count(F.call_function("shiftrightunsigned", F.col("bits"), bit_no))
+    located = lookup_join(chosen.select("*", word_no), counted, ["word_no", *FILE_KEY])
+    return located.select(*chosen.columns, (F.col("lines_so_far") - from_here_on + 1).alias("line_no"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

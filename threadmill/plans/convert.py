@@ -135,8 +135,8 @@ def convert_archives(
         spark,
         lambda: export_sites(delivery.dump, output_root, sites_without_posts(delivery, converted)),
         lambda: publish_file_report(delivery.file_report(delivery.sites()), output_root),
-        lambda: publish_report(outcomes, output_root, "sites", set_aside=set_aside),
-        lambda: publish_report(delivery.malformed_lines(), output_root, "skipped_lines"),
+        lambda: publish_report(outcomes, output_root, "sites", {"set_aside": set_aside}),
+        lambda: publish_report(delivery.malformed_lines(), output_root, "skipped_lines", lines=F.count("*")),
     )
     return Conversion(*reports)
 

@@ -65,5 +65,5 @@ def load_typed_features(spark: SparkSession, export_root: str, path: str) -> Dat
     table = spark.read.schema(rows.schema).parquet(escape_glob(path))
     counts = table.agg(*(F.count_if(F.array_contains("unconverted", name)).alias(name) for name in TYPED_COLUMNS))
     failures = counts.unpivot([], list(TYPED_COLUMNS), "column_name", "unconverted")
-    publish_report(failures, path, "conversion", unconverted=F.sum("unconverted"))
+    publish_report(failures, path, "conversion", {"unconverted": F.sum("unconverted")})
     return table.select(FEATURE_COLUMNS)

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -12,25 +13,26 @@ from threadmill.sources.filesystem import escape_glob
 log = logging.getLogger("threadmill")
 
 
-def publish_report(report: DataFrame, output_root: str, name: str, **totals: Column) -> DataFrame:
-    """Write a report as JSON lines to a new folder in ``<output_root>/_reports``, log ``totals``, and return it."""
+def publish_report(
+    report: DataFrame, output_root: str, name: str, losses: Mapping[str, Column] | None = None, **totals: Column
+) -> DataFrame:
+    """Write a report as JSON lines to a new folder in ``<output_root>/_reports``, and return it.
+
+    Its ``totals`` and ``losses`` are logged, as a warning if anything was lost.
+    """
     started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     path = f"{output_root}/_reports/{name}/{started}-{uuid.uuid4().hex[:8]}"
     report.write.json(path, ignoreNullFields=False)
     stored = report.sparkSession.read.schema(report.schema).json(escape_glob(path))
-    if log.isEnabledFor(logging.INFO):
-        summary = stored.agg(F.count("*").alias("rows"), *(total.alias(label) for label, total in totals.items()))
-        log.info("%s report: %s (%s)", name, summary.first().asDict(), path)
+
+    losses = losses or {}
+    summary = stored.agg(*(total.alias(label) for label, total in {**totals, **losses}.items())).first().asDict()
+    level = logging.WARNING if any(summary[label] for label in losses) else logging.INFO
+    log.log(level, "%s report: %s (%s)", name, summary, path)
     return stored
 
 
 def publish_file_report(report: DataFrame, output_root: str) -> DataFrame:
     """Publish a delivery's file report, with the numbers of missing files and skipped lines."""
-    return publish_report(
-        report,
-        output_root,
-        "files",
-        missing_files=F.count_if(F.col("status") == "missing"),
-        records=F.sum("record_count"),
-        malformed_lines=F.sum("malformed_count"),
-    )
+    losses = {"missing_files": F.count_if(F.col("status") == "missing"), "malformed_lines": F.sum("malformed_count")}
+    return publish_report(report, output_root, "files", losses, records=F.sum("record_count"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.links import site_path
-from threadmill.sources.filesystem import glob, qualify
+from threadmill.sources.filesystem import glob, qualify, require_folder
 from threadmill.sources.java_functions import call_java
 from threadmill.sources.named_files import write_binary_files
 from threadmill.sources.tables import string_table
@@ -19,6 +19,7 @@ def write_archives(archives: DataFrame, root: str) -> None:
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
     """``site`` and ``path`` of every archive whose name can be a folder's."""
+    require_folder(spark, root)
     paths = string_table(spark, path=glob(spark, root, "*.7z"))
     site = F.regexp_extract("path", r"([^/]*)\.7z\z", 1)
     return paths.select(site.alias("site"), "path").where(~F.col("site").isin("", ".", ".."))

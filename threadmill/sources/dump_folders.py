@@ -12,7 +12,7 @@ from threadmill.operators.joins import lookup_join, site_filter
 from threadmill.operators.xml_layouts import doubtful_files, parse_documents
 from threadmill.operators.xml_lines import FILE_KEY
 from threadmill.session import quick_listing
-from threadmill.sources.filesystem import escape_glob, glob
+from threadmill.sources.filesystem import escape_glob, glob, require_folder
 from threadmill.sources.named_files import write_binary_files, write_ordered_files
 from threadmill.sources.tables import string_table
 from threadmill.workspace import checkpoint, materialize
@@ -34,6 +34,7 @@ def write_whole_files(files: DataFrame, root: str) -> None:
 
 def list_dump_files(spark: SparkSession, root: str, file_names: Sequence[str] = DUMP_FILES) -> DataFrame:
     """``site``, ``file_name`` and ``path`` of the files in the sites' folders. Empty files count as present."""
+    require_folder(spark, root)
     paths = string_table(spark, path=glob(spark, root, "*/{" + ",".join(file_names) + "}"))
     segments = F.split("path", "/")
     return paths.select(F.element_at(segments, -2).alias("site"), F.element_at(segments, -1).alias("file_name"), "path")

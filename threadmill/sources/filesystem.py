@@ -41,6 +41,18 @@ def partition_value(path: str, column: str) -> str:
     return unquote(path.rpartition(f"/{column}=")[2].partition("/")[0])
 
 
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Refuse an input folder that does not exist, which would otherwise pass for one without sites."""
+    filesystem, hadoop_path = _hadoop(spark, path)
+    if not filesystem.exists(hadoop_path):
+        raise FileNotFoundError(f"There is no folder {path}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, hadoop_path = _hadoop(spark, path)
+    filesystem.mkdirs(hadoop_path)
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small new file."""
     filesystem, hadoop_path = _hadoop(spark, path)

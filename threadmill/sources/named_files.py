@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.sources.filesystem import glob, partition_value, qualify, staging_folder
+from threadmill.sources.filesystem import glob, make_folder, partition_value, qualify, staging_folder
 from threadmill.sources.java_functions import call_java
 from threadmill.sources.tables import string_table
 from threadmill.workspace import shared_root
@@ -13,6 +13,7 @@ from threadmill.workspace import shared_root
 
 def _assemble(files: DataFrame, root: str, first_bytes: Column, pieces: Column) -> None:
     spark, name = files.sparkSession, F.col("name")
+    make_folder(spark, root)
     leaves_root = name.rlike(r"(^|/)\.{0,2}(/|\z)")
     refusal = F.raise_error(F.concat(F.lit("Not the name of a file below the output folder: "), name))
     target = F.when(leaves_root, refusal).otherwise(F.concat(F.lit(qualify(spark, root) + "/"), name))

@@ -33,12 +33,13 @@ class AppendTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
 
-    def _folders(self, kind: str) -> dict[int, str]:
-        folders = [marker.rpartition("/")[0] for marker in glob(self.spark, self.path, f"{kind}/*/{_MARKER}")]
+    def _folders(self, kind: str, version: int | None = None) -> dict[int, str]:
+        name = "*" if version is None else f"{version:010d}-*"
+        folders = [marker.rpartition("/")[0] for marker in glob(self.spark, self.path, f"{kind}/{name}/{_MARKER}")]
         return dict(sorted((int(folder.rpartition("/")[2].partition("-")[0]), folder) for folder in folders))
 
     def _write(self, kind: str, rows: DataFrame, version: int) -> bool:
-        if version in self._folders(kind):
+        if self._folders(kind, version):
             return False
         folder = f"{self.path}/{kind}/{version:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
@@ -52,7 +53,7 @@ class AppendTable:
 
     def versions(self) -> list[int]:
         """The stored versions, oldest first."""
-        return list(self._folders(_CHANGES))
+        return sorted({*self._folders(_CHANGES), *self._folders(_SNAPSHOTS)})
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -63,7 +64,7 @@ class AppendTable:
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        return self._scan([self._folders(_CHANGES)[version]])
+        return self._scan([self._folders(_CHANGES, version)[version]])
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The table, or what it was before a version."""

@@ -36,7 +36,7 @@ class LiveFeatures(StreamJob):
 
     def initialize(self, posts: DataFrame, users: DataFrame) -> None:
         """Store the posts with their authors and without counts. Does nothing if they are stored."""
-        base = features.attach_by_author(features.post_base(posts), features.authors(users))
+        base = features.attach_user_records(features.post_base(posts), features.authors(users))
         blank = {name: F.lit(None) for name in _COUNTS}
         self.rows.commit(base.withColumns({"row_id": F.monotonically_increasing_id(), **blank}), 0)
 

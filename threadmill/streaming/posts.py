@@ -53,7 +53,7 @@ class QuickAnswers(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=24)) -> None:
         super().__init__(spark, root)
-        self.within_ms = within // timedelta(milliseconds=1)
+        self.within = within
         self.posts = AppendTable(
             spark,
             f"{root}/posts",
@@ -79,10 +79,13 @@ class QuickAnswers(StreamJob):
         pairs = lookup_join(answers, questions, QUESTION_KEY).withColumns(
             {"answer_id": F.col("post_id"), "delay_ms": millis_between("asked", "created")}
         )
-        return pairs.where(F.col("delay_ms").between(0, self.within_ms))
+        return pairs.where(F.col("delay_ms").between(0, self.within // timedelta(milliseconds=1)))
 
     def _add_pairs(self, version: int) -> None:
-        new, earlier = self.posts.read_version(version), self.posts.read(before=version)
+        new, reach = self.posts.read_version(version), F.lit(self.within)
+        # Bounding the time lets the scan skip the stored posts that no new one can pair with.
+        first, last = new.select(F.min("created") - reach).scalar(), new.select(F.max("created") + reach).scalar()
+        earlier = self.posts.read(before=version).where(F.col("created").between(first, last))
         self.pairs.commit(self._pairs(new, earlier.union(new)).union(self._pairs(earlier, new)), version)
 
     def result(self) -> DataFrame:
