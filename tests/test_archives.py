@@ -129,4 +129,4 @@ def test_a_mounted_file_system_works_like_the_local_one(spark, tmp_path, pack):
 def test_a_site_name_cannot_lead_out_of_the_archive_folder(spark, tmp_path):
     with pytest.raises(Py4JJavaError, match="below the output folder"):
         write_archives(frame(spark, "dump_archives", [("../up", b"")]), str(tmp_path / "7z"))
-    assert not list(tmp_path.rglob("*"))
+    assert list(tmp_path.rglob("*")) == [tmp_path / "7z"]

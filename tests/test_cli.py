@@ -6,6 +6,7 @@ from tests.samples import CSV_HEADER, small_dump_csv, write_site
 from tests.support import exported_rows, report_rows, tuples
 from threadmill.catalog import QUERIES
 from threadmill.cli import main
+from threadmill.streaming.votes import DailyVotes
 
 
 def run(*arguments):
@@ -39,6 +40,22 @@ def test_loaded_dumps_can_be_queried(spark, tmp_path):
     run("query", "site_summary", tmp_path / "tables", "--output", tmp_path / "summary")
     assert tuples(pq.read_table(tmp_path / "summary")) == [("007", 5, 2, 2, 4, 11, 4, 5, 1.0)]
 
+    run("stream", "stream_daily_votes", tmp_path / "tables", tmp_path / "daily")
+    assert DailyVotes(spark, str(tmp_path / "daily")).quarantine.read().where("site = '007'").count() == 11
+
+
+def test_loaded_dumps_are_exported_and_refreshed(spark, tmp_path):
+    for site in ("alpha", "beta"):
+        write_site(tmp_path / "xml", site)
+    write_site(tmp_path / "newer", "beta", Posts="<posts />")
+    (tmp_path / "list.csv").write_text("Download Links,Platform Name\n,alpha\n,beta\n")
+
+    run("load", tmp_path / "xml", tmp_path / "tables", "--layout", "lines")
+    run("export", tmp_path / "list.csv", tmp_path / "tables", tmp_path / "csv")
+    run("refresh", tmp_path / "newer", tmp_path / "csv")
+
+    assert exported_rows(tmp_path / "csv") == {"alpha": sorted(small_dump_csv("alpha")), "beta": []}
+
 
 def test_a_download_that_is_no_archive_is_reported(spark, tmp_path):
     (tmp_path / "7z").mkdir()

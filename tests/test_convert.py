@@ -179,6 +179,24 @@ def test_a_second_run_finishes_half_written_sites_and_spares_finished_ones(spark
     assert bag(export.summary().drop("origin")) == bag([("a", 1, 5, 3), ("b", 2, 5, 3), ("c", 2, 5, 3)])
 
 
+def test_a_crash_costs_only_the_current_step(spark, tmp_path, monkeypatch):
+    dump, export = loaded_sites(spark, *"abcdef"), SiteExport(spark, str(tmp_path))
+    commit = export.ledger.commit
+
+    def crash_in_second_step(rows, version):
+        if version:
+            raise OSError("made-up storage failure")
+        commit(rows, version)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(export.ledger, "commit", crash_in_second_step)
+        export.add_unfinished(dump, steps=2)
+    export.add_unfinished(dump)
+
+    assert exported_rows(tmp_path) == {site: sorted(small_dump_csv(site)) for site in "abcdef"}
+    assert {row.run_no for row in export.ledger.read().collect()} == {1, 2}
+
+
 def test_a_refresh_replaces_complete_sites_only_and_can_be_repeated(spark, tmp_path):
     export = SiteExport(spark, str(tmp_path))
     export.add_unfinished(loaded_sites(spark, "changed", "emptied", "incomplete", "absent"))

@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import bag, file_contents, frame
 from threadmill.functions.links import page_anchors
@@ -50,6 +52,15 @@ def test_anchors_are_read_as_a_browser_reads_them(html, expected):
     assert page_anchors(html) == expected
 
 
+MARKUP = ["<", ">", "<!", "<![", "]]>", "]>", "<?", "</", "<!--", "-->", "<a ", "x", "=", '"', "&#", "9" * 5_000, "\0"]
+
+
+@settings(max_examples=1_000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(MARKUP)))
+def test_no_broken_markup_costs_the_anchors_before_it(pieces):
+    assert page_anchors('<a href="first">' + "".join(pieces)) == [("first", None)]
+
+
 def test_manifest_is_one_ordered_file_that_replaces_the_earlier_one(spark, tmp_path):
     path = str(tmp_path / "links.csv")
     publish_manifest(pages(spark, None, PAGE), "https://example.org", path)

@@ -3,8 +3,6 @@
 Windows here run over months, age bands or distinct counts, never over a site's rows.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,20 +10,16 @@ from threadmill.functions.values import as_date, as_time, month_of
 from threadmill.model import ANSWER, DOWNVOTE, POST_KEY, QUESTION, UPVOTE, USER_KEY, Dump
 from threadmill.operators import views
 from threadmill.operators.features import vote_tallies
-from threadmill.operators.joins import lookup_join
+from threadmill.operators.joins import lookup_join, stack
 
 VOTE_AGE_BANDS = (0, 1, 7, 30, 365)
 
 
-def _stack(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
-
-
 def site_summary(dump: Dump) -> DataFrame:
     """Each site's numbers of posts, users, votes, comments and badges, and the share of answered questions."""
     is_question = F.col("post_type_id") == QUESTION
     posts = views.with_first_answer(views.unique_posts(dump.posts), dump.posts).groupBy("site")
-    counts = _stack(
+    counts = stack(
         posts.agg(
             F.count("*").alias("post_count"),
             F.count_if(is_question).alias("question_count"),
@@ -46,7 +40,7 @@ def monthly_activity(dump: Dump) -> DataFrame:
     created = as_time("creation_date").alias("created")
     posts = views.unique_posts(dump.posts.where(F.col("post_type_id").isin(QUESTION, ANSWER)))
     post_kind = F.when(F.col("post_type_id") == QUESTION, "question").otherwise("answer")
-    events = _stack(
+    events = stack(
         posts.select(*USER_KEY, "created", post_kind.alias("kind")),
         dump.comments.select(*USER_KEY, created, F.lit("comment").alias("kind")),
         dump.votes.select("site", created, F.lit("vote").alias("kind")),

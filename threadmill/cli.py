@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.catalog import QUERIES
+from threadmill.model import FEATURE_INPUTS
 from threadmill.operators.delivery import complete_sites
+from threadmill.operators.manifest import listed_sites
 from threadmill.plans import convert, load
 from threadmill.plans.reports import log, publish_file_report, publish_report
+from threadmill.plans.site_export import SiteExport
 from threadmill.session import build_session
 from threadmill.sources import archives, csv_files, dump_folders
 from threadmill.sources.pages import read_pages
-from threadmill.sources.tables import string_table
+from threadmill.sources.tables import read_dump, string_table
 from threadmill.workspace import scratch_path
 
 
@@ -42,7 +45,7 @@ def _convert(spark: SparkSession, options: Namespace) -> None:
 def _convert_ordered(spark: SparkSession, options: Namespace) -> None:
     """Convert unpacked dumps to exactly one file <site>.csv per site, in the order of its posts."""
     files, sites = dump_folders.find_dumps(spark, options.input, _chosen_sites(spark, options))
-    delivery = dump_folders.read_delivery(files, complete_sites(files), options.layout)
+    delivery = dump_folders.read_delivery(files, complete_sites(files), options.layout, FEATURE_INPUTS)
     convert.export_in_source_order(delivery, options.output)
     publish_file_report(delivery.file_report(sites), options.output)
 
@@ -67,6 +70,25 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     load.load_tables(dump_folders.read_delivery(files, layout=options.layout), sites, options.data_dir)
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Export those loaded sites as CSV that no earlier run into the same folder has finished."""
+    sites = listed_sites(csv_files.read_manifest(spark, options.manifest), options.stop_prefix)
+    SiteExport(spark, options.output).add_unfinished(read_dump(spark, options.data_dir), sites, steps=options.steps)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Replace the sites of such an export with the complete ones among newer unpacked dumps."""
+    files = dump_folders.list_dump_files(spark, options.input)
+    delivery = dump_folders.read_delivery(files, complete_sites(files), options.layout, FEATURE_INPUTS)
+    SiteExport(spark, options.output).refresh(delivery)
+    publish_file_report(delivery.file_report(delivery.sites()), options.output)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Bring the tables of a streaming query up to date with the files that have arrived since its last run."""
+    QUERIES[options.stream](spark, options.data_dir, options.output)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     result = QUERIES[options.name](spark, options.data_dir)
@@ -85,6 +107,8 @@ _ARGUMENTS = {
     "output": {"help": "where to write"},
     "data_dir": {"help": "the folder of the Parquet tables"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of those that 'list' shows"},
+    "stream": {"choices": [name for name in QUERIES if name.startswith("stream_")]},
+    "--steps": {"type": int, "default": 1, "help": "finish the sites in this many steps"},
     "--site": {"action": "append", "help": "handle only this site; may be repeated"},
     "--layout": {"choices": dump_folders.LAYOUTS, "default": "auto", "help": "'lines' for one record per line"},
     "--on-missing": {"choices": convert.ON_MISSING, "default": "skip", "help": "what a missing file leads to"},
@@ -100,6 +124,9 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]] =
     "batch": (_batch, ["manifest", "input", "output", "--stop-prefix", "--layout", "--on-missing"]),
     "from-archives": (_from_archives, ["manifest", "archives", "output", "--stop-prefix", "--unpack-to"]),
     "load": (_load, ["input", "data_dir", "--site", "--layout"]),
+    "export": (_export, ["manifest", "data_dir", "output", "--stop-prefix", "--steps"]),
+    "refresh": (_refresh, ["input", "output", "--layout"]),
+    "stream": (_stream, ["stream", "data_dir", "output"]),
     "query": (_query, ["name", "data_dir", "--output"]),
 }
 

@@ -1,5 +1,6 @@
 """Anchors of HTML pages, and the names that are derived from download links."""
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 DOWNLOAD_CLASS = "stealth download-pill"
 ARCHIVE_SUFFIX = ".com.7z"
 
+# The standard parser fails on character numbers with thousands of digits; a browser shows a replacement character.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
 
 class _AnchorCollector(HTMLParser):
     def __init__(self) -> None:
@@ -24,11 +28,18 @@ class _AnchorCollector(HTMLParser):
             css_class = " ".join(values["class"].split()) if "class" in values else None
             self.anchors.append((values["href"], css_class))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip an unknown ``<![...]>`` like a comment, instead of giving up on the page."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
 
 def page_anchors(html: str | None) -> list[tuple[str, str | None]]:
     """``(href, class)`` of every anchor with an ``href``. Comments, scripts and styles hold none."""
     collector = _AnchorCollector()
-    collector.feed(html or "")
+    collector.feed(_ENDLESS_NUMBER.sub("&#xFFFD;", html or ""))
     collector.close()
     return collector.anchors
 

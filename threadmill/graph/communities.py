@@ -3,10 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.graph.network import Network, both_ways, follow_labels, join_node, rename_ends
+from threadmill.graph.network import Network, both_ways, follow_labels, join_node
 from threadmill.operators.joins import lookup_join
 from threadmill.workspace import checkpoint
 
+_OWN = ["site", "site_volume", "volume"]
+
+
+def _merged_links(links: DataFrame, step: DataFrame) -> DataFrame:
+    """The links between the communities that a step forms, each with the volumes of both its ends."""
+    volumes = step.groupBy(F.col("label").alias("node")).agg(F.sum("volume").alias("volume"))
+    own = join_node(step.drop("volume"), "label", volumes).select("node", "label", *_OWN)
+    other = own.select("node", F.col("label").alias("other"), F.col("volume").alias("other_volume"))
+    return (
+        join_node(join_node(links.select("source", "target", "weight"), "source", own), "target", other)
+        .where(F.col("label") != F.col("other"))
+        .groupBy(F.col("label").alias("source"), F.col("other").alias("target"), *_OWN, "other_volume")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _choose_mergers(links: DataFrame) -> DataFrame:
+    """Every linked community with the ``label`` of the one that it joins, or its own, and the ``gain`` of joining."""
+    by_chance = F.col("volume") / F.col("site_volume") * F.col("other_volume")
+    gain = 2 * (F.col("weight") - by_chance) / F.col("site_volume")
+    is_larger = F.array("other_volume", "target") > F.array("volume", "source")
+    offer = F.struct(gain.alias("gain"), "target", ((gain > 0) & is_larger).alias("wanted"))
+    best = links.groupBy(F.col("source").alias("node"), *_OWN).agg(F.max(offer).alias("best"))
+    wishes = checkpoint(best.select("node", *_OWN, "best.*"))
+
+    granted = F.col("wanted") & ~F.col("target_leaves")
+    return join_node(wishes, "target", wishes.select("node", F.col("wanted").alias("target_leaves"))).select(
+        "node",
+        *_OWN,
+        F.when(granted, F.col("target")).otherwise(F.col("node")).alias("label"),
+        F.when(granted, F.col("gain")).alias("gain"),
+    )
+
 
 def communities(network: Network, min_gain: float = 0.01) -> DataFrame:
     """The nodes with their ``volume`` (the weight of their links) and a community ``label``.
@@ -19,33 +52,12 @@ def communities(network: Network, min_gain: float = 0.01) -> DataFrame:
     volumes = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("volume"))
     nodes = checkpoint(network.nodes.join(volumes, "node"))
     site_volumes = nodes.groupBy("site").agg(F.sum("volume").alias("site_volume"))
-    groups = lookup_join(nodes, site_volumes, ["site"]).select("node", "site", "volume", "site_volume")
+    step = lookup_join(nodes, site_volumes, ["site"]).withColumn("label", F.col("node"))
 
     steps = []
     while True:
-        step = checkpoint(_choose_mergers(links, groups))
+        links = checkpoint(_merged_links(links, step))
+        step = checkpoint(_choose_mergers(links))
         steps.append(step)
         if step.groupBy("site").agg(F.sum("gain").alias("gain")).where(F.col("gain") >= min_gain).isEmpty():
             return follow_labels(nodes, steps)
-        groups = step.groupBy(F.col("label").alias("node"), "site", "site_volume").agg(F.sum("volume").alias("volume"))
-        links = checkpoint(rename_ends(links, step).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-
-def _choose_mergers(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every community with the ``label`` of the one that it joins, or its own, and the ``gain`` of joining."""
-    own = groups.select("node", "volume", "site_volume")
-    other = groups.select("node", F.col("volume").alias("other_volume"))
-    by_chance = F.col("volume") / F.col("site_volume") * F.col("other_volume")
-    gain = 2 * (F.col("weight") - by_chance) / F.col("site_volume")
-    is_larger = F.array("other_volume", "target") > F.array("volume", "source")
-    offer = F.struct(gain.alias("gain"), F.col("target").alias("label"), is_larger.alias("larger"))
-    wishes = checkpoint(
-        join_node(join_node(links, "source", own), "target", other)
-        .where(gain > 0)
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.max(offer).alias("best"))
-        .where("best.larger")
-        .select("node", "best.label", "best.gain")
-    )
-    granted = join_node(wishes, "label", wishes.select("node"), "left_anti")
-    return groups.join(granted, "node", "left").withColumn("label", F.coalesce("label", "node"))

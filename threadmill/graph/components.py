@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.graph.network import Network, follow_labels, rename_ends
+from threadmill.graph.network import Network, follow_labels, join_node
 from threadmill.workspace import checkpoint
 
 
@@ -35,6 +35,13 @@ def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": nodes[by_hash], "label": nodes[by_hash][root], "hash": hashes[by_hash][root]})
 
 
+def _merged_links(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct links between different labels."""
+    ends = join_node(join_node(links, "source", labels.toDF("node", "a")), "target", labels.toDF("node", "b"))
+    ordered = ends.select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
+    return ordered.where(F.col("source") != F.col("target")).distinct()
+
+
 def components(network: Network) -> DataFrame:
     """The nodes with a ``label`` that is equal exactly within a connected component."""
     links = network.links.select("source", "target")
@@ -43,6 +50,5 @@ def components(network: Network) -> DataFrame:
         hashed = links.select("*", *(F.xxhash64(F.lit(len(steps)), end) for end in links.columns))
         offers = hashed.mapInArrow(_lowest_in_reach, "node bigint, label bigint, hash bigint")
         steps.append(checkpoint(offers.groupBy("node").agg(F.min_by("label", "hash").alias("label"))))
-        ordered = rename_ends(links, steps[-1]).select(F.least("source", "target"), F.greatest("source", "target"))
-        links = checkpoint(ordered.toDF("source", "target").distinct())
+        links = checkpoint(_merged_links(links, steps[-1]))
     return follow_labels(network.nodes, steps)

@@ -43,14 +43,6 @@ def join_node(rows: DataFrame, column: str, nodes: DataFrame, how: str = "inner"
     return rows.join(nodes.withColumnRenamed("node", "_node"), same_node, how).drop("_node")
 
 
-def rename_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of every link with the ``label`` of their ``node``, and drop the links within a label."""
-    for end in ("source", "target"):
-        links = join_node(links, end, labels.select("node", F.col("label").alias(f"new_{end}")))
-    renamed = links.withColumns({"source": F.col("new_source"), "target": F.col("new_target")})
-    return renamed.drop("new_source", "new_target").where(F.col("source") != F.col("target"))
-
-
 def follow_labels(nodes: DataFrame, steps: list[DataFrame]) -> DataFrame:
     """Add the ``label`` that each node ends up with after a series of renamings.
 

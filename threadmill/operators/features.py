@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.model import ACCEPTANCE_VOTE, DOWNVOTE, POST_KEY, UPVOTE, USER_KEY, Dump
-from threadmill.operators.joins import lookup_join, pad_keys, padded_join
+from threadmill.operators.joins import lookup_join, pad_keys, padded_join, stack
 
 VOTE_TYPES = {"acceptance": ACCEPTANCE_VOTE, "upvotes": UPVOTE, "downvotes": DOWNVOTE}
 
@@ -59,9 +59,7 @@ def badge_counts(badges: DataFrame) -> DataFrame:
 def post_reactions(votes: DataFrame, comments: DataFrame) -> DataFrame:
     """Votes and comments in one table, each with what it adds to its post's counts and null for the other's."""
     flags = [F.col("vote_type_id").eqNullSafe(code).cast("int").alias(name) for name, code in VOTE_TYPES.items()]
-    return votes.select(*POST_KEY, *flags).unionByName(
-        comments.select(*POST_KEY, F.lit(1).alias("comment_count")), allowMissingColumns=True
-    )
+    return stack(votes.select(*POST_KEY, *flags), comments.select(*POST_KEY, F.lit(1).alias("comment_count")))
 
 
 def post_reception(votes: DataFrame, comments: DataFrame) -> DataFrame:

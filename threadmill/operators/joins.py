@@ -1,6 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from threadmill.workspace import checkpoint
 MAX_LISTED_SITES = 10_000
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of several tables, with nulls in the columns that a table lacks. Grouping them replaces outer joins."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may crowd on one key, to a ``lookup`` that has few rows per key.
 
@@ -29,7 +35,7 @@ def pad_keys(matches: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
     matches = matches.dropna(subset=keys)
     sightings = matches.select(*keys, F.lit(True).alias("_found")).union(rows.select(*keys, F.lit(False)))
     lacking = sightings.groupBy(*keys).agg(F.bool_or("_found").alias("_found")).where(~F.col("_found"))
-    return matches.unionByName(lacking.drop("_found"), allowMissingColumns=True)
+    return stack(matches, lacking.drop("_found"))
 
 
 def padded_join(rows: DataFrame, padded: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import links
 from threadmill.model import DUMP_FILES
+from threadmill.operators.joins import stack
 from threadmill.operators.ordering import number_rows
 from threadmill.operators.tasks import spread
 from threadmill.workspace import checkpoint
@@ -124,11 +125,10 @@ def site_readiness(manifest: DataFrame, archives: DataFrame, files: DataFrame) -
 
     ``archives`` needs a ``site`` column, and ``files`` ``site`` and ``file_name``; rows may repeat.
     """
-    sightings = (
-        manifest.where(_is_named())
-        .select(F.col("platform_name").alias("site"), F.lit(True).alias("listed"))
-        .unionByName(archives.select("site", F.lit(True).alias("archived")), allowMissingColumns=True)
-        .unionByName(files.select("site", "file_name"), allowMissingColumns=True)
+    sightings = stack(
+        manifest.where(_is_named()).select(F.col("platform_name").alias("site"), F.lit(True).alias("listed")),
+        archives.select("site", F.lit(True).alias("archived")),
+        files.select("site", "file_name"),
     )
     missing = [F.when(F.count_if(F.col("file_name") == name) == 0, name) for name in DUMP_FILES]
     sites = sightings.groupBy("site").agg(

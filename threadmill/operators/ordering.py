@@ -5,11 +5,11 @@ large group spans many slices. Each slice is summed on its own, and then told wh
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.operators.joins import stack
 from threadmill.workspace import checkpoint
 
 
@@ -73,14 +73,9 @@ def totals_before(moments: DataFrame, group: Sequence[str], **events: DataFrame)
     All tables have the group columns and ``time``. Events without either are never earlier. The work is linear,
     because moments and events are merged into one timeline instead of being joined.
     """
-    happened = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        (table.select(*group, "time", F.col("weight").alias(name)).dropna() for name, table in events.items()),
-    )
-    instants = happened.groupBy(*group, "time").agg(*(F.sum(name).alias(f"_weight_{name}") for name in events))
-    timeline = moments.withColumn("_is_event", F.lit(False)).unionByName(
-        instants.withColumn("_is_event", F.lit(True)), allowMissingColumns=True
-    )
+    weighted = (table.select(*group, "time", F.col("weight").alias(name)).dropna() for name, table in events.items())
+    instants = stack(*weighted).groupBy(*group, "time").agg(*(F.sum(name).alias(f"_weight_{name}") for name in events))
+    timeline = stack(moments.withColumn("_is_event", F.lit(False)), instants.withColumn("_is_event", F.lit(True)))
     tie_breakers = [column for column in moments.columns if column not in (*group, "time")]
     weights = {name: F.col(f"_weight_{name}") for name in events}
     totals = running_totals(timeline, group, ["time", "_is_event", *tie_breakers], **weights)

@@ -62,7 +62,7 @@ def records(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add to some lines their position from 1 among all ``lines`` of their file. ``line_id`` must be a number.
+    """Add to some lines their position from 1 among all ``lines`` of their file.
 
     The lines themselves are never sorted. Every 64 consecutive ids are folded into one word with a bit per line, and
     a position is a count of bits.

@@ -1,5 +1,7 @@
 """A long-lived per-site CSV export that several runs add to or refresh."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from threadmill.sources.csv_files import read_features
 from threadmill.sources.versioned import KeyedTable
 from threadmill.workspace import checkpoint
 
+_VERSIONS_PER_RUN = 1_000
+
 
 class SiteExport:
     """An export folder with a ledger of its finished sites: which run wrote each, and from which dump.
@@ -24,23 +28,35 @@ class SiteExport:
         self.root = root
         self.ledger = KeyedTable(spark, f"{root}/_ledger", "site string, run_no int, origin string", ["site"])
 
-    def _finish(self, sites: DataFrame, origin: str) -> None:
-        version = self.ledger.next_version()
-        self.ledger.commit(sites.withColumns({"run_no": F.lit(version + 1), "origin": F.lit(origin)}), version)
+    def _next_run(self) -> int:
+        return math.ceil(self.ledger.next_version() / _VERSIONS_PER_RUN) + 1
+
+    def _finish(self, sites: DataFrame, origin: str, run_no: int, step: int = 0) -> None:
+        entries = sites.withColumns({"run_no": F.lit(run_no), "origin": F.lit(origin)})
+        self.ledger.commit(entries, (run_no - 1) * _VERSIONS_PER_RUN + step)
+
+    def add_unfinished(
+        self, dump: Dump, sites: DataFrame | None = None, origin: str = "loaded", steps: int = 1
+    ) -> None:
+        """Export the dump's sites with posts, or those among ``sites``, that no earlier run has finished.
 
-    def add_unfinished(self, dump: Dump, sites: DataFrame | None = None, origin: str = "loaded") -> None:
-        """Export the dump's sites with posts, or those among ``sites``, that no earlier run has finished."""
-        pending = dump.posts.select("site").distinct().join(self.ledger.read(), "site", "left")
-        pending = pending.where(F.col("run_no").isNull()).select("site")
+        The sites are dealt out over ``steps`` plans. One is fastest; with more, a crash costs only the current one.
+        """
+        if not 1 <= steps <= _VERSIONS_PER_RUN:
+            raise ValueError(f"steps must be between 1 and {_VERSIONS_PER_RUN}")
+        pending = dump.posts.select("site").distinct().exceptAll(self.ledger.read().select("site"))
         pending = checkpoint(pending if sites is None else pending.join(sites.select("site").distinct(), "site"))
-        export_sites(only_sites(dump, pending), self.root)
-        self._finish(pending, origin)
+        run_no = self._next_run()
+        for step in range(steps):
+            share = pending.where(F.pmod(F.xxhash64("site"), F.lit(steps)) == step)
+            export_sites(only_sites(dump, share), self.root)
+            self._finish(share, origin, run_no, step)
 
     def refresh(self, delivery: Delivery, origin: str = "newer") -> None:
         """Replace the whole output of each complete site of a delivery, even with no rows. Other sites stay."""
         sites = complete_sites(delivery.files)
         export_sites(only_sites(delivery.dump, sites), self.root, sites_without_posts(delivery, sites))
-        self._finish(sites, origin)
+        self._finish(sites, origin, self._next_run())
 
     def summary(self) -> DataFrame:
         """The ledger, with each site's number of rows and upvotes as read from its files."""

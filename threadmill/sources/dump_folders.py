@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.xml import ENVELOPE
 from threadmill.model import ALL_INPUTS, DUMP_ATTRIBUTES, DUMP_FILES
-from threadmill.operators.delivery import Delivery, Inputs, line_counts, malformed_rows, parse_dump_lines
-from threadmill.operators.joins import lookup_join, site_filter
+from threadmill.operators.delivery import Delivery, Inputs, line_counts, parse_dump_lines
+from threadmill.operators.joins import site_filter
 from threadmill.operators.xml_layouts import doubtful_files, parse_documents
 from threadmill.operators.xml_lines import FILE_KEY
 from threadmill.session import quick_listing
@@ -19,6 +19,11 @@ from threadmill.workspace import checkpoint, materialize
 
 LAYOUTS = ("auto", "lines")
 
+# Spark counts a task's rows in the lower 33 bits of its increasing id. A task reads about one split's worth of bytes,
+# so with this many ids for each byte, the ids of two splits of a file cannot overlap.
+_ROWS_PER_TASK = 1 << 33
+_IDS_PER_BYTE = 1 << 16
+
 
 def write_dump_folders(lines: DataFrame, root: str) -> None:
     """Restore a table of lines to XML files, one folder per site, in ``line_id`` order."""
@@ -54,7 +59,7 @@ def find_dumps(spark: SparkSession, root: str, sites: DataFrame | None = None) -
 def read_lines(files: DataFrame) -> DataFrame:
     """The lines of listed files, as one scan that splits large files.
 
-    ``line_id`` is the split's offset with a counter within the split, which orders a file's lines without a shuffle.
+    ``line_id`` joins the split's offset and the task's row counter, and so orders a file's lines without a shuffle.
     """
     # Spark's reader takes its files as a list, which is as long as the file index that it builds from it.
     paths = [escape_glob(row.path) for row in files.select("path").collect()]
@@ -63,7 +68,7 @@ def read_lines(files: DataFrame) -> DataFrame:
         F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
         for name in (folder, F.col("_metadata.file_name"))
     )
-    line_id = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("no"))
+    line_id = F.col("_metadata.file_block_start") * _IDS_PER_BYTE + F.monotonically_increasing_id() % _ROWS_PER_TASK
     with quick_listing(files.sparkSession):
         text = files.sparkSession.read.text(paths)
     return text.select(
@@ -80,25 +85,10 @@ def _reread_other_layouts(parsed: DataFrame, files: DataFrame) -> DataFrame:
     # One name per file, so this list is no longer than that of the paths which were just scanned.
     file = F.concat_ws("/", *FILE_KEY)
     well_formed = file.isin([name for (name,) in documents.where(F.col("kind") == ENVELOPE).select(file).collect()])
-    line_id = F.struct(F.lit(0).cast("bigint").alias("split"), F.col("record_no").alias("no"))
-    children = documents.where(well_formed).withColumn("line_id", line_id).drop("record_no")
+    children = documents.where(well_formed).withColumnRenamed("record_no", "line_id")
     return parsed.where(~well_formed).unionByName(children, allowMissingColumns=True)
 
 
-class _ScannedDelivery(Delivery):
-    def malformed_lines(self) -> DataFrame:
-        """Lines of a split are numbered without gaps, so the splits' sizes give line numbers and no line is sorted."""
-        split_key = [*FILE_KEY, "split"]
-        lines_before = F.sum("lines").over(Window.partitionBy(FILE_KEY).orderBy("split")) - F.col("lines")
-        offsets = (
-            self.parsed.groupBy(*FILE_KEY, "line_id.split")
-            .agg(F.min("line_id.no").alias("first_no"), F.count("*").alias("lines"))
-            .select(*split_key, (lines_before - F.col("first_no") + 1).alias("offset"))
-        )
-        located = lookup_join(malformed_rows(self.parsed).select("*", "line_id.*"), offsets, split_key)
-        return located.select(*FILE_KEY, (F.col("no") + F.col("offset")).alias("line_no"), "raw_text")
-
-
 def read_delivery(
     files: DataFrame, sites: DataFrame | None = None, layout: str = "auto", inputs: Inputs = ALL_INPUTS
 ) -> Delivery:
@@ -114,4 +104,4 @@ def read_delivery(
     if layout == "auto":
         parsed = _reread_other_layouts(parsed, chosen)
     counts = chosen.select(FILE_KEY).join(line_counts(parsed), FILE_KEY, "left").fillna(0)
-    return _ScannedDelivery(parsed, checkpoint(files.select(FILE_KEY).join(counts, FILE_KEY, "left")))
+    return Delivery(parsed, checkpoint(files.select(FILE_KEY).join(counts, FILE_KEY, "left")))
