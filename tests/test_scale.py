@@ -6,9 +6,10 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, frame
+from tests.support import bag, file_contents, final_plan, frame
 from threadmill.analytics import queries as reports
 from threadmill.graph.network import join_node
 from threadmill.model import Dump
@@ -16,6 +17,7 @@ from threadmill.operators.features import post_features
 from threadmill.operators.joins import lookup_join, site_filter
 from threadmill.operators.ordering import first_rows, running_totals
 from threadmill.session import tuned
+from threadmill.sources.named_files import write_binary_files, write_ordered_files
 from threadmill.sources.tables import read_dump, string_table
 from threadmill.workspace import checkpoint, scratch_path, shared_root
 
@@ -117,6 +119,22 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert root in spark.sparkContext.getCheckpointDir()
 
 
+def test_tasks_that_die_half_way_leave_the_same_files(spark, tmp_path):
+    def die_in_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    numbers = spark.range(0, 40, numPartitions=2).mapInArrow(die_in_first_attempt, "id bigint")
+    text = F.col("id").cast("string")
+
+    write_binary_files(numbers.withColumns({"name": text, "content": text.cast("binary")}), str(tmp_path / "each"))
+    write_ordered_files(numbers.withColumns({"name": F.lit("all"), "text": text}), ["id"], str(tmp_path / "joined"))
+
+    assert file_contents(tmp_path / "each") == {str(number): b"%d" % number for number in range(40)}
+    assert file_contents(tmp_path / "joined") == {"all": b"".join(b"%d\n" % number for number in range(40))}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,6 +4,7 @@ They take a table of examples with ``is_test``, a label and ``inputs``, an array
 to a test row.
 """
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -14,6 +15,8 @@ from threadmill.plans.reports import log, publish_report
 from threadmill.workspace import checkpoint
 
 _PENALTY = 0.001
+# Later decimals of a fitted weight depend on the order in which tasks finish.
+_WEIGHT_DECIMALS = 8
 # Probabilities closer than one part in this many count as tied in the area under the ROC curve.
 _ROC_STEPS = 100_000
 
@@ -25,8 +28,8 @@ def inputs(*values: Column) -> Column:
 
 def _linear_score(model: LogisticRegressionModel | LinearRegressionModel) -> Column:
     """The model as a plain expression, so that scoring needs neither vectors nor the model on the executors."""
-    terms = (float(weight) * F.col("inputs")[place] for place, weight in enumerate(model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+    intercept, *weights = np.round([model.intercept, *model.coefficients.toArray()], _WEIGHT_DECIMALS).tolist()
+    return sum((weight * F.col("inputs")[place] for place, weight in enumerate(weights)), F.lit(intercept))
 
 
 def apply_classifier(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:

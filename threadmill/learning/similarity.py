@@ -19,11 +19,14 @@ from threadmill.operators.ordering import first_rows, running_totals
 from threadmill.workspace import checkpoint
 
 _BUCKET_HASHES, _ORDER_HASHES = 2, 3
+_BITMAP_WORDS = ["word_0", "word_1"]
 
 
 def _bucket_entries(profiles: DataFrame, bands: int) -> DataFrame:
-    """For each profile and band: its ``bucket``, and the ``signature`` that places it within the bucket."""
+    """For each profile and band: its ``bucket``, the ``signature`` that orders it there, and a bitmap of its tags."""
     min_hashes = [F.min(F.xxhash64("tag", "band", F.lit(seed))) for seed in range(_BUCKET_HASHES + _ORDER_HASHES)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("tag", F.lit(64)).cast("int"))
+    word_no = F.pmod(F.shiftright("tag", 6), F.lit(len(_BITMAP_WORDS)))
     hashed = profiles.select("profile", F.xxhash64("site").alias("site"), F.xxhash64("tags").alias("whole_set"), "tags")
     return (
         hashed.withColumn("tag", F.explode("tags"))
@@ -34,19 +37,30 @@ def _bucket_entries(profiles: DataFrame, bands: int) -> DataFrame:
             F.count("*").alias("size"),
             F.xxhash64("site", "band", *min_hashes[:_BUCKET_HASHES]).alias("bucket"),
             F.struct(*min_hashes[_BUCKET_HASHES:], F.xxhash64("whole_set", "band")).alias("signature"),
+            *(F.bit_or(F.when(word_no == no, bit).otherwise(0)).alias(word) for no, word in enumerate(_BITMAP_WORDS)),
         )
-        .select("profile", "size", "bucket", "signature")
+        .select("profile", "size", "bucket", "signature", *_BITMAP_WORDS)
     )
 
 
 def _candidate_pairs(profiles: DataFrame, threshold: float, bands: int, block_size: int) -> DataFrame:
-    """The distinct pairs of profiles that share a block and are close enough in size to reach the threshold."""
+    """The distinct pairs of profiles that share a block and may reach the threshold.
+
+    Each bit in which two bitmaps differ stands for a tag that only one side has. That bounds the similarity from
+    above, and rules out most pairs before they are shuffled.
+    """
     placed = running_totals(_bucket_entries(profiles, bands), ["bucket"], ["signature"], place=F.lit(1))
     blocks = F.ceil(F.col("place_total") / block_size)
     block = F.floor((F.col("place") - 1) * blocks / F.col("place_total"))
-    members = placed.where(F.col("place_total") > 1).select("bucket", block.alias("block"), "profile", "size")
-    pairs = members.join(members.toDF("bucket", "block", "other", "other_size"), ["bucket", "block"])
-    can_reach = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
+    members = placed.where(F.col("place_total") > 1).withColumn("block", block)
+    own = members.select("bucket", "block", "profile", "size", *_BITMAP_WORDS)
+    other = own.toDF("bucket", "block", "other", "other_size", *(f"other_{word}" for word in _BITMAP_WORDS))
+    pairs = own.join(other, ["bucket", "block"])
+
+    differing_bits = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _BITMAP_WORDS)
+    unshared = F.greatest(differing_bits, F.abs(F.col("size") - F.col("other_size")))
+    sizes = F.col("size") + F.col("other_size")
+    can_reach = (sizes - unshared) / (sizes + unshared) >= threshold
     return pairs.where((F.col("profile") < F.col("other")) & can_reach).select("profile", "other").distinct()
 
 

@@ -4,7 +4,7 @@ Sites differ in vocabulary and in breadth, so there is no shared model with a fi
 
 1. Each community of tags seeds a topic, as does each tag that only ever stands alone.
 2. The title words and tags of the seeded questions show which terms point to which topic.
-3. Every question, tagged or not, goes to the topic that its terms point to most.
+3. Every question with such a term, tagged or not, goes to the topic that its terms point to most.
 4. A topic is described by the terms that contribute most to its divergence from the rest of its site.
 """
 

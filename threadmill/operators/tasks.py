@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from threadmill.session import task_count
+
 _ROWS_PER_BATCH = 5_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to be split by size. Larger scans are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    tasks = task_count(rows.sparkSession)
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

@@ -15,6 +15,7 @@ from threadmill.functions.xml import ENVELOPE, RECORD, may_be_other_layout, root
 from threadmill.operators.ordering import first_rows
 from threadmill.operators.tasks import flat_map, map_rows
 from threadmill.operators.xml_lines import FILE_KEY
+from threadmill.session import task_count
 
 _SKIPPED_LINES_EXAMINED = 200
 
@@ -55,8 +56,7 @@ def parse_documents(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
                 continue
             yield *file, 0, ENVELOPE, *[None] * len(attributes)
 
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    in_order = lines.repartition(tasks, *FILE_KEY).sortWithinPartitions(*FILE_KEY, "line_id")
+    in_order = lines.repartition(task_count(lines.sparkSession), *FILE_KEY).sortWithinPartitions(*FILE_KEY, "line_id")
     columns = "".join(f", {attribute} string" for attribute in attributes)
     return map_rows(
         in_order.select(*FILE_KEY, F.col("line_text").cast("binary")),

@@ -52,7 +52,17 @@ def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]
                     spark.conf.set(key, original)
 
 
-def quick_listing(spark: SparkSession) -> AbstractContextManager:
-    """While a reader is opened, list its many folders with one task per core instead of one per folder."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster that grows on demand may have few cores at the moment."""
     cores = spark.sparkContext.defaultParallelism
-    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """While a reader is opened, list its many paths in one wave of tasks instead of one task per path."""
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.links import site_path
+from threadmill.session import task_count
 from threadmill.sources.filesystem import glob, qualify, require_folder
 from threadmill.sources.java_functions import call_java
 from threadmill.sources.named_files import write_binary_files
@@ -34,6 +35,6 @@ def unpack_archives(archives: DataFrame, root: str) -> DataFrame:
     """
     spark = archives.sparkSession
     folder = site_path(qualify(spark, root), F.col("site"))
-    tasks = archives.repartition(spark.sparkContext.defaultParallelism)
+    tasks = archives.repartition(task_count(spark))
     members = checkpoint(tasks.select("site", F.inline(call_java(spark, "SevenZipUnpacker", F.col("path"), folder))))
     return members.withColumn("path", F.when(F.col("status") == "ok", F.concat_ws("/", folder, "member_path")))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.session import task_count
 from threadmill.sources.filesystem import glob, make_folder, partition_value, qualify, staging_folder
 from threadmill.sources.java_functions import call_java
 from threadmill.sources.tables import string_table
@@ -47,7 +48,7 @@ def write_ordered_files(
         range_no = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("bigint")
         piece = F.when(F.col("path").isNotNull(), F.struct(range_no, "path"))
         files = (
-            pieces.repartition(spark.sparkContext.defaultParallelism, "name")
+            pieces.repartition(task_count(spark), "name")
             .groupBy("name")
             .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         )

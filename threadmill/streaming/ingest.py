@@ -10,6 +10,7 @@ from threadmill.functions import links
 from threadmill.model import DUMP_TABLES, POSTS
 from threadmill.operators.delivery import line_counts, malformed_rows, parse_dump_lines, table_rows
 from threadmill.operators.xml_lines import FILE_KEY, records
+from threadmill.session import task_count
 from threadmill.sources.versioned import AppendTable, KeyedTable
 from threadmill.streaming.job import StreamJob, store_updates
 from threadmill.workspace import run_together, staged
@@ -86,7 +87,7 @@ class LinkCatalogue(StreamJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         # Parsing a page costs far more than shuffling it, and a batch may be a single file.
-        pages = feed.repartition(self.spark.sparkContext.defaultParallelism, "page_id")
+        pages = feed.repartition(task_count(self.spark), "page_id")
         sightings = (
             pages.select("fetched_at", F.explode(links.download_hrefs("html")).alias("href"))
             .groupBy(links.download_link(self.base_url, F.col("href")).alias("download_link"))
