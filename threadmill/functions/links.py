@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 DOWNLOAD_CLASS = "stealth download-pill"
 ARCHIVE_SUFFIX = ".com.7z"
 
-# The standard parser fails on character numbers with thousands of digits; a browser shows a replacement character.
-_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_LONG_CHARACTER_NUMBER = re.compile(r"&#([0-9]{8,})")
+
+
+def shorten_character_numbers(html: str) -> str:
+    """The same page without numbers of thousands of digits, on which the standard parser fails.
+
+    Leading zeros mean nothing, and eight digits are already beyond Unicode, so each reference keeps its meaning.
+    """
+    return _LONG_CHARACTER_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", html)
 
 
 class _AnchorCollector(HTMLParser):
@@ -39,7 +46,7 @@ class _AnchorCollector(HTMLParser):
 def page_anchors(html: str | None) -> list[tuple[str, str | None]]:
     """``(href, class)`` of every anchor with an ``href``. Comments, scripts and styles hold none."""
     collector = _AnchorCollector()
-    collector.feed(_ENDLESS_NUMBER.sub("&#xFFFD;", html or ""))
+    collector.feed(shorten_character_numbers(html or ""))
     collector.close()
     return collector.anchors
 
