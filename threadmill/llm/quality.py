@@ -4,7 +4,7 @@ A first pass folds every signal into one KLL quantile sketch per language and so
 that follow from the sketches, and judges each document by those of its own group. Only sketches are shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -87,16 +87,25 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
 
-def repeated_words(all_words: Column) -> Column:
-    """The number of words in windows that occur twice or more. Windows are spelled out only if their hashes repeat."""
-    count = F.size(all_words) - (WINDOW_WORDS - 1)
+def _window_hashes(all_words: Column, width: int = WINDOW_WORDS) -> Column:
+    """A hash of the ``width`` words from each word on, made of those of the two halves."""
+    if width == 1:
+        return all_words
+
+    def doubled(halves: Column) -> Column:
+        second_halves = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, second_halves, lambda first, second: F.xxhash64(first, second))
 
-    def windows(spell: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(1), count), lambda start: spell(F.slice(all_words, start, WINDOW_WORDS)))
+    return let(_window_hashes(all_words, (width + 1) // 2), doubled)
 
-    exactly = let(_starts_of_repeats(windows(lambda window: F.concat_ws(" ", window))), _covered_words)
-    all_differ = F.size(F.array_distinct(windows(F.xxhash64))) == count
-    return F.when(count < 2, 0).when(all_differ, 0).otherwise(exactly).cast("bigint")
+
+def repeated_words(all_words: Column) -> Column:
+    """The number of words in windows that occur twice or more. Windows are spelled out only if their hashes repeat."""
+    starts = F.sequence(F.lit(1), F.size(all_words) - (WINDOW_WORDS - 1))
+    windows = F.transform(starts, lambda start: F.array_join(F.slice(all_words, start, WINDOW_WORDS), " "))
+    all_differ = F.size(F.array_distinct(_window_hashes(all_words))) == F.size(all_words)
+    exactly = let(_starts_of_repeats(windows), _covered_words)
+    return F.when((F.size(all_words) <= WINDOW_WORDS) | all_differ, 0).otherwise(exactly).cast("bigint")
 
 
 def _group(lang: Column, source: Column) -> Column:

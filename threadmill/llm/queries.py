@@ -14,7 +14,7 @@ from threadmill.llm.sentence_pieces import encode_texts
 from threadmill.llm.simhash import near_duplicate_groups
 from threadmill.llm.token_counts import count_tokens
 from threadmill.llm.toxicity import score_toxicity
-from threadmill.llm.url_filter import Rule, judge_urls
+from threadmill.llm.url_filter import Rule, judge_urls, weak_labels
 from threadmill.operators.tasks import spread
 from threadmill.sources.filesystem import escape_glob
 from threadmill.sources.tables import table_path
@@ -37,6 +37,8 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+# Words in a host name that label it as gambling, adult, pharmacy or advertising spam.
+UNWANTED_HOST_TERMS = ("ads", "adult", "bet", "bets", "casino", "pharmacy", "pills", "poker", "porn", "spam", "xxx")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,8 +75,9 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by a rule, or else by trees that learned from the rules' decisions."""
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page's URL is allowed: by a rule, or else by boosted trees on its lexical features."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, URL_RULES, weak_labels(pages, URL_RULES, UNWANTED_HOST_TERMS))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

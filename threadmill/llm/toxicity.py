@@ -23,7 +23,8 @@ from threadmill.llm.columns import document_texts, pick
 from threadmill.llm.deobfuscation import Restorer, count_character_ngrams
 from threadmill.workspace import materialize
 
-CUE_LENGTHS = (4, 5, 6)
+# A cue is the beginning of a word, with the space before it, or any stretch of this many characters.
+_BEGINNING_LENGTHS, _INNER_LENGTH = range(4, 15), 5
 # The log-likelihood ratio that a cue needs against the assumption that it has nothing to do with the label.
 _MIN_EVIDENCE = 8.0
 _L2_PENALTY = 2.0
@@ -56,7 +57,8 @@ def _cues_found(texts: Column, cues: list[str], model: Broadcast | None) -> Colu
 
 def _word_parts(word: str) -> list[str]:
     padded = f" {word} "
-    return [padded[start : start + length] for length in CUE_LENGTHS for start in range(len(padded) - length + 1)]
+    inner = [padded[start : start + _INNER_LENGTH] for start in range(1, len(padded) - _INNER_LENGTH + 1)]
+    return inner + [padded[:length] for length in _BEGINNING_LENGTHS if length <= len(padded)]
 
 
 def _tally_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from threadmill.operators.joins import lookup_join
 from threadmill.workspace import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_SHAPE = ("length", "host_length", "depth", "host_depth", "digit_ratio", "entropy", "parameters")
+_SHAPE = ("length", "host_length", "depth", "host_depth", "host_hyphens", "digit_ratio", "entropy", "parameters")
 # The parts of a URL whose share of blocked examples is a feature.
 _AFFIXES = ("top_level", "domain", "extension", "first_folder")
 FEATURES = (*_SHAPE, *(f"{affix}_rate" for affix in _AFFIXES))
@@ -84,6 +84,7 @@ def _with_features(urls: DataFrame, rates: DataFrame, overall_rate: float) -> Da
         F.length("host"),
         F.regexp_count("path", F.lit("[^/]+")),
         F.regexp_count("host", F.lit("[^.]+")),
+        F.regexp_count("host", F.lit("-")),
         F.regexp_count("url", F.lit("[0-9]")) / F.greatest(F.length("url"), F.lit(1)),
         _entropy(F.col("url")),
         F.regexp_count(query, F.lit("[^&;]+")),
@@ -97,8 +98,18 @@ def _with_features(urls: DataFrame, rates: DataFrame, overall_rate: float) -> Da
     return reduce(add_rate, range(len(_AFFIXES)), urls).withColumns(dict(zip(_SHAPE, shape)))
 
 
+def weak_labels(pages: DataFrame, rules: Sequence[Rule], unwanted_terms: Sequence[str]) -> DataFrame:
+    """``url`` and ``blocked``, for want of labels made by hand: a rule's verdict, or whether the host names a term.
+
+    The rules alone would be poor examples. A list that only ever blocks under some suffix teaches that all of it is bad.
+    """
+    names_term = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(unwanted_terms)).cast("array<string>"))
+    blocked = F.coalesce(_winning_rule(rules)["verdict"] == "block", names_term)
+    return _parsed(pick(pages, "url")).select("url", blocked.alias("blocked"))
+
+
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None, max_examples: int = 1_000_000
+    pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame, max_examples: int = 1_000_000
 ) -> DataFrame:
     """For every row: ``page_id``, ``host``, ``path``, the winning ``rule``, ``verdict`` and the trees' ``block_score``.
 
@@ -107,13 +118,11 @@ def judge_urls(
     rule fits, ``rule`` is null and a score above one half blocks; so without any example, everything is allowed. The
     id is only passed on: null ids and repeated rows give a result each.
 
-    The trees learn from ``labelled`` (``url`` and boolean ``blocked``; null labels are ignored), by default from the
-    pages that the rules decide. Affix statistics cover all examples. If there are more than ``max_examples``, the
-    trees are fitted on a sample of that expected size, chosen by a hash of the URL.
+    The trees learn from ``labelled`` (``url`` and boolean ``blocked``; null labels are ignored). Affix statistics cover
+    all examples. If there are more than ``max_examples``, the trees are fitted on a sample of that expected size,
+    chosen by a hash of the URL.
     """
     urls = _parsed(pick(pages, "page_id", "url")).withColumn("rule", _winning_rule(rules))
-    if labelled is None:
-        labelled = urls.select("url", (F.col("rule.verdict") == "block").alias("blocked"))
     labelled = _parsed(pick(labelled, "url", "blocked").dropna(subset="blocked"))
 
     examples, blocked = labelled.agg(F.count("*"), F.count_if("blocked")).first()
