@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.batches import Memo, slices
 
-ORDER = 4
+ORDER = 5
 # The n-grams of any corpus are counted in this many cells, a prime, so the model's size is fixed and none is dropped.
-CELLS = 1_048_573
+CELLS = 2_097_143
 _HASH_FACTOR = 696_931
 _BACKOFF_WEIGHT = 5.0
 _ALPHABET = 100
@@ -31,7 +31,9 @@ _LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
     "!": "il", "$": "s", "(": "c", "+": "t", "@": "a", "|": "il", "€": "e", "*": "aeiou",
 }
-_LOG_LOOK_ALIKE, _LOG_REPEAT, _LOG_SPACER = math.log(0.3), math.log(0.1), math.log(0.2)
+# How likely a character stands for a letter that it resembles, for itself although it resembles one, for a repeat of
+# the one before, and for mere spacing.
+_LOG_LOOK_ALIKE, _LOG_LITERAL, _LOG_REPEAT, _LOG_SPACER = map(math.log, (0.3, 0.2, 0.1, 0.2))
 
 _INVISIBLE = re.compile("[­​-‍⁠﻿]")
 _SPACED_OUT = re.compile(r" [^ ] [^ ](?: [^ ](?![^\W_]))+")
@@ -47,7 +49,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words = pc.utf8_lower(pc.utf8_trim(written, ".,;:?!\"'()"))
         is_plain = pc.utf8_is_alpha(words)
         words, frequencies = words.filter(is_plain), frequencies.filter(is_plain).to_numpy()
-        codes = np.frombuffer(" ".join(["", *words.to_pylist(), ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        spelled = " ".join(["", *words.to_numpy(zero_copy_only=False), ""])
+        codes = np.frombuffer(spelled.encode("utf-32-le"), np.uint32).astype(np.int64)
         weights = np.r_[0, np.repeat(frequencies, pc.utf8_length(words).to_numpy() + 1)].astype(float)
         cells = np.zeros_like(codes)
         counts[0] += weights.sum()
@@ -93,7 +96,7 @@ class Restorer:
     def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
         """For each character, its readings with their log probability in the channel. A space ends a word."""
         for before, character in zip(" " + written, written):
-            readings = [(character if character.isalpha() else " ", 0.0)]
+            readings = [(character if character.isalpha() else " ", _LOG_LITERAL * (character in _LOOK_ALIKES))]
             readings += [(letter, _LOG_LOOK_ALIKE) for letter in _LOOK_ALIKES.get(character, "")]
             if not character.isalnum():
                 readings.append(("", _LOG_SPACER))

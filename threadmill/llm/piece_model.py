@@ -9,11 +9,14 @@ on their own, stay as they are. So for BPE the same pass runs with transitions t
 exactly one path survives at every position.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -22,7 +25,10 @@ from threadmill.llm.batches import Memo
 MARKER = "▁"
 # SentencePiece scores an unknown character this much below its worst piece.
 _UNKNOWN_PENALTY = 10
+_NEVER = float("-inf")
 _Kind = ModelProto.SentencePiece
+# The last piece of the best path to a character, that path's score, and the longest end that a piece begins with.
+_Cell = tuple[str, float, str]
 
 
 class ModelFile(NamedTuple):
@@ -51,66 +57,71 @@ class Segmenter:
 
     def __init__(self, model: ModelFile) -> None:
         self.processor = processor = SentencePieceProcessor(model_proto=model.content)
-        numbers = range(processor.get_piece_size())
-        reserved = zip(processor.is_control(list(numbers)), processor.is_byte(list(numbers)))
-        ordinary = [number for number, kinds in zip(numbers, reserved) if not any(kinds) and number != processor.unk_id()]
+        numbers = list(range(processor.get_piece_size()))
+        reserved = zip(processor.is_control(numbers), processor.is_byte(numbers), processor.is_unknown(numbers))
+        ordinary = [number for number, kinds in zip(numbers, reserved) if not any(kinds)]
         pieces = [piece.replace(MARKER, " ") for piece in processor.id_to_piece(ordinary)]
         self._ids = dict(zip(pieces, ordinary))
         self._scores = dict(zip(pieces, processor.get_score(ordinary)))
         self._beginnings = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
-        self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)] * model.byte_fallback
+        self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256) if model.byte_fallback]
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._may_follow = Memo(self._stays_apart)
+        self._steps, self._merges, self._may_follow = Memo(self._step), Memo(self._merges_of), Memo(self._stay_apart)
         self._best_ending = self._bpe_ending if model.is_bpe else self._unigram_ending
 
     def marked(self, texts: pa.Array) -> pa.Array:
         """The texts as the model's normaliser leaves them, with a space wherever it puts the marker."""
-        return pa.array([self.processor.normalize(text).replace(MARKER, " ") for text in texts.to_pylist()], pa.string())
-
-    def _stays_apart(self, neighbours: tuple[str, str]) -> bool:
-        """Whether merging the characters of two pieces gives these two. The first is empty at the start of a word."""
-        symbols, score = list("".join(neighbours)), self._scores.get
-        never = float("-inf")
-        while len(symbols) > 1:
-            ranks = [score(left + right, never) for left, right in zip(symbols, symbols[1:])]
-            if (best := max(ranks)) == never:
-                break
-            at = ranks.index(best)
+        return pa.array([self.processor.normalize(text.as_py()).replace(MARKER, " ") for text in texts], pa.string())
+
+    def _step(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of a text that a piece begins with, and the pieces that it ends with, longest first."""
+        ends = [text[start:] for start in range(len(text) + 1)]
+        pieces = tuple(end for end in ends if end in self._ids or len(end) == 1)
+        return next(end for end in ends if end in self._beginnings), pieces
+
+    def _merges_of(self, piece: str) -> tuple[tuple[float, str, str], ...]:
+        """How BPE builds a piece: each merge's score with the outer symbols before it, and last those of the result."""
+        symbols, merges = list(piece), []
+        while True:
+            scores = [self._scores.get(left + right, _NEVER) for left, right in pairwise(symbols)]
+            merges.append((best := max(scores, default=_NEVER), symbols[0], symbols[-1]))
+            if best == _NEVER:
+                return tuple(merges)
+            at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [piece for piece in neighbours if piece]
 
-    def _bpe_ending(self, tail: str, forward: list[tuple]) -> tuple[str, float]:
-        while len(tail) > 1 and not (tail in self._ids and self._may_follow[forward[-len(tail)][0], tail]):
-            tail = tail[1:]
-        return tail, 0.0
-
-    def _unigram_ending(self, tail: str, forward: list[tuple]) -> tuple[str, float]:
-        endings = [tail[start:] for start in range(len(tail) - 1) if tail[start:] in self._ids] + [tail[-1]]
+    def _stay_apart(self, neighbours: tuple[str, str]) -> bool:
+        """Whether BPE builds both pieces without a merge across their border. The first is empty at a word's start."""
+        left, right = neighbours
+        right_merges = self._merges[right]
+        if not left or right_merges[-1][1] != right:
+            return right_merges[-1][1] == right
+        left_merges, left_done, right_done = self._merges[left], 0, 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = left_merges[left_done], right_merges[right_done]
+            across = self._scores.get(last + first, _NEVER)
+            # Of equally good merges, the leftmost comes first.
+            if left_score >= across and left_score >= right_score:
+                if left_score == _NEVER:
+                    return True
+                left_done += 1
+            elif across >= right_score:
+                return False
+            else:
+                right_done += 1
+
+    def _bpe_ending(self, pieces: tuple[str, ...], forward: list[_Cell], tail: str) -> _Cell:
+        for piece in pieces[:-1]:
+            if self._may_follow[forward[-len(piece)][0], piece]:
+                return piece, 0.0, tail
+        return pieces[-1], 0.0, tail
+
+    def _unigram_ending(self, pieces: tuple[str, ...], forward: list[_Cell], tail: str) -> _Cell:
         # Like SentencePiece, add in single precision and let the longer piece win a tie.
-        scores = (np.float32(forward[-len(end)][1] + self._scores.get(end, self._unknown_score)) for end in endings)
-        return max(zip(endings, scores), key=lambda ending: ending[1])
-
-    def _walk(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
-        """A cell is the last piece of the best path, the path's score, and the longest ending that a piece begins with."""
-        forward: list[tuple[str, float, str]] = [("", 0.0, "")]
-        previous = ""
-        for word in sorted_words:
-            shared = 0
-            for own, other in zip(word, previous):
-                if own != other:
-                    break
-                shared += 1
-            del forward[shared + 1 :]
-            tail = forward[-1][2]
-            for character in word[shared:]:
-                tail += character
-                while tail not in self._beginnings:
-                    tail = tail[1:]
-                forward.append((*self._best_ending(tail or character, forward), tail))
-            previous = word
-            yield self._trace_back(forward)
+        scores = [np.float32(forward[-len(end)][1] + self._scores.get(end, self._unknown_score)) for end in pieces]
+        return pieces[scores.index(max(scores))], max(scores), tail
 
-    def _trace_back(self, forward: list[tuple]) -> list[int]:
+    def _trace_back(self, forward: list[_Cell]) -> list[int]:
         ids, end = [], len(forward) - 1
         while end:
             piece = forward[end][0]
@@ -124,8 +135,26 @@ class Segmenter:
         ids.reverse()
         return ids
 
-    def segment(self, words: Sequence[str]) -> pa.ListArray:
+    def _walk(self, sorted_words: Iterable[str]) -> pa.ListArray:
+        forward: list[_Cell] = [("", 0.0, "")]
+        ids, offsets, previous = array("i"), array("i", [0]), ""
+        for word in sorted_words:
+            shared = 0
+            for own, other in zip(word, previous):
+                if own != other:
+                    break
+                shared += 1
+            del forward[shared + 1 :]
+            tail = forward[-1][2]
+            for character in word[shared:]:
+                tail, pieces = self._steps[tail + character]
+                forward.append(self._best_ending(pieces, forward, tail))
+            ids.fromlist(self._trace_back(forward))
+            offsets.append(len(ids))
+            previous = word
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
+
+    def segment(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of these distinct marked words."""
-        order = sorted(range(len(words)), key=words.__getitem__)
-        in_trie_order = pa.array(list(self._walk(map(words.__getitem__, order))), pa.list_(pa.int32()))
-        return in_trie_order.take(np.argsort(order))
+        order = pc.sort_indices(words).to_numpy()
+        return self._walk(words.take(order).to_numpy(zero_copy_only=False)).take(np.argsort(order))

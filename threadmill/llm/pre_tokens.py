@@ -1,7 +1,7 @@
 """The two halves of a tokenizer: cutting text into pre-tokens, and counting the pieces of a pre-token."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -40,10 +40,11 @@ class JsonTokenizer:
         words = cut_words(texts)
         return words, pa.array(list(map(self._cut.__getitem__, words.distinct.to_pylist())), pa.list_(pa.string()))
 
-    def count(self, pre_tokens: Sequence[str]) -> pa.Array:
+    def count(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of pieces of each pre-token."""
         tokenize = self._tokenizer.model.tokenize
-        return pa.array([1 if text in self._added else len(tokenize(text)) for text in pre_tokens], pa.int32())
+        counts = [1 if text in self._added else len(tokenize(text)) for text in pre_tokens.to_pylist()]
+        return pa.array(counts, pa.int32())
 
     def works_word_by_word(self) -> bool:
         """Whether the tokens of a word are independent of the words around it."""
@@ -53,7 +54,7 @@ class JsonTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         words, pre_tokens = self.cut(pa.array([_PROBE]))
-        counted = sum(self.count(words.expand(pre_tokens).values.to_pylist()).to_pylist())
+        counted = sum(self.count(words.expand(pre_tokens).values).to_pylist())
         return counted == len(self._tokenizer.encode(_PROBE, add_special_tokens=False))
 
 
@@ -67,7 +68,7 @@ class PieceTokenizer:
         words = cut_words(self._segmenter.marked(texts))
         return words, pa.ListArray.from_arrays(range(len(words.distinct) + 1), words.distinct.cast(pa.string()))
 
-    def count(self, pre_tokens: Sequence[str]) -> pa.Array:
+    def count(self, pre_tokens: pa.Array) -> pa.Array:
         return pc.list_value_length(self._segmenter.segment(pre_tokens))
 
 

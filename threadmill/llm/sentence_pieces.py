@@ -18,7 +18,7 @@ from threadmill.llm.batches import cut_words, slices
 from threadmill.llm.columns import document_texts, pick
 from threadmill.llm.piece_model import Segmenter, read_model
 
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 9 << 20
 
 
 def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:

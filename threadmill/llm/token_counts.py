@@ -42,7 +42,7 @@ def _with_pieces(pre_tokens: DataFrame, load: Loader) -> DataFrame:
         tokenizer = None
         for batch in batches:
             tokenizer = tokenizer or load()
-            yield batch.append_column("pieces", tokenizer.count(batch["pre_token"].to_pylist()))
+            yield batch.append_column("pieces", tokenizer.count(batch["pre_token"]))
 
     return pre_tokens.select("pre_token").mapInArrow(count, "pre_token string, pieces int")
 
