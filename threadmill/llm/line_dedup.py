@@ -6,6 +6,8 @@ hashes; texts are joined in only to be cut.
 """
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +37,39 @@ def _overlapping_pairs(hashed: DataFrame, rare_holders: int, min_block_words: in
     return later.groupBy("key", "earlier").agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
+def copied_lines(ours: list[bytes], words: list[int], theirs: list[bytes], enough_words: int) -> list[int]:
+    """Our positions in the aligned blocks that have enough words.
+
+    A block cannot reach across a line that the other side lacks. So each stretch between such lines is aligned on its
+    own, which also finds moved and repeated blocks, and so is whatever an alignment leaves over of a stretch.
+    """
+    known, copied = set(theirs), []
+    blocks_of = cache(lambda stretch: common_blocks(stretch, theirs))
+    waiting = [[position for position, line in enumerate(ours) if line in known]]
+    while waiting:
+        for _, run in groupby(enumerate(waiting.pop()), lambda entry: entry[1] - entry[0]):
+            stretch = [position for _, position in run]
+            if sum(words[position] for position in stretch) >= enough_words:
+                blocks = [[stretch[at] for at in block] for block in blocks_of(tuple(ours[at] for at in stretch))]
+                copied += (at for block in blocks if sum(words[at] for at in block) >= enough_words for at in block)
+                # Further copies of an aligned line are not aligned anew; they go if they are a block by themselves.
+                aligned = {ours[at] for block in blocks for at in block}
+                copied += (at for at in stretch if ours[at] in aligned and words[at] >= enough_words)
+                waiting.append([at for at in stretch if ours[at] not in aligned])
+    return sorted(set(copied))
+
+
 def _lines_to_remove(hashed: DataFrame, pairs: DataFrame, min_block_words: int) -> DataFrame:
     def copied(key: dict, hashes: list[bytes], words: list[int], earlier_hashes: list[bytes]) -> Iterator[tuple]:
-        enough = min(min_block_words, sum(words))
-        for block in common_blocks(hashes, earlier_hashes):
-            if sum(words[block[0] : block[-1] + 1]) >= enough:
-                yield key, block[0], block[-1]
+        if lines := copied_lines(hashes, words, earlier_hashes, min(min_block_words, sum(words))):
+            yield key, lines
 
     documents = hashed.dropDuplicates(["key"])
     earlier = documents.select(F.col("key").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
     both = lookup_join(lookup_join(pairs, documents, ["key"]), earlier, ["earlier"])
-    schema = f"key {hashed.schema['key'].dataType.simpleString()}, first int, last int"
-    blocks = flat_map(both.select("key", "hashes", "words", "earlier_hashes"), copied, schema)
-    lines = blocks.select("key", F.explode(F.sequence("first", "last")).alias("line"))
+    schema = f"key {hashed.schema['key'].dataType.simpleString()}, lines array<int>"
+    found = flat_map(both.select("key", "hashes", "words", "earlier_hashes"), copied, schema)
+    lines = found.select("key", F.explode("lines").alias("line"))
     return lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
 
@@ -62,8 +84,8 @@ def remove_repeated_blocks(documents: DataFrame, min_block_words: int = 8, rare_
     Lines end at LF and are compared exactly, by 128-bit hashes; the document with the larger id is the later one. It
     is aligned with the first holder of each of its rare lines, which occur at most ``rare_holders`` times, and with
     the first holder of frequent lines if those add up to ``min_block_words``. An aligned block goes if it has that
-    many words or is the whole document, so a short phrase that two texts share by chance stays. Of blocks that the
-    two have in different order, the diff aligns those with the most lines. Repeats within one document stay.
+    many words or is the whole document, so a short phrase that two texts share by chance stays. Blocks go even if
+    the later document has moved or repeated them. Lines that repeat only within one document stay.
 
     A null text comes back empty, and a text of any length is aligned whole. A row with a null id is neither cut nor
     compared with. Rows that tie in their id are not later than each other, and repeated rows give repeated results.
