@@ -18,7 +18,7 @@ _BLOCK = frozenset(
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING = frozenset("dd dt li p td th tr".split())
@@ -35,11 +35,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Context(NamedTuple):
-    """An open element, and what holds inside it."""
+    """An open element, and what holds inside it. ``form`` is apart from ``furniture``, as one may wrap a whole page."""
 
     tag: str = ""
     unseen: bool = False
     furniture: bool = False
+    form: bool = False
+    main: bool = False
     article: bool = False
     heading: bool = False
     link: bool = False
@@ -57,19 +59,21 @@ class Block:
 
 def _inside(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
     hidden = marked = False
-    is_article = tag in ("article", "main") or attributes.get("role") == "main"
+    is_main = tag == "main" or attributes.get("role") == "main"
     if attributes:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         name_words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
         marked = not _FURNITURE_WORDS.isdisjoint(map(str.lower, name_words))
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     # An article's own header holds its title.
-    is_furniture = marked or tag in _FURNITURE and not (tag == "header" and outer.article)
+    is_furniture = marked or tag in _FURNITURE and not (tag == "header" and (outer.article or outer.main))
     return Context(
         tag,
         outer.unseen or hidden or tag in _UNSEEN,
-        outer.furniture or is_furniture,
-        outer.article or is_article,
+        (outer.furniture or is_furniture) and not is_main,
+        (outer.form or tag == "form") and not (is_main or tag == "article"),
+        outer.main or is_main,
+        outer.article or tag == "article",
         outer.heading or tag in _HEADINGS,
         outer.link or tag == "a" and "href" in attributes,
     )
@@ -137,7 +141,7 @@ class _BlockCollector(HTMLParser):
 def page_blocks(html: str) -> list[Block]:
     """The blocks that show any text, in page order, with references decoded and white space reduced."""
     collector = _BlockCollector()
-    collector.feed(shorten_character_numbers(html.removeprefix("﻿")))
+    collector.feed(shorten_character_numbers(html.removeprefix("\ufeff")))
     # What the parser still holds is text, unless it is a tag or comment that was cut off.
     if not re.match("<[a-zA-Z/!?]", collector.rawdata):
         collector.close()

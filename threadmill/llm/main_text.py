@@ -6,7 +6,7 @@ the job is one scan without a shuffle.
 """
 
 from collections.abc import Iterable, Set
-from enum import Enum
+from enum import IntEnum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ FEW_STOP_WORDS, MANY_STOP_WORDS = 0.1, 0.2
 MAX_LINK_DENSITY, MAX_ARTICLE_LINK_DENSITY = 0.3, 0.6
 
 
-class Label(Enum):
+class Label(IntEnum):
     BAD, SHORT, NEARLY_GOOD, GOOD = range(4)
 
 
@@ -86,18 +86,30 @@ def second_pass(blocks: list[Block], labels: list[Label]) -> list[bool]:
     return list(map(is_main, blocks, labels, before, after))
 
 
+def _with_settled_context(blocks: list[Block]) -> list[Block]:
+    """Forms count as furniture, unless they wrap the whole page. ``main`` counts as the article if there is no other."""
+    content = [block.context for block in blocks if not block.context.furniture]
+    is_wrapped, has_article = all(context.form for context in content), any(context.article for context in content)
+    for block in blocks:
+        if (context := block.context).form and not is_wrapped:
+            block.context = context = context._replace(furniture=True)
+        if context.main and not has_article:
+            block.context = context._replace(article=True)
+    return blocks
+
+
 def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
+    blocks = _with_settled_context(page_blocks(html))
     labels = [first_pass(block, stop_words) for block in blocks]
-
-    def best(in_article: bool) -> int:
-        return max((label.value for b, label in zip(blocks, labels) if b.context.article == in_article), default=0)
-
-    if best(True) > Label.BAD.value and (best(True) >= Label.NEARLY_GOOD.value or best(False) < Label.GOOD.value):
+    inside, outside = (
+        max((label for block, label in zip(blocks, labels) if block.context.article == side), default=Label.BAD)
+        for side in (True, False)
+    )
+    if inside >= Label.NEARLY_GOOD or inside is Label.SHORT and outside is not Label.GOOD:
         # The page marks its article credibly, so prose elsewhere is a notice or a comment.
         labels = [label if block.context.article else Label.BAD for block, label in zip(blocks, labels)]
-    elif Label.GOOD not in labels:
+    elif outside is Label.NEARLY_GOOD:
         # A page without any long paragraph has nothing better than its medium ones.
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
     return " ".join(block.text for block, is_main in zip(blocks, second_pass(blocks, labels)) if is_main)
