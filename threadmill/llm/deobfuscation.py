@@ -35,7 +35,7 @@ _LOOK_ALIKES = {
 # the one before, and for mere spacing.
 _LOG_LOOK_ALIKE, _LOG_LITERAL, _LOG_REPEAT, _LOG_SPACER = map(math.log, (0.3, 0.2, 0.1, 0.2))
 
-_INVISIBLE = re.compile("[­​-‍⁠﻿]")
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]")
 _SPACED_OUT = re.compile(r" [^ ] [^ ](?: [^ ](?![^\W_]))+")
 _DISGUISE = re.compile(r"[\W\d_][^\W\d_]|[^\W\d_][\d$@€+]|([^\W\d_])\1(?:\1|(.)\2)")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
@@ -44,7 +44,7 @@ _NON_LETTERS = re.compile(r"[\W\d_]+")
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CELLS)
-    for batch in slices(batches, "text", 8 << 20):
+    for batch in slices(batches, "text"):
         written, frequencies = pc.ascii_split_whitespace(batch["text"]).flatten().value_counts().flatten()
         words = pc.utf8_lower(pc.utf8_trim(written, ".,;:?!\"'()"))
         is_plain = pc.utf8_is_alpha(words)
@@ -58,7 +58,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if length > 2:
                 weights *= np.roll(codes, length - 2) != ord(" ")
             cells = (np.roll(cells, 1) * _HASH_FACTOR + codes) % CELLS
-            counts += np.bincount(cells, weights, CELLS)
+            np.add.at(counts, cells, weights)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"cell": used, "count": counts[used]})
 
@@ -95,7 +95,8 @@ class Restorer:
     @staticmethod
     def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
         """For each character, its readings with their log probability in the channel. A space ends a word."""
-        for before, character in zip(" " + written, written):
+        before = " "
+        for character in written:
             readings = [(character if character.isalpha() else " ", _LOG_LITERAL * (character in _LOOK_ALIKES))]
             readings += [(letter, _LOG_LOOK_ALIKE) for letter in _LOOK_ALIKES.get(character, "")]
             if not character.isalnum():
@@ -103,6 +104,7 @@ class Restorer:
             elif {character, *_LOOK_ALIKES.get(character, "")} & {before, *_LOOK_ALIKES.get(before, "")}:
                 readings.append(("", _LOG_REPEAT))
             yield readings
+            before = character if character.isalnum() or character in _LOOK_ALIKES else before
         yield [(" ", 0.0)]
 
     def decode(self, written: str) -> str:
