@@ -62,4 +62,9 @@ def duplicate_groups(documents: DataFrame, salts: int = 64, digest: Callable[[Co
 
 def drop_duplicates(documents: DataFrame, salts: int = 64, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Exactly one row of each group of ``duplicate_groups``, with all its columns and its text unchanged."""
-    return keep_once(documents, _grouped(documents, salts, digest))
+    members = _grouped(documents, salts, digest)
+    # Rows that tie in their id may still differ in case, so one spelling has to be chosen.
+    tied = Window.partitionBy("doc_id", "digest", "content")
+    per_key = members.groupBy("key", "doc_id", "digest", "content", "kept").agg(F.count("*").alias("rows"))
+    is_chosen = F.col("kept") & (F.col("key") == F.max("key").over(tied))
+    return keep_once(documents, per_key.withColumn("kept", is_chosen))

@@ -20,12 +20,12 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 
 def keep_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The kept documents with all their columns, each once. ``verdicts`` has ``key`` and ``kept`` for every row.
+    """The kept documents with all their columns, each once. ``verdicts`` has ``kept`` and ``rows`` per ``key``.
 
     Only the exceptions are joined. Where they are few, Spark broadcasts them and no text is shuffled.
     """
-    per_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = materialize(per_key.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"), "dedup-exceptions")
+    is_exception = ~F.col("kept") | (F.col("rows") > 1)
+    exceptions = materialize(verdicts.where(is_exception).select("key", "kept"), "dedup-exceptions")
     rows, repeated = keyed_rows(documents), exceptions.where("kept")
     kept = lookup_join(rows, exceptions, ["key"], "left_anti")
     if not repeated.isEmpty():

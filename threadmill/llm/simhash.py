@@ -143,4 +143,5 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, block_size: int = 512
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns."""
-    return keep_once(documents, _grouped(documents, shingle_words, max_distance, block_size))
+    members = _grouped(documents, shingle_words, max_distance, block_size)
+    return keep_once(documents, members.groupBy("key", "kept").agg(F.count("*").alias("rows")))
