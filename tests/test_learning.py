@@ -1,8 +1,8 @@
 """Models against exact solutions, simple baselines on held-out rows, and leaks from what they must not see."""
 
 import random
-from collections import defaultdict
-from datetime import date, datetime
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import awkward_tables, stamp
-from tests.support import assert_same_rows, bag, exact_rows, frame, report_rows, tuples
+from tests.support import assert_same_rows, bag, exact_rows, frame, report_rows, stored_rows, tuples
 from threadmill.analytics.authors import author_profiles
 from threadmill.learning import prediction, queries, roles, similarity, suggestions, topics
 from threadmill.model import Dump
@@ -56,10 +56,11 @@ def assert_good_peers(rows, sets):
         found[site, user].append(peer)
     assert all(len(set(peers)) == len(peers) <= 5 for peers in found.values())
     best = (sorted(jaccard(user, other) for other in by_site[user[0]] if other != user)[-5:] for user in sets)
-    assert sum(row[3] for row in rows) >= 0.95 * sum(value for values in best for value in values if value >= 0.4)
+    best_sum = sum(value for values in best for value in values if value >= 0.4)
+    assert sum(row[3] for row in rows) == pytest.approx(best_sum)
 
 
-def test_similar_answerers_come_close_to_comparing_all_pairs(spark, large_sample_dir):
+def test_similar_answerers_are_as_good_as_from_comparing_all_pairs(spark, large_sample_dir):
     sets = exact_rows(
         large_sample_dir,
         """SELECT a.site, a.owner_user_id, list(DISTINCT tag) AS seen
@@ -70,13 +71,30 @@ def test_similar_answerers_come_close_to_comparing_all_pairs(spark, large_sample
     assert_good_peers(rows, {(site, user): set(tags) for site, user, tags in sets})
 
 
-def test_crowds_of_equal_and_nearly_equal_sets_all_get_peers(spark):
+@pytest.mark.parametrize("block_size", [1_000, 100])
+def test_crowds_of_equal_and_nearly_equal_sets_all_get_peers(spark, block_size):
     rng = random.Random(4)
     sets = {("equal", str(user)): set("abcde") for user in range(300)}
     sets |= {("near", str(user)): {*"abc", f"x{user}", f"y{user}"} for user in range(900)}
     sets |= {("dense", str(user)): set(rng.sample("abcdefghijklmnop", rng.randint(5, 9))) for user in range(900)}
     table = frame(spark, "site string, user_id string, tags array<string>", [(*u, list(t)) for u, t in sets.items()])
-    assert_good_peers(tuples(similarity.similar_sets(table)), sets)
+    assert_good_peers(tuples(similarity.similar_sets(table, block_size=block_size)), sets)
+
+
+@pytest.mark.parametrize("users", [2_000, 20_000])
+def test_peers_that_only_a_rare_tag_sets_apart_from_a_crowd_are_all_found(spark, users):
+    rng, holders = random.Random(7), defaultdict(list)
+    rare = [rng.sample(range(200_000), 16) for _ in range(users)]
+    for user, tags in enumerate(rare):
+        for tag in tags:
+            holders[tag].append(user)
+    shared = (Counter(peer for tag in tags for peer in holders[tag] if peer != user) for user, tags in enumerate(rare))
+    best_sum = sum((20 + count) / (52 - count) for peers in shared for _, count in peers.most_common(5))
+    rows = [("a", str(user), list(map(str, [*range(-20, 0), *tags]))) for user, tags in enumerate(rare)]
+
+    found = similarity.similar_sets(frame(spark, "site string, user_id string, tags array<string>", rows))
+
+    assert found.agg(F.sum("similarity")).first()[0] == pytest.approx(best_sum)
 
 
 def test_acceptance_is_predicted_and_the_saved_model_scores_alike(spark, sample_dir, tmp_path):
@@ -125,6 +143,21 @@ def test_returning_newcomers_are_predicted(spark, sample_dir, tmp_path):
     assert area_under_roc(tests.came_back, tests.probability) >= 0.6
 
 
+def test_votes_and_comments_after_the_first_week_change_no_probability(spark, sample_dir, tmp_path):
+    tables = {name: stored_rows(sample_dir, name) for name in ("qa_posts", "qa_users", "qa_votes", "qa_comments")}
+    posts = exact_rows(sample_dir, "SELECT site, post_id, created FROM post WHERE created IS NOT NULL ORDER BY ALL")[::2]
+
+    def predicted(delay: timedelta | None) -> list[tuple]:
+        added = [(site, "x", post, "2", stamp(created + delay)) for site, post, created in posts if delay]
+        more = {name: tables[name] + added for name in ("qa_votes", "qa_comments")}
+        output = str(tmp_path / str(delay and delay.days))
+        return sorted(tuples(prediction.predict_return(dump_of(spark, **tables | more), output)))
+
+    plain = predicted(None)
+    assert_same_rows(predicted(timedelta(days=7, milliseconds=1)), plain)
+    assert [row[-1] for row in predicted(timedelta(days=6))] != pytest.approx([row[-1] for row in plain])
+
+
 def test_labels_of_test_rows_do_not_reach_the_predictions(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     tests = set(exact_rows(awkward_dir, "SELECT site, post_id FROM post WHERE created >= '2023-07-01'"))
@@ -175,6 +208,11 @@ def test_each_of_few_distinct_authors_gets_a_role_of_their_own(spark, kinds):
     assert bag(clustered.select("user_id", "cluster_no")) == {(str(user), user): 2 for user in range(kinds)}
 
 
+def test_a_centre_without_points_moves_to_the_farthest_one(spark):
+    points = spark.createDataFrame([([value],) for value in (0.0, 1.0, 5.0, 9.0)], "point array<double>")
+    assert roles.without_empty_clusters(points, [[99.0], [1.0], [1.0]], 3) == [[1.0], [9.0], [5.0]]
+
+
 def assert_beats_favourites(rows, questions, usage, truth, count, factor):
     """Check the shape of suggestions, and their hits against those of always naming each site's most used."""
     known, chosen = defaultdict(list), defaultdict(list)
@@ -217,6 +255,11 @@ def test_suggested_tags_beat_the_most_used(request, spark, tables, factor):
     )
 
 
+def test_an_answer_from_the_year_one_still_makes_a_candidate(spark):
+    posts = [("a", "1", "2", None, "0001-01-01T00:00:00.000", None, "7"), ("a", "2", "1", None, "2024-02-01T00:00:00.000")]
+    assert tuples(suggestions.recommend_answerers(dump_of(spark, qa_posts=posts))) == [("a", "2", 1, "7")]
+
+
 def test_suggestions_see_neither_later_answers_nor_the_tags_they_predict(spark, awkward_dir):
     dump = read_dump(spark, awkward_dir)
     is_late_answer = (F.col("post_type_id") == "2") & (F.col("creation_date") >= "2024")
@@ -240,7 +283,25 @@ def test_planted_topics_are_recovered_including_untagged_questions(spark):
             title = f"How to fix {rng.choice(words)}?"
             posts.append(("a", f"{size}.{number}", "1", None, None, None, None, tagged, title))
 
-    found = sorted(tuples(topics.question_topics(dump_of(spark, qa_posts=posts + posts[:9]), terms_shown=3)))
+    rest, *found = sorted(tuples(topics.question_topics(dump_of(spark, qa_posts=posts + posts[:9]), terms_shown=3)))
 
+    assert rest == ("a", 0, 1, 1 / 181, "", "")
     described = [(no, size, *(sorted(text.split(", ")) for text in texts)) for _, no, size, _, *texts in found]
     assert described == [(no, size, *map(sorted, terms)) for no, (size, terms) in enumerate(planted.items(), start=1)]
+
+
+def test_titles_alone_make_topics_and_every_question_is_counted(spark, sample_dir):
+    rng, posts = random.Random(8), stored_rows(sample_dir, "qa_posts")
+    baking, chess = ["dough", "crust", "flour"], ["rook", "gambit", "pawn"]
+    planted = [("untagged", 25, None, baking), ("untagged", 15, None, chess)]
+    planted += [("mixed", 30, None, baking), ("mixed", 10, "<chess>", chess)]
+    for site, size, tags, words in planted:
+        titles = ("How to fix {} and {}?".format(*rng.sample(words, 2)) for _ in range(size))
+        posts += [(site, f"{size}.{no}", "1", None, None, None, None, tags, title) for no, title in enumerate(titles)]
+
+    found = tuples(topics.question_topics(dump_of(spark, qa_posts=posts), terms_shown=3))
+
+    described = [(row[0], *row[2:4], sorted(row[5].split(", "))) for row in found if row[0] in ("untagged", "mixed")]
+    assert sorted(described) == sorted((site, size, size / 40, sorted(words)) for site, size, _, words in planted)
+    counted = Counter(site for site, _, size, *_ in found for _ in range(size))
+    assert counted == Counter(post[0] for post in set(posts) if post[2] == "1")

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.model import ANSWER, QUESTION, USER_KEY, Dump
@@ -11,7 +11,6 @@ from threadmill.operators.features import badge_counts
 from threadmill.workspace import checkpoint
 
 TRAITS = ["question_count", "answer_count", "upvotes", "badge_count"]
-_ATTEMPTS = 10
 
 
 def author_traits(dump: Dump) -> DataFrame:
@@ -30,17 +29,34 @@ def author_traits(dump: Dump) -> DataFrame:
     )
 
 
+def _distances(centres: list[list[float]]) -> Column:
+    """The squared distance of ``point`` from each centre."""
+    return F.array(*(sum((F.col("point")[no] - mean) ** 2 for no, mean in enumerate(centre)) for centre in centres))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(0)).cast("int")
+
+
+def without_empty_clusters(points: DataFrame, centres: list[list[float]], roles: int) -> list[list[float]]:
+    """``roles`` centres that are each nearest to some point: an unused one moves to the point farthest from all."""
+    while True:
+        used = sorted(number for (number,) in points.select(_nearest(centres)).distinct().collect())
+        centres = [centres[number] for number in used]
+        if len(centres) == roles:
+            return centres
+        centres.append(points.orderBy(F.array_min(_distances(centres)).desc(), "point").first().point)
+
+
 def _centres(points: DataFrame, roles: int) -> list[list[float]]:
-    """The cluster centres of distinct points with weights. A fit that leaves a cluster empty is tried anew."""
+    """The cluster centres of distinct points with weights."""
     few = points.take(roles + 1)
     if len(few) <= roles:
         return [row.point for row in few]
     weighted = points.select(array_to_vector("point").alias("features"), "count")
-    for seed in range(_ATTEMPTS):
-        model = KMeans(k=roles, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(weighted)
-        if sum(size > 0 for size in model.summary.clusterSizes) == roles:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+    model = KMeans(k=roles, seed=0, weightCol="count", maxIter=100, tol=0.005).fit(weighted)
+    return without_empty_clusters(points, [centre.tolist() for centre in model.clusterCenters()], roles)
 
 
 def cluster_authors(dump: Dump, roles: int = 5) -> DataFrame:
@@ -48,10 +64,8 @@ def cluster_authors(dump: Dump, roles: int = 5) -> DataFrame:
 
     Most authors have the same few small counts, so the model is fitted to the distinct points with their weights.
     """
-    point = [F.log1p(trait) for trait in TRAITS]
+    point = F.array(*(F.log1p(trait) for trait in TRAITS)).alias("point")
     authors = checkpoint(author_traits(dump))
     distinct = authors.groupBy(TRAITS).count().sortWithinPartitions(TRAITS)
-    centres = sorted(_centres(checkpoint(distinct.select(F.array(*point).alias("point"), "count")), roles), key=sum)
-    distances = F.array(*(sum((own - mean) ** 2 for own, mean in zip(point, centre)) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(0)
-    return authors.withColumn("cluster_no", nearest.cast("int"))
+    centres = sorted(_centres(checkpoint(distinct.select(point, "count")), roles), key=sum)
+    return authors.select("*", point).withColumn("cluster_no", _nearest(centres)).drop("point")

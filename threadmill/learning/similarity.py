@@ -1,96 +1,143 @@
-"""Answerers with similar sets of tags, found by MinHash and then verified exactly.
-
-The work is linear in the number of users, however alike they are:
+"""Answerers with similar sets of tags. The search is exact: every user gets peers as good as their best ones.
 
 * Users with equal sets are searched for once, as one profile.
-* A profile falls into one bucket per band, named by two min-hashes. Two sets with similarity 0.4 share at least one of
-  32 buckets with probability 99.6%.
-* A crowded bucket is sorted by further min-hashes and split into blocks, so every profile in it is still compared
-  with those that agree with it longest.
+* Sets are ordered rarest tag first, and two sets are compared under the first tag that they share. A set is listed
+  under a tag only if enough of it remains from there on to reach the threshold, which keeps common tags' lists short.
+* A long list is cut into blocks. Each is first compared with itself; then a profile meets all other blocks, in a tile
+  each, unless its peers so far are as good as any in the list can be. A tile passes on only its best pairs.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.model import USER_KEY, Dump
 from threadmill.operators import views
 from threadmill.operators.joins import lookup_join
-from threadmill.operators.ordering import first_rows, running_totals
-from threadmill.workspace import checkpoint
-
-_BUCKET_HASHES, _ORDER_HASHES = 2, 3
-_BITMAP_WORDS = ["word_0", "word_1"]
-
-
-def _bucket_entries(profiles: DataFrame, bands: int) -> DataFrame:
-    """For each profile and band: its ``bucket``, the ``signature`` that orders it there, and a bitmap of its tags."""
-    min_hashes = [F.min(F.xxhash64("tag", "band", F.lit(seed))) for seed in range(_BUCKET_HASHES + _ORDER_HASHES)]
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("tag", F.lit(64)).cast("int"))
-    word_no = F.pmod(F.shiftright("tag", 6), F.lit(len(_BITMAP_WORDS)))
-    hashed = profiles.select("profile", F.xxhash64("site").alias("site"), F.xxhash64("tags").alias("whole_set"), "tags")
-    return (
-        hashed.withColumn("tag", F.explode("tags"))
-        .withColumn("tag", F.xxhash64("tag"))
-        .withColumn("band", F.explode(F.lit(list(range(bands)))))
-        .groupBy("profile", "site", "whole_set", "band")
-        .agg(
-            F.count("*").alias("size"),
-            F.xxhash64("site", "band", *min_hashes[:_BUCKET_HASHES]).alias("bucket"),
-            F.struct(*min_hashes[_BUCKET_HASHES:], F.xxhash64("whole_set", "band")).alias("signature"),
-            *(F.bit_or(F.when(word_no == no, bit).otherwise(0)).alias(word) for no, word in enumerate(_BITMAP_WORDS)),
-        )
-        .select("profile", "size", "bucket", "signature", *_BITMAP_WORDS)
+from threadmill.operators.ordering import first_rows
+from threadmill.operators.tasks import map_rows
+from threadmill.session import task_count
+from threadmill.workspace import materialize
+
+_TAGS_AT_ONCE = 4_096
+
+
+def _entries(profiles: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The tags' lists: a row per ``tag`` and listed ``profile``, with its ``size`` and the ``rest`` from that tag on."""
+    held = profiles.select("profile", "site", F.explode("tags").alias("name"))
+    counted = held.groupBy("name", "site").count().withColumn("tag", F.monotonically_increasing_id())
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"].alias("tags")
+    ordered = lookup_join(held, materialize(counted, "tags"), ["name", "site"]).groupBy("profile").agg(rarest_first)
+    ordered = materialize(ordered.withColumn("size", F.size("tags")), "ordered-sets")
+
+    remaining = F.col("size") - F.col("skipped")
+    listed = ordered.select("profile", "size", F.posexplode("tags").alias("skipped", "tag"))
+    listed = listed.where(remaining / F.col("size") >= threshold)
+    lists = listed.groupBy("tag").agg(F.count("*").alias("length"), F.min("skipped").alias("least_skipped"))
+    blocks = F.ceil(F.col("length") / block_size)
+    in_company = lookup_join(listed, lists.where(F.col("length") > 1), ["tag"])
+    return in_company.join(ordered.drop("size"), "profile").select(
+        "tag",
+        "profile",
+        "size",
+        F.slice("tags", F.col("skipped") + 1, remaining).alias("rest"),
+        (remaining / (F.col("size") + F.col("least_skipped"))).alias("bound"),
+        blocks.alias("blocks"),
+        F.pmod(F.xxhash64("profile", "tag"), blocks).alias("block"),
     )
 
 
-def _candidate_pairs(profiles: DataFrame, threshold: float, bands: int, block_size: int) -> DataFrame:
-    """The distinct pairs of profiles that share a block and may reach the threshold.
+def _overlaps(rests: list[list[int]], askers: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """How many tags each asking set shares with each offered one."""
+    owner = np.repeat(np.arange(len(rests)), list(map(len, rests)))
+    _, tag, holders = np.unique(np.concatenate(rests), return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    owner, column = owner[is_shared[tag]], (np.cumsum(is_shared) - 1)[tag[is_shared[tag]]]
+    overlaps = np.zeros((len(askers), len(offered)))
+    for start in range(0, is_shared.sum(), _TAGS_AT_ONCE):
+        within = (column >= start) & (column < start + _TAGS_AT_ONCE)
+        holds = np.zeros((len(rests), column[within].max() - start + 1), np.float32)
+        holds[owner[within], column[within] - start] = 1
+        overlaps += holds[askers] @ holds[offered].T
+    return overlaps
+
+
+def _best_in_tiles(tiles: DataFrame, threshold: float, count: int) -> DataFrame:
+    """For each profile that ``asks`` in a tile, the ``count`` most similar among the others that are ``offered``.
 
-    Each bit in which two bitmaps differ stands for a tag that only one side has. That bounds the similarity from
-    above, and rules out most pairs before they are shuffled.
+    Two sets that also share an earlier tag get too low a value here. It never counts: under that earlier tag they
+    get the true one, unless ``count`` others are at least as similar.
+    """
+
+    def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for _, tile in groupby(rows, key=lambda row: row[:3]):
+            *columns, rests = list(zip(*tile))[3:]
+            asks, is_offered, profiles, sizes = map(np.array, columns)
+            askers, offered = np.flatnonzero(asks), np.flatnonzero(is_offered)
+            shared = _overlaps(rests, askers, offered)
+            similarity = np.where(askers[:, None] == offered, -1, shared / (sizes[askers, None] + sizes[offered] - shared))
+            best = np.argpartition(-similarity, min(count, len(offered) - 1))[:, :count]
+            values = np.take_along_axis(similarity, best, axis=1)
+            row, rank = np.nonzero(values >= threshold)
+            found = profiles[askers[row]], profiles[offered[best[row, rank]]], values[row, rank]
+            yield from zip(*(column.tolist() for column in found))
+
+    key = ["tag", "asking_block", "offered_block"]
+    by_tile = tiles.repartition(task_count(tiles.sparkSession), *key).sortWithinPartitions(*key)
+    members = by_tile.select(*key, "asks", "offered", "profile", "size", "rest")
+    return map_rows(members, compare, "profile bigint, other bigint, similarity double")
+
+
+def _in_tile(entries: DataFrame, asking_block: Column, offered_block: Column) -> DataFrame:
+    tiled = entries.withColumns({"asking_block": asking_block, "offered_block": offered_block})
+    own = F.col("block")
+    return tiled.withColumns({"asks": F.col("asking_block") == own, "offered": F.col("offered_block") == own})
+
+
+def _nearest_profiles(profiles: DataFrame, threshold: float, count: int, block_size: int) -> DataFrame:
+    """``profile``, ``other`` and ``similarity`` of each profile's ``count`` most similar others."""
+
+    def best(found: DataFrame) -> DataFrame:
+        pairs = found.groupBy("profile", "other").agg(F.max("similarity").alias("similarity"))
+        return first_rows(pairs, ["profile"], [F.desc("similarity"), "other"], count, "place")
+
+    entries, own = materialize(_entries(profiles, threshold, block_size), "tag-lists"), F.col("block")
+    nearest = best(_best_in_tiles(_in_tile(entries, own, own), threshold, count))
+    crowded = entries.where(F.col("blocks") > 1)
+    if not crowded.isEmpty():
+        nearest = materialize(nearest, "nearest-so-far")
+        to_beat = nearest.where(F.col("place") == count).select("profile", "similarity")
+        hopeful = crowded.join(to_beat, "profile", "left").where(F.col("bound") > F.zeroifnull("similarity"))
+        asking = _in_tile(hopeful.drop("similarity"), own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        asked = lookup_join(crowded, hopeful.select("tag", own.alias("asking_block")).distinct(), ["tag"])
+        tiles = asking.unionByName(_in_tile(asked, F.col("asking_block"), own)).where("asking_block != offered_block")
+        nearest = best(nearest.drop("place").union(_best_in_tiles(tiles, threshold, count)))
+    return nearest.drop("place")
+
+
+def similar_sets(sets: DataFrame, threshold: float = 0.4, peers: int = 5, block_size: int = 1_000) -> DataFrame:
+    """For rows of ``site``, ``user_id`` and ``tags``: each user's most similar ``peers`` by Jaccard similarity.
+
+    ``block_size`` sets how much one task compares at a time. It can only decide between equally similar peers.
     """
-    placed = running_totals(_bucket_entries(profiles, bands), ["bucket"], ["signature"], place=F.lit(1))
-    blocks = F.ceil(F.col("place_total") / block_size)
-    block = F.floor((F.col("place") - 1) * blocks / F.col("place_total"))
-    members = placed.where(F.col("place_total") > 1).withColumn("block", block)
-    own = members.select("bucket", "block", "profile", "size", *_BITMAP_WORDS)
-    other = own.toDF("bucket", "block", "other", "other_size", *(f"other_{word}" for word in _BITMAP_WORDS))
-    pairs = own.join(other, ["bucket", "block"])
-
-    differing_bits = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _BITMAP_WORDS)
-    unshared = F.greatest(differing_bits, F.abs(F.col("size") - F.col("other_size")))
-    sizes = F.col("size") + F.col("other_size")
-    can_reach = (sizes - unshared) / (sizes + unshared) >= threshold
-    return pairs.where((F.col("profile") < F.col("other")) & can_reach).select("profile", "other").distinct()
-
-
-def similar_sets(
-    sets: DataFrame, threshold: float = 0.4, peers: int = 5, bands: int = 32, block_size: int = 64
-) -> DataFrame:
-    """For rows of ``site``, ``user_id`` and ``tags``: each user's most similar ``peers`` by Jaccard similarity."""
     # Users with equal sets tie everywhere, so any peers + 1 of them can stand for all.
-    users = checkpoint(sets.withColumn("tags", F.sort_array("tags")))
-    profiles = checkpoint(
+    users = materialize(sets.withColumn("tags", F.sort_array("tags")), "tag-sets")
+    profiles = materialize(
         first_rows(users, ["site", "tags"], ["user_id"], peers + 1, "place")
         .groupBy("site", "tags")
         .agg(F.collect_list("user_id").alias("members"))
-        .withColumn("profile", F.monotonically_increasing_id())
-    )
-    others = profiles.toDF("other_site", "other_tags", "members", "other")
-    candidates = _candidate_pairs(profiles, threshold, bands, block_size)
-    either_way = F.stack(F.lit(2), "profile", "other", "other", "profile").alias("profile", "other")
-    pairs = candidates.select(either_way).union(profiles.select("profile", "profile"))
-
-    shared = F.size(F.array_intersect("tags", "other_tags"))
-    matches = (
-        lookup_join(lookup_join(pairs, profiles.drop("members"), ["profile"]), others, ["other"])
-        .withColumn("similarity", shared / (F.size("tags") + F.size("other_tags") - shared))
-        .where((F.col("similarity") >= threshold) & (F.col("other_site") == F.col("site")))
-        .select("site", "tags", F.explode("members").alias("peer_id"), "similarity")
+        .withColumn("profile", F.monotonically_increasing_id()),
+        "profiles",
     )
+    own = profiles.select("profile", "profile", F.lit(1.0))
+    pairs = _nearest_profiles(profiles, threshold, peers, block_size).union(own)
+    others = profiles.select(F.col("profile").alias("other"), F.explode("members").alias("peer_id"))
     best_first = [F.desc("similarity"), "peer_id"]
-    nearest = first_rows(matches, ["site", "tags"], best_first, peers + 1, "place")
-    offered = lookup_join(users, nearest, ["site", "tags"]).where(F.col("user_id") != F.col("peer_id"))
+    nearest = first_rows(lookup_join(pairs, others, ["other"]), ["profile"], best_first, peers + 1, "place")
+    offered = lookup_join(users, nearest.join(profiles, "profile"), ["site", "tags"]).where("user_id != peer_id")
     return first_rows(offered, USER_KEY, best_first, peers, "place").select("site", "user_id", "peer_id", "similarity")
 
 

@@ -38,7 +38,7 @@ def learn_chances(cases: DataFrame, prior_weight: float) -> DataFrame:
     together = checkpoint(
         cases.select("site", _each_cue(F.col("cues")), "outcome", "weight")
         .groupBy(*_CUE_KEY, "outcome")
-        .agg(F.sum(F.ceil(F.col("weight") * _WEIGHT_UNITS)).alias("together"))
+        .agg(F.sum(F.greatest(F.ceil(F.col("weight") * _WEIGHT_UNITS), F.lit(1))).alias("together"))
     )
     per_cue = together.groupBy(_CUE_KEY).agg(F.sum("together").alias("seen"))
     counts = lookup_join(together, per_cue, _CUE_KEY)
@@ -65,7 +65,7 @@ def best_outcomes(asked: DataFrame, chances: DataFrame, count: int) -> DataFrame
 
 
 def recommend_answerers(
-    dump: Dump, test_from: date = date(2024, 1, 1), count: int = 5, half_life_days: int = 180
+    dump: Dump, test_from: date = date(2024, 1, 1), count: int = 5, half_life_days: int = 180, prior_weight: int = 10
 ) -> DataFrame:
     """Likely answerers for each question from ``test_from`` on, learned only from earlier posts.
 
@@ -80,13 +80,13 @@ def recommend_answerers(
         F.pow(0.5, age / half_life_days).alias("weight"),
     )
     asked = views.questions(dump.posts).where(age <= 0).withColumn("cues", tag_list("tags"))
-    return best_outcomes(asked, learn_chances(cases, prior_weight=10), count).withColumnRenamed("outcome", "user_id")
+    return best_outcomes(asked, learn_chances(cases, prior_weight), count).withColumnRenamed("outcome", "user_id")
 
 
-def suggest_tags(dump: Dump, test_from: date = date(2023, 7, 1), count: int = 3) -> DataFrame:
+def suggest_tags(dump: Dump, test_from: date = date(2023, 7, 1), count: int = 3, prior_weight: int = 5) -> DataFrame:
     """Tags for each question from ``test_from`` on, judged by its title and learned only from earlier questions."""
     is_new = F.col("created").cast("date") >= F.lit(test_from)
     asked = views.questions(dump.posts).withColumn("cues", word_list("title"))
     cases = views.by_tag(asked.where(~is_new)).withColumns({"outcome": F.col("tag"), "weight": F.lit(1)})
-    chances = learn_chances(cases, prior_weight=5)
+    chances = learn_chances(cases, prior_weight)
     return best_outcomes(asked.where(is_new), chances, count).withColumnRenamed("outcome", "tag")

@@ -2,80 +2,125 @@
 
 Sites differ in vocabulary and in breadth, so there is no shared model with a fixed number of topics. Instead:
 
-1. Each community of tags seeds a topic, as does each tag that only ever stands alone.
-2. The title words and tags of the seeded questions show which terms point to which topic.
-3. Every question with such a term, tagged or not, goes to the topic that its terms point to most.
+1. A question's seeds are its tags or, if it has none, the one or two most telling words of its title. Each community
+   of seeds that occur together starts a topic, as does each seed that only ever stands alone.
+2. The tagged questions show which title words and tags point to which topic.
+3. Every question with such a term, tagged or not, goes to the topic that its terms point to most. Any other goes to
+   the topic of its seeds, and one without seeds to the site's unassigned rest.
 4. A topic is described by the terms that contribute most to its divergence from the rest of its site.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.analytics.tags import tag_pairs
 from threadmill.functions.values import tag_list, word_list
-from threadmill.graph.subjects import tag_communities
+from threadmill.graph.communities import communities
+from threadmill.graph.network import Network, name_groups
 from threadmill.model import POST_KEY, Dump
 from threadmill.operators import views
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.ordering import first_rows, running_totals
 from threadmill.workspace import checkpoint, materialize
 
-_TERM_KEY = ["term", "site", "is_tag"]
+_TERM_KEY = ["term", "site"]
 _TOPIC_KEY = ["topic", "site"]
-# A term points to a topic that has more than this share of its uses, so to one topic at most.
+# A term is a tag or a word behind one of these marks, so the empty name is free for the unassigned rest.
+_TAG, _WORD, _REST = "#", " ", ""
+# A term points to a topic that has more than this share of its uses, so to one topic at most,
 _POINTING_SHARE = 0.5
+# and in which it is this many times as frequent as in the site's other questions.
+_POINTING_LIFT = 1.5
 
 
-def _question_terms(posts: DataFrame) -> DataFrame:
-    by_kind = F.create_map(F.lit(True), tag_list("tags"), F.lit(False), word_list("title"))
-    kinds = views.questions(posts).select(*POST_KEY, F.explode(by_kind).alias("is_tag", "terms"))
-    return kinds.select(*POST_KEY, "is_tag", F.explode("terms").alias("term"))
+def _marked(mark: str, names: Column) -> Column:
+    return F.transform(F.coalesce(names, F.array()), lambda name: F.concat(F.lit(mark), name))
+
+
+def _questions(posts: DataFrame) -> DataFrame:
+    tags, words = _marked(_TAG, tag_list("tags")), _marked(_WORD, word_list("title"))
+    return views.questions(posts).select(*POST_KEY, (F.size(tags) > 0).alias("tagged"), F.concat(tags, words).alias("terms"))
+
+
+def _title_seeds(terms: DataFrame, site_usage: DataFrame) -> DataFrame:
+    """Of each untagged question, the word that others share most while it is rare in the site, and a close second."""
+    untagged = terms.where(~F.col("tagged"))
+    shared = untagged.groupBy(_TERM_KEY).count().where(F.col("count") > 1).join(site_usage, _TERM_KEY)
+    weight = F.col("count") * F.log((F.col("site_questions") + 1) / F.col("site_uses"))
+    weighed = lookup_join(untagged, shared.select(*_TERM_KEY, weight.alias("weight")), _TERM_KEY)
+    best = first_rows(weighed, POST_KEY, [F.desc("weight"), "term"], 2, "place")
+    is_close = 2 * F.col("weight") >= F.max("weight").over(Window.partitionBy(POST_KEY))
+    return best.withColumn("is_close", is_close).where("is_close").select(terms.columns)
+
+
+def _seed_topics(posts: DataFrame, title_seeds: DataFrame) -> DataFrame:
+    """The ``topic`` of each seed that occurs together with another."""
+    of_tags = tag_pairs(posts).withColumns({end: F.concat(F.lit(_TAG), end) for end in ("tag_a", "tag_b")})
+    both = title_seeds.groupBy(POST_KEY).agg(F.min("term").alias("tag_a"), F.max("term").alias("tag_b"))
+    of_words = both.where("tag_a != tag_b").groupBy("site", "tag_a", "tag_b").count()
+    network = Network.from_pairs(of_tags.union(of_words), "tag_a", "tag_b", "pair_count")
+    return name_groups(communities(network), "topic", "size").select(F.col("name").alias("term"), "site", "topic")
 
 
 def _elect(votes: DataFrame) -> DataFrame:
     """The ``topic`` with the greatest sum of ``vote`` for each question."""
-    tallies = votes.groupBy(*POST_KEY, "topic").agg(F.sum(F.col("vote").cast("decimal(8, 7)")).alias("votes"))
-    return tallies.groupBy(POST_KEY).agg(F.max(F.struct("votes", "topic"))["topic"].alias("topic"))
+    tallies = votes.groupBy(*POST_KEY, "tagged", "topic").agg(F.sum(F.col("vote").cast("decimal(8, 7)")).alias("votes"))
+    return tallies.groupBy(*POST_KEY, "tagged").agg(F.max(F.struct("votes", "topic"))["topic"].alias("topic"))
 
 
-def _term_usage(terms: DataFrame, topics: DataFrame) -> DataFrame:
-    """How often each term is used in each topic (``uses``) and in all topics of its site (``site_uses``)."""
-    usage = checkpoint(terms.join(topics, POST_KEY).groupBy(*_TERM_KEY, "topic").agg(F.count("*").alias("uses")))
-    return lookup_join(usage, usage.groupBy(_TERM_KEY).agg(F.sum("uses").alias("site_uses")), _TERM_KEY)
+def _topic_usage(terms: DataFrame, topics: DataFrame, site_usage: DataFrame) -> DataFrame:
+    """How often each term is used in each topic, with the topic's ``question_count`` and the site's figures."""
+    sizes = topics.groupBy(_TOPIC_KEY).agg(F.count("*").alias("question_count"))
+    usage = terms.join(topics, POST_KEY).groupBy(*_TERM_KEY, "topic").agg(F.count("*").alias("uses"))
+    return lookup_join(lookup_join(usage, site_usage, _TERM_KEY), sizes, _TOPIC_KEY)
 
 
-def _assign_topics(dump: Dump, terms: DataFrame) -> DataFrame:
-    communities = tag_communities(dump).select(F.col("tag").alias("term"), "site", "community_tag")
-    tags = lookup_join(terms.where("is_tag"), communities, ["term", "site"], "left")
-    seeded = _elect(tags.withColumns({"topic": F.coalesce("community_tag", "term"), "vote": F.lit(1)}))
+def _assign_topics(posts: DataFrame, questions: DataFrame, terms: DataFrame, site_usage: DataFrame) -> DataFrame:
+    title_seeds = checkpoint(_title_seeds(terms, site_usage))
+    seeds = terms.where(F.col("term").startswith(_TAG)).union(title_seeds)
+    seeds = lookup_join(seeds, _seed_topics(posts, title_seeds), _TERM_KEY, "left")
+    seeded = checkpoint(_elect(seeds.withColumns({"topic": F.coalesce("topic", "term"), "vote": F.lit(1)})))
+
+    uses, site_uses = F.col("uses"), F.col("site_uses")
+    rate_elsewhere = F.zeroifnull(F.try_divide(site_uses - uses, F.col("site_questions") - F.col("question_count")))
+    points = (uses > _POINTING_SHARE * site_uses) & (uses / F.col("question_count") > _POINTING_LIFT * rate_elsewhere)
     # One added use keeps a term that was seen only once or twice from outvoting a well-established one.
-    pointers = (
-        _term_usage(terms, seeded)
-        .where(F.col("uses") > _POINTING_SHARE * F.col("site_uses"))
-        .select(*_TERM_KEY, "topic", (F.col("uses") / (F.col("site_uses") + 1)).alias("vote"))
-    )
-    return _elect(lookup_join(terms, pointers, _TERM_KEY))
+    pointers = _topic_usage(terms, seeded.where("tagged"), site_usage).where(points)
+    pointers = pointers.select(*_TERM_KEY, "topic", (uses / (site_uses + 1)).alias("vote"))
+    pointed = _elect(lookup_join(terms, pointers, _TERM_KEY)).withColumnRenamed("topic", "pointed")
+    everything = questions.join(seeded, POST_KEY, "left").join(pointed, POST_KEY, "left")
+    return everything.select(*POST_KEY, F.coalesce("pointed", "topic", F.lit(_REST)).alias("topic"))
 
 
 def question_topics(dump: Dump, terms_shown: int = 8) -> DataFrame:
-    """One row per site and topic, largest first, with its size and its most typical tags and title words."""
-    terms = materialize(_question_terms(dump.posts), "terms")
-    assigned = checkpoint(_assign_topics(dump, terms))
+    """One row per site and topic, numbered from the largest, with its size and its most typical tags and title words.
+
+    Questions that fit no topic are reported as ``topic_no`` 0, so a site's counts add up to all its questions.
+    """
+    questions = materialize(_questions(dump.posts), "question-terms")
+    terms = questions.select(*POST_KEY, "tagged", F.explode("terms").alias("term"))
+    site_sizes = questions.groupBy("site").agg(F.count("*").alias("site_questions"))
+    site_usage = checkpoint(lookup_join(terms.groupBy(_TERM_KEY).agg(F.count("*").alias("site_uses")), site_sizes, ["site"]))
+    assigned = checkpoint(_assign_topics(dump.posts, questions, terms, site_usage))
+
+    lift = F.col("uses") / F.col("site_uses") * F.col("site_questions") / F.col("question_count")
+    usage = _topic_usage(terms, assigned, site_usage).withColumn("mark", F.left("term", F.lit(1)))
+    most_typical = [(F.col("uses") * F.log(lift)).desc(), F.desc("uses"), "term"]
+    typical = first_rows(usage, [*_TOPIC_KEY, "mark"], most_typical, terms_shown, "place")
+
+    def listed(mark: str) -> Column:
+        entry = F.when(F.col("mark") == mark, F.struct("place", F.substr("term", F.lit(2)).alias("name")))
+        return F.array_join(F.sort_array(F.collect_list(entry))["name"], ", ")
+
+    described = typical.groupBy(_TOPIC_KEY).agg(listed(_TAG).alias("typical_tags"), listed(_WORD).alias("typical_words"))
+    is_topic = F.col("topic") != _REST
     sizes = running_totals(
         assigned.groupBy(_TOPIC_KEY).agg(F.count("*").alias("question_count")),
         ["site"],
-        [F.desc("question_count"), "topic"],
-        topic_no=F.lit(1),
+        [is_topic, F.desc("question_count"), "topic"],
+        topic_no=is_topic.cast("int"),
         questions=F.col("question_count"),
-    ).withColumn("question_share", F.col("question_count") / F.col("questions_total"))
-
-    lift = F.col("uses") / F.col("site_uses") / F.col("question_share")
-    usage = lookup_join(_term_usage(terms, assigned), sizes, _TOPIC_KEY)
-    most_typical = [(F.col("uses") * F.log(lift)).desc(), F.desc("uses"), "term"]
-    typical = first_rows(usage, [*_TOPIC_KEY, "is_tag"], most_typical, terms_shown, "place")
-
-    def listed(kind: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.when(kind, F.struct("place", "term"))))["term"], ", ")
-
-    return typical.groupBy("site", "topic_no", "question_count", "question_share").agg(
-        listed(F.col("is_tag")).alias("typical_tags"), listed(~F.col("is_tag")).alias("typical_words")
     )
+    share = (F.col("question_count") / F.col("questions_total")).alias("question_share")
+    topics = sizes.join(described, _TOPIC_KEY, "left").fillna("", ["typical_tags", "typical_words"])
+    return topics.select("site", "topic_no", "question_count", share, "typical_tags", "typical_words")
