@@ -9,8 +9,12 @@ import pytest
 
 from tests.support import bag, frame, stored_rows, tag_set, tuples
 from threadmill.graph import people, subjects
+from threadmill.graph.communities import communities
+from threadmill.graph.cores import core_numbers
+from threadmill.graph.network import Network, name_groups
 from threadmill.model import Dump
 from threadmill.session import tuned
+from threadmill.workspace import run_together
 
 
 def exchanges(site: str, links: list[tuple]) -> list[tuple]:
@@ -91,7 +95,7 @@ def test_components_follow_chains_of_any_length(spark, posts, links_per_batch):
         assert bag(people.user_components(dump_of(spark, posts))) == bag(expected)
 
 
-def test_core_numbers_equal_those_from_peeling(spark, posts):
+def peeled_by_hand(posts) -> Counter:
     neighbours = neighbours_of(weighted_links(posts))
     remaining, level, expected = set(neighbours), 1, []
     while remaining:
@@ -99,7 +103,20 @@ def test_core_numbers_equal_those_from_peeling(spark, posts):
         expected += [(*user, len(neighbours[user]), level) for user in peeled]
         remaining -= peeled
         level += not peeled
-    assert bag(people.user_cores(dump_of(spark, posts))) == bag(expected)
+    return bag(expected)
+
+
+def test_core_numbers_equal_those_from_peeling_even_on_a_long_chain(spark, posts):
+    posts = posts + exchanges("chain", [(user, user + 1) for user in range(1, 2_000)])
+    assert bag(people.user_cores(dump_of(spark, posts))) == peeled_by_hand(posts)
+
+
+def test_core_numbers_do_not_depend_on_the_size_of_the_blocks(spark):
+    rng = random.Random(5)
+    posts = exchanges("random", [(rng.randint(1, 25), rng.randint(1, 120)) for _ in range(400)])
+    posts += exchanges("clique", [*combinations(range(1, 8), 2), (7, 8), (8, 9)])
+    cores = core_numbers(people.answer_network(dump_of(spark, posts)), links_per_block=300)
+    assert bag(cores.select("site", "name", "neighbour_count", "core_number")) == peeled_by_hand(posts)
 
 
 def test_tag_communities_are_connected_and_modular(spark, sample_dir):
@@ -126,3 +143,23 @@ def test_tag_communities_are_connected_and_modular(spark, sample_dir):
     inside = sum(2 * weight / site_volume[a[0]] for (a, b), weight in links.items() if community[a] == community[b])
     by_chance = sum((volume / site_volume[site]) ** 2 for (site, _), volume in community_volume.items())
     assert (inside - by_chance) / len(site_volume) >= 0.6
+
+
+def test_a_chain_of_tags_is_cut_into_stretches_whatever_other_sites_there_are(spark):
+    chain = [("chain", f"{tag:03}", f"{tag + 1:03}", 100 + tag) for tag in range(399)]
+    other = [("other", f"{a:03}", f"{b:03}", 1) for a, b in combinations(range(0, 400, 40), 2)]
+
+    def community_of(pairs) -> dict:
+        table = frame(spark, "site string, a string, b string, weight bigint", pairs)
+        named = name_groups(communities(Network.from_pairs(table, "a", "b", "weight")), "community", "size")
+        return dict(named.where("site = 'chain'").select("name", "community").collect())
+
+    community, beside_other = run_together(spark, lambda: community_of(chain), lambda: community_of(other + chain))
+
+    total, volumes = sum(pair[3] for pair in chain), Counter()
+    for _, a, b, weight in chain:
+        volumes.update({community[a]: weight})
+        volumes.update({community[b]: weight})
+    inside = sum(weight for _, a, b, weight in chain if community[a] == community[b]) / total
+    assert inside - sum((volume / 2 / total) ** 2 for volume in volumes.values()) >= 0.85
+    assert beside_other == community

@@ -45,12 +45,17 @@ def _tag_sets(posts: DataFrame) -> DataFrame:
 
 
 def tag_pairs(posts: DataFrame) -> DataFrame:
-    """The number of questions that share each two tags. Pairs arise within a question's row, never from a join."""
+    """The number of questions that share each two tags. Pairs arise within a question's row, never from a join.
+
+    Each tag is dealt out with the ones after it, so the pairs of a question with very many tags come from many tasks.
+    """
     tagged = _tag_sets(posts).withColumn("tags", F.sort_array(tag_list("tags")))
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
     return (
         tagged.select("*", F.posexplode("tags").alias("place", "tag_a"))
-        .withColumn("tag_b", F.explode(later_tags))
+        .select("site", "questions", "tag_a", later_tags.alias("later_tags"))
+        .hint("rebalance")
+        .withColumn("tag_b", F.explode("later_tags"))
         .groupBy("site", "tag_a", "tag_b")
         .agg(F.sum("questions").alias("pair_count"))
     )

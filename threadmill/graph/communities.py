@@ -5,59 +5,70 @@ from pyspark.sql import functions as F
 
 from threadmill.graph.network import Network, both_ways, follow_labels, join_node
 from threadmill.operators.joins import lookup_join
-from threadmill.workspace import checkpoint
+from threadmill.workspace import checkpoint, materialize
 
-_OWN = ["site", "site_volume", "volume"]
+# A community's seed is the hash of a member's name. Unlike its number, it does not depend on what other sites exist.
+_OWN = ["site_volume", "volume", "seed"]
 
 
 def _merged_links(links: DataFrame, step: DataFrame) -> DataFrame:
-    """The links between the communities that a step forms, each with the volumes of both its ends."""
-    volumes = step.groupBy(F.col("label").alias("node")).agg(F.sum("volume").alias("volume"))
-    own = join_node(step.drop("volume"), "label", volumes).select("node", "label", *_OWN)
-    other = own.select("node", F.col("label").alias("other"), F.col("volume").alias("other_volume"))
+    """The links between the communities that a step forms, each with the volumes and seeds of both its ends."""
+    merged = step.groupBy(F.col("label").alias("node")).agg(F.sum("volume").alias("volume"), F.min("seed").alias("seed"))
+    own = join_node(step.drop("volume", "seed"), "label", merged).select("node", "label", *_OWN)
+    other = own.select("node", "label", "volume", "seed").toDF("node", "other", "other_volume", "other_seed")
     return (
         join_node(join_node(links.select("source", "target", "weight"), "source", own), "target", other)
         .where(F.col("label") != F.col("other"))
-        .groupBy(F.col("label").alias("source"), F.col("other").alias("target"), *_OWN, "other_volume")
+        .groupBy(F.col("label").alias("source"), F.col("other").alias("target"), *_OWN, "other_volume", "other_seed")
         .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _choose_mergers(links: DataFrame) -> DataFrame:
-    """Every linked community with the ``label`` of the one that it joins, or its own, and the ``gain`` of joining."""
-    by_chance = F.col("volume") / F.col("site_volume") * F.col("other_volume")
-    gain = 2 * (F.col("weight") - by_chance) / F.col("site_volume")
-    is_larger = F.array("other_volume", "target") > F.array("volume", "source")
-    offer = F.struct(gain.alias("gain"), "target", ((gain > 0) & is_larger).alias("wanted"))
-    best = links.groupBy(F.col("source").alias("node"), *_OWN).agg(F.max(offer).alias("best"))
-    wishes = checkpoint(best.select("node", *_OWN, "best.*"))
-
-    granted = F.col("wanted") & ~F.col("target_leaves")
-    return join_node(wishes, "target", wishes.select("node", F.col("wanted").alias("target_leaves"))).select(
-        "node",
-        *_OWN,
-        F.when(granted, F.col("target")).otherwise(F.col("node")).alias("label"),
-        F.when(granted, F.col("gain")).alias("gain"),
-    )
+def _wishes(links: DataFrame, pass_no: int) -> DataFrame:
+    """Every community that would gain from a merger, with its best ``target`` and whether it ``leaves`` for it.
+
+    A community does not leave for one of less than half its volume, which had better choose for itself. Nor does it
+    leave if one that wants to join it has drawn a higher lot, so that every chain of wishes breaks in many places.
+    """
+    gain = F.col("weight") - F.col("volume").cast("double") * F.col("other_volume") / F.col("site_volume")
+    tie_breaker = F.xxhash64(F.col("seed").bitwiseXOR(F.col("other_seed")))
+    offer = F.struct(gain, tie_breaker, "target", (2 * F.col("other_volume") >= F.col("volume")).alias("wanted"))
+    best = links.where(gain > 0).groupBy(F.col("source").alias("node"), *_OWN).agg(F.max(offer).alias("best"))
+
+    lot = F.when(F.col("best.wanted"), F.xxhash64("seed", F.lit(pass_no)))
+    wish = F.struct(*_OWN, "best.target", lot.alias("lot"))
+    nothing = F.lit(None)
+    told = best.select(F.stack(F.lit(2), "node", wish, nothing, "best.target", nothing, lot).alias("node", "wish", "bid"))
+    heard = told.groupBy("node").agg(F.max("wish").alias("wish"), F.max("bid").alias("bid")).dropna(subset="wish")
+    leaves = F.col("wish.lot").isNotNull() & (F.col("bid").isNull() | (F.col("bid") < F.col("wish.lot")))
+    return heard.select("node", "wish.*", leaves.alias("leaves"))
 
 
-def communities(network: Network, min_gain: float = 0.01) -> DataFrame:
+def _mergers(wishes: DataFrame) -> DataFrame:
+    """The communities with the ``label`` of their target if they leave and it does not, and else with their own."""
+    label = F.when(F.col("leaves") & ~F.col("target_leaves"), F.col("target")).otherwise(F.col("node"))
+    targets = wishes.select("node", F.col("leaves").alias("target_leaves"))
+    return join_node(wishes, "target", targets).select("node", *_OWN, label.alias("label"))
+
+
+def communities(network: Network) -> DataFrame:
     """The nodes with their ``volume`` (the weight of their links) and a community ``label``.
 
-    In each pass, a community joins the neighbour with which it gains most modularity, provided that one is larger and
-    stays put, and the graph is contracted. The last pass is the one that adds less than ``min_gain`` to every site's
-    modularity. Only linked communities merge, so each is connected.
+    In each pass, communities join the neighbour with which they gain most modularity, and the graph is contracted,
+    until no merger gains anything. Gains add up, so a community that gains from no merger never will, and takes no
+    part in later passes. Only linked communities merge, so each is connected, and no site affects another.
     """
     links = both_ways(network.links)
     volumes = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("volume"))
     nodes = checkpoint(network.nodes.join(volumes, "node"))
     site_volumes = nodes.groupBy("site").agg(F.sum("volume").alias("site_volume"))
-    step = lookup_join(nodes, site_volumes, ["site"]).withColumn("label", F.col("node"))
+    step = lookup_join(nodes, site_volumes, ["site"]).withColumns({"label": F.col("node"), "seed": F.xxhash64("name")})
 
     steps = []
     while True:
-        links = checkpoint(_merged_links(links, step))
-        step = checkpoint(_choose_mergers(links))
-        steps.append(step)
-        if step.groupBy("site").agg(F.sum("gain").alias("gain")).where(F.col("gain") >= min_gain).isEmpty():
+        links = materialize(_merged_links(links, step), "community-links")
+        wishes = checkpoint(_wishes(links, len(steps)))
+        if wishes.isEmpty():
             return follow_labels(nodes, steps)
+        step = checkpoint(_mergers(wishes))
+        steps.append(step)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.graph.network import Network, follow_labels, join_node
-from threadmill.workspace import checkpoint
+from threadmill.workspace import checkpoint, materialize
 
 
 def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,5 +50,5 @@ def components(network: Network) -> DataFrame:
         hashed = links.select("*", *(F.xxhash64(F.lit(len(steps)), end) for end in links.columns))
         offers = hashed.mapInArrow(_lowest_in_reach, "node bigint, label bigint, hash bigint")
         steps.append(checkpoint(offers.groupBy("node").agg(F.min_by("label", "hash").alias("label"))))
-        links = checkpoint(_merged_links(links, steps[-1]))
+        links = materialize(_merged_links(links, steps[-1]), "component-links")
     return follow_labels(network.nodes, steps)

@@ -1,35 +1,98 @@
-"""Exact core numbers by h-index iteration (Lü, Zhou, Zhang and Stanley, 2016).
+"""Exact core numbers, by lowering estimates block by block (after Montresor, De Pellegrini and Miorandi, 2013).
 
-Each node's estimate starts at its degree and is replaced with the h-index of its neighbours' estimates: the largest h
-such that h neighbours have at least h. Estimates only fall, and they stop at the core numbers.
+Each node's estimate starts at its degree. In a pass, the open nodes of a site are dealt into blocks with a bounded
+number of links, and each block is peeled to its end while all estimates outside it stay as they are. Estimates only
+fall, and they stop at the core numbers.
+
+A fall from a to b can only lower estimates above b and up to a, and none of them below b. So after each pass, the
+nodes outside the range of their site's falls are settled. Of the others, only the neighbours of a fallen node are
+looked at again, until all that are open fit into one block, which finishes the site.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.graph.network import Network, both_ways, join_node
-from threadmill.workspace import cached, checkpoint
-
-_PASSES_PER_CHECKPOINT = 2
+from threadmill.operators.joins import lookup_join
+from threadmill.workspace import cached, materialize
 
 
-def core_numbers(network: Network) -> DataFrame:
-    """The nodes with their ``neighbour_count`` and ``core_number``.
+def _peel(block: pa.Table) -> pa.Table:
+    """The ``lowered`` estimates of a block's nodes.
 
-    Neighbours are counted per estimate before the shuffle, so even a hub's window has fewer than sqrt(4 * links) rows.
+    A row tells a ``node`` of one ``peer`` in the block, or of ``count`` neighbours outside with the same ``estimate``.
     """
-    at_least = F.sum("count").over(Window.partitionBy("target").orderBy(F.desc("estimate")))
-    supported = F.col("target").alias("node"), F.least("estimate", at_least).alias("estimate")
-    h_index = F.max("estimate").alias("estimate")
+    nodes, hearer = np.unique(block["node"].to_numpy(), return_inverse=True)
+    counts, inside = block["count"].to_numpy(), block["peer"].is_valid().to_numpy()
+    peers = np.searchsorted(nodes, block["peer"].drop_null().to_numpy())
+    starts = np.searchsorted(np.sort(peers), np.arange(len(nodes) + 1))
+    neighbours = pa.ListArray.from_arrays(starts, hearer[inside][np.argsort(peers)])
+    outside_levels = np.where(inside, 0, block["estimate"].to_numpy())
+
+    support, lowered, level = np.bincount(hearer, counts), np.zeros(len(nodes), np.int64), 0
+    while not lowered.all():
+        level += 1
+        support -= np.bincount(hearer, counts * (outside_levels == level))
+        falling = np.flatnonzero((lowered == 0) & (support <= level))
+        while len(falling):
+            lowered[falling] = level
+            weakened = neighbours.take(falling).flatten().to_numpy()
+            np.subtract.at(support, weakened, 1)
+            falling = np.unique(weakened[(lowered[weakened] == 0) & (support[weakened] <= level)])
+    return pa.table({"node": nodes, "lowered": lowered})
+
+
+def _lowered(links: DataFrame, state: DataFrame, links_per_block: int, pass_no: int) -> DataFrame:
+    """``state`` with its site's number of ``blocks``, and with a ``lowered`` estimate for the nodes that fall."""
+    blocks = F.ceil(F.sum("neighbour_count") / links_per_block).alias("blocks")
+    is_active = F.col("is_open") & (F.col("is_due") | (F.col("blocks") == 1))
+    block = F.when(is_active, F.xxhash64("site", F.pmod(F.xxhash64("node", F.lit(pass_no)), "blocks")))
+    dealt = lookup_join(state, state.where("is_open").groupBy("site").agg(blocks), ["site"], "left")
+    dealt = dealt.withColumn("block", block)
+
+    hearing = join_node(links, "target", dealt.where(is_active).select("node", "block"))
+    heard = join_node(hearing, "source", dealt.select("node", "estimate", F.col("block").alias("source_block")))
+    peer = F.when(F.col("source_block") == F.col("block"), F.col("source")).alias("peer")
+    # Neighbours outside the block are counted per estimate before the shuffle, so even a hub brings few rows.
+    rows = heard.groupBy("block", F.col("target").alias("node"), peer, "estimate").count()
+    peeled = dealt.join(rows.groupBy("block").applyInArrow(_peel, "node bigint, lowered bigint"), "node", "left")
+    return peeled.withColumn("lowered", F.when(F.col("lowered") < F.col("estimate"), F.col("lowered")))
+
+
+def _unfinished(links: DataFrame, peeled: DataFrame) -> DataFrame:
+    """The state of the sites that need another pass."""
+    fallen = peeled.where(F.col("lowered").isNotNull() & (F.col("blocks") > 1))
+    ranges = fallen.groupBy("site").agg(F.min("lowered").alias("lowest"), F.max("estimate").alias("highest"))
+    due = join_node(links, "source", fallen.select("node")).select(F.col("target").alias("node"), F.lit(True)).distinct()
+    estimate = F.coalesce("lowered", "estimate")
+    return (
+        lookup_join(peeled, ranges, ["site"])
+        .join(due.toDF("node", "has_heard"), "node", "left")
+        .select(
+            "node",
+            "site",
+            "neighbour_count",
+            estimate.alias("estimate"),
+            ((estimate > F.col("lowest")) & (estimate <= F.col("highest"))).alias("is_open"),
+            F.col("has_heard").isNotNull().alias("is_due"),
+        )
+    )
+
 
+def core_numbers(network: Network, links_per_block: int = 500_000) -> DataFrame:
+    """The nodes with their ``neighbour_count`` and ``core_number``. The size of the blocks changes only the speed."""
     with cached(both_ways(network.links.select("source", "target")).distinct(), "neighbours") as links:
-        degrees = checkpoint(links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("estimate")))
-        estimates, previous_sum, current_sum = degrees, -1, 0
-        while current_sum != previous_sum:
-            for _ in range(_PASSES_PER_CHECKPOINT):
-                heard = join_node(links, "source", estimates).groupBy("target", "estimate").count()
-                estimates = heard.select(*supported).groupBy("node").agg(h_index)
-            estimates = checkpoint(estimates)
-            previous_sum, current_sum = current_sum, estimates.agg(F.sum("estimate")).first()[0]
-    with_degree = network.nodes.join(degrees.toDF("node", "neighbour_count"), "node")
-    return with_degree.join(estimates.toDF("node", "core_number"), "node")
+        degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("neighbour_count"))
+        nodes = materialize(network.nodes.join(degrees, "node"), "degrees")
+        start = {"estimate": F.col("neighbour_count"), "is_open": F.col("neighbour_count") > 1, "is_due": F.lit(True)}
+        state, falls = nodes.drop("name").withColumns(start), [nodes.select("node", "neighbour_count")]
+        while not state.isEmpty():
+            peeled = materialize(_lowered(links, state, links_per_block, len(falls)), "core-pass")
+            falls.append(peeled.select("node", "lowered").dropna())
+            state = materialize(_unfinished(links, peeled), "core-estimates")
+    lowest = reduce(DataFrame.union, falls).groupBy("node").agg(F.min("neighbour_count").alias("core_number"))
+    return nodes.join(lowest, "node")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threadmill.graph.network import Network, join_node
 from threadmill.operators.joins import lookup_join
-from threadmill.workspace import cached, checkpoint
+from threadmill.workspace import cached, checkpoint, materialize
 
 _PASSES = 10
 # Extrapolation can stall on contrived graphs, so later cycles go without; they always converge.
@@ -79,11 +79,18 @@ def page_rank(network: Network, damping: float = 0.85, tolerance: float = 0.001)
     # Scaling to 1 can add the error of the site's sum to that of a node.
     is_unsettled = F.abs("pending") > tolerance / (2 + tolerance)
     state = network.nodes.select("node", "site", F.lit(0.0).alias("total"), F.lit(1.0).alias("pending"))
-    with cached(weighted, "shares") as shares:
-        for cycle in count():
+    finished = []
+    for cycle in count():
+        with cached(weighted, "shares") as shares:
             state = _settle(_waves(state, shares), extrapolate=cycle < _EXTRAPOLATED_CYCLES)
-            if state.where(is_unsettled).isEmpty():
-                break
+        open_sites = checkpoint(state.where(is_unsettled).select("site").distinct())
+        if open_sites.isEmpty():
+            break
+        # Sites that have settled take no part in the cycles that others still need.
+        finished.append(lookup_join(state, open_sites, ["site"], "left_anti"))
+        state = materialize(lookup_join(state, open_sites, ["site"], "left_semi"), "unsettled")
+        weighted = join_node(shares, "source", state.select("node"), "left_semi")
+    state = reduce(DataFrame.unionByName, finished, state)
     site_totals = state.groupBy("site").agg(F.sum("total").alias("site_total"))
     scored = lookup_join(network.nodes.join(state.drop("site"), "node"), site_totals, ["site"])
     return scored.select("site", "name", (F.col("total") / F.col("site_total")).alias("score"))

@@ -43,7 +43,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` now and continue from a Parquet copy, whose readers can skip columns and row groups."""
+    """Compute ``rows`` now and continue from a Parquet copy, whose readers can skip columns and row groups.
+
+    Unlike a checkpoint, the copy has its true size. A loop needs one in every pass, or else the planner's estimates
+    multiply from join to join until computing them takes longer than the job.
+    """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
