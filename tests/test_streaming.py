@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result however their input is cut up, ordered and interrupted."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -116,3 +117,33 @@ def test_a_badge_rewrites_the_posts_of_its_owner_and_no_others(spark, tmp_path):
 
     rewritten = LiveFeatures(spark, str(tmp_path / "job")).rows.read_version(1)
     assert bag(rewritten.select("site", "post_id", "badge_count")) == bag([("a", "1", 1), ("a", "2", 1)])
+
+
+@pytest.mark.parametrize("name", ["stream_post_features", "stream_comment_sessions", "stream_quick_answers"])
+def test_a_batch_of_one_site_opens_no_stored_file_of_another(spark, tmp_path, name):
+    query, data_dir, root, tables = getattr(queries, name), tmp_path / "data", tmp_path / "job", awkward_tables()
+    later = {table: [row for row in tables[table] if row[0] == "007"][::2] for table in FEEDS[name]}
+    for table in SCHEMAS:
+        deliver(data_dir, table, (Counter(tables.get(table, [])) - Counter(later.get(table, []))).elements())
+    query(spark, str(data_dir), str(root))
+    stored = {path: path.read_bytes() for path in root.glob("*/changes/*/*/*.parquet")}
+    foreign = [path for path in stored if set(pq.ParquetFile(path).read()["site"].to_pylist()) != {"007"}]
+    for path in foreign:
+        # Made unreadable on purpose, so that a batch that opened the file would fail.
+        path.write_bytes(bytes(len(stored[path])))
+    for table, rows in later.items():
+        deliver(data_dir, table, rows)
+
+    result = query(spark, str(data_dir), str(root))
+
+    for path in foreign:
+        path.write_bytes(stored[path])
+    assert foreign and all(later.values())
+    assert_matches_statement(query, result.toArrow(), str(data_dir))
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path, awkward_dir):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    queries.stream_distinct_vote_counts(spark, awkward_dir, str(tmp_path))
+    assert list(tmp_path.glob("_checkpoints/*/state/*/*/*.changelog")) and not list(tmp_path.rglob("*.delta"))
+    assert spark.conf.get(setting, None) is None

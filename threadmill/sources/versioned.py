@@ -2,18 +2,24 @@
 
 A version is a new folder, and counts only once a marker has been put into it. Nothing is overwritten, so a stopped
 write leaves the earlier table readable, and a version that is offered twice is stored once. A table has one writer
-at a time. Folders that a snapshot has made redundant are left to the storage's retention rules.
+at a time.
+
+Within a version, each part of the table, such as a site, has a folder of its own, so a reader opens only the parts
+that it asks for. A part that ``snapshot_every`` versions have changed is written out whole, which bounds what a reader
+has to merge. Folders that a snapshot has made redundant are left to the storage's retention rules.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.operators.ordering import first_rows
+from threadmill.session import quick_listing
 from threadmill.sources.filesystem import create_file, escape_glob, glob
 from threadmill.sources.tables import empty_table
 
@@ -21,95 +27,132 @@ _MARKER = "_COMMITTED"
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
 
+def by_site(*within: Column) -> Column:
+    """The part of a row, in a table that is split by site and then by further values."""
+    return F.xxhash64("site", *within)
+
+
+def bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
 class AppendTable:
-    """A table to which each version adds rows."""
+    """A table to which each version adds rows. ``part`` is a number computed from a row, and must never be changed."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, part: Column | None = None, snapshot_every: float = math.inf
+    ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.part = F.lit(0) if part is None else part
+        self.snapshot_every = snapshot_every
+        self._is_split = part is not None
+        self._stored_schema = schema
         self._fields = StructType.fromDDL(schema).fields
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
 
-    def _folders(self, kind: str, version: int | None = None) -> dict[int, str]:
+    def _folders(self, kind: str = "*", version: int | None = None) -> list[str]:
         name = "*" if version is None else f"{version:010d}-*"
-        folders = [marker.rpartition("/")[0] for marker in glob(self.spark, self.path, f"{kind}/{name}/{_MARKER}")]
-        return dict(sorted((int(folder.rpartition("/")[2].partition("-")[0]), folder) for folder in folders))
+        return [marker.rpartition("/")[0] for marker in glob(self.spark, self.path, f"{kind}/{name}/{_MARKER}")]
+
+    def _layers(self, before: float = math.inf, parts: Collection[int] | None = None) -> dict[int, list[str]]:
+        """For each part: the folder of its newest snapshot if it has one, followed by those of its changes since."""
+        committed, found = set(self._folders()), []
+        for path in glob(self.spark, self.path, "*/*/part=*"):
+            folder, _, part = path.rpartition("/part=")
+            if folder in committed and _version_of(folder) < before and (parts is None or int(part) in parts):
+                found.append((_version_of(folder), folder.split("/")[-2] == _SNAPSHOTS, int(part), path))
+        layers = defaultdict(list)
+        for _, is_snapshot, part, path in sorted(found):
+            layers[part] = [path] if is_snapshot else [*layers[part], path]
+        return layers
 
     def _write(self, kind: str, rows: DataFrame, version: int) -> bool:
         if self._folders(kind, version):
             return False
         folder = f"{self.path}/{kind}/{version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows = rows.withColumn("part", self.part)
+        (rows.hint("rebalance", "part") if self._is_split else rows).write.parquet(folder, partitionBy="part")
         create_file(self.spark, f"{folder}/{_MARKER}")
         return True
 
-    def _scan(self, folders: Sequence[str], schema: str | None = None) -> DataFrame:
+    def _commit(self, changes: DataFrame, version: int) -> bool:
+        written = self._write(_CHANGES, changes, version)
+        if written and len(self.versions()) > self.snapshot_every:
+            if crowded := {part for part, layers in self._layers().items() if len(layers) > self.snapshot_every}:
+                self._write(_SNAPSHOTS, self.read(parts=crowded), version)
+        return written
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return empty_table(self.spark, schema or self.schema)
-        return self.spark.read.schema(schema or self.schema).parquet(*map(escape_glob, folders))
+            return empty_table(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema)
+        with quick_listing(self.spark):
+            return reader.parquet(*map(escape_glob, folders), recursiveFileLookup=True)
 
     def versions(self) -> list[int]:
         """The stored versions, oldest first."""
-        return sorted({*self._folders(_CHANGES), *self._folders(_SNAPSHOTS)})
+        return sorted(set(map(_version_of, self._folders())))
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that rows belong to: no more of them than the table has, or is about to get, folders."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
     def commit(self, rows: DataFrame, version: int) -> bool:
         """Store a version. Returns False, without evaluating ``rows``, if it is stored already."""
-        return self._write(_CHANGES, self._conform(rows), version)
+        return self._commit(self._conform(rows), version)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        return self._scan([self._folders(_CHANGES, version)[version]])
+        return self._conform(self._scan(self._folders(_CHANGES, version)))
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table, or what it was before a version."""
-        return self._scan([folder for version, folder in self._folders(_CHANGES).items() if version < before])
+    def read(self, before: float = math.inf, parts: Collection[int] | None = None) -> DataFrame:
+        """The table or some of its ``parts``, now or as they were ``before`` a version."""
+        return self._scan([folder for layers in self._layers(before, parts).values() for folder in layers])
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key, in which each version inserts, replaces or deletes rows.
+    """A table with one row per key, in which each version holds the rows that it inserts, replaces or deletes.
 
-    A version holds only the rows that it changes. After ``snapshot_every`` of them the whole table is written out
-    once, which bounds what a reader has to merge.
+    A key must always stay in the same part.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        snapshot_every: int = 20,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, part, snapshot_every)
         self.key = list(key)
-        self.snapshot_every = snapshot_every
-
-    def _live_folders(self, before: float = float("inf")) -> list[str]:
-        """The newest complete copy of the table, followed by the changes since."""
-        snapshots = {version: folder for version, folder in self._folders(_SNAPSHOTS).items() if version < before}
-        newest = max(snapshots, default=-1)
-        changes = [folder for version, folder in self._folders(_CHANGES).items() if newest < version < before]
-        return [snapshots[newest], *changes] if snapshots else changes
+        self._stored_schema = f"{schema}, _deleted boolean"
 
     def commit(self, rows: DataFrame, version: int, deleted: DataFrame | None = None) -> bool:
         """Upsert ``rows`` and delete the keys in ``deleted``. No key may occur twice among the two."""
-        changes = self._conform(rows).withColumn("_deleted", F.lit(False))
+        changes = self._conform(rows)
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        written = self._write(_CHANGES, changes, version)
-        if written and len(self._live_folders()) > self.snapshot_every:
-            self._write(_SNAPSHOTS, self.read().withColumn("_deleted", F.lit(False)), version)
-        return written
-
-    def read(self, before: float = float("inf")) -> DataFrame:
-        schema = f"{self.schema}, _deleted boolean"
-        folders = self._live_folders(before)
-        rows = self._scan(folders[:1], schema)
-        if folders[1:]:
-            layers = [self._scan([folder], schema) for folder in folders[1:]]
-            changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
-            latest = first_rows(changes, self.key, [F.desc("_layer")], 1, "_rank") if layers[1:] else changes
-            rows = rows.join(changes, self.key, "left_anti").unionByName(latest.select(rows.columns))
-        return rows.where(~F.col("_deleted")).select(*(field.name for field in self._fields))
+        return self._commit(changes, version)
+
+    def read(self, before: float = math.inf, parts: Collection[int] | None = None) -> DataFrame:
+        layers = self._layers(before, parts).values()
+        rows = self._scan([first for first, *_ in layers])
+        if later := [folder for _, *since in layers for folder in since]:
+            version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+/[^/]+$", 1).cast("bigint")
+            changes = self._scan(later).withColumn("_version", version)
+            latest = first_rows(changes, self.key, [F.desc("_version")], 1, "_rank")
+            rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(latest.select(rows.columns))
+        return self._conform(rows.where(F.col("_deleted").isNull()))

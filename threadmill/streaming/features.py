@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.model import FEATURE_TYPES, POST_KEY, USER_KEY
 from threadmill.operators import features
-from threadmill.sources.versioned import KeyedTable
+from threadmill.sources.versioned import AppendTable, KeyedTable, bucket, by_site
 from threadmill.streaming.job import StreamJob
 from threadmill.workspace import staged
 
@@ -25,23 +25,28 @@ class LiveFeatures(StreamJob):
     """Keeps the features of a fixed set of posts and users current from a ``reaction_feed``.
 
     The running counts are the query's state. Each batch rewrites only the rows of posts whose own counts, or whose
-    owner's badges, it changed.
+    owner's badges, it changed. Each site's posts are stored in ``buckets``, and a batch opens only those that hold
+    such a post; a table of owners tells which buckets have a user's posts.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 4) -> None:
         super().__init__(spark, root)
         columns = ", ".join(f"{features.FEATURE_SOURCES[name]} {kind}" for name, kind in FEATURE_TYPES.items())
         # Posts and users may both repeat, so no set of columns identifies a row.
-        self.rows = KeyedTable(spark, f"{root}/features", f"row_id bigint, {columns}", ["row_id"])
+        self.rows = KeyedTable(
+            spark, f"{root}/features", f"row_id bigint, {columns}", ["row_id"], by_site(bucket("post_id", buckets))
+        )
+        self.owners = AppendTable(spark, f"{root}/owners", "site string, user_id string, rows_part bigint", by_site())
 
     def initialize(self, posts: DataFrame, users: DataFrame) -> None:
         """Store the posts with their authors and without counts. Does nothing if they are stored."""
         base = features.attach_user_records(features.post_base(posts), features.authors(users))
         blank = {name: F.lit(None) for name in _COUNTS}
         self.rows.commit(base.withColumns({"row_id": F.monotonically_increasing_id(), **blank}), 0)
+        self.owners.commit(self.rows.read().select(*USER_KEY, self.rows.part.alias("rows_part")).distinct(), 0)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        if not self.rows.versions():
+        if not self.owners.versions():
             raise RuntimeError("Call initialize() with the posts and users before starting the job.")
         totals = feed.groupBy("post_id", *USER_KEY).agg(*(F.sum(name).alias(f"new_{name}") for name in _COUNTS))
         return {"counts": totals.writeStream.outputMode("update").foreachBatch(self._apply)}
@@ -50,7 +55,10 @@ class LiveFeatures(StreamJob):
         with staged(batch, self.spark) as totals:
             by_post = totals.where(F.col("post_id").isNotNull()).select(*POST_KEY, *(f"new_{n}" for n in _POST_COUNTS))
             by_user = totals.where(F.col("user_id").isNotNull()).select(*USER_KEY, "new_badge_count")
-            affected = features.attach_by_author(features.attach_by_post(self.rows.read(), by_post), by_user).dropna(
+            owned = self.owners.read(parts=self.owners.parts_of(by_user)).join(by_user, USER_KEY, "left_semi")
+            touched = owned.select("rows_part").union(by_post.select(self.rows.part)).distinct()
+            stored = self.rows.read(parts={part for (part,) in touched.collect()})
+            affected = features.attach_by_author(features.attach_by_post(stored, by_post), by_user).dropna(
                 how="all", subset=[f"new_{name}" for name in _COUNTS]
             )
             updated = affected.withColumns({name: F.coalesce(f"new_{name}", name) for name in _COUNTS})

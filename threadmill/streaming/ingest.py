@@ -11,7 +11,7 @@ from threadmill.model import DUMP_TABLES, POSTS
 from threadmill.operators.delivery import line_counts, malformed_rows, parse_dump_lines, table_rows
 from threadmill.operators.xml_lines import FILE_KEY, records
 from threadmill.session import task_count
-from threadmill.sources.versioned import AppendTable, KeyedTable
+from threadmill.sources.versioned import AppendTable, KeyedTable, by_site
 from threadmill.streaming.job import StreamJob, store_updates
 from threadmill.workspace import run_together, staged
 
@@ -54,7 +54,7 @@ class LatestPosts(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         schema = "site string, Id string, line_id bigint, " + ", ".join(f"{name} string" for name in self.ATTRIBUTES)
-        self.posts = KeyedTable(spark, f"{root}/posts", schema, ["Id", "site"])
+        self.posts = KeyedTable(spark, f"{root}/posts", schema, ["Id", "site"], by_site())
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         lines = feed.where(F.col("file_name") == POSTS.file_name).select("site", "line_id", "line_text")

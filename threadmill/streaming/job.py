@@ -11,7 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadmill.session import tuned
 from threadmill.sources.versioned import AppendTable
+from threadmill.workspace import staged
+
+# State that never expires must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -30,11 +40,15 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start the job with a trigger, such as ``processingTime="5 minutes"``."""
-        return [
-            writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(feed).items()
-        ]
+        """Start the job with a trigger, such as ``processingTime="5 minutes"``.
+
+        State is kept in RocksDB, unless the session has chosen a store of its own.
+        """
+        with tuned(self.spark, {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
+            return [
+                writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self.writers(feed).items()
+            ]
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -54,9 +68,9 @@ def store_updates(
     """A writer that commits each batch of new or changed rows to ``table``, and ``then`` derives what follows."""
 
     def store(batch: DataFrame, version: int) -> None:
-        if not table.commit(batch, version):
-            # A repeated batch still has to run, because that is what moves the query's state forward.
-            batch.write.format("noop").mode("append").save()
+        # Staging runs even a repeated batch, which is what moves the query's state forward.
+        with staged(batch, table.spark) as rows:
+            table.commit(rows, version)
         then(version)
 
     return updates.writeStream.outputMode("update").foreachBatch(store)

@@ -1,5 +1,6 @@
 """Streaming jobs over a feed of posts, in which a post may be delivered more than once."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from threadmill.functions.values import millis_between
 from threadmill.model import ANSWER, POST_KEY, QUESTION, QUESTION_KEY
 from threadmill.operators import views
 from threadmill.operators.joins import lookup_join
-from threadmill.sources.versioned import AppendTable, KeyedTable
+from threadmill.sources.versioned import AppendTable, KeyedTable, by_site
 from threadmill.streaming.job import StreamJob, drop_copies, store_updates
 
 
@@ -26,6 +27,7 @@ class TrendingTags(StreamJob):
             f"{root}/windows",
             "site string, window_start date, tag string, question_count bigint",
             ["tag", "site", "window_start"],
+            by_site(),
         )
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -49,15 +51,21 @@ class QuickAnswers(StreamJob):
 
     A stream-stream join would keep all answers of a question under one state key, in one task. Posts are stored
     instead, and each batch adds the pairs that it completes with ordinary joins, which can split a crowded question.
+    They are stored by site and ``period`` (``year``, ``month`` or ``week``), and a batch opens only the periods within
+    reach of its own posts, so a late post costs no more than its own period.
     """
 
-    def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=24)) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=24), period: str = "year"
+    ) -> None:
         super().__init__(spark, root)
         self.within = within
         self.posts = AppendTable(
             spark,
             f"{root}/posts",
             "site string, post_id string, post_type_id string, question_id string, created timestamp_ntz",
+            by_site(F.trunc(F.col("created").cast("date"), period)),
+            snapshot_every=20,
         )
         self.pairs = AppendTable(
             spark, f"{root}/pairs", "site string, answer_id string, question_id string, delay_ms bigint"
@@ -82,10 +90,10 @@ class QuickAnswers(StreamJob):
         return pairs.where(F.col("delay_ms").between(0, self.within // timedelta(milliseconds=1)))
 
     def _add_pairs(self, version: int) -> None:
-        new, reach = self.posts.read_version(version), F.lit(self.within)
-        # Bounding the time lets the scan skip the stored posts that no new one can pair with.
-        first, last = new.select(F.min("created") - reach).scalar(), new.select(F.max("created") + reach).scalar()
-        earlier = self.posts.read(before=version).where(F.col("created").between(first, last))
+        new, reach = self.posts.read_version(version), math.ceil(self.within / timedelta(days=1))
+        days = new.select("site", F.col("created").cast("date").alias("day")).distinct()
+        nearby = days.withColumn("created", F.explode(F.sequence(F.date_sub("day", reach), F.date_add("day", reach))))
+        earlier = self.posts.read(before=version, parts=self.posts.parts_of(nearby))
         self.pairs.commit(self._pairs(new, earlier.union(new)).union(self._pairs(earlier, new)), version)
 
     def result(self) -> DataFrame:

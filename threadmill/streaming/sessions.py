@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.functions.values import as_time
 from threadmill.model import USER_KEY
-from threadmill.sources.versioned import KeyedTable
+from threadmill.sources.versioned import KeyedTable, bucket, by_site
 from threadmill.streaming.job import StreamJob
 from threadmill.workspace import staged
 
@@ -19,9 +19,12 @@ class CommentSessions(StreamJob):
     Spark's session windows are final only under a watermark, which would drop late comments. Here the stored sessions
     are the state, and a comment of any age extends one or joins two. Comments are first merged within fixed slots of
     the length of the gap, so the window over a user has at most two rows per slot, however much that user writes.
+    Each site's users are stored in ``buckets``, and a batch opens only those of its own users.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30)) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30), buckets: int = 4
+    ) -> None:
         super().__init__(spark, root)
         self.gap = gap
         self.sessions = KeyedTable(
@@ -29,6 +32,7 @@ class CommentSessions(StreamJob):
             f"{root}/sessions",
             "site string, user_id string, first_at timestamp_ntz, last_at timestamp_ntz, comment_count bigint",
             [*USER_KEY, "first_at"],
+            by_site(bucket("user_id", buckets)),
         )
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -46,7 +50,8 @@ class CommentSessions(StreamJob):
         busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         opens_session = busy_until.isNull() | (F.col("first_at") > busy_until + F.lit(self.gap))
         with staged(self._slots(comments), self.spark) as arrived:
-            stored = self.sessions.read(before=version).join(arrived.select(USER_KEY).distinct(), USER_KEY)
+            stored = self.sessions.read(before=version, parts=self.sessions.parts_of(arrived))
+            stored = stored.join(arrived.select(USER_KEY).distinct(), USER_KEY)
             spans = (
                 arrived.withColumn("is_new", F.lit(True))
                 .unionByName(stored.withColumn("is_new", F.lit(False)))

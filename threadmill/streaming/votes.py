@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from threadmill.functions.values import as_date
 from threadmill.model import POST_KEY, VOTES
 from threadmill.operators.features import vote_counts, vote_tallies
-from threadmill.sources.versioned import AppendTable, KeyedTable
+from threadmill.sources.versioned import AppendTable, KeyedTable, by_site
 from threadmill.streaming.job import StreamJob, drop_copies, store_updates
 
 _TALLIES = "acceptance bigint, upvotes bigint, downvotes bigint"
@@ -18,7 +18,8 @@ class DistinctVoteCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.counts = KeyedTable(spark, f"{root}/counts", f"site string, post_id string, {_TALLIES}", POST_KEY)
+        schema = f"site string, post_id string, {_TALLIES}"
+        self.counts = KeyedTable(spark, f"{root}/counts", schema, POST_KEY, by_site())
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         votes = feed.where(F.col("post_id").isNotNull()).select("vote_id", *POST_KEY, "vote_type_id")
