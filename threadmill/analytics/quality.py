@@ -20,7 +20,7 @@ from threadmill.model import (
     Dump,
     DumpTable,
 )
-from threadmill.operators.features import VOTE_TYPES, attach_by_author, post_base, post_reception
+from threadmill.operators.features import VOTE_TYPES, attach_by_author, post_base, post_reactions
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.views import questions
 from threadmill.sources.filesystem import escape_glob
@@ -70,16 +70,19 @@ def orphan_references(dump: Dump) -> DataFrame:
 def reconcile_features(dump: Dump) -> DataFrame:
     """Why a column of the feature table does not add up to its source, per site and measure.
 
-    ``exported_total`` is ``source_total``, less what is ``lost`` with posts that do not exist, plus what is
-    ``repeated`` because a post or its author is listed more than once.
+    ``exported_total`` is ``source_total``, less what is ``lost`` because it names no post or one that does not exist,
+    plus what is ``repeated`` because a post or its author is listed more than once.
     """
     rows_per_post = attach_by_author(post_base(dump.posts), dump.users.groupBy(USER_KEY).count())
     rows_per_post = rows_per_post.groupBy(POST_KEY).agg(F.sum(F.coalesce("count", F.lit(1))).alias("rows"))
     amount, rows = F.col("amount"), F.zeroifnull("rows")
+    measures = [*VOTE_TYPES, "comment_count"]
     return (
-        post_reception(dump.votes, dump.comments)
+        post_reactions(dump.votes, dump.comments)
+        .groupBy(POST_KEY)
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .join(rows_per_post, POST_KEY, "left")
-        .unpivot(["site", "rows"], [*VOTE_TYPES, "comment_count"], "measure", "amount")
+        .unpivot(["site", "rows"], measures, "measure", "amount")
         .where(amount > 0)
         .groupBy("site", "measure")
         .agg(

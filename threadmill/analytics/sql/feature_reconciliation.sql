@@ -5,7 +5,7 @@ WITH event AS (
 ),
 source AS (
     SELECT site, measure, count(*) AS source_total, count(*) FILTER (post.post_id IS NULL) AS lost
-    FROM event LEFT JOIN post USING (site, post_id) WHERE measure IS NOT NULL AND post_id IS NOT NULL GROUP BY 1, 2
+    FROM event LEFT JOIN post USING (site, post_id) WHERE measure IS NOT NULL GROUP BY 1, 2
 ),
 exported AS (
     SELECT SourceId AS site, MAP {
