@@ -145,7 +145,7 @@ def test_returning_newcomers_are_predicted(spark, sample_dir, tmp_path):
 
 def test_votes_and_comments_after_the_first_week_change_no_probability(spark, sample_dir, tmp_path):
     tables = {name: stored_rows(sample_dir, name) for name in ("qa_posts", "qa_users", "qa_votes", "qa_comments")}
-    posts = exact_rows(sample_dir, "SELECT site, post_id, created FROM post WHERE created IS NOT NULL ORDER BY ALL")[::2]
+    posts = sorted(exact_rows(sample_dir, "SELECT site, post_id, created FROM post WHERE created IS NOT NULL"))[::2]
 
     def predicted(delay: timedelta | None) -> list[tuple]:
         added = [(site, "x", post, "2", stamp(created + delay)) for site, post, created in posts if delay]
@@ -256,7 +256,8 @@ def test_suggested_tags_beat_the_most_used(request, spark, tables, factor):
 
 
 def test_an_answer_from_the_year_one_still_makes_a_candidate(spark):
-    posts = [("a", "1", "2", None, "0001-01-01T00:00:00.000", None, "7"), ("a", "2", "1", None, "2024-02-01T00:00:00.000")]
+    posts = [("a", "1", "2", None, "0001-01-01T00:00:00.000", None, "7")]
+    posts += [("a", "2", "1", None, "2024-02-01T00:00:00.000")]
     assert tuples(suggestions.recommend_answerers(dump_of(spark, qa_posts=posts))) == [("a", "2", 1, "7")]
 
 

@@ -13,7 +13,7 @@ _OWN = ["site_volume", "volume", "seed"]
 
 def _merged_links(links: DataFrame, step: DataFrame) -> DataFrame:
     """The links between the communities that a step forms, each with the volumes and seeds of both its ends."""
-    merged = step.groupBy(F.col("label").alias("node")).agg(F.sum("volume").alias("volume"), F.min("seed").alias("seed"))
+    merged = step.groupBy("label").agg(F.sum("volume"), F.min("seed")).toDF("node", "volume", "seed")
     own = join_node(step.drop("volume", "seed"), "label", merged).select("node", "label", *_OWN)
     other = own.select("node", "label", "volume", "seed").toDF("node", "other", "other_volume", "other_seed")
     return (
@@ -37,8 +37,8 @@ def _wishes(links: DataFrame, pass_no: int) -> DataFrame:
 
     lot = F.when(F.col("best.wanted"), F.xxhash64("seed", F.lit(pass_no)))
     wish = F.struct(*_OWN, "best.target", lot.alias("lot"))
-    nothing = F.lit(None)
-    told = best.select(F.stack(F.lit(2), "node", wish, nothing, "best.target", nothing, lot).alias("node", "wish", "bid"))
+    to_itself, to_target = ("node", wish, F.lit(None)), ("best.target", F.lit(None), lot)
+    told = best.select(F.stack(F.lit(2), *to_itself, *to_target).alias("node", "wish", "bid"))
     heard = told.groupBy("node").agg(F.max("wish").alias("wish"), F.max("bid").alias("bid")).dropna(subset="wish")
     leaves = F.col("wish.lot").isNotNull() & (F.col("bid").isNull() | (F.col("bid") < F.col("wish.lot")))
     return heard.select("node", "wish.*", leaves.alias("leaves"))

@@ -67,7 +67,7 @@ def _unfinished(links: DataFrame, peeled: DataFrame) -> DataFrame:
     """The state of the sites that need another pass."""
     fallen = peeled.where(F.col("lowered").isNotNull() & (F.col("blocks") > 1))
     ranges = fallen.groupBy("site").agg(F.min("lowered").alias("lowest"), F.max("estimate").alias("highest"))
-    due = join_node(links, "source", fallen.select("node")).select(F.col("target").alias("node"), F.lit(True)).distinct()
+    due = join_node(links, "source", fallen.select("node")).select("target", F.lit(True)).distinct()
     estimate = F.coalesce("lowered", "estimate")
     return (
         lookup_join(peeled, ranges, ["site"])

@@ -26,7 +26,7 @@ _TAGS_AT_ONCE = 4_096
 
 
 def _entries(profiles: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """The tags' lists: a row per ``tag`` and listed ``profile``, with its ``size`` and the ``rest`` from that tag on."""
+    """A row per ``tag`` and ``profile`` on its list, with the set's ``size`` and its ``rest`` from that tag on."""
     held = profiles.select("profile", "site", F.explode("tags").alias("name"))
     counted = held.groupBy("name", "site").count().withColumn("tag", F.monotonically_increasing_id())
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"].alias("tags")
@@ -78,7 +78,8 @@ def _best_in_tiles(tiles: DataFrame, threshold: float, count: int) -> DataFrame:
             asks, is_offered, profiles, sizes = map(np.array, columns)
             askers, offered = np.flatnonzero(asks), np.flatnonzero(is_offered)
             shared = _overlaps(rests, askers, offered)
-            similarity = np.where(askers[:, None] == offered, -1, shared / (sizes[askers, None] + sizes[offered] - shared))
+            similarity = shared / (sizes[askers, None] + sizes[offered] - shared)
+            similarity[askers[:, None] == offered] = -1
             best = np.argpartition(-similarity, min(count, len(offered) - 1))[:, :count]
             values = np.take_along_axis(similarity, best, axis=1)
             row, rank = np.nonzero(values >= threshold)

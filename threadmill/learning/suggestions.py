@@ -6,6 +6,8 @@ rare. A new question scores an outcome by its most telling cue.
 
 Because the score is a maximum, a question's best k outcomes are always among the best k of one of its cues. Keeping
 k per cue therefore loses nothing, and no question is ever paired with all of a site's users or tags.
+
+The default settings are those with the most hits on the last half year before each model's ``test_from``.
 """
 
 from datetime import date
@@ -23,8 +25,6 @@ from threadmill.workspace import checkpoint
 _CUE_KEY = ["cue", "site"]
 # No tag or word is empty, so the empty cue can stand for "any question of the site".
 _ANY = ""
-# The site-wide chances are discounted by this factor, so that they mostly fill up what specific cues leave open.
-_FALLBACK_DISCOUNT = 0.3
 # Weights are summed as whole numbers of this many units, so that the order of rows cannot decide a tie.
 _WEIGHT_UNITS = 1 << 20
 
@@ -33,8 +33,12 @@ def _each_cue(cues: Column) -> Column:
     return F.explode(F.array_append(F.coalesce(cues, F.array()), _ANY)).alias("cue")
 
 
-def learn_chances(cases: DataFrame, prior_weight: float) -> DataFrame:
-    """The ``score`` of each ``outcome`` per site and ``cue``, from rows of ``cues``, ``outcome`` and ``weight``."""
+def learn_chances(cases: DataFrame, prior_weight: float, fallback_discount: float) -> DataFrame:
+    """The ``score`` of each ``outcome`` per site and ``cue``, from rows of ``cues``, ``outcome`` and ``weight``.
+
+    The site-wide chances count as ``prior_weight`` cases of every cue. On their own they are multiplied by
+    ``fallback_discount``; the lower it is, the more they only fill up what specific cues leave open.
+    """
     together = checkpoint(
         cases.select("site", _each_cue(F.col("cues")), "outcome", "weight")
         .groupBy(*_CUE_KEY, "outcome")
@@ -47,7 +51,7 @@ def learn_chances(cases: DataFrame, prior_weight: float) -> DataFrame:
     )
     prior = prior_weight * _WEIGHT_UNITS
     shrunk = (F.col("together") + prior * F.col("overall")) / (F.col("seen") + prior)
-    score = F.when(F.col("cue") == _ANY, _FALLBACK_DISCOUNT * shrunk).otherwise(shrunk)
+    score = F.when(F.col("cue") == _ANY, fallback_discount * shrunk).otherwise(shrunk)
     return lookup_join(counts, overall, ["outcome", "site"]).select(*_CUE_KEY, "outcome", score.alias("score"))
 
 
@@ -65,7 +69,12 @@ def best_outcomes(asked: DataFrame, chances: DataFrame, count: int) -> DataFrame
 
 
 def recommend_answerers(
-    dump: Dump, test_from: date = date(2024, 1, 1), count: int = 5, half_life_days: int = 180, prior_weight: int = 10
+    dump: Dump,
+    test_from: date = date(2024, 1, 1),
+    count: int = 5,
+    half_life_days: int = 180,
+    prior_weight: float = 10,
+    fallback_discount: float = 0.3,
 ) -> DataFrame:
     """Likely answerers for each question from ``test_from`` on, learned only from earlier posts.
 
@@ -80,13 +89,20 @@ def recommend_answerers(
         F.pow(0.5, age / half_life_days).alias("weight"),
     )
     asked = views.questions(dump.posts).where(age <= 0).withColumn("cues", tag_list("tags"))
-    return best_outcomes(asked, learn_chances(cases, prior_weight), count).withColumnRenamed("outcome", "user_id")
+    chances = learn_chances(cases, prior_weight, fallback_discount)
+    return best_outcomes(asked, chances, count).withColumnRenamed("outcome", "user_id")
 
 
-def suggest_tags(dump: Dump, test_from: date = date(2023, 7, 1), count: int = 3, prior_weight: int = 5) -> DataFrame:
+def suggest_tags(
+    dump: Dump,
+    test_from: date = date(2023, 7, 1),
+    count: int = 3,
+    prior_weight: float = 5,
+    fallback_discount: float = 1.0,
+) -> DataFrame:
     """Tags for each question from ``test_from`` on, judged by its title and learned only from earlier questions."""
     is_new = F.col("created").cast("date") >= F.lit(test_from)
     asked = views.questions(dump.posts).withColumn("cues", word_list("title"))
     cases = views.by_tag(asked.where(~is_new)).withColumns({"outcome": F.col("tag"), "weight": F.lit(1)})
-    chances = learn_chances(cases, prior_weight)
+    chances = learn_chances(cases, prior_weight, fallback_discount)
     return best_outcomes(asked.where(is_new), chances, count).withColumnRenamed("outcome", "tag")

@@ -39,7 +39,8 @@ def _marked(mark: str, names: Column) -> Column:
 
 def _questions(posts: DataFrame) -> DataFrame:
     tags, words = _marked(_TAG, tag_list("tags")), _marked(_WORD, word_list("title"))
-    return views.questions(posts).select(*POST_KEY, (F.size(tags) > 0).alias("tagged"), F.concat(tags, words).alias("terms"))
+    tagged = (F.size(tags) > 0).alias("tagged")
+    return views.questions(posts).select(*POST_KEY, tagged, F.concat(tags, words).alias("terms"))
 
 
 def _title_seeds(terms: DataFrame, site_usage: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def question_topics(dump: Dump, terms_shown: int = 8) -> DataFrame:
     questions = materialize(_questions(dump.posts), "question-terms")
     terms = questions.select(*POST_KEY, "tagged", F.explode("terms").alias("term"))
     site_sizes = questions.groupBy("site").agg(F.count("*").alias("site_questions"))
-    site_usage = checkpoint(lookup_join(terms.groupBy(_TERM_KEY).agg(F.count("*").alias("site_uses")), site_sizes, ["site"]))
+    site_usage = terms.groupBy(_TERM_KEY).agg(F.count("*").alias("site_uses"))
+    site_usage = checkpoint(lookup_join(site_usage, site_sizes, ["site"]))
     assigned = checkpoint(_assign_topics(dump.posts, questions, terms, site_usage))
 
     lift = F.col("uses") / F.col("site_uses") * F.col("site_questions") / F.col("question_count")
@@ -112,7 +114,8 @@ def question_topics(dump: Dump, terms_shown: int = 8) -> DataFrame:
         entry = F.when(F.col("mark") == mark, F.struct("place", F.substr("term", F.lit(2)).alias("name")))
         return F.array_join(F.sort_array(F.collect_list(entry))["name"], ", ")
 
-    described = typical.groupBy(_TOPIC_KEY).agg(listed(_TAG).alias("typical_tags"), listed(_WORD).alias("typical_words"))
+    lists = listed(_TAG).alias("typical_tags"), listed(_WORD).alias("typical_words")
+    described = typical.groupBy(_TOPIC_KEY).agg(*lists)
     is_topic = F.col("topic") != _REST
     sizes = running_totals(
         assigned.groupBy(_TOPIC_KEY).agg(F.count("*").alias("question_count")),
