@@ -3,7 +3,7 @@
 import json
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from pathlib import Path
 from urllib.parse import unquote
@@ -56,6 +56,17 @@ def stored_rows(data_dir: str, name: str) -> list[tuple]:
     return tuples(pq.read_table(f"{data_dir}/{name}.parquet", columns=columns))
 
 
+def stored_files(data_dir: str) -> dict[str, dict[str, bytes]]:
+    """The XML files of each site, from their lines or else from the table of whole files."""
+    lines, sites = defaultdict(list), defaultdict(dict)
+    for _, site, name, text in sorted(stored_rows(data_dir, "dump_lines")):
+        lines[site, name].append(text)
+    joined = [(*file, "\n".join(texts).encode()) for file, texts in lines.items()]
+    for site, name, content in stored_rows(data_dir, "dump_files") + joined:
+        sites[site][name] = content
+    return sites
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows without their order, but with their repeats."""
     return Counter(tuples(rows) if isinstance(rows, DataFrame) else rows)

@@ -1,8 +1,11 @@
 """Unpacking 7z archives. The archives are made up for the tests, the broken and hostile ones on purpose."""
 
 import hashlib
+import lzma
 import random
+import struct
 import uuid
+import zlib
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +14,7 @@ from tests.by_hand import exported_features
 from tests.samples import SMALL_DUMP, dump_files, small_dump_csv
 from tests.support import bag, exported_rows, file_contents, frame, stored_rows
 from threadmill.plans import queries
-from threadmill.plans.convert import convert_archives
+from threadmill.plans.convert import convert_archives, convert_dumps
 from threadmill.sources.archives import list_archives, unpack_archives, write_archives
 from threadmill.sources.tables import read_table
 
@@ -46,6 +49,7 @@ def flip_byte(content: bytes, place: int) -> bytes:
 def test_good_archives_come_out_whole_and_bad_ones_leave_nothing(spark, tmp_path, pack):
     noise = random.Random(1).randbytes(300_000)
     files = {"Posts.xml": noise, "empty": b"", "sub/dir/é 1%.txt": b"nested", "a..b": b"dots", "twice": b"second"}
+    files["n:1.txt"] = b"colon"
     good = pack([("twice", b"first, and longer"), ("folder", None), *files.items()])
     climbing = pack([("fine", noise), ("../../escaped", b"x")])
     unreadable = {
@@ -63,11 +67,11 @@ def test_good_archives_come_out_whole_and_bad_ones_leave_nothing(spark, tmp_path
         "climbing folder": pack([("../up", None)]),
         "file as folder": pack([("a", b"x"), ("a/b", b"y")]),
     }
-    archives = {"good [1]": good, "bzip2": pack(files.items(), "BZIP2"), **unreadable, **unsafe}
+    archives = {"good [1]": good, "bzip:2": pack(files.items(), "BZIP2"), **unreadable, **unsafe}
     write_archives(frame(spark, "dump_archives", archives.items()), str(tmp_path / "7z"))
     assert file_contents(tmp_path / "7z") == {f"{site}.7z": content for site, content in archives.items()}
 
-    members = [(site, name, content) for site in ("good [1]", "bzip2") for name, content in files.items()]
+    members = [(site, name, content) for site in ("good [1]", "bzip:2") for name, content in files.items()]
     expected = [(site, name, "ok", len(data), hashlib.sha256(data).hexdigest()) for site, name, data in members]
     expected += [(site, "", "unreadable", None, None) for site in unreadable]
     expected += [(site, "", "unsafe", None, None) for site in unsafe]
@@ -75,10 +79,46 @@ def test_good_archives_come_out_whole_and_bad_ones_leave_nothing(spark, tmp_path
         listed = unpack_archives(list_archives(spark, str(tmp_path / "7z")), str(tmp_path / "xml"))
         assert bag(listed.drop("path")) == bag(expected)
         assert file_contents(tmp_path / "xml") == {f"{site}/{name}": content for site, name, content in members}
-        assert sorted(path.name for path in (tmp_path / "xml").iterdir()) == ["bzip2", "good [1]"]
+        assert sorted(path.name for path in (tmp_path / "xml").iterdir()) == ["bzip:2", "good [1]"]
     assert not list(tmp_path.rglob("escaped"))
 
 
+def test_a_newer_archive_leaves_no_member_of_the_older_one(spark, tmp_path, pack):
+    archive_root, xml = str(tmp_path / "7z"), tmp_path / "xml"
+    older, newer = dump_files(), dump_files(Votes=None)
+    for files in (older, newer):
+        write_archives(frame(spark, "dump_archives", [("alpha", pack(files.items()))]), archive_root)
+        unpack_archives(list_archives(spark, archive_root), str(xml))
+
+    report = convert_dumps(spark, str(xml), str(tmp_path / "csv")).files
+
+    assert bag(report.where("status = 'missing'").select("site", "file_name")) == bag([("alpha", "Votes.xml")])
+    assert file_contents(xml / "alpha") == newer
+    assert [file_contents(folder) for folder in xml.glob(".superseded/*/alpha")] == [older]
+
+
+def status_by_hand(archive: bytes) -> str:
+    """The status of an archive with one LZMA2 stream and a plain header, as the sample's are."""
+    if len(archive) < 32 or not archive.startswith(b"7z\xbc\xaf\x27\x1c"):
+        return "unreadable"
+    start_check, offset, size, header_check = struct.unpack("<IQQI", archive[8:32])
+    header = archive[32 + offset :][:size]
+    if (zlib.crc32(archive[12:32]), len(header), zlib.crc32(header)) != (start_check, size, header_check):
+        return "unreadable"
+    try:
+        lzma.decompress(archive[32 : 32 + offset], lzma.FORMAT_RAW, filters=[{"id": lzma.FILTER_LZMA2}])
+    except lzma.LZMAError:
+        return "unreadable"
+    return "unsafe" if "../".encode("utf-16-le") in header else "ok"
+
+
+def test_sample_archives_get_the_status_that_their_bytes_show(spark, large_sample_dir):
+    expected = {site: status_by_hand(archive) for site, archive in stored_rows(large_sample_dir, "dump_archives")}
+    assert set(expected.values()) == {"ok", "unsafe", "unreadable"}
+    statuses = queries.archive_extract(spark, large_sample_dir).select("site", "status").distinct()
+    assert bag(statuses) == bag(expected.items())
+
+
 def test_sample_archives_convert_as_their_members_do_by_hand(spark, tmp_path, sample_dir):
     write_archives(read_table(spark, sample_dir, "dump_archives"), str(tmp_path / "7z"))
     members = unpack_archives(list_archives(spark, str(tmp_path / "7z")), str(tmp_path / "xml"))

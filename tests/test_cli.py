@@ -1,11 +1,14 @@
 """The command line, from a saved page and made-up dumps to a report."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 
 from tests.samples import CSV_HEADER, small_dump_csv, write_site
 from tests.support import exported_rows, report_rows, tuples
 from threadmill.catalog import QUERIES
 from threadmill.cli import main
+from threadmill.plans.history import UserHistory
 from threadmill.streaming.votes import DailyVotes
 
 
@@ -34,6 +37,31 @@ def test_one_site_is_converted_to_a_single_ordered_file(spark, tmp_path):
     assert written == {"beta.csv": [CSV_HEADER, *small_dump_csv("beta")]}
 
 
+def test_an_ordered_batch_replaces_its_own_files_and_no_others(spark, tmp_path):
+    write_site(tmp_path / "xml", "a:b")
+    write_site(tmp_path / "xml", "beta", Posts='<posts>\n<row Id="&" />')
+    (tmp_path / "list.csv").write_text("Download Links,Platform Name\n,a:b\n,beta\n,absent\n")
+    (tmp_path / "csv").mkdir()
+    for site in ("a:b", "other"):
+        (tmp_path / "csv" / f"{site}.csv").write_text("earlier")
+
+    run("batch", tmp_path / "list.csv", tmp_path / "xml", tmp_path / "csv", "--ordered")
+
+    written = {path.stem: path.read_text().splitlines() for path in (tmp_path / "csv").glob("*.csv")}
+    assert written == {"a:b": [CSV_HEADER, *small_dump_csv("a:b")], "beta": [CSV_HEADER], "other": ["earlier"]}
+    assert [(row["site"], row["line_no"]) for row in report_rows(tmp_path / "csv", "skipped_lines")] == [("beta", 2)]
+
+
+def test_a_file_is_loaded_by_its_path_and_its_users_enter_a_history(spark, tmp_path):
+    write_site(tmp_path / "xml", "alpha", Users='<users><row Id="1" Age="7" /></users>')
+    run("load-xml", tmp_path / "records", tmp_path / "xml" / "alpha" / "Users.xml")
+    assert [row[1:] for row in tuples(pq.read_table(tmp_path / "records"))] == [(1, False, [("Id", "1"), ("Age", "7")])]
+
+    run("history", tmp_path / "history", tmp_path / "xml", "2024-06-30")
+    history = UserHistory(spark, str(tmp_path / "history")).read()
+    assert tuples(history) == [("alpha", "1", None, None, None, date(2024, 6, 30), None)]
+
+
 def test_loaded_dumps_can_be_queried(spark, tmp_path):
     write_site(tmp_path / "xml", "007")
     run("load", tmp_path / "xml", tmp_path / "tables")

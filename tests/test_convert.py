@@ -8,13 +8,13 @@ import pytest
 
 from tests.by_hand import exported_features
 from tests.samples import CSV_HEADER, SMALL_DUMP, site_lines, small_dump_csv, write_site
-from tests.support import bag, exported_rows, file_contents, frame, report_rows, stored_rows
+from tests.support import bag, exported_rows, file_contents, frame, report_rows, stored_files, stored_rows
 from threadmill.model import FEATURE_SCHEMA, Dump
 from threadmill.operators.delivery import Delivery
 from threadmill.operators.features import post_features
 from threadmill.plans.convert import convert_dumps, convert_listed_dumps, export_in_source_order
 from threadmill.plans.load import load_tables, load_typed_features
-from threadmill.plans.queries import whole_files_to_csv
+from threadmill.plans.queries import manifest_ordered_export, whole_files_to_csv
 from threadmill.plans.site_export import SiteExport
 from threadmill.session import tuned
 from threadmill.sources import csv_files, dump_folders
@@ -27,6 +27,7 @@ def test_every_layout_of_a_dump_gives_the_same_csv(spark, tmp_path):
     posts, votes = SMALL_DUMP["Posts.xml"], SMALL_DUMP["Votes.xml"]
     variants = {
         "plain": {},
+        "a:b": {},
         "007": {"Posts": "\ufeff" + posts.replace("\n", "\r\n")},
         "_unclosed {root}": {"Posts": posts.replace("</posts>", "")},
         "bad byte+%41": {"Votes": votes.encode().replace(b"<votes>", b'<votes>\n<row PostId="4" X="\xff" />')},
@@ -39,6 +40,7 @@ def test_every_layout_of_a_dump_gives_the_same_csv(spark, tmp_path):
         write_site(tmp_path / "xml", site, **changes)
     write_site(tmp_path / "xml", "nested", Posts='<posts>\n<old>\n<row Id="6" />\n</old>\n</posts>')
     write_site(tmp_path / "xml", "zero bytes", Posts="")
+    write_site(tmp_path / "xml", "unusable:[name]")
 
     report = convert_dumps(spark, str(tmp_path / "xml"), str(tmp_path / "csv")).files
 
@@ -46,6 +48,7 @@ def test_every_layout_of_a_dump_gives_the_same_csv(spark, tmp_path):
     assert exported_rows(tmp_path / "csv") == expected | {"nested": ["," * 15 + "nested"], "zero bytes": []}
     damaged = [("bad byte+%41", "Votes.xml", "loaded", 11, 1), ("commented and cut", "Posts.xml", "loaded", 5, 1)]
     assert bag(report.where("malformed_count > 0")) == bag(damaged)
+    assert bag(report.where("status = 'missing'").select("site")) == {("unusable:[name]",): 5}
 
 
 def test_sample_files_convert_as_they_do_by_hand(spark, sample_dir):
@@ -118,6 +121,15 @@ def test_ordered_export_is_one_file_per_site_in_source_order(spark, tmp_path):
     assert file_contents(tmp_path) == contents
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_an_ordered_batch_equals_the_conversion_by_hand(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    names = [name or "" for _, _, name in sorted(stored_rows(data_dir, "site_manifest"), key=lambda entry: entry[0])]
+    selected, files = set(itertools.takewhile(lambda name: not name.startswith("h"), names)), stored_files(data_dir)
+    expected = [(*row, no) for site in selected for no, row in enumerate(exported_features(site, files[site]), start=1)]
+    assert expected and bag(manifest_ordered_export(spark, data_dir)) == bag(expected)
+
+
 def test_awkward_text_survives_csv_and_is_read_alike_by_another_parser(spark, tmp_path):
     characters = ["a", '"', ",", "\r", "\n", " ", "\\", "#", "\ufeff", "\0"]
     texts = [None, *("".join(chosen) for size in range(4) for chosen in itertools.product(characters, repeat=size))]

@@ -42,6 +42,7 @@ def pages(spark, *htmls):
     [
         (None, []),
         ("<a href>", [("", None)]),
+        (f'<a href="&#{65:0200};">', [("A", None)]),
         ('<a title="a > b" class="" data-href="no" href=" x ">', [(" x ", "")]),
         ('<a href="x"/><abbr href="y"><a name="z">', [("x", None)]),
         ("<div title='<a href=x>'><style><a href=y></style>", []),

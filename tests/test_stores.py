@@ -1,10 +1,14 @@
 """Versioned tables and the merges built on them, including writers that stop half-way."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from threadmill.analytics.quality import validate_posts
+from threadmill.analytics.quality import reconcile_features, validate_posts
+from threadmill.model import Dump
+from threadmill.plans.history import UserHistory
 from threadmill.plans.merge import PostStore, VoteCountStore
 from threadmill.sources import versioned
 from threadmill.sources.tables import read_dump
@@ -28,13 +32,40 @@ def lines_of(spark, file_name, *texts):
 def test_a_keyed_table_acts_like_a_dictionary_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], snapshot_every=2)
     steps = [({"a": 1, "b": 1}, []), ({"b": None, "c": 2}, ["a"]), ({"a": 3}, ["c"]), ({}, []), ({"c": 5}, ["b", "z"])]
+    steps.append(({"b": 6}, []))
     states = [{}]
     for version, (rows, deleted) in enumerate(steps):
         assert table.commit(frame(spark, SCHEMA, rows.items()), version, frame(spark, SCHEMA, zip(deleted)))
         states.append({name: amount for name, amount in (states[-1] | rows).items() if name not in deleted})
     assert not table.commit(frame(spark, SCHEMA, [("again", 9)]), 1)
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
-    assert [bag(table.read(before=version)) for version in range(6)] == [bag(state.items()) for state in states]
+    assert [bag(table.read(before=version)) for version in range(7)] == [bag(state.items()) for state in states]
+
+
+def test_only_the_parts_that_change_often_are_written_out_whole(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], F.length("name"), snapshot_every=2)
+    for version, rows in enumerate([{"a": 0, "b": 0, "quiet": 0}, {"a": 1}, {"a": 2}]):
+        table.commit(frame(spark, SCHEMA, rows.items()), version)
+    assert [folder.name for folder in tmp_path.glob("snapshots/*/part=*")] == ["part=1"]
+    assert bag(table.read()) == bag([("a", 2), ("b", 0), ("quiet", 0)])
+    assert bag(table.read(parts={5})) == bag([("quiet", 0)])
+
+
+def test_a_history_closes_and_reopens_versions_and_ignores_a_repeated_dump(spark, tmp_path):
+    history, (march, june, july) = UserHistory(spark, str(tmp_path)), (date(2024, month, 1) for month in (3, 6, 7))
+    loaded = frame(spark, "qa_users", [("a", "1", None), ("a", "1", None), ("a", "2", "5"), ("b", "1"), ("a", None)])
+    newer = lines_of(spark, "Users.xml", '<row Id="1" Reputation="" />', '<row Id="2" Reputation="5" />')
+    lasting = [("a", "2", "5", march, None), ("b", "1", None, march, None)]
+
+    def versions():
+        return bag(history.read().drop("creation_date", "last_access_date"))
+
+    for _ in ("apply", "repeat"):
+        history.apply(loaded, march)
+        history.apply_lines(newer, june)
+        assert versions() == bag([*lasting, ("a", "1", None, march, june), ("a", "1", "", june, None)])
+    history.apply(loaded, july)
+    assert versions() == bag([*lasting, ("a", "1", None, march, None), ("a", "1", "", june, july)])
 
 
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
@@ -78,3 +109,14 @@ def test_validation_puts_every_post_in_exactly_one_table(spark, tmp_path, awkwar
     assert bag(clean.union(quarantine).drop("broken_rules")) == bag(posts.distinct())
     assert bag(quarantine.select("site", "post_id")) == bag(broken.select("site", "post_id").distinct())
     assert clean.where(F.size("broken_rules") > 0).isEmpty()
+
+
+def test_reconciliation_counts_reactions_without_a_post_id_as_lost(spark):
+    dump = Dump.of(
+        posts=frame(spark, "qa_posts", [("a", "1", "1", None, None, None, "7")]),
+        users=frame(spark, "qa_users", [("a", "7"), ("a", "7")]),
+        votes=frame(spark, "qa_votes", [("a", "1", "1", "2"), ("a", "2", None, "2"), ("a", "3", "9", "2")]),
+        comments=frame(spark, "qa_comments", [("a", "1", None), ("b", "1", None), ("b", "2", None)]),
+    )
+    expected = [("a", "upvotes", 3, 2, 1, 2), ("a", "comment_count", 1, 1, 0, 0), ("b", "comment_count", 2, 2, 0, 0)]
+    assert bag(reconcile_features(dump)) == bag(expected)

@@ -5,12 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.by_hand import parsed_alone, parsed_as_document
-from tests.support import bag, final_plan, frame, stored_rows
+from tests.by_hand import parsed_alone, parsed_as_document, records_of
+from tests.support import bag, final_plan, frame, report_rows, stored_files, stored_rows, tuples
+from threadmill.functions.layout import CLOSES_MARKUP, DAMAGED, DOUBTFUL, PLAIN, PROLOG_MARKUP, RecordLines, layout_of
 from threadmill.functions.line_batch import LineBatch
-from threadmill.functions.xml import may_be_other_layout
 from threadmill.operators import xml_documents, xml_lines
-from threadmill.operators.xml_layouts import doubtful_files
+from threadmill.operators.xml_layouts import file_layouts, with_layout_marks
+from threadmill.plans.load import load_xml_files
+from threadmill.plans.queries import xml_paths_to_table
 
 
 def read_batch(lines: list[str]) -> list[dict | str]:
@@ -89,14 +91,17 @@ def test_long_values_are_read_whole_and_parsed_once(spark):
     assert final_plan(records).count("MapInArrow") == 1
 
 
-def test_unknown_files_get_a_column_per_attribute(spark):
-    texts = ['<row kind="1" />', '<row a.b="2" />', '<row lost="&" />']
+def test_unknown_files_keep_all_attributes_whatever_their_number_and_names(spark, tmp_path):
+    wide = {name: f"<{name}>" for name in ("Id", "id", "site", *(f"a{number}" for number in range(2_000)))}
+    spelled = " ".join(f'{name}="&lt;{name}>"' for name in wide)
+    texts = ['<row kind="1" />', '<row a.b="2" />', '<row lost="&" />', f"<row {spelled} />"]
     lines = frame(spark, "dump_lines", [(no, "s", "Other.xml", text) for no, text in enumerate(texts)])
-    records = xml_lines.records_with_all_attributes(lines)
-    assert records.columns == ["line_id", "site", "file_name", "a.b", "kind"]
-    assert bag(records) == bag([(0, "s", "Other.xml", None, "1"), (1, "s", "Other.xml", "2", None)])
-    with pytest.raises(ValueError):
-        xml_lines.records_with_all_attributes(lines, max_columns=1)
+
+    xml_lines.records_with_all_attributes(lines).write.parquet(str(tmp_path / "records"))
+
+    records = spark.read.parquet(str(tmp_path / "records"))
+    assert records.columns == ["line_id", "site", "file_name", "attributes"]
+    assert {row.line_id: row.attributes for row in records.collect()} == {0: {"kind": "1"}, 1: {"a.b": "2"}, 3: wide}
 
 
 def test_line_numbers_hold_for_any_gaps_between_ids(spark):
@@ -149,31 +154,79 @@ LINE_CHOICES = [
     *["<a>", "</a>", '<row Id="1" />'] * 4,
     *['<?xml version="1.0"?>', "", "text", "<x/>", "<row", 'Id="2" />', '<row Id="&" />', "<a><b/></a>", '<a n="1">'],
     *["<!--", "-->", '<row Id="-->" />', "<![CDATA[", '<row Id="]]>" />', "<?note", '<row Id="?>" />'],
-    '<a n="1"><row/></a>',
+    *['<a n="1"><row/></a>', "<!-- c -->", "<a", "</a", ">", "<a/>", '<?xml version="1.0"?><row/>', "<?a ?><?b"],
+    *["<?a?>", '<!DOCTYPE a [<!ATTLIST row n CDATA "1">]>', '<!DOCTYPE row><row Id="1" />'],
 ]
 
 
-@settings(max_examples=1_500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(LINE_CHOICES), max_size=5), st.booleans(), st.integers(1, 8))
-def test_a_file_is_cleared_only_if_a_second_reading_would_change_nothing(lines, framed, examined):
-    lines = ["<a>", *lines, "</a>"] if framed else lines
-    skipped = [line for line in lines if parsed_alone(line) is None][:examined]
-    if not may_be_other_layout(skipped, complete=len(skipped) < examined):
-        by_line = [record for record in map(parsed_alone, lines) if record is not None]
-        assert parsed_as_document("\n".join(lines).encode()) in (None, by_line)
+@settings(max_examples=4_000, deadline=None, database=None)
+@given(*[st.lists(st.sampled_from(LINE_CHOICES), max_size=size) for size in (2, 5, 2)], st.booleans(), st.booleans())
+def test_a_file_is_cleared_only_if_a_second_reading_would_change_nothing(head, body, foot, framed, with_id_gaps):
+    lines = [*head, "<a>", *body, "</a>", *foot] if framed else body
+    numbered = [(no * (1 + with_id_gaps), line) for no, line in enumerate(lines)]
+    records = {no: line for no, line in numbered if parsed_alone(line) is not None}
+    marks = (any(part in line for line in records.values() for part in kind) for kind in (CLOSES_MARKUP, PROLOG_MARKUP))
+    summary = RecordLines(len(records), min(records, default=None), max(records, default=None), *marks)
+
+    layout = layout_of([(no, line) for no, line in numbered if no not in records], summary)
+
+    if layout != DOUBTFUL:
+        by_line = list(map(parsed_alone, records.values()))
+        assert parsed_as_document("\n".join(lines).encode()) == {PLAIN: by_line, DAMAGED: None}[layout]
 
 
 def test_plain_and_plainly_damaged_files_are_not_read_again(spark):
     rows = ['<row Id="1" />'] * 500
     files = {
-        "plain": ['<?xml version="1.0"?>', "<a>", *rows, "", "</a>"],
-        "cut": ["<a>", *rows, '<row Id="'],
-        "unclosed": ["<a>", *rows],
-        "often damaged": ["<a>", *['<row Id="&" />'] * 500, "</a>"],
-        "wrapped": ["<a>", *["<row", 'Id="1" />'] * 500, "</a>"],
-        "one record": rows[:1],
+        ("plain", PLAIN): ['<?xml version="1.0"?>', "<a>", *rows, "", "</a>"],
+        ("header comment", PLAIN): ['<?xml version="1.0"?>', "<!--", "Terms & conditions", "-->", "<a>", *rows, "</a>"],
+        ("root attribute", PLAIN): ['<a version="1">', *rows, "</a>"],
+        ("blank lines", PLAIN): ["<a>", *[rows[0], ""] * 500, "</a>"],
+        ("cut", DAMAGED): ["<a>", *rows, '<row Id="'],
+        ("unclosed", DAMAGED): ["<a>", *rows],
+        ("rootless", DAMAGED): rows,
+        ("often damaged", DAMAGED): ["<a>", *['<row Id="&" />'] * 500, "</a>"],
+        ("code in a value", DAMAGED): ["<a>", '<row Body="<?php" />', *rows, "</a>"],
+        ("code in a line", DAMAGED): ["<a>", "<?php echo", *rows, "</a>"],
+        ("wrapped and damaged late", DAMAGED): ["<a>", *["<row", 'Id="1" />'] * 500, "<row <", "</a>"],
+        ("wrapped", DOUBTFUL): ["<a>", *["<row", 'Id="1" />'] * 500, "</a>"],
+        ("commented out", DOUBTFUL): ["<a>", "<!--", *rows, "-->", "</a>"],
+        ("one record", DOUBTFUL): rows[:1],
     }
-    numbered = [(no, "s", name, text) for name, texts in files.items() for no, text in enumerate(texts)]
-    lines = frame(spark, "dump_lines", numbered)
-    doubtful = doubtful_files(xml_lines.parse_lines(lines), lines.select("site", "file_name").distinct())
-    assert bag(doubtful) == bag([("s", "wrapped"), ("s", "one record")])
+    numbered = [(no, "s", name, text) for (name, _), texts in files.items() for no, text in enumerate(texts)]
+    parsed = xml_lines.parse_lines(with_layout_marks(frame(spark, "dump_lines", numbered)))
+    assert bag(file_layouts(parsed).drop("site")) == bag(files.keys())
+
+
+def numbered_records(content: bytes) -> list[tuple]:
+    recovered = parsed_as_document(content) is None
+    return [(number, recovered, record) for number, record in enumerate(records_of(content), start=1)]
+
+
+def test_any_file_is_read_by_its_path(spark, tmp_path):
+    names = ["_hidden", ".dotted", "a:b", "a:[b]", "[x]*{y}", "50%+ é", "k=v"]
+    files = {tmp_path / "in" / f"{no}.xml": content for no, content in enumerate(ODD_DOCUMENTS)}
+    files |= {tmp_path / name / "in" / name: b'<a>\n<row Id="%d" />\n<row &' % no for no, name in enumerate(names)}
+    files[tmp_path / "other" / "in" / "0.xml"] = b'<a>\n<row site="x" Id="1" id="2" />\n</a>'
+    for path, content in files.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+
+    records = load_xml_files(spark, [str(path) for path in files] * 2, str(tmp_path / "table"))
+
+    expected = [(f"file:{path}", *record) for path, content in files.items() for record in numbered_records(content)]
+    assert sorted(map(tuple, records.collect())) == sorted(expected)
+    skipped = {(row["path"], row["line_no"]) for row in report_rows(tmp_path / "table", "skipped_lines")}
+    assert skipped >= {(f"file:{tmp_path}/{name}/in/{name}", 3) for name in names}
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_all_stored_files_are_loaded_as_by_hand(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = [
+        (site, name, number, recovered, sorted(record), [record[key] for key in sorted(record)])
+        for site, files in stored_files(data_dir).items()
+        for name, content in files.items()
+        for number, recovered, record in numbered_records(content)
+    ]
+    assert sorted(tuples(xml_paths_to_table(spark, data_dir))) == sorted(expected)

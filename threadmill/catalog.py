@@ -16,5 +16,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
     for module in (plans, operators, analytics, streaming, graph, learning)
     for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -3,15 +3,17 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.catalog import QUERIES
-from threadmill.model import FEATURE_INPUTS
+from threadmill.model import FEATURE_INPUTS, USERS
 from threadmill.operators.delivery import complete_sites
 from threadmill.operators.manifest import listed_sites
 from threadmill.plans import convert, load
+from threadmill.plans.history import UserHistory
 from threadmill.plans.reports import log, publish_file_report, publish_report
 from threadmill.plans.site_export import SiteExport
 from threadmill.session import build_session
@@ -44,24 +46,21 @@ def _convert(spark: SparkSession, options: Namespace) -> None:
 
 def _convert_ordered(spark: SparkSession, options: Namespace) -> None:
     """Convert unpacked dumps to exactly one file <site>.csv per site, in the order of its posts."""
-    files, sites = dump_folders.find_dumps(spark, options.input, _chosen_sites(spark, options))
-    delivery = dump_folders.read_delivery(files, complete_sites(files), options.layout, FEATURE_INPUTS)
-    convert.export_in_source_order(delivery, options.output)
-    publish_file_report(delivery.file_report(sites), options.output)
+    sites = _chosen_sites(spark, options)
+    convert.convert_dumps(spark, options.input, options.output, sites, options.layout, ordered=True)
 
 
 def _batch(spark: SparkSession, options: Namespace) -> None:
     """Convert the unpacked dumps of the sites in a manifest file."""
-    convert.convert_listed_dumps(
-        spark, options.manifest, options.input, options.output, options.stop_prefix, options.layout, options.on_missing
-    )
+    choices = options.stop_prefix, options.layout, options.on_missing, options.ordered
+    convert.convert_listed_dumps(spark, options.manifest, options.input, options.output, *choices)
 
 
 def _from_archives(spark: SparkSession, options: Namespace) -> None:
     """Unpack and convert the archives of the sites in a manifest file."""
     manifest = csv_files.read_manifest(spark, options.manifest)
-    unpack_root = options.unpack_to or scratch_path(spark, "xml")
-    convert.convert_archives(manifest, options.archives, unpack_root, options.output, options.stop_prefix)
+    roots = options.archives, options.unpack_to or scratch_path(spark, "xml"), options.output
+    convert.convert_archives(manifest, *roots, options.stop_prefix, options.ordered)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -70,6 +69,17 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     load.load_tables(dump_folders.read_delivery(files, layout=options.layout), sites, options.data_dir)
 
 
+def _load_xml(spark: SparkSession, options: Namespace) -> None:
+    """Load any XML files into a new Parquet table of their records with all attributes."""
+    load.load_xml_files(spark, options.files, options.output)
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Add the users of unpacked dumps to a dated history of user records."""
+    delivery = dump_folders.read_delivery(dump_folders.list_dump_files(spark, options.input, [USERS.file_name]))
+    UserHistory(spark, options.history).apply(delivery.dump.users, options.date, delivery.sites())
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export those loaded sites as CSV that no earlier run into the same folder has finished."""
     sites = listed_sites(csv_files.read_manifest(spark, options.manifest), options.stop_prefix)
@@ -108,6 +118,10 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder of the Parquet tables"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of those that 'list' shows"},
     "stream": {"choices": [name for name in QUERIES if name.startswith("stream_")]},
+    "files": {"nargs": "+", "help": "the paths of XML files"},
+    "history": {"help": "the folder of the history; it is started if there is none"},
+    "date": {"type": date.fromisoformat, "help": "the date of the dump, such as 2024-06-30"},
+    "--ordered": {"action": "store_true", "help": "write one file <site>.csv per site, in the order of its posts"},
     "--steps": {"type": int, "default": 1, "help": "finish the sites in this many steps"},
     "--site": {"action": "append", "help": "handle only this site; may be repeated"},
     "--layout": {"choices": dump_folders.LAYOUTS, "default": "auto", "help": "'lines' for one record per line"},
@@ -121,9 +135,11 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]] =
     "unpack": (_unpack, ["archives", "output"]),
     "convert": (_convert, ["input", "output", "--site", "--layout", "--on-missing"]),
     "convert-ordered": (_convert_ordered, ["input", "output", "--site", "--layout"]),
-    "batch": (_batch, ["manifest", "input", "output", "--stop-prefix", "--layout", "--on-missing"]),
-    "from-archives": (_from_archives, ["manifest", "archives", "output", "--stop-prefix", "--unpack-to"]),
+    "batch": (_batch, ["manifest", "input", "output", "--stop-prefix", "--layout", "--on-missing", "--ordered"]),
+    "from-archives": (_from_archives, ["manifest", "archives", "output", "--stop-prefix", "--unpack-to", "--ordered"]),
     "load": (_load, ["input", "data_dir", "--site", "--layout"]),
+    "load-xml": (_load_xml, ["output", "files"]),
+    "history": (_history, ["history", "input", "date"]),
     "export": (_export, ["manifest", "data_dir", "output", "--stop-prefix", "--steps"]),
     "refresh": (_refresh, ["input", "output", "--layout"]),
     "stream": (_stream, ["stream", "data_dir", "output"]),

@@ -23,6 +23,13 @@ def _plain_spelling(attributes: dict[str, str]) -> str:
     return "<row" + "".join(f' {name}="{value}"' for name, value in escaped.items()) + " />"
 
 
+def _decoded(values: pa.Array) -> pa.Array:
+    if pc.any(pc.match_substring(values, "&")).as_py():
+        for escape, character in _ESCAPES.items():
+            values = pc.replace_substring(values, escape, character)
+    return values
+
+
 class LineBatch:
     """The kind and the attributes of each line of a batch. ``valid`` marks the lines that were valid UTF-8.
 
@@ -72,11 +79,12 @@ class LineBatch:
             return pa.nulls(len(self._kind), self._pieces.type)
         places = np.full(len(self._kind), -1)
         places[self._line[chosen]] = self._value[chosen]
-        values = self._pieces.take(pa.array(places, mask=places < 0))
-        if pc.any(pc.match_substring(values, "&")).as_py():
-            for escape, character in _ESCAPES.items():
-                values = pc.replace_substring(values, escape, character)
-        return values
+        return _decoded(self._pieces.take(pa.array(places, mask=places < 0)))
+
+    def attributes(self) -> pa.Array:
+        """All decoded attributes of each line, as a map."""
+        offsets = pa.array(np.searchsorted(self._line, np.arange(len(self._kind) + 1)), pa.int32())
+        return pa.MapArray.from_arrays(offsets, self._names.take(self._name), _decoded(self._pieces.take(self._value)))
 
     def names(self, only_empty: bool = False) -> pa.Array:
         """The list of attribute names for each line, or of those whose value is the empty string."""

@@ -39,28 +39,15 @@ def is_envelope(line: str) -> bool:
     return _ENVELOPE.fullmatch(line) is not None
 
 
-def is_well_formed(document: bytes, complete: bool = True) -> bool:
-    """Whether the bytes are one XML document in UTF-8 or, if not ``complete``, could be the start of one."""
+def is_well_formed(document: bytes) -> bool:
+    """Whether the bytes are one XML document in UTF-8."""
     try:
-        expat.ParserCreate("utf-8").Parse(document, complete)
+        expat.ParserCreate("utf-8").Parse(document, True)
     except expat.ExpatError:
         return False
     return not _looks_like_utf16(document)
 
 
-def may_be_other_layout(skipped_lines: list[str], complete: bool) -> bool:
-    """Whether a file could be well-formed with other records than its lines have, judging by the skipped lines.
-
-    Taking whole elements out of a root leaves a document well-formed, so a fault among the remaining lines is a fault
-    of the file. That reasoning fails only if a record line may be the root, or may lie in a comment or the like.
-    """
-    text = _DECLARATION.sub("", "\n".join(skipped_lines), count=1)
-    if "<" not in text or "<!" in text or "<?" in text:
-        return True
-    only_root_tags = complete and text.count("<") == 2 and all(map(is_envelope, skipped_lines))
-    return not only_root_tags and is_well_formed(text.encode(), complete)
-
-
 def root_children(chunks: Iterable[bytes]) -> Iterator[dict[str, str]]:
     """The attributes of each direct child of a document's root. Raises ``ExpatError`` on reaching a fault."""
     open_elements: list[str] = []

@@ -26,7 +26,7 @@ def table_records(lines: DataFrame, table: DumpTable) -> DataFrame:
 
 def parse_dump_lines(lines: DataFrame, inputs: Inputs = ALL_INPUTS) -> DataFrame:
     """Parse the lines of the five dump files. Attributes that ``inputs`` does not ask of a file stay null."""
-    known = lines.where(F.col("file_name").isin(DUMP_FILES)).select(*FILE_KEY, "line_id", "line_text")
+    known = lines.where(F.col("file_name").isin(DUMP_FILES))
 
     def where_wanted(attribute: str) -> Column:
         files = [file_name for file_name, attributes in inputs.items() if attribute in attributes]

@@ -58,7 +58,7 @@ def xml_attribute_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_extra_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of files other than the five known ones, with a column for each attribute that they have."""
+    """The records of files other than the five known ones, each with a map of all its attributes."""
     lines = read_table(spark, data_dir, "dump_lines")
     return xml_lines.records_with_all_attributes(lines.where(~F.col("file_name").isin(DUMP_FILES)))
 

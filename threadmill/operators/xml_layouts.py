@@ -1,65 +1,98 @@
-"""Files that are well-formed but not written one record per line: on one line, wrapped, nested or with comments.
+"""Files that are well-formed but not written one record per line: on one line, wrapped, nested or commented out.
 
 Such a file's records are its root's children, which only a parser that starts at the top can find. That is
 sequential work, so it is kept for the files whose skipped lines show that they may need it.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
+from operator import or_
 from xml.parsers.expat import ExpatError
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.xml import ENVELOPE, RECORD, may_be_other_layout, root_children
-from threadmill.operators.ordering import first_rows
-from threadmill.operators.tasks import flat_map, map_rows
+from threadmill.functions.layout import CLOSES_MARKUP, DAMAGED, PROLOG_MARKUP, RecordLines, layout_of
+from threadmill.functions.xml import ENVELOPE, RECORD, root_children
+from threadmill.operators.joins import lookup_join
+from threadmill.operators.tasks import map_rows
 from threadmill.operators.xml_lines import FILE_KEY
 from threadmill.session import task_count
+from threadmill.workspace import checkpoint
 
-_SKIPPED_LINES_EXAMINED = 200
+LAYOUT_MARKS = ["is_utf8", "closes_markup", "has_prolog"]
+# An ampersand that starts no reference is a fault anywhere but in a comment or the like, which a line may leave open.
+_BARE_AMPERSAND = r"&(?![^\s&;<]++;)"
+_OPENS_MARKUP = r"<!|<\?(?!xml\s[^<>]*+>)"
 
 
-def doubtful_files(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """Those of ``files`` that might give other records as a document than they gave line by line.
+def with_layout_marks(lines: DataFrame) -> DataFrame:
+    """Add what ``file_layouts`` needs to know of a line after its text has been dropped."""
+
+    def holds(markup: Sequence[str]) -> Column:
+        return reduce(or_, map(F.col("line_text").contains, markup))
+
+    marks = F.is_valid_utf8("line_text"), holds(CLOSES_MARKUP), holds(PROLOG_MARKUP)
+    return lines.withColumns(dict(zip(LAYOUT_MARKS, marks)))
 
-    A file is cleared by its first skipped lines alone: if they are just the frame of its records, or if they prove it
-    damaged. So a huge file with a few bad lines is never read a second time.
-    """
 
-    def cleared(site: str, file_name: str, skipped: list[str]) -> Iterator[tuple]:
-        if not may_be_other_layout(skipped, complete=len(skipped) < _SKIPPED_LINES_EXAMINED):
-            yield site, file_name
+def file_layouts(parsed: DataFrame) -> DataFrame:
+    """The ``layout`` of each file among parsed lines with layout marks: ``plain``, ``damaged`` or ``doubtful``.
 
-    skipped_lines = parsed.where(F.col("kind") != RECORD).select(*FILE_KEY, "line_id", "raw_text")
-    examined = (
-        first_rows(skipped_lines, FILE_KEY, ["line_id"], _SKIPPED_LINES_EXAMINED, "place")
-        .groupBy(FILE_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "raw_text")))["raw_text"].alias("skipped"))
+    An aggregate settles most damaged files, however many bad lines they have. Of the other files, only the skipped
+    lines are shuffled and parsed.
+    """
+    is_record, line_id = F.col("kind") == RECORD, F.col("line_id")
+    first_fault, first_markup = (
+        F.min(F.when(F.col("raw_text").rlike(pattern), line_id)) for pattern in (_BARE_AMPERSAND, _OPENS_MARKUP)
+    )
+    has_fault = first_fault.isNotNull() & (first_markup.isNull() | (first_fault < first_markup))
+    of_records = (
+        F.count_if(is_record),
+        F.min(F.when(is_record, line_id)),
+        F.max(F.when(is_record, line_id)),
+        F.bool_or(is_record & F.col("closes_markup")),
+        F.bool_or(is_record & F.col("has_prolog")),
     )
-    return files.join(flat_map(examined, cleared, "site string, file_name string"), FILE_KEY, "left_anti")
+    files = parsed.groupBy(FILE_KEY).agg(has_fault | ~F.bool_and("is_utf8"), *of_records)
+    files = checkpoint(files.toDF(*FILE_KEY, "is_damaged", *RecordLines._fields))
+
+    def judge(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for (site, file_name, *records), own_rows in groupby(rows, key=lambda row: row[:-2]):
+            skipped = (row[-2:] for row in own_rows if row[-1] is not None)
+            yield site, file_name, layout_of(skipped, RecordLines(*records))
+
+    unsettled = files.where(~F.col("is_damaged")).drop("is_damaged")
+    skipped_lines = lookup_join(parsed.where(~is_record).select(*FILE_KEY, "line_id", "raw_text"), unsettled, FILE_KEY)
+    in_order = _in_file_order(unsettled.unionByName(skipped_lines, allowMissingColumns=True))
+    judged = map_rows(in_order, judge, "site string, file_name string, layout string")
+    return judged.union(files.where("is_damaged").select(*FILE_KEY, F.lit(DAMAGED)))
+
+
+def _in_file_order(lines: DataFrame) -> DataFrame:
+    return lines.repartition(task_count(lines.sparkSession), *FILE_KEY).sortWithinPartitions(*FILE_KEY, "line_id")
 
 
-def parse_documents(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def parse_documents(lines: DataFrame, extract: Callable[[dict[str, str]], Iterable], columns: str) -> DataFrame:
     """Stream each file's lines through one parser, in order and in constant memory.
 
-    Every child of the root gives a ``record`` row with its ``record_no``. Only a file that proves well-formed ends
-    with an ``envelope`` row; the records of the others are to be discarded.
+    Every child of the root gives a ``record`` row, numbered in ``line_id``, with the ``columns`` that ``extract`` takes
+    from its attributes. Only a file that proves well-formed ends with an ``envelope`` row; the records of the others
+    are to be discarded.
     """
 
     def documents(rows: Iterable[tuple]) -> Iterator[tuple]:
         for file, own_rows in groupby(rows, key=lambda row: row[:2]):
             try:
                 for record_no, record in enumerate(root_children(row[2] + b"\n" for row in own_rows), start=1):
-                    yield *file, record_no, RECORD, *map(record.get, attributes)
+                    yield *file, record_no, RECORD, *extract(record)
             except ExpatError:
                 continue
-            yield *file, 0, ENVELOPE, *[None] * len(attributes)
+            yield *file, 0, ENVELOPE, *extract({})
 
-    in_order = lines.repartition(task_count(lines.sparkSession), *FILE_KEY).sortWithinPartitions(*FILE_KEY, "line_id")
-    columns = "".join(f", {attribute} string" for attribute in attributes)
     return map_rows(
-        in_order.select(*FILE_KEY, F.col("line_text").cast("binary")),
+        _in_file_order(lines).select(*FILE_KEY, F.col("line_text").cast("binary")),
         documents,
-        f"site string, file_name string, record_no bigint, kind string{columns}",
+        f"site string, file_name string, line_id bigint, kind string, {columns}",
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from threadmill.functions.line_batch import LineBatch
 from threadmill.functions.xml import MALFORMED, RECORD, fault_of
@@ -125,9 +125,12 @@ def discover_attributes(lines: DataFrame) -> DataFrame:
     return lookup_join(usage, shapes.groupBy(FILE_KEY).agg(F.sum("count").alias("file_records")), FILE_KEY)
 
 
-def records_with_all_attributes(lines: DataFrame, max_columns: int = 1_000) -> DataFrame:
-    """Records of unknown files, with a column for every attribute that occurs. Costs one more pass."""
-    found = discover_attributes(lines).select("attribute_name").distinct().take(max_columns + 1)
-    if len(found) > max_columns:
-        raise ValueError(f"The records have more than {max_columns} different attributes.")
-    return records(lines, sorted(row.attribute_name for row in found))
+def parse_all_attributes(lines: DataFrame) -> DataFrame:
+    """Every line with its ``kind``, its ``raw_text`` if it is no record, and a map of all its ``attributes``."""
+    field = StructField("attributes", MapType(StringType(), StringType()))
+    return _map_lines(lines, lambda batch: [batch.attributes()], [field])
+
+
+def records_with_all_attributes(lines: DataFrame) -> DataFrame:
+    """Records of unknown files, each with a map of its ``attributes``, however many and whatever they are called."""
+    return parse_all_attributes(lines).where(F.col("kind") == RECORD).drop("kind", "raw_text")

@@ -27,11 +27,15 @@ _FILES_NAMED_IN_ERROR = 20
 
 @dataclass(frozen=True)
 class Conversion:
-    """The reports of a conversion. The last two exist only when it started from archives."""
+    """The reports of a conversion, and for an ordered one the ``written`` rows with the columns of ``SOURCE_ORDER``.
 
+    Each skipped line is reported if it is ordered or started from archives, and ``sites`` only in the latter case.
+    """
+
+    written: DataFrame | None
     files: DataFrame
-    sites: DataFrame | None = None
     skipped_lines: DataFrame | None = None
+    sites: DataFrame | None = None
 
 
 def publish_manifest(pages: DataFrame, base_url: str, path: str) -> DataFrame:
@@ -56,6 +60,16 @@ def sites_without_posts(delivery: Delivery, sites: DataFrame) -> DataFrame:
     return sites.join(with_posts, "site", "left_anti")
 
 
+def _export(delivery: Delivery, sites: DataFrame, output_root: str, ordered: bool) -> DataFrame | None:
+    if ordered:
+        return _write_in_source_order(delivery.dump, sites, output_root)
+    return export_sites(delivery.dump, output_root, sites_without_posts(delivery, sites))
+
+
+def _publish_skipped_lines(delivery: Delivery, output_root: str) -> DataFrame:
+    return publish_report(delivery.malformed_lines(), output_root, "skipped_lines", lines=F.count("*"))
+
+
 def _require_all_files(files: DataFrame, sites: DataFrame) -> None:
     missing = expected_files(sites).join(files, FILE_KEY, "left_anti").orderBy(FILE_KEY)
     if named := missing.take(_FILES_NAMED_IN_ERROR):
@@ -70,11 +84,13 @@ def convert_dumps(
     sites: DataFrame | None = None,
     layout: str = "auto",
     on_missing: str = "skip",
+    ordered: bool = False,
 ) -> Conversion:
     """Export the post features of the unpacked dumps in ``input_root``: of all sites, or of ``sites``.
 
     A site that lacks a file is left out and reported (``skip``), stops the job before anything is written (``fail``),
-    or is converted as if the file had no records (``empty``).
+    or is converted as if the file had no records (``empty``). An ``ordered`` export is one file ``<site>.csv`` per
+    site in the order of its posts; any other is a folder of files per site, which needs no sort.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
@@ -83,12 +99,13 @@ def convert_dumps(
         _require_all_files(files, sites)
     converted = files.select("site").distinct() if on_missing == "empty" else complete_sites(files)
     delivery = read_delivery(files, converted, layout, FEATURE_INPUTS)
-    _, report = run_together(
+    results = run_together(
         spark,
-        lambda: export_sites(delivery.dump, output_root, sites_without_posts(delivery, converted)),
+        lambda: _export(delivery, converted, output_root, ordered),
         lambda: publish_file_report(delivery.file_report(sites), output_root),
+        lambda: _publish_skipped_lines(delivery, output_root) if ordered else None,
     )
-    return Conversion(report)
+    return Conversion(*results)
 
 
 def convert_listed_dumps(
@@ -99,10 +116,11 @@ def convert_listed_dumps(
     stop_prefix: str | None = None,
     layout: str = "auto",
     on_missing: str = "skip",
+    ordered: bool = False,
 ) -> Conversion:
     """Convert the sites of a manifest file, up to the first name that starts with ``stop_prefix``."""
     sites = listed_sites(csv_files.read_manifest(spark, manifest_path), stop_prefix)
-    return convert_dumps(spark, input_root, output_root, sites, layout, on_missing)
+    return convert_dumps(spark, input_root, output_root, sites, layout, on_missing, ordered)
 
 
 def _archive_outcomes(sites: DataFrame, archives: DataFrame, members: DataFrame) -> DataFrame:
@@ -115,11 +133,16 @@ def _archive_outcomes(sites: DataFrame, archives: DataFrame, members: DataFrame)
 
 
 def convert_archives(
-    manifest: DataFrame, archive_root: str, unpack_root: str, output_root: str, stop_prefix: str | None = None
+    manifest: DataFrame,
+    archive_root: str,
+    unpack_root: str,
+    output_root: str,
+    stop_prefix: str | None = None,
+    ordered: bool = False,
 ) -> Conversion:
     """Unpack and convert the archive of every listed site. A bad archive is reported and affects no other site.
 
-    Only the members that this run unpacked are read, so files that an older archive left behind cannot slip in.
+    Only the members that this run unpacked are read, so an older folder never stands in for a bad archive.
     """
     spark = manifest.sparkSession
     sites = checkpoint(listed_sites(manifest, stop_prefix))
@@ -131,14 +154,14 @@ def convert_archives(
     delivery = read_delivery(files, converted, inputs=FEATURE_INPUTS)
     outcomes = _archive_outcomes(sites, archives, members)
     set_aside = F.count_if(F.col("outcome") != "converted")
-    _, *reports = run_together(
+    results = run_together(
         spark,
-        lambda: export_sites(delivery.dump, output_root, sites_without_posts(delivery, converted)),
+        lambda: _export(delivery, converted, output_root, ordered),
         lambda: publish_file_report(delivery.file_report(delivery.sites()), output_root),
+        lambda: _publish_skipped_lines(delivery, output_root),
         lambda: publish_report(outcomes, output_root, "sites", {"set_aside": set_aside}),
-        lambda: publish_report(delivery.malformed_lines(), output_root, "skipped_lines", lines=F.count("*")),
     )
-    return Conversion(*reports)
+    return Conversion(*results)
 
 
 def export_in_source_order(delivery: Delivery, output_root: str) -> DataFrame:
@@ -147,7 +170,10 @@ def export_in_source_order(delivery: Delivery, output_root: str) -> DataFrame:
     Returns the written rows, with the columns of ``SOURCE_ORDER``.
     """
     sites = complete_sites(delivery.files)
-    dump = only_sites(delivery.dump, sites)
+    return _write_in_source_order(only_sites(delivery.dump, sites), sites, output_root)
+
+
+def _write_in_source_order(dump: Dump, sites: DataFrame, output_root: str) -> DataFrame:
     post_line, user_line = (F.col("line_id").alias(name) for name in SOURCE_ORDER)
     joined = join_features(post_base(dump.posts, post_line), authors(dump.users, user_line), dump)
     features = checkpoint(feature_layout(joined, *SOURCE_ORDER))

@@ -1,5 +1,6 @@
 """Loading XML dumps and CSV exports into Parquet tables that are split by site."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from threadmill.sources.csv_files import read_features
 from threadmill.sources.filesystem import escape_glob
 from threadmill.sources.site_partitions import replace_sites, write_sites
 from threadmill.sources.tables import table_path
+from threadmill.sources.xml_files import read_xml_files
 from threadmill.workspace import run_together
 
 TYPED_COLUMNS = {
@@ -44,6 +46,14 @@ def load_tables(delivery: Delivery, sites: DataFrame, data_dir: str) -> DataFram
     return publish_file_report(delivery.file_report(sites), data_dir)
 
 
+def load_xml_files(spark: SparkSession, paths: Sequence[str], path: str) -> DataFrame:
+    """Write the records of any XML files to a new Parquet table, with a report of the skipped lines, and return it."""
+    files = read_xml_files(spark, paths)
+    files.records.write.parquet(path)
+    publish_report(files.skipped_lines, path, "skipped_lines", {"lines": F.count("*")})
+    return spark.read.schema(files.records.schema).parquet(escape_glob(path))
+
+
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write every line that is no record to a new Parquet table, and return that table."""
     rejected = rejected_lines(lines)

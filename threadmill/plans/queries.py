@@ -4,18 +4,23 @@ Where a job starts from files, the stored lines, archives or manifest are first
 written to a new folder in the session's shared folder, and the result is read back from there.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.model import FEATURE_INPUTS, POSTS
+from threadmill.model import DUMP_FILES, FEATURE_INPUTS, POSTS
 from threadmill.operators import features, xml_lines
 from threadmill.operators.delivery import Delivery
+from threadmill.operators.joins import site_filter
 from threadmill.operators.manifest import listed_sites
 from threadmill.operators.ordering import number_rows
 from threadmill.plans import convert, load, merge
+from threadmill.plans.history import UserHistory
 from threadmill.plans.site_export import SiteExport
-from threadmill.settings import BASE_URL, STOP_PREFIX
+from threadmill.settings import BASE_URL, LOADED_DUMP_DATE, NEWER_DUMP_DATE, STOP_PREFIX
 from threadmill.sources import archives, csv_files, dump_folders
+from threadmill.sources.java_functions import list_files
 from threadmill.sources.tables import read_dump, read_table
 from threadmill.workspace import run_together, scratch_path
 
@@ -25,10 +30,14 @@ def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.write_features(features.post_features(read_dump(spark, data_dir)), scratch_path(spark, "export"))
 
 
+def _dump_files_of(table: DataFrame) -> DataFrame:
+    return table.where(F.col("file_name").isin(DUMP_FILES))
+
+
 def dump_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete site's XML files converted to CSV, skipping damaged lines."""
     work = scratch_path(spark, "convert")
-    dump_folders.write_dump_folders(read_table(spark, data_dir, "dump_lines"), f"{work}/xml")
+    dump_folders.write_dump_folders(_dump_files_of(read_table(spark, data_dir, "dump_lines")), f"{work}/xml")
     convert.convert_dumps(spark, f"{work}/xml", f"{work}/csv", layout="lines")
     return csv_files.read_features(spark, f"{work}/csv")
 
@@ -36,7 +45,7 @@ def dump_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_files_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete site's whole XML files converted to CSV, whatever their layout."""
     work = scratch_path(spark, "convert")
-    dump_folders.write_whole_files(read_table(spark, data_dir, "dump_files"), f"{work}/xml")
+    dump_folders.write_whole_files(_dump_files_of(read_table(spark, data_dir, "dump_files")), f"{work}/xml")
     convert.convert_dumps(spark, f"{work}/xml", f"{work}/csv")
     return csv_files.read_features(spark, f"{work}/csv")
 
@@ -54,18 +63,64 @@ def manifest_file_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_manifest(spark, path)
 
 
+def _selected_by_manifest(
+    spark: SparkSession, data_dir: str, path: str, stop_prefix: str | None
+) -> Callable[[str], DataFrame]:
+    """Write the stored manifest to ``path``. Returns a reader of those rows of a table that the batch will need."""
+    csv_files.write_manifest(read_table(spark, data_dir, "site_manifest"), path)
+    selected = site_filter(listed_sites(csv_files.read_manifest(spark, path), stop_prefix))
+    return lambda name: selected(_dump_files_of(read_table(spark, data_dir, name)))
+
+
+def _restore_both(lines: DataFrame, whole_files: DataFrame, root: str) -> None:
+    """Restore both tables of XML files. A file that is in both is taken from its lines."""
+    only_whole = whole_files.join(lines.select(xml_lines.FILE_KEY).distinct(), xml_lines.FILE_KEY, "left_anti")
+    run_together(
+        lines.sparkSession,
+        lambda: dump_folders.write_dump_folders(lines, root),
+        lambda: dump_folders.write_whole_files(only_whole, root),
+    )
+
+
 def manifest_batch_to_csv(spark: SparkSession, data_dir: str, stop_prefix: str | None = STOP_PREFIX) -> DataFrame:
     """The XML files of the sites that the manifest lists before its stop, converted to CSV."""
     work = scratch_path(spark, "batch")
-    run_together(
-        spark,
-        lambda: csv_files.write_manifest(read_table(spark, data_dir, "site_manifest"), f"{work}/manifest.csv"),
-        lambda: dump_folders.write_dump_folders(read_table(spark, data_dir, "dump_lines"), f"{work}/xml"),
-    )
+    selected = _selected_by_manifest(spark, data_dir, f"{work}/manifest.csv", stop_prefix)
+    dump_folders.write_dump_folders(selected("dump_lines"), f"{work}/xml")
     convert.convert_listed_dumps(spark, f"{work}/manifest.csv", f"{work}/xml", f"{work}/csv", stop_prefix, "lines")
     return csv_files.read_features(spark, f"{work}/csv")
 
 
+def _numbered(written: DataFrame) -> DataFrame:
+    numbered = number_rows(written, ["SourceId"], convert.SOURCE_ORDER, "row_no")
+    return numbered.drop(*convert.SOURCE_ORDER).replace("", None)
+
+
+def manifest_ordered_export(spark: SparkSession, data_dir: str, stop_prefix: str | None = STOP_PREFIX) -> DataFrame:
+    """The manifest's sites before its stop, from XML files of any layout to one file each in the order of its posts."""
+    work = scratch_path(spark, "batch")
+    manifest, source, output = (f"{work}/{name}" for name in ("manifest.csv", "xml", "csv"))
+    selected = _selected_by_manifest(spark, data_dir, manifest, stop_prefix)
+    _restore_both(selected("dump_lines"), selected("dump_files"), source)
+    return _numbered(convert.convert_listed_dumps(spark, manifest, source, output, stop_prefix, ordered=True).written)
+
+
+def xml_paths_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every XML file, read by path, with all its attributes in the order of their names."""
+    work = scratch_path(spark, "files")
+    _restore_both(read_table(spark, data_dir, "dump_lines"), read_table(spark, data_dir, "dump_files"), f"{work}/xml")
+    records = load.load_xml_files(spark, list(list_files(spark, f"{work}/xml", 2, ".*")), f"{work}/table")
+    segments, by_name = F.split("path", "/"), F.sort_array(F.map_entries("attributes"))
+    return records.select(
+        F.element_at(segments, -2).alias("site"),
+        F.element_at(segments, -1).alias("file_name"),
+        "record_no",
+        "recovered",
+        by_name["key"].alias("attribute_names"),
+        by_name["value"].alias("attribute_values"),
+    )
+
+
 def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """What came out of each stored archive, or why it was set aside."""
     work = scratch_path(spark, "unpack")
@@ -76,17 +131,16 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives of all listed sites, unpacked and converted to CSV."""
     work = scratch_path(spark, "archives")
-    archives.write_archives(read_table(spark, data_dir, "dump_archives"), f"{work}/7z")
-    convert.convert_archives(read_table(spark, data_dir, "site_manifest"), f"{work}/7z", f"{work}/xml", f"{work}/csv")
+    listing, stored = (read_table(spark, data_dir, name) for name in ("site_manifest", "dump_archives"))
+    archives.write_archives(site_filter(listed_sites(listing))(stored), f"{work}/7z")
+    convert.convert_archives(listing, f"{work}/7z", f"{work}/xml", f"{work}/csv")
     return csv_files.read_features(spark, f"{work}/csv")
 
 
 def features_in_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete site's features in the order of its posts file, also written as one file per site."""
     delivery = Delivery.from_lines(read_table(spark, data_dir, "dump_lines"), FEATURE_INPUTS)
-    written = convert.export_in_source_order(delivery, scratch_path(spark, "export"))
-    numbered = number_rows(written, ["SourceId"], convert.SOURCE_ORDER, "row_no")
-    return numbered.drop(*convert.SOURCE_ORDER).replace("", None)
+    return _numbered(convert.export_in_source_order(delivery, scratch_path(spark, "export")))
 
 
 def batch_resume_after_stop(spark: SparkSession, data_dir: str, stop_prefix: str = STOP_PREFIX) -> DataFrame:
@@ -114,7 +168,7 @@ def dump_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The XML files loaded into five tables: what was loaded, skipped and missing."""
     work = scratch_path(spark, "load")
     lines = read_table(spark, data_dir, "dump_lines")
-    dump_folders.write_dump_folders(lines, f"{work}/xml")
+    dump_folders.write_dump_folders(_dump_files_of(lines), f"{work}/xml")
     delivery = dump_folders.read_delivery(dump_folders.list_dump_files(spark, f"{work}/xml"), layout="lines")
     return load.load_tables(delivery, lines.select("site").distinct(), f"{work}/tables")
 
@@ -165,3 +219,11 @@ def vote_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store.initialize(read_dump(spark, data_dir).votes)
     store.apply(read_table(spark, data_dir, "dump_lines"))
     return store.counts.read()
+
+
+def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every user in the loaded and the newer dump, with the dates between which it held."""
+    history = UserHistory(spark, scratch_path(spark, "history"))
+    history.apply(read_dump(spark, data_dir).users, LOADED_DUMP_DATE)
+    history.apply_lines(read_table(spark, data_dir, "dump_lines"), NEWER_DUMP_DATE)
+    return history.read()

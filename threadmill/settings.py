@@ -1,8 +1,13 @@
 """Defaults of the ready-made queries. The jobs and operators take all of them as arguments."""
 
+from datetime import date
+
 # The host of the listing pages, and the folder there that holds the archives.
 BASE_URL = "https://example.org"
 DOWNLOAD_URL = "https://example.org/download/dump"
 
 # A manifest batch ends before the first name that starts with this.
 STOP_PREFIX = "h"
+
+# The dates of the dump in the loaded tables, and of the newer one in the XML lines.
+LOADED_DUMP_DATE, NEWER_DUMP_DATE = date(2024, 3, 31), date(2024, 6, 30)

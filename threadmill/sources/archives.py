@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.links import site_path
 from threadmill.session import task_count
-from threadmill.sources.filesystem import glob, qualify, require_folder
-from threadmill.sources.java_functions import call_java
+from threadmill.sources.filesystem import qualify
+from threadmill.sources.java_functions import call_java, list_files
 from threadmill.sources.named_files import write_binary_files
 from threadmill.sources.tables import string_table
 from threadmill.workspace import checkpoint
@@ -19,11 +19,12 @@ def write_archives(archives: DataFrame, root: str) -> None:
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """``site`` and ``path`` of every archive whose name can be a folder's."""
-    require_folder(spark, root)
-    paths = string_table(spark, path=glob(spark, root, "*.7z"))
-    site = F.regexp_extract("path", r"([^/]*)\.7z\z", 1)
-    return paths.select(site.alias("site"), "path").where(~F.col("site").isin("", ".", ".."))
+    """``site``, ``path`` and ``size_rank`` (0 for the largest) of every archive whose name can be a folder's."""
+    sizes = list_files(spark, root, 1, r".*\.7z")
+    paths = string_table(spark, path=sorted(sizes, key=sizes.get, reverse=True), rank=list(map(str, range(len(sizes)))))
+    site = F.regexp_extract("path", r"([^/]*)\.7z\z", 1).alias("site")
+    archives = paths.select(site, "path", F.col("rank").cast("int").alias("size_rank"))
+    return archives.where(~F.col("site").isin("", ".", "..", ".superseded"))
 
 
 def unpack_archives(archives: DataFrame, root: str) -> DataFrame:
@@ -31,10 +32,13 @@ def unpack_archives(archives: DataFrame, root: str) -> DataFrame:
 
     An archive that cannot be decoded in full gives one ``unreadable`` row, and one with a path that leaves its folder
     one ``unsafe`` row; neither writes anything. Members are streamed, so their size does not matter. A 7z stream can
-    only be decoded from its start, which makes the archive the unit of parallelism.
+    only be decoded from its start, which makes the archive the unit of parallelism; they are dealt out by size.
+
+    A site's folder is replaced as a whole, so it never mixes two archives. If it held anything else before, that is
+    kept below ``<root>/.superseded/``, where no job looks.
     """
     spark = archives.sparkSession
     folder = site_path(qualify(spark, root), F.col("site"))
-    tasks = archives.repartition(task_count(spark))
+    tasks = archives.repartitionById(task_count(spark), "size_rank")
     members = checkpoint(tasks.select("site", F.inline(call_java(spark, "SevenZipUnpacker", F.col("path"), folder))))
     return members.withColumn("path", F.when(F.col("status") == "ok", F.concat_ws("/", folder, "member_path")))

@@ -1,18 +1,21 @@
 """Unpacked dumps in storage: ``<root>/<site>/Posts.xml`` and so on."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.layout import DOUBTFUL, PLAIN
 from threadmill.functions.xml import ENVELOPE
 from threadmill.model import ALL_INPUTS, DUMP_ATTRIBUTES, DUMP_FILES
 from threadmill.operators.delivery import Delivery, Inputs, line_counts, parse_dump_lines
-from threadmill.operators.joins import site_filter
-from threadmill.operators.xml_layouts import doubtful_files, parse_documents
+from threadmill.operators.joins import lookup_join, site_filter
+from threadmill.operators.xml_layouts import LAYOUT_MARKS, file_layouts, parse_documents, with_layout_marks
 from threadmill.operators.xml_lines import FILE_KEY
 from threadmill.session import quick_listing
-from threadmill.sources.filesystem import escape_glob, glob, require_folder
+from threadmill.sources.filesystem import escape_glob, is_scannable
+from threadmill.sources.java_functions import list_files
 from threadmill.sources.named_files import write_binary_files, write_ordered_files
 from threadmill.sources.tables import string_table
 from threadmill.workspace import checkpoint, materialize
@@ -37,33 +40,43 @@ def write_whole_files(files: DataFrame, root: str) -> None:
     write_binary_files(named, root)
 
 
+def _file_table(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    site, file_name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
+    return string_table(spark, path=sorted(paths)).select(site.alias("site"), file_name.alias("file_name"), "path")
+
+
 def list_dump_files(spark: SparkSession, root: str, file_names: Sequence[str] = DUMP_FILES) -> DataFrame:
-    """``site``, ``file_name`` and ``path`` of the files in the sites' folders. Empty files count as present."""
-    require_folder(spark, root)
-    paths = string_table(spark, path=glob(spark, root, "*/{" + ",".join(file_names) + "}"))
-    segments = F.split("path", "/")
-    return paths.select(F.element_at(segments, -2).alias("site"), F.element_at(segments, -1).alias("file_name"), "path")
+    """``site``, ``file_name`` and ``path`` of the files in the sites' folders.
+
+    Empty files count as present. Those that Spark cannot open because of their site's name count as missing.
+    """
+    return _file_table(spark, filter(is_scannable, list_files(spark, root, 2, "|".join(map(re.escape, file_names)))))
 
 
 def find_dumps(spark: SparkSession, root: str, sites: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The dump files of ``sites``, and those sites. By default they are all whose folder holds any XML file."""
-    files = list_dump_files(spark, root, ["*.xml"])
+    paths = list_files(spark, root, 2, r".*\.xml")
+    files = _file_table(spark, filter(is_scannable, paths))
     if sites is None:
-        sites = files.select("site").distinct()
+        sites = _file_table(spark, paths).select("site").distinct()
     else:
         sites = checkpoint(sites.select("site").distinct())
         files = site_filter(sites)(files)
     return files.where(F.col("file_name").isin(DUMP_FILES)), sites
 
 
-def read_lines(files: DataFrame) -> DataFrame:
-    """The lines of listed files, as one scan that splits large files.
+def read_lines(files: DataFrame, whole_folder: bool = False) -> DataFrame:
+    """The lines of listed files, as one scan that splits large files. The site is the folder's name, or its whole path.
 
     ``line_id`` joins the split's offset and the task's row counter, and so orders a file's lines without a shuffle.
     """
     # Spark's reader takes its files as a list, which is as long as the file index that it builds from it.
     paths = [escape_glob(row.path) for row in files.select("path").collect()]
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    path = F.col("_metadata.file_path")
+    if whole_folder:
+        folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
+    else:
+        folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     site, file_name = (
         F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
         for name in (folder, F.col("_metadata.file_name"))
@@ -76,17 +89,25 @@ def read_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _reread_other_layouts(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """Replace the lines of well-formed files that are not written one record per line with their root's children."""
-    doubtful = checkpoint(doubtful_files(parsed, files))
+def reread_other_layouts(
+    parsed: DataFrame, files: DataFrame, extract: Callable[[dict], Iterable], columns: str, whole_folder: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the lines of well-formed files that are not written one record per line with their root's children.
+
+    Returns the lines, and all files that are well-formed. ``extract`` and ``columns`` are those of ``parse_documents``.
+    """
+    layouts = checkpoint(file_layouts(parsed))
+    parsed = parsed.drop(*LAYOUT_MARKS)
+    plain, doubtful = (layouts.where(F.col("layout") == layout).select(FILE_KEY) for layout in (PLAIN, DOUBTFUL))
     if doubtful.isEmpty():
-        return parsed
-    documents = materialize(parse_documents(read_lines(doubtful), DUMP_ATTRIBUTES), "documents")
-    # One name per file, so this list is no longer than that of the paths which were just scanned.
-    file = F.concat_ws("/", *FILE_KEY)
-    well_formed = file.isin([name for (name,) in documents.where(F.col("kind") == ENVELOPE).select(file).collect()])
-    children = documents.where(well_formed).withColumnRenamed("record_no", "line_id")
-    return parsed.where(~well_formed).unionByName(children, allowMissingColumns=True)
+        return parsed, plain
+    lines = read_lines(files.join(doubtful, FILE_KEY), whole_folder)
+    documents = materialize(parse_documents(lines, extract, columns), "documents")
+    # Stored, the list has a known size, so a short one is broadcast before any line is shuffled.
+    reread = materialize(documents.where(F.col("kind") == ENVELOPE).select(FILE_KEY), "well-formed")
+    children = lookup_join(documents, reread, FILE_KEY, "left_semi")
+    others = lookup_join(parsed, reread, FILE_KEY, "left_anti")
+    return others.unionByName(children, allowMissingColumns=True), plain.union(reread)
 
 
 def read_delivery(
@@ -100,8 +121,10 @@ def read_delivery(
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     chosen = files if sites is None else site_filter(sites)(files)
-    parsed = materialize(parse_dump_lines(read_lines(chosen), inputs), "parsed")
+    lines = read_lines(chosen)
+    parsed = materialize(parse_dump_lines(with_layout_marks(lines) if layout == "auto" else lines, inputs), "parsed")
     if layout == "auto":
-        parsed = _reread_other_layouts(parsed, chosen)
+        columns = ", ".join(f"{attribute} string" for attribute in DUMP_ATTRIBUTES)
+        parsed, _ = reread_other_layouts(parsed, chosen, lambda record: map(record.get, DUMP_ATTRIBUTES), columns)
     counts = chosen.select(FILE_KEY).join(line_counts(parsed), FILE_KEY, "left").fillna(0)
     return Delivery(parsed, checkpoint(files.select(FILE_KEY).join(counts, FILE_KEY, "left")))

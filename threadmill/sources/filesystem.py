@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -25,15 +26,36 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def qualify_all(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """The distinct qualified paths of files. Each folder is looked up once."""
+    folder_of = cache(lambda folder: qualify(spark, folder or ".").removesuffix("/"))
+    parts = (path.rpartition("/") for path in paths)
+    return list(dict.fromkeys(f"{folder_of(folder + slash)}/{name}" for folder, slash, name in parts))
+
+
 def escape_glob(path: str) -> str:
     """Protect a literal path from Spark's readers, which take every path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def is_scannable(path: str) -> bool:
+    """Whether Spark's readers can open a qualified path.
+
+    They pass over a file whose name starts with a dot or an underscore. Hadoop cannot check a file whose name has a
+    colon, nor follow an escaped pattern through a folder that has one.
+    """
+    folders, _, name = re.sub("^[^/]*(//[^/]*)?", "", path).rpartition("/")
+    return not (name.startswith((".", "_")) or ":" in name or ":" in folders and escape_glob(path) != path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The qualified paths below ``folder`` that match ``pattern``; none if the folder does not exist."""
     filesystem, hadoop_path = _hadoop(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or ()]
+    if (statuses := filesystem.globStatus(hadoop_path)) is None:
+        return []
+    # Joined in the JVM, the paths cost one call instead of two each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return list(filter(None, spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")))
 
 
 def partition_value(path: str, column: str) -> str:

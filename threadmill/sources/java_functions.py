@@ -1,4 +1,4 @@
-"""The two Spark functions that are written in Java, because they need the cluster's file systems inside a task.
+"""The functions that are written in Java, because they need the cluster's file systems inside a task or in bulk.
 
 Their sources in ``java/`` are compiled on first use with the compiler that Spark ships for its generated code, so
 there is no build step and no need for a JDK. That compiler is why they do without lambdas, type arguments and
@@ -7,22 +7,17 @@ try-with-resources.
 
 import io
 import threading
-import uuid
 import zipfile
 from functools import cache
 from importlib import resources
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from threadmill.sources.filesystem import create_file, hadoop_configuration, qualify
+from threadmill.sources.filesystem import create_file, hadoop_configuration, qualify, require_folder
 from threadmill.workspace import scratch_path
 
-_RESULT_TYPES = {
-    "FileAssembler": "bigint",
-    "SevenZipUnpacker": "array<struct<member_path: string, status: string, size_bytes: bigint, sha256: string>>",
-}
+_SOURCES = ("Storage", "FolderLister", "FileAssembler", "SevenZipUnpacker")
 _compiling = threading.Lock()
 
 
@@ -32,7 +27,7 @@ def _compiled_classes(spark: SparkSession) -> JavaObject:
     loader = spark._jsc.getClass().getClassLoader()
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as jar:
-        for source in ("Storage", *_RESULT_TYPES):
+        for source in _SOURCES:
             compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
             compiler.setParentClassLoader(loader)
             compiler.setTargetVersion(8)
@@ -46,13 +41,23 @@ def _compiled_classes(spark: SparkSession) -> JavaObject:
     return loader
 
 
-def call_java(spark: SparkSession, name: str, *arguments: Column) -> Column:
-    """Call the function that ``java/<name>.java`` defines, with the session's current storage settings."""
+def _instance(spark: SparkSession, name: str) -> JavaObject:
+    """An object of the class that ``java/<name>.java`` defines, with the session's current storage settings."""
     with _compiling:
         constructor = _compiled_classes(spark).loadClass(f"threadmill.sources.{name}").getConstructors()[0]
     settings = spark.sparkContext._gateway.new_array(spark._jvm.Object, 1)
     settings[0] = hadoop_configuration(spark)
-    result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(_RESULT_TYPES[name])
-    sql_name = f"{name}_{uuid.uuid4().hex[:8]}"
-    spark._jsparkSession.udf().register(sql_name, constructor.newInstance(settings), result_type)
-    return F.call_function(sql_name, *arguments)
+    return constructor.newInstance(settings)
+
+
+def call_java(spark: SparkSession, name: str, *arguments: Column) -> Column:
+    """Call a Java function for each row, without registering anything in the session."""
+    function = _instance(spark, name).asFunction()
+    return Column(function.apply(spark._jvm.PythonUtils.toSeq([argument._jc for argument in arguments])))
+
+
+def list_files(spark: SparkSession, root: str, levels: int, name_pattern: str) -> dict[str, int]:
+    """The qualified path and size of each file ``levels`` below a folder whose name matches a regular expression."""
+    require_folder(spark, root)
+    entries = _instance(spark, "FolderLister").list(qualify(spark, root), levels, name_pattern).split("\0")[:-1]
+    return {path: int(size) for size, _, path in (entry.partition(" ") for entry in entries)}

@@ -27,6 +27,11 @@ def write_binary_files(files: DataFrame, root: str) -> None:
     _assemble(files, root, F.col("content"), F.array().cast("array<string>"))
 
 
+def copy_files(files: DataFrame, root: str) -> None:
+    """Stream the file at each row's ``path`` to ``<root>/<name>``."""
+    _assemble(files.repartition(task_count(files.sparkSession)), root, F.lit(b""), F.array("path"))
+
+
 def write_ordered_files(
     lines: DataFrame, order: Sequence[str], root: str, header: str | None = None, names: DataFrame | None = None
 ) -> None:

@@ -1,9 +1,15 @@
 """Outputs with one folder per site, in which writing a site again replaces it and leaves the others alone."""
 
+import io
+
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from threadmill.session import tuned
 from threadmill.sources.filesystem import glob, partition_value
+from threadmill.sources.named_files import write_binary_files
 from threadmill.sources.tables import string_table
 
 
@@ -15,14 +21,23 @@ def write_sites(rows: DataFrame, path: str, file_format: str = "parquet", **opti
         writer.save(path, file_format, "overwrite", "site")
 
 
+def _empty_parquet(rows: DataFrame) -> bytes:
+    content = io.BytesIO()
+    pq.write_table(to_arrow_schema(rows.schema).empty_table(), content)
+    return content.getvalue()
+
+
 def replace_sites(rows: DataFrame, sites: DataFrame, path: str) -> None:
-    """Make ``rows`` the content of ``sites`` in a Parquet table, also for sites that now have no rows."""
+    """Make ``rows`` the content of ``sites`` in a Parquet table, also for sites that now have no rows.
+
+    Spark cannot overwrite a partition with nothing, so one more job writes empty files in place of those sites' own.
+    """
     spark = rows.sparkSession
-    folders = glob(spark, path, "site=*")
+    files = glob(spark, path, "site=*/*.parquet")
     write_sites(rows, path)
-    if not folders:
+    if not files:
         return
-    stored = string_table(spark, site=[partition_value(folder, "site") for folder in folders], folder=folders)
+    names = ["/".join(file.split("/")[-2:]) for file in files]
+    stored = string_table(spark, site=[partition_value(file, "site") for file in files], name=names)
     emptied = stored.join(sites, "site", "left_semi").join(rows.select("site").distinct(), "site", "left_anti")
-    for site in emptied.collect():
-        rows.drop("site").limit(0).write.mode("overwrite").parquet(site.folder)
+    write_binary_files(emptied.withColumn("content", F.lit(_empty_parquet(rows.drop("site")))), path)
