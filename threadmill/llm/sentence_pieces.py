@@ -43,7 +43,7 @@ def encode_texts(documents: DataFrame, model_path: str, with_decoded: bool = Fal
         for batch in slices(batches, "text", _SLICE_BYTES):
             segmenter = segmenter or Segmenter(model)
             words = cut_words(segmenter.marked(batch["text"]))
-            result = {"doc_id": batch["doc_id"], "ids": words.expand(segmenter.segment(words.distinct.to_pylist()))}
+            result = {"doc_id": batch["doc_id"], "ids": words.expand(segmenter.segment(words.distinct))}
             if with_decoded:
                 result["decoded"] = _decoded(segmenter.processor, result["ids"])
                 result["round_trip"] = pc.equal(result["decoded"], batch["text"])
