@@ -4,59 +4,43 @@ Sorted words are the leaves of a trie in depth-first order. The forward table ho
 current path; on moving to the next word it is cut back to the common prefix and only the rest is computed.
 
 A unigram model's best path has the highest sum of piece scores. A BPE model's scores are merge ranks, and adding them
-up would not give its segmentation. But a sequence of pieces is the result of BPE exactly if every two neighbours, merged
-on their own, stay as they are. So for BPE the same pass runs with transitions that are either possible or not, and
-exactly one path survives at every position.
+up would not give its segmentation. But a sequence of pieces is the result of BPE exactly if every two neighbours,
+merged on their own, stay as they are. So for BPE the same pass runs with transitions that are either possible or not,
+and exactly one path survives at every position.
 """
 
 from array import array
 from collections.abc import Iterable
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from threadmill.llm.batches import Memo
+from threadmill.llm.batches import Memo, cut_words
 
 MARKER = "▁"
 # SentencePiece scores an unknown character this much below its worst piece.
 _UNKNOWN_PENALTY = 10
 _NEVER = float("-inf")
-_Kind = ModelProto.SentencePiece
 # The last piece of the best path to a character, that path's score, and the longest end that a piece begins with.
 _Cell = tuple[str, float, str]
 
 
-class ModelFile(NamedTuple):
-    """The bytes of a model that can be encoded word by word, as they travel to the tasks."""
-
-    content: bytes
-    is_bpe: bool
-    byte_fallback: bool
-
-
-def read_model(path: str) -> ModelFile:
-    """Read a ``.model`` file, and refuse one whose pieces can span words or are matched before segmentation."""
-    with open(path, "rb") as file:
-        content = file.read()
-    model = ModelProto.FromString(content)
-    if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
-        raise ValueError(f"{path} is neither a unigram nor a BPE model.")
-    for piece in model.pieces:
-        if piece.type in (_Kind.USER_DEFINED, _Kind.UNUSED) or MARKER in piece.piece.lstrip(MARKER):
-            raise ValueError(f"{path} cannot be encoded word by word, because of its piece {piece.piece!r}.")
-    return ModelFile(content, model.trainer_spec.model_type == TrainerSpec.BPE, model.trainer_spec.byte_fallback)
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """Only a unigram model can list its best segmentations."""
+    try:
+        return bool(processor.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
 
 
 class Segmenter:
     """Encodes within one task. Pieces and words are held with a space in place of the word marker."""
 
-    def __init__(self, model: ModelFile) -> None:
-        self.processor = processor = SentencePieceProcessor(model_proto=model.content)
+    def __init__(self, model: bytes) -> None:
+        self.processor = processor = SentencePieceProcessor(model_proto=model)
         numbers = list(range(processor.get_piece_size()))
         reserved = zip(processor.is_control(numbers), processor.is_byte(numbers), processor.is_unknown(numbers))
         ordinary = [number for number, kinds in zip(numbers, reserved) if not any(kinds)]
@@ -64,10 +48,10 @@ class Segmenter:
         self._ids = dict(zip(pieces, ordinary))
         self._scores = dict(zip(pieces, processor.get_score(ordinary)))
         self._beginnings = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
-        self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256) if model.byte_fallback]
+        self._byte_ids = list(filter(processor.is_byte, (processor[f"<0x{byte:02X}>"] for byte in range(256))))
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._steps, self._merges, self._may_follow = Memo(self._step), Memo(self._merges_of), Memo(self._stay_apart)
-        self._best_ending = self._bpe_ending if model.is_bpe else self._unigram_ending
+        self._best_ending = self._unigram_ending if _is_unigram(processor) else self._bpe_ending
 
     def marked(self, texts: pa.Array) -> pa.Array:
         """The texts as the model's normaliser leaves them, with a space wherever it puts the marker."""
@@ -158,3 +142,23 @@ class Segmenter:
         """The ids of each of these distinct marked words."""
         order = pc.sort_indices(words).to_numpy()
         return self._walk(words.take(order).to_numpy(zero_copy_only=False)).take(np.argsort(order))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        words = cut_words(self.marked(texts))
+        return words.expand(self.segment(words.distinct))
+
+    def works_word_by_word(self) -> bool:
+        """False for models with pieces that span words, with user-defined symbols, which score 0, or of other kinds."""
+        probes = ["A  short probe, 12.", *(f"a{piece}a" for piece, score in self._scores.items() if score == 0)]
+        spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
+        return not spans_words and self.encode(pa.array(probes)).to_pylist() == self.processor.encode(probes)
+
+
+def read_model(path: str) -> bytes:
+    """The content of a ``.model`` file, as it travels to the tasks."""
+    with open(path, "rb") as file:
+        model = file.read()
+    if not Segmenter(model).works_word_by_word():
+        raise ValueError(f"{path} cannot be encoded word by word.")
+    return model

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from threadmill.llm.batches import Memo, Words, cut_words
-from threadmill.llm.piece_model import ModelFile, Segmenter, read_model
+from threadmill.llm.piece_model import Segmenter, read_model
 
 _PROBE = " It's  a probe,\n of 1234 spaced words . "
 
@@ -61,7 +61,7 @@ class JsonTokenizer:
 class PieceTokenizer:
     """A SentencePiece ``.model`` file, whose pre-tokens are its marked words."""
 
-    def __init__(self, model: ModelFile) -> None:
+    def __init__(self, model: bytes) -> None:
         self._segmenter = Segmenter(model)
 
     def cut(self, texts: pa.Array) -> tuple[Words, pa.ListArray]:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from threadmill.llm.batches import cut_words, slices
+from threadmill.llm.batches import slices
 from threadmill.llm.columns import document_texts, pick
 from threadmill.llm.piece_model import Segmenter, read_model
 
-_SLICE_BYTES = 9 << 20
+_SLICE_BYTES = 7 << 20
 
 
 def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
@@ -42,8 +42,7 @@ def encode_texts(documents: DataFrame, model_path: str, with_decoded: bool = Fal
         segmenter = None
         for batch in slices(batches, "text", _SLICE_BYTES):
             segmenter = segmenter or Segmenter(model)
-            words = cut_words(segmenter.marked(batch["text"]))
-            result = {"doc_id": batch["doc_id"], "ids": words.expand(segmenter.segment(words.distinct))}
+            result = {"doc_id": batch["doc_id"], "ids": segmenter.encode(batch["text"])}
             if with_decoded:
                 result["decoded"] = _decoded(segmenter.processor, result["ids"])
                 result["round_trip"] = pc.equal(result["decoded"], batch["text"])
@@ -65,7 +64,7 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     model = read_model(model_path)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.content)
+        processor = SentencePieceProcessor(model_proto=model)
         return (_decoded(processor, ids) for ids in batches)
 
     text = F.arrow_udf(decode, "string")(F.coalesce("ids", F.array()))
