@@ -1,8 +1,9 @@
 """Exact deduplication that stays even when one text makes up much of the corpus.
 
-Equal texts are combined in three stages: within each task, then per digest and salt, and last per digest, where at
-most one winner per salt arrives. The whole content is part of the key at every stage, so the digest only routes rows
-and a collision can never merge different texts.
+Equal texts are combined in three stages: within each task, then per digest and salt, and last per digest. The salt
+comes from the task's number, so of a text that a million tasks have, each later group gets about a thousand rows. The
+whole content is part of the key at every stage, so the digest only routes rows and a collision can never merge
+different texts.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,8 @@ from threadmill.llm.selection import document_key, keep_once
 from threadmill.operators.joins import lookup_join
 from threadmill.workspace import materialize
 
+Digest = Callable[[Column], Column]
+
 
 def sha256(content: Column) -> Column:
     return F.sha2(content, 256)
@@ -23,7 +26,7 @@ def sha256(content: Column) -> Column:
 def _combined(rows: DataFrame, salts: int) -> DataFrame:
     """One row per distinct content. The content itself stays only where the digest does not tell it apart."""
     # The partial aggregation that Spark runs before this shuffle is the stage within each task.
-    salt_winners = rows.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(salts)), "content").agg(
+    salt_winners = rows.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "salt", "content").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     winners = (
@@ -35,7 +38,7 @@ def _combined(rows: DataFrame, salts: int) -> DataFrame:
     return winners.withColumn("content", F.when(collides, F.col("content")))
 
 
-def _grouped(documents: DataFrame, salts: int, digest: Callable[[Column], Column]) -> DataFrame:
+def _grouped(documents: DataFrame, salts: int, digest: Digest) -> DataFrame:
     contents = document_texts(documents).select(
         "doc_id", document_key("doc_id", "text").alias("key"), lower_ascii("text").alias("content")
     )
@@ -50,7 +53,7 @@ def _grouped(documents: DataFrame, salts: int, digest: Callable[[Column], Column
     return members.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
-def duplicate_groups(documents: DataFrame, salts: int = 64, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def duplicate_groups(documents: DataFrame, salts: int = 1024, digest: Digest = sha256) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``digest`` of its normalised text.
 
     Texts are equal if they are identical once A-Z is lower-cased; null equals empty. Of equal texts the largest id
@@ -60,7 +63,7 @@ def duplicate_groups(documents: DataFrame, salts: int = 64, digest: Callable[[Co
     return _grouped(documents, salts, digest).select("doc_id", "keep_id", "group_size", "kept", "digest")
 
 
-def drop_duplicates(documents: DataFrame, salts: int = 64, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def drop_duplicates(documents: DataFrame, salts: int = 1024, digest: Digest = sha256) -> DataFrame:
     """Exactly one row of each group of ``duplicate_groups``, with all its columns and its text unchanged."""
     members = _grouped(documents, salts, digest)
     # Rows that tie in their id may still differ in case, so one spelling has to be chosen.
