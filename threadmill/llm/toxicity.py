@@ -1,13 +1,13 @@
 """Toxicity scores that see through disguised spelling.
 
 Every text is first restored under a character model of the whole corpus. The score is a logistic regression on cues:
-parts of words that labelled toxic texts contain far more often than chance allows. A cue counts by its presence, so
-one insult weighs as much in a long text as in a short one, and inflected forms share the cue of their stem.
+parts of words that labelled toxic texts contain far more often than chance allows. Inflected forms share the cue of
+their stem. A cue counts by the forms that a text has of it, not by their frequency, so one insult weighs as much in a
+long text as in a short one.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -18,16 +18,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.batches import Memo, slices
 from threadmill.llm.columns import document_texts, pick
 from threadmill.llm.deobfuscation import Restorer, count_character_ngrams
+from threadmill.operators.tasks import spread
 from threadmill.workspace import materialize
 
 # A cue is the beginning of a word, with the space before it, or any stretch of this many characters.
 _BEGINNING_LENGTHS, _INNER_LENGTH = range(4, 15), 5
 # The log-likelihood ratio that a cue needs against the assumption that it has nothing to do with the label.
 _MIN_EVIDENCE = 8.0
-_L2_PENALTY = 2.0
+# Clean texts may have at most this fraction of their usual share of a cue's uses.
+_MAX_CLEAN = 0.25
+_MAX_FORMS = 4
+_L2_PENALTY = 0.5
 _EXAMPLES_PER_TASK = 20_000
 
 
@@ -39,8 +42,15 @@ def _restored_texts(texts: Column, model: Broadcast) -> Column:
     return F.arrow_udf(restore, "string")(texts)
 
 
+def _cues_in(text: str, automaton: ahocorasick.Automaton) -> list[str]:
+    """Each cue once for every different way in which its word goes on, up to ``_MAX_FORMS`` times."""
+    padded = f" {text} "
+    forms = {(cue, padded[end : end + 8].partition(" ")[0]) for end, cue in automaton.iter(padded)}
+    return [cue for cue, count in Counter(cue for cue, _ in forms).items() for _ in range(min(count, _MAX_FORMS))]
+
+
 def _cues_found(texts: Column, cues: list[str], model: Broadcast | None) -> Column:
-    """The distinct cues in each text, which is restored first if there is a ``model``."""
+    """The cues in each text, which is restored first if there is a ``model``."""
 
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restore = Restorer(model.value).restore if model else str
@@ -49,37 +59,39 @@ def _cues_found(texts: Column, cues: list[str], model: Broadcast | None) -> Colu
             automaton.add_word(cue, cue)
         automaton.make_automaton()
         for batch in batches:
-            found = ({cue for _, cue in automaton.iter(f" {restore(text.as_py())} ")} for text in batch)
-            yield pa.array(list(map(sorted, found)), pa.list_(pa.string()))
+            yield pa.array([_cues_in(restore(text.as_py()), automaton) for text in batch], pa.list_(pa.string()))
 
     return F.arrow_udf(find, "array<string>")(texts)
 
 
-def _word_parts(word: str) -> list[str]:
-    padded = f" {word} "
-    inner = [padded[start : start + _INNER_LENGTH] for start in range(1, len(padded) - _INNER_LENGTH + 1)]
-    return inner + [padded[:length] for length in _BEGINNING_LENGTHS if length <= len(padded)]
+def _word_parts(word: Column) -> Column:
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    beginnings = F.array(*(F.left(padded, F.lit(length)) for length in _BEGINNING_LENGTHS))
+    inner = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{_INNER_LENGTH}}}))."))
+    return F.array_distinct(F.concat(beginnings, inner))
 
 
-def _tally_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = Memo(_word_parts, capacity=50_000)
-    for batch in slices(batches, "text"):
-        for toxic in (False, True):
-            holders: Counter = Counter()
-            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                if label == toxic:
-                    holders.update(set(chain.from_iterable(map(parts.__getitem__, set(text.split())))))
-            columns = {"cue": list(holders), "toxic": [toxic] * len(holders), "texts": list(holders.values())}
-            yield pa.record_batch(columns, pa.schema({"cue": pa.string(), "toxic": pa.bool_(), "texts": pa.int64()}))
+def _best_cues(examples: DataFrame, max_cues: int) -> list[str]:
+    """The word parts with the most evidence, of those that two toxic texts have.
 
-
-def _best_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> list[str]:
-    tallies = examples.mapInArrow(_tally_parts, "cue string, toxic boolean, texts bigint").groupBy("cue")
-    counts = tallies.agg(F.sum(F.when(F.col("toxic"), F.col("texts"))).alias("toxic"), F.sum("texts").alias("texts"))
-    share = F.col("toxic") / F.col("texts")
-    against = F.zeroifnull((1 - share) * F.log((1 - share) / (1 - toxic_share)))
-    evidence = F.col("texts") * (share * F.log(share / toxic_share) + against)
-    telling = counts.where((share >= (1 + toxic_share) / 2) & (evidence >= _MIN_EVIDENCE))
+    A text counts once for each different word with the part. So a stem stands out even among few examples, while a
+    word that one text repeats endlessly does not.
+    """
+    toxic_text = F.when(F.col("toxic"), F.xxhash64("text")).alias("toxic_text")
+    held = examples.select(toxic_text, "text").withColumn("word", F.explode(F.array_distinct(F.split("text", " "))))
+    figures = F.count("*"), F.count("toxic_text"), F.min("toxic_text"), F.max("toxic_text")
+    words = materialize(held.groupBy("word").agg(*figures).toDF("word", "uses", "toxic", "one", "other"), "toxic-words")
+    all_uses, toxic_uses = words.agg(F.sum("uses"), F.sum("toxic")).first()
+    if not toxic_uses or toxic_uses == all_uses:
+        return []
+
+    parts = spread(words).withColumn("cue", F.explode(_word_parts(F.col("word")))).groupBy("cue")
+    counts = parts.agg(F.sum("uses"), F.sum("toxic") / F.sum("uses"), F.min("one") != F.max("other"))
+    share, usual_share = F.col("share"), toxic_uses / all_uses
+    against = F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual_share)))
+    evidence = F.col("uses") * (share * F.log(share / usual_share) + against)
+    is_telling = F.col("in_two_texts") & (share >= 1 - (1 - usual_share) * _MAX_CLEAN) & (evidence >= _MIN_EVIDENCE)
+    telling = counts.toDF("cue", "uses", "share", "in_two_texts").where(is_telling)
     return [row.cue for row in telling.orderBy(evidence.desc(), "cue").select("cue").take(max_cues)]
 
 
@@ -113,9 +125,8 @@ def score_toxicity(
     model = texts.sparkSession.sparkContext.broadcast(count_character_ngrams(texts))
     examples = materialize(_examples(texts, labels, model, max_examples), "toxicity-examples")
     count, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    toxic_share = (toxic + 0.1) / (count + 1)
-    if not (cues := _best_cues(examples, toxic_share, max_cues)):
-        return texts.select("doc_id", F.lit(toxic_share).alias("score"))
+    if not (cues := _best_cues(examples, max_cues)):
+        return texts.select("doc_id", F.lit((toxic + 0.1) / (count + 1)).alias("score"))
 
     vectorizer = CountVectorizerModel.from_vocabulary(cues, "cues", "features")
     training = examples.select(_cues_found(F.col("text"), cues, None).alias("cues"), F.col("toxic").cast("double"))
