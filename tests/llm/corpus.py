@@ -48,4 +48,5 @@ def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
 
 
 def prose(rng: random.Random, words: int, syllables: int = 2) -> str:
-    return " ".join("".join(rng.choices(["ka", "lo", "mi", "nu", "re", "sa", "ti", "vo"], k=syllables)) for _ in range(words))
+    choices = ["ka", "lo", "mi", "nu", "re", "sa", "ti", "vo"]
+    return " ".join("".join(rng.choices(choices, k=syllables)) for _ in range(words))

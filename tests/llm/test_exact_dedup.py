@@ -20,7 +20,8 @@ ROWS += [(100 + number, "a Third of all rows") for number in range(300)]
 def test_the_query_matches_its_statement(spark, sample_dir):
     connection = database(sample_dir)
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    expected, actual = pa.table(connection.sql(statement_of(queries.exact_dedup))), queries.exact_dedup(spark, sample_dir)
+    expected = pa.table(connection.sql(statement_of(queries.exact_dedup)))
+    actual = queries.exact_dedup(spark, sample_dir)
     assert actual.columns == expected.schema.names and bag(actual) == bag(tuples(expected))
 
 
@@ -34,7 +35,11 @@ def test_texts_are_grouped_by_their_content_even_if_digests_collide(spark, diges
     for doc_id, text in ROWS:
         members[by_hand.lower_ascii(text)].append(doc_id)
     keep = {text: max(set(ids) - {None}, default=None) for text, ids in members.items()}
-    expected = [(no, keep[text], len(ids), no == keep[text], digest_by_hand(text)) for text, ids in members.items() for no in ids]
+    expected = [
+        (doc_id, keep[text], len(ids), doc_id == keep[text], digest_by_hand(text))
+        for text, ids in members.items()
+        for doc_id in ids
+    ]
     table = with_clashing_columns(documents(spark, ROWS).repartition(4))
     assert bag(exact_dedup.duplicate_groups(table, salts=5, digest=digest)) == bag(expected)
 

@@ -24,14 +24,14 @@ MENU = "<div><a href='/'>Home</a> | <a href='/a'>About us</a></div>"
         (f"<div>{MENU}<p>Log in</p></div><div><p>Lead.</p><p>{LONG}</p><p>End.</p></div>", f"Lead. {LONG} End."),
         (f"{MENU}<p>{MEDIUM}</p>", MEDIUM),
         (f"<header>{LONG}</header><p>{LONG}</p><aside>{LONG}</aside><form>{LONG}</form><footer>{LONG}", LONG),
-        (f"<div id='cookieNotice'>{LONG}</div><div class='has-sidebar'>{LONG}</div><ol class='comment-list'>{LONG}", LONG),
+        (f"<div id=cookieNotice>{LONG}</div><div class=has-sidebar>{LONG}</div><ol class=comment-list>{LONG}", LONG),
         (f"<p>{LONG}</p><article><h1>T</h1><p>{MEDIUM}</p></article><p>{LONG}</p>", f"T {MEDIUM}"),
         (f"<main><header><h1>T</h1></header><div class=ad>Buy</div><p>{KEYWORDS}</p>{MENU}End", f"T {KEYWORDS} End"),
         (f"<article>{LONG}<section id=comments><article>{LONG}</article></section></article>", LONG),
         (f"<form><div class='sidebar-left'><nav>Menu</nav><main><p>{LONG}</p></main></div></form>", LONG),
         (f"<form id=page>{MENU}<p>{LONG}</p><footer>{LONG}</footer></form>", LONG),
         (f"<main><p>Sign up</p><article>{MEDIUM}</article><div>{LONG}</div></main>", MEDIUM),
-        ("<article>un<b>bro</b>ken<br>a&amp;b &#233;&lt;p&gt;\n\t x <a href=y>link</a></article>", "unbroken a&b é<p> x link"),
+        ("<article>un<b>bro</b>ken<br>a&amp;b &#233;&lt;p&gt;\n\t x <a href=y>link</a>", "unbroken a&b é<p> x link"),
         ("<title>T</title><article>a<script>'</p>'</script><!-- c --><style>p{}</style><i hidden>h</i>b", "ab"),
         ("<article>a</div></span><![odd]> &#" + "0" * 5_000 + "65; <a href='cut", "a A"),
         ("<article>" + "<div>" * 20_000 + "deep", "deep"),

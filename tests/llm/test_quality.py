@@ -37,8 +37,9 @@ def test_labelled_junk_goes_and_clean_documents_stay_without_any_python(spark, s
 def test_fences_come_from_the_own_group_or_else_from_the_language_or_the_corpus(spark):
     rng = random.Random(2)
     usual = [("en", "chat", 2, 200), ("en", "law", 7, 40), ("fi", "news", 7, 20), ("fi", None, 7, 20)]
-    rows = [(0, prose(rng, 40, syllables), lang, source) for lang, source, syllables, count in usual for _ in range(count)]
-    long_words = {("en", "chat"): False, ("en", "law"): True, ("en", "rare"): False, ("fi", "rare"): True, (None, None): False}
+    rows = [(0, prose(rng, 40, syllables), *group) for *group, syllables, count in usual for _ in range(count)]
+    long_words = {("en", "chat"): False, ("en", "law"): True, ("en", "rare"): False, ("fi", "rare"): True}
+    long_words[None, None] = False
     rows += [(1, prose(rng, 40, 7), *group) for group in long_words] + [(2, prose(rng, 40, 2), "en", "law")]
     table = with_clashing_columns(documents(spark, rows))
 

@@ -55,7 +55,8 @@ def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
 
 
 def test_one_row_stays_of_each_group_whatever_its_ids_and_columns(spark):
-    rows = [(None, "a b c"), (7, "A b  c"), (7, "A b  c"), (7, "a b c"), (7, "x y z"), (None, "p q r"), (2, None), (1, " ")]
+    rows = [(None, "a b c"), (7, "A b  c"), (7, "A b  c"), (7, "a b c"), (7, "x y z"), (None, "p q r")]
+    rows += [(2, None), (1, " ")]
     table = with_clashing_columns(documents(spark, rows))
 
     groups, kept = simhash.near_duplicate_groups(table), simhash.drop_near_duplicates(table)

@@ -56,7 +56,8 @@ def test_a_corpus_restores_its_own_disguised_texts(spark):
 
 def test_disguised_insults_are_caught_and_odd_rows_left_alone(spark):
     rng = random.Random(1)
-    examples = [(100 + no, f"{prose(rng, 30)} {('stupid', 'idiot', 'book', 'moon', 'good')[no % 5]}") for no in range(300)]
+    endings = ["stupid", "idiot", "book", "moon", "good"]
+    examples = [(100 + no, f"{prose(rng, 30)} {endings[no % 5]}") for no in range(300)]
     labels = [(doc_id, int(doc_id % 5 < 2)) for doc_id, _ in examples] + [(100, 0), (102, None), (None, 1)]
     disguised = [(-1, "you 1d10t"), (-2, "S T U P I D"), (-3, f"{prose(rng, 50_000)} stuuup!d")]
     table = with_clashing_columns(documents(spark, examples + disguised + odd_rows()))

@@ -19,7 +19,7 @@ _MIN_GAIN = 1.0
 
 @dataclass
 class Tree:
-    """Node 1 is the root. At ``splits[n]``, a row goes to ``2n`` if its feature is at most the limit, else ``2n + 1``."""
+    """Node 1 is the root. From node n, a row goes to 2n if its feature is at most the limit, and else to 2n + 1."""
 
     splits: dict[int, tuple[str, float]] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=dict)

@@ -87,7 +87,7 @@ def second_pass(blocks: list[Block], labels: list[Label]) -> list[bool]:
 
 
 def _with_settled_context(blocks: list[Block]) -> list[Block]:
-    """Forms count as furniture, unless they wrap the whole page. ``main`` counts as the article if there is no other."""
+    """Forms count as furniture, unless they wrap the whole page. ``main`` stands in for a missing article."""
     content = [block.context for block in blocks if not block.context.furniture]
     is_wrapped, has_article = all(context.form for context in content), any(context.article for context in content)
     for block in blocks:

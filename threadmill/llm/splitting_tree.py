@@ -78,7 +78,7 @@ def _children(seed: int) -> Column:
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Turn each ``source_no`` (0, 1, ...) and its ``quota`` into rows of ``shard``, ``source_no``, ``start``, ``count``.
+    """Turn each ``source_no`` (0, 1, ...) and its ``quota`` into rows with ``shard``, ``start`` and ``count``.
 
     A source's ranges of ``count`` slots from ``start`` are disjoint and cover its quota exactly.
     """

@@ -1,4 +1,4 @@
-"""URL filtering: rules decide where they fit, and boosted trees on lexical features elsewhere. Built-in functions only."""
+"""URL filtering by rules where they fit, and by boosted trees on lexical features elsewhere. Built-in functions only."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -93,7 +93,7 @@ def _with_features(urls: DataFrame, rates: DataFrame, overall_rate: float) -> Da
     def add_rate(rows: DataFrame, kind: int) -> DataFrame:
         known = rates.where(F.col("kind") == kind).select("affix", "rate")
         joined = lookup_join(rows.withColumn("affix", _affixes()[kind]), known, ["affix"], "left")
-        return joined.withColumn(f"{_AFFIXES[kind]}_rate", F.coalesce("rate", F.lit(overall_rate))).drop("affix", "rate")
+        return joined.drop("affix").fillna({"rate": overall_rate}).withColumnRenamed("rate", f"{_AFFIXES[kind]}_rate")
 
     return reduce(add_rate, range(len(_AFFIXES)), urls).withColumns(dict(zip(_SHAPE, shape)))
 
@@ -101,7 +101,7 @@ def _with_features(urls: DataFrame, rates: DataFrame, overall_rate: float) -> Da
 def weak_labels(pages: DataFrame, rules: Sequence[Rule], unwanted_terms: Sequence[str]) -> DataFrame:
     """``url`` and ``blocked``, for want of labels made by hand: a rule's verdict, or whether the host names a term.
 
-    The rules alone would be poor examples. A list that only ever blocks under some suffix teaches that all of it is bad.
+    Rules alone are poor examples: a list that only ever blocks under some suffix teaches that all of it is bad.
     """
     names_term = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(unwanted_terms)).cast("array<string>"))
     blocked = F.coalesce(_winning_rule(rules)["verdict"] == "block", names_term)
