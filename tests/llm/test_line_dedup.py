@@ -9,7 +9,7 @@ from tests.llm import by_hand
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import bag, tuples
 from threadmill.llm import queries
-from threadmill.llm.line_dedup import remove_repeated_blocks
+from threadmill.llm.line_dedup import copied_lines, remove_repeated_blocks
 from threadmill.llm.patience import align, common_blocks
 
 
@@ -38,6 +38,12 @@ def test_a_unique_line_outweighs_many_repeated_ones():
     assert common_blocks("abXcd", "abcYd") == [[0, 1], [3], [4]]
 
 
+def test_very_long_texts_are_aligned_whole_however_their_lines_are_arranged():
+    theirs = list(range(40_000))
+    for ours in ([line if line % 2 else -1 for line in theirs], [7] * 40_000, theirs[20_000:] + theirs[:20_000]):
+        assert copied_lines(ours, [9] * len(ours), theirs, 8) == [at for at, line in enumerate(ours) if line >= 0]
+
+
 def test_planted_blocks_leave_the_later_documents_only(spark):
     rng = random.Random(1)
     a, b, c, d, footer = (prose(rng, 12, 3) for _ in range(5))

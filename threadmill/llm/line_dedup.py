@@ -43,9 +43,15 @@ def copied_lines(ours: list[bytes], words: list[int], theirs: list[bytes], enoug
     A block cannot reach across a line that the other side lacks. So each stretch between such lines is aligned on its
     own, which also finds moved and repeated blocks, and so is whatever an alignment leaves over of a stretch.
     """
-    known, copied = set(theirs), []
-    blocks_of = cache(lambda stretch: common_blocks(stretch, theirs))
-    waiting = [[position for position, line in enumerate(ours) if line in known]]
+    first_seen, words_of = dict(zip(reversed(theirs), reversed(range(len(theirs))))), dict(zip(ours, words))
+
+    @cache
+    def blocks_of(lines: tuple[bytes, ...]) -> list[list[int]]:
+        """Only the surroundings of its own lines matter to a stretch, so a long text is not read for each."""
+        places = [first_seen[line] for line in lines if words_of[line]]
+        return common_blocks(lines, theirs[max(min(places) - len(lines), 0) : max(places) + len(lines)])
+
+    copied, waiting = [], [[position for position, line in enumerate(ours) if line in first_seen]]
     while waiting:
         for _, run in groupby(enumerate(waiting.pop()), lambda entry: entry[1] - entry[0]):
             stretch = [position for _, position in run]
