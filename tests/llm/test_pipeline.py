@@ -30,7 +30,8 @@ def write_corpus(folder, rows) -> str:
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, tmp_path):
     rng, columns = random.Random(1), ["doc_id", "text", "lang", "source", "n_chars"]
     rows = [(doc_id + 100, *rest) for doc_id, *rest in sample_rows(sample_dir, "documents", *columns)]
-    rows += rows[:30] + odd_rows() + [(-1, prose(rng, 60))]
+    long_text = prose(rng, 3_000)
+    rows += rows[:30] + odd_rows() + [(-number, f"{long_text} {number}") for number in range(1, 6)]
     docs, outputs = queries.read_corpus_table(spark, write_corpus(tmp_path, rows), "documents"), []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
