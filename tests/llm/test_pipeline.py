@@ -5,11 +5,12 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm import by_hand
-from tests.llm.corpus import odd_rows, prose, sample_rows
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import arrow_table, bag, tuples
 from threadmill.llm import queries
 from threadmill.workspace import run_together
@@ -52,6 +53,23 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, tmp_
     assert bag((doc_id, decode(ids)) for doc_id, ids, _ in encoded) == bag(row[:2] for row in mixed)
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_a_stage_gives_the_same_for_odd_rows_despite_clashing_columns_and_dying_tasks(spark, stage):
+    def die_in_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    clean = prose(random.Random(2), 50)
+    table = documents(spark, odd_rows() + [(None, clean), (20, clean), (20, clean)]).coalesce(2)
+    hostile = with_clashing_columns(table.mapInArrow(die_in_first_attempt, table.schema))
+
+    runs = [lambda rows=rows: stage(spark, rows, "").collect() for rows in (table, hostile)]
+    plain, despite = run_together(spark, *runs)
+
+    assert plain and bag(repr(row[:5]) for row in despite) == bag(repr(row[:5]) for row in plain)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_corpus(tmp_path, [])
     runs = [lambda query=query: query(spark, data_dir).collect() for query in (corpus_pipeline.run, *QUERIES)]

@@ -26,8 +26,10 @@ def sha256(content: Column) -> Column:
 def _combined(rows: DataFrame, salts: int) -> DataFrame:
     """One row per distinct content. The content itself stays only where the digest does not tell it apart."""
     # The partial aggregation that Spark runs before this shuffle is the stage within each task.
-    salt_winners = rows.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "salt", "content").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    salt_winners = (
+        rows.withColumn("salt", F.spark_partition_id() % salts)
+        .groupBy("digest", "salt", "content")
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
     winners = (
         salt_winners.repartition("digest")
@@ -56,9 +58,10 @@ def _grouped(documents: DataFrame, salts: int, digest: Digest) -> DataFrame:
 def duplicate_groups(documents: DataFrame, salts: int = 1024, digest: Digest = sha256) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``digest`` of its normalised text.
 
-    Texts are equal if they are identical once A-Z is lower-cased; null equals empty. Of equal texts the largest id
-    stays, and a null id only if there is no other. Repeated rows count in ``group_size`` and give repeated results.
-    Rows that share an id are grouped each by its own text. Neither ``salts`` nor ``digest`` changes the groups.
+    Texts of any length are equal if they are identical once A-Z is lower-cased; null equals empty. Of equal texts the
+    largest id stays, and a null id only if there is no other. Rows that tie in that id, such as repeated ones, are all
+    marked as kept and all count in ``group_size``. Rows that share an id are grouped each by its own text. Neither
+    ``salts`` nor ``digest`` changes the groups.
     """
     return _grouped(documents, salts, digest).select("doc_id", "keep_id", "group_size", "kept", "digest")
 

@@ -68,7 +68,7 @@ def nearby_codewords(segments: np.ndarray) -> np.ndarray:
     """For each segment a row of codeword indices: that of its own codeword, then up to five more or -1.
 
     Where two neighbours decode differently, it is enough that one names the other's codeword. The one from which
-    the way round the circle of indices is shorter does so, which halves the keys and favours no index.
+    the way along the circle of indices is shorter does so, which halves the keys and favours no index.
     """
     steps = _STEPS[_syndromes(segments)]
     indices = (segments[:, None] ^ steps) >> _CHECK_BITS

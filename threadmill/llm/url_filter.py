@@ -1,4 +1,4 @@
-"""URL filtering by rules where they fit, and by boosted trees on lexical features elsewhere. Built-in functions only."""
+"""URL filtering by rules where they fit, and else by boosted trees on lexical features. Built-in functions only."""
 
 from collections.abc import Sequence
 from functools import reduce
