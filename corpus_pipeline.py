@@ -2,6 +2,11 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns of ``documents``. Between stages the rows are stored, so a lost executor never repeats a whole stage.
+
+Any stage also works alone, on any such table. A null text counts as empty, texts of any length are taken whole, null is
+an id, language or source like any other, and an empty table gives an empty one. Further columns are passed on whatever
+their names, except by the last stage. Repeated rows are merged by the two deduplications and are otherwise treated
+alike. The operators' own descriptions say how each breaks ties.
 """
 
 from pyspark.sql import DataFrame, SparkSession
