@@ -16,5 +16,5 @@ def with_shared_views(select: str) -> str:
 
 def statement_of(query: Callable) -> str | None:
     """The SQL that gives the same rows as a query function, or None if SQL cannot state them."""
-    own = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    own = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return with_shared_views(own.read_text("utf-8")) if own.is_file() else None
