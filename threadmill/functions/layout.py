@@ -64,16 +64,16 @@ def layout_of(skipped: Iterable[tuple[int, str]], records: RecordLines) -> str:
         for line_id, text in skipped:
             if records.count and line_id > max(previous + 1, records.first) and previous < records.last:
                 frame.gaps.append(length)
-            opens_markup |= "<!" in text or text.rfind("<?") > text.rfind("?>") - 2 and "<?" in text
+            opens_markup |= "<!" in text or ("<?" in text and "?>" not in text.rpartition("<?")[2])
             if "\0" in text:
                 return DAMAGED
             frame.parser.Parse(line := f"{text}\n".encode(), False)
             length, previous = length + len(line), line_id
         frame.parser.Parse(b"", True)
     except expat.ExpatError:
-        record_may_be_root = not frame.has_root and (records.count == 1 or records.count and opens_markup)
-        is_certain = not (record_may_be_root or frame.has_doctype or opens_markup and records.close_markup)
+        record_may_be_root = not frame.has_root and (records.count == 1 or (records.count > 1 and opens_markup))
+        is_certain = not (record_may_be_root or frame.has_doctype or (opens_markup and records.close_markup))
         return DAMAGED if is_certain else DOUBTFUL
     if frame.has_other_records or frame.has_doctype or records.have_prolog:
         return DOUBTFUL
-    return DAMAGED if frame.has_gap_outside or records.count and records.last > previous else PLAIN
+    return DAMAGED if frame.has_gap_outside or (records.count and records.last > previous) else PLAIN
