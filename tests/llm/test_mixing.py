@@ -76,7 +76,7 @@ def test_the_mix_holds_the_planned_rows_and_every_shard_is_a_shuffled_sample(spa
     rows = [(no, prose(rng, 10), None, "abbbx"[no % 5]) for no in range(2_000)] + [(0, "repeated row", None, "a")] * 2
     table = with_clashing_columns(documents(spark, rows))
     weights = frame(spark, "source string, weight int", [("a", 1), ("b", 1), ("x", None), ("absent", 9)])
-    recipe = Recipe(total_share=0.9, max_epochs=3, shards=3, block_words=20)
+    recipe = Recipe(total_share=0.9, max_epochs=3, min_shards=3, block_words=20)
 
     mixed = mix(table, weights, recipe, shard_column="part")
 
@@ -87,5 +87,6 @@ def test_the_mix_holds_the_planned_rows_and_every_shard_is_a_shuffled_sample(spa
     assert {row[:-1] for row in found} <= {(*row, None, *CLASHING) for row in rows}
     for shard in range(3):
         sources = "".join(row[3] for row in found if row[-1] == shard)
-        assert len(sources) == pytest.approx(600, abs=5) and sources[:200].count("a") == pytest.approx(100, abs=30)
-        assert "x" not in sources
+        words = sum(len(row[1].split()) for row in found if row[-1] == shard)
+        assert words == pytest.approx(6_000, abs=2 * recipe.block_words)
+        assert "x" not in sources and sources[:200].count("a") == pytest.approx(100, abs=30)

@@ -5,6 +5,7 @@ is cut into blocks of equally many words, and a document belongs to the block in
 decides how many blocks each shard gets from each source, a permutation which ones, and a local sort their order.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,17 +27,19 @@ _STRETCH_BITS = 16
 class Recipe:
     """The mix has ``total_share`` times the words of the corpus, and no document more than ``max_epochs`` times.
 
-    Choose ``shards`` so that one task can sort a shard. It changes where documents go, but not which are taken.
+    It has ``min_shards`` shards, or more if they would exceed ``shard_blocks``, so that one task can always sort one.
+    These settings change where documents go, but not which are taken.
     """
 
     total_share: float = 1.0
     max_epochs: int = 1
-    shards: int = 1024
+    min_shards: int = 1024
+    shard_blocks: int = 16_384
     block_words: int = 2048
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.total_share < 0 or min(self.max_epochs, self.shards, self.block_words) < 1:
+        if self.total_share < 0 or min(self.max_epochs, self.min_shards, self.shard_blocks, self.block_words) < 1:
             raise ValueError("A mix needs a share that is not negative, an epoch, a shard and a word per block.")
 
 
@@ -142,12 +145,14 @@ def _draws(placed: DataFrame, block_words: int) -> DataFrame:
 
 def _block_shards(targets: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``shard`` of each ``block`` of each source: the slots that the tree deals out, permuted."""
-    ranges = split_quotas(targets, recipe.shards, recipe.seed).join(targets.select("source_no", "quota"), "source_no")
+    shards = max(recipe.min_shards, math.ceil((targets.agg(F.sum("quota")).first()[0] or 0) / recipe.shard_blocks))
+    ranges = split_quotas(targets, shards, recipe.seed).join(targets.select("source_no", "quota"), "source_no")
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.explode(F.sequence(F.col("start"), F.col("start") + F.col("count") - 1))
     shift = F.xxhash64(F.lit(recipe.seed), "source_no")
     block = F.pmod(F.col("slot").cast("decimal(17, 0)") * F.lit(_STRIDE) + shift, F.col("quota")).cast("bigint")
-    return ranges.repartition(tasks, "shard").withColumn("slot", slot).select("source_no", block.alias("block"), "shard")
+    slots = ranges.repartition(tasks, "shard").withColumn("slot", slot)
+    return slots.select("source_no", block.alias("block"), "shard")
 
 
 def _plan(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -155,7 +160,9 @@ def _plan(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
     units = materialize(_units(documents, recipe.seed), "mix-sizes")
     targets = materialize(_targets(units, weights, recipe), "mix-targets")
     placed = materialize(lookup_join(_laid_out(units), targets, ["origin"]), "mix-order")
-    draws = lookup_join(_draws(placed, recipe.block_words), _block_shards(targets, recipe), ["source_no", "block"])
+    # Spark would take the blocks for as few as the sources that they are generated from, and broadcast them.
+    blocks = materialize(_block_shards(targets, recipe), "mix-blocks")
+    draws = lookup_join(_draws(placed, recipe.block_words), blocks, ["source_no", "block"])
     by_epoch = F.sort_array(F.collect_list(F.struct("epoch", "shard")))
     return placed.join(draws.groupBy("source_no", "key").agg(by_epoch.alias("draws")), ["source_no", "key"], "left")
 
