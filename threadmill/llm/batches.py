@@ -21,12 +21,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 <<
         for start, stop in pairwise([0, *cuts, len(batch)]):
             if stop > start:
                 yield batch.slice(start, stop - start)
+                # Arrow's allocator would otherwise keep what the slice needed, beside NumPy's and Python's.
+                pa.default_memory_pool().release_unused()
 
 
 class Memo(dict):
     """Looks like a dict of all values of a function, and forgets them whenever it holds ``capacity``."""
 
-    def __init__(self, function: Callable, capacity: int = 400_000) -> None:
+    def __init__(self, function: Callable, capacity: int = 250_000) -> None:
         super().__init__()
         self.function, self.capacity = function, capacity
 

@@ -1,21 +1,29 @@
 """The two halves of a tokenizer: cutting text into pre-tokens, and counting the pieces of a pre-token."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from threadmill.llm.batches import Memo, Words, cut_words
+from threadmill.llm.batches import Words, cut_words
 from threadmill.llm.piece_model import Segmenter, read_model
 
 _PROBE = " It's  a probe,\n of 1234 spaced words . "
+# A plain word is a space, Latin, Greek or Cyrillic letters, and perhaps a full stop or a comma.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_PLAIN_PROBES = [" a", " camelCase,", " UPPERCASE.", " ΟΔΟΣ", " " + "long" * 100]
 
 
 class JsonTokenizer:
-    """A ``.json`` file of the tokenizers library, whose own normaliser and pre-tokenizer cut each distinct word."""
+    """A ``.json`` file of the tokenizers library, whose own normaliser and pre-tokenizer cut each distinct word.
+
+    Most words are plain, and calling the library for each would be the largest cost by far. So it is asked once how
+    it spells each letter, and plain words are respelled together, if that gives its results for a few probes.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
@@ -24,7 +32,9 @@ class JsonTokenizer:
         self._added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
         longest_first = sorted(map(re.escape, self._added), key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._cut = Memo(self._cut_word)
+        self._spelling = self._plain_spelling() if self._pre_tokenizer else {}
+        if self._spelling and self._cut_plain(_PLAIN_PROBES).to_pylist() != list(map(self._cut_word, _PLAIN_PROBES)):
+            self._spelling = {}
 
     def _cut_word(self, word: str) -> list[str]:
         found = []
@@ -35,10 +45,25 @@ class JsonTokenizer:
                 found += [pre_token for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(self._normalize(part))]
         return found
 
+    def _plain_spelling(self) -> dict[int, str]:
+        """What each character of a plain word becomes, with LF before each word and a tab between pre-tokens."""
+        in_a_word = [(letter, self._cut_word(f"a{letter}a")) for letter in _LETTERS]
+        spelling = {letter: found[0][1:-1] for letter, found in in_a_word if len(found) == 1 and found[0][1:-1]}
+        return str.maketrans(spelling | {" ": "\n" + self._cut_word(" a")[0][:-1], ".": "\t.", ",": "\t,"})
+
+    def _cut_plain(self, words: Iterable[str]) -> pa.ListArray:
+        respelled = pc.split_pattern(pa.array(["".join(words).translate(self._spelling)]), "\n")
+        return pc.split_pattern(respelled.values[1:], "\t")
+
     def cut(self, texts: pa.Array) -> tuple[Words, pa.ListArray]:
         """The words of the texts, and the pre-tokens of each distinct word."""
         words = cut_words(texts)
-        return words, pa.array(list(map(self._cut.__getitem__, words.distinct.to_pylist())), pa.list_(pa.string()))
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        is_plain = pc.match_substring_regex(words.distinct, f"^ [{letters}]+[.,]?$" if letters else "^$")
+        others = list(map(self._cut_word, words.distinct.filter(pc.invert(is_plain)).to_pylist()))
+        plain = self._cut_plain(words.distinct.filter(is_plain).to_numpy(zero_copy_only=False))
+        plain_last = pc.sort_indices(is_plain).to_numpy()
+        return words, pa.concat_arrays([pa.array(others, plain.type), plain]).take(np.argsort(plain_last))
 
     def count(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of pieces of each pre-token."""

@@ -27,7 +27,7 @@ _MAX_COMMON_BYTES = 32
 def _frequencies(batches: Iterator[pa.RecordBatch], load: Loader) -> Iterator[tuple]:
     """Per slice: its rows, its distinct pre-tokens, and a sparse matrix as arrays of row, pre-token and frequency."""
     tokenizer = None
-    for batch in slices(batches, "text", 8 << 20):
+    for batch in slices(batches, "text"):
         tokenizer = tokenizer or load()
         words, of_word = tokenizer.cut(batch["text"])
         coded = of_word.values.dictionary_encode()
@@ -60,7 +60,7 @@ def _common_pre_tokens(texts: DataFrame, load: Loader, max_common: int) -> pa.Ta
 
 
 def _scanned(texts: DataFrame, load: Loader, common: pa.Table) -> DataFrame:
-    """One numbered ``row`` per document, with the ``tokens`` of its common pre-tokens and a list of its ``rare`` ones."""
+    """One numbered ``row`` per document, with the ``tokens`` of its common pre-tokens and its ``rare`` ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
