@@ -18,10 +18,13 @@ from threadmill.llm.batches import slices
 from threadmill.llm.columns import document_texts
 from threadmill.llm.pre_tokens import Loader, tokenizer_loader
 from threadmill.operators.joins import lookup_join, stack
+from threadmill.session import tuned
 from threadmill.workspace import materialize
 
 _SAMPLED_DOCUMENTS = 30_000
 _MAX_COMMON_BYTES = 32
+# A batch of texts is held outside the heap and again in Python, so it should be no larger than a slice.
+_BATCH_BYTES = 4_000_000
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch], load: Loader) -> Iterator[tuple]:
@@ -90,8 +93,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_common: int = 25
     ``max_common`` pre-tokens of 32 bytes are broadcast; neither that number nor ties among them change a count.
     """
     load, texts = tokenizer_loader(tokenizer_path), document_texts(documents)
-    # Once stored, the row numbers stay the same whichever tasks are run again.
-    scanned = materialize(_scanned(texts, load, _common_pre_tokens(texts, load, max_common)), "pre-tokens")
+    with tuned(texts.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
+        # Once stored, the row numbers stay the same whichever tasks are run again.
+        scanned = materialize(_scanned(texts, load, _common_pre_tokens(texts, load, max_common)), "pre-tokens")
     frequencies = scanned.select("row", F.inline("rare"))
     pieces = _with_pieces(frequencies.select("pre_token").distinct(), load)
     rare = lookup_join(frequencies, pieces, ["pre_token"]).withColumn("tokens", F.col("frequency") * F.col("pieces"))
