@@ -68,6 +68,18 @@ def test_planted_blocks_leave_the_later_documents_only(spark):
     assert bag(result.select("doc_id", "text")) == bag(expected)
 
 
+def remaining_lines(spark, texts: list[list[str]]) -> list[list[str]]:
+    result = remove_repeated_blocks(documents(spark, enumerate(map("\n".join, texts))))
+    return [text.splitlines() for _, text in sorted(tuples(result.select("doc_id", "text")))]
+
+
+def test_a_block_goes_although_each_of_its_lines_was_first_seen_elsewhere(spark):
+    menu = ["Back to top", "Read our story", "Get in touch"]
+    scattered = [[line, f"own{no}"] for no, line in enumerate([*menu, "Up", "Down"])]
+    texts = [*scattered, [*menu, "first", "Up", "Down"], ["second", *menu], ["Up", "Down"]]
+    assert remaining_lines(spark, texts) == [*texts[:-2], ["second"], []]
+
+
 def test_sample_documents_lose_all_long_lines_of_earlier_ones_and_no_line_of_their_own(spark, sample_dir):
     result, seen = {row[0]: row[1:] for row in tuples(queries.line_dedup(spark, sample_dir))}, set()
     for doc_id, text in sorted(sample_rows(sample_dir, "documents", "doc_id", "text")):

@@ -1,13 +1,15 @@
 """Removing blocks of lines that a document has in common with an earlier one, by pairwise alignment.
 
-Each shared line points from its later holders to its first holder only. So there are never more pairs than lines,
-however many documents share one, and no line needs to be left out for being too frequent. Pairs are aligned on line
-hashes; texts are joined in only to be cut.
+A common block is covered by the shortest runs of its lines that have enough words for a block. Each such run points
+from its later holders to its first holder. So every block is found with a few pairs per line at most, however many
+documents share it. Pairs are aligned on line hashes; texts are joined in only to be cut.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
+from hashlib import blake2b
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +23,56 @@ from threadmill.workspace import materialize
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Per document: the ``hashes`` of its lines, and their numbers of ``words``."""
+    """Per distinct document: the ``hashes`` of its lines, and their numbers of ``words``."""
     lines = texts.where(F.col("doc_id").isNotNull()).select("key", F.split("text", "\n").alias("lines"))
     hashes = F.transform("lines", lambda line: F.unhex(F.md5(line)))
-    return lines.select("key", hashes.alias("hashes"), F.transform("lines", word_count).alias("words"))
+    hashed = lines.select("key", hashes.alias("hashes"), F.transform("lines", word_count).alias("words"))
+    return hashed.dropDuplicates(["key"])
 
 
-def _overlapping_pairs(hashed: DataFrame, rare_holders: int, min_block_words: int) -> DataFrame:
-    """``key`` and ``earlier``: documents that share a rare line, or enough words of frequent lines for a block."""
-    lines = hashed.select("key", F.inline(F.arrays_zip("hashes", "words"))).where(F.col("words") > 0)
-    holders = lines.groupBy("hashes").agg(F.min("key").alias("earlier"), F.count("*").alias("holders"))
-    repeats = lookup_join(lines, holders.where(F.col("holders") > 1), ["hashes"])
-    overlaps = (F.min("holders") <= rare_holders) | (F.sum("words") >= min_block_words)
-    later = repeats.where(F.col("key.doc_id") > F.col("earlier.doc_id"))
-    return later.groupBy("key", "earlier").agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
+def _digest(parts: list) -> bytes:
+    return blake2b(repr(parts).encode(), digest_size=16).digest()
+
+
+def _shortest_blocks(lines: list[bytes], words: list[int], enough_words: int) -> Iterator[tuple[bytes, int, int]]:
+    """Hash, start and stop of the shortest run with enough words that starts at each line, and that ends at it."""
+    for step in (1, -1):
+        ordered, before = lines[::step], [0, *accumulate(words[::step])]
+        run = b""
+        for start in reversed(range(len(lines))):
+            if (stop := bisect_left(before, before[start] + enough_words, start + 1)) <= len(lines):
+                # A blank line builds on the hash of the run after it, so that a long gap is not read for each line.
+                is_blank = before[start] == before[start + 1]
+                run = _digest([step, ordered[start], run] if is_blank else ordered[start:stop][::step])
+                yield (run, start, stop) if step == 1 else (run, len(lines) - stop, len(lines) - start)
+
+
+def _phrases(lines: list[bytes], words: list[int], enough_words: int) -> Iterator[tuple[bytes, int, int, int]]:
+    """Hash, start, stop and words of each run that has too few words for a block, and no blank line at its ends."""
+    worded = [position for position, count in enumerate(words) if count]
+    for rank, start in enumerate(worded):
+        ends = worded[rank : rank + enough_words]
+        for end, total in zip(ends, accumulate(words[position] for position in ends)):
+            if total >= enough_words:
+                break
+            yield _digest(lines[start : end + 1]), start, end + 1, total
+
+
+def _repeated_runs(hashed: DataFrame, min_block_words: int) -> DataFrame:
+    """Per ``key``, each run of lines that an earlier document has too, with the first of them as ``earlier``."""
+
+    def runs_of(key: dict, hashes: list[bytes], words: list[int]) -> Iterator[tuple]:
+        for run in {run for run, _, _ in _shortest_blocks(hashes, words, min_block_words)}:
+            yield key, run, True
+        all_words = sum(words)
+        for run, total in {(run, total) for run, _, _, total in _phrases(hashes, words, min_block_words)}:
+            yield key, run, total == all_words
+
+    schema = f"key {hashed.schema['key'].dataType.simpleString()}, run binary, is_block boolean"
+    runs = materialize(flat_map(hashed, runs_of, schema), "line-runs")
+    holders = runs.groupBy("run").agg(F.min("key").alias("earlier"), F.count("*").alias("holders"))
+    repeats = lookup_join(runs, holders.where(F.col("holders") > 1), ["run"])
+    return repeats.where(F.col("key.doc_id") > F.col("earlier.doc_id"))
 
 
 def copied_lines(ours: list[bytes], words: list[int], theirs: list[bytes], enough_words: int) -> list[int]:
@@ -65,14 +103,14 @@ def copied_lines(ours: list[bytes], words: list[int], theirs: list[bytes], enoug
     return sorted(set(copied))
 
 
-def _lines_to_remove(hashed: DataFrame, pairs: DataFrame, min_block_words: int) -> DataFrame:
+def _lines_to_remove(hashed: DataFrame, repeats: DataFrame, min_block_words: int) -> DataFrame:
     def copied(key: dict, hashes: list[bytes], words: list[int], earlier_hashes: list[bytes]) -> Iterator[tuple]:
         if lines := copied_lines(hashes, words, earlier_hashes, min(min_block_words, sum(words))):
             yield key, lines
 
-    documents = hashed.dropDuplicates(["key"])
-    earlier = documents.select(F.col("key").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
-    both = lookup_join(lookup_join(pairs, documents, ["key"]), earlier, ["earlier"])
+    pairs = repeats.where("is_block").select("key", "earlier").distinct()
+    earlier = hashed.select(F.col("key").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
+    both = lookup_join(lookup_join(pairs, hashed, ["key"]), earlier, ["earlier"])
     schema = f"key {hashed.schema['key'].dataType.simpleString()}, lines array<int>"
     found = flat_map(both.select("key", "hashes", "words", "earlier_hashes"), copied, schema)
     lines = found.select("key", F.explode("lines").alias("line"))
@@ -88,18 +126,17 @@ def remove_repeated_blocks(documents: DataFrame, min_block_words: int = 8, rare_
     """For every row: ``doc_id``, the remaining ``text``, its former ``n_lines``, and ``removed_lines`` counted from 0.
 
     Lines end at LF and are compared exactly, by 128-bit hashes; the document with the larger id is the later one. It
-    is aligned with the first holder of each of its rare lines, which occur at most ``rare_holders`` times, and with
-    the first holder of frequent lines if those add up to ``min_block_words``. An aligned block goes if it has that
-    many words or is the whole document, so a short phrase that two texts share by chance stays. Blocks go even if
-    the later document has moved or repeated them. Lines that repeat only within one document stay.
+    is aligned with the first holder of each of its shortest blocks. A common block goes if it has ``min_block_words``
+    or all words of the document, so a short phrase that two texts share by chance stays. Blocks go even if the later
+    document has moved or repeated them. Lines that repeat only within one document stay.
 
     A null text comes back empty, and a text of any length is aligned whole. A row with a null id is neither cut nor
     compared with. Rows that tie in their id are not later than each other, and repeated rows give repeated results.
     """
     texts = document_texts(documents).withColumn("key", document_key("doc_id", "text"))
     hashed = materialize(_hashed_lines(texts), "line-hashes")
-    pairs = _overlapping_pairs(hashed, rare_holders, min_block_words)
-    removals = materialize(_lines_to_remove(hashed, pairs, min_block_words), "removed-lines")
+    repeats = _repeated_runs(hashed, min_block_words)
+    removals = materialize(_lines_to_remove(hashed, repeats, min_block_words), "removed-lines")
 
     rows = lookup_join(texts, removals, ["key"], "left").withColumn("lines", F.split("text", "\n"))
     removed = F.col("removed_lines")
