@@ -80,6 +80,30 @@ def test_a_block_goes_although_each_of_its_lines_was_first_seen_elsewhere(spark)
     assert remaining_lines(spark, texts) == [*texts[:-2], ["second"], []]
 
 
+def test_short_lines_go_once_too_many_documents_hold_them_for_chance(spark):
+    cases = [
+        (["All rights reserved."], 60, True),
+        (["Share this page now"], 3, True),
+        (["Home", "", "Contact"], 5, True),
+        (["Advertisement"], 51, True),
+        (["Yes."], 50, False),
+        (["Thank you."], 4, False),
+        (["It was the best of all days."], 2, False),
+    ]
+    texts, expected = [], []
+    for shared, holders, goes in cases:
+        for holder in range(holders):
+            own = f"own{len(texts)}"
+            texts.append([own, *shared])
+            expected.append([own] if goes and holder else [own, *shared])
+    assert remaining_lines(spark, texts) == expected
+
+
+def test_repeats_within_a_document_and_repeated_rows_are_no_further_holders(spark):
+    rows = [(1, "\n".join(["Thank you."] * 60)), *[(2, "own\nThank you.")] * 60]
+    assert bag(remove_repeated_blocks(documents(spark, rows)).select("doc_id", "text")) == bag(rows)
+
+
 def test_sample_documents_lose_all_long_lines_of_earlier_ones_and_no_line_of_their_own(spark, sample_dir):
     result, seen = {row[0]: row[1:] for row in tuples(queries.line_dedup(spark, sample_dir))}, set()
     for doc_id, text in sorted(sample_rows(sample_dir, "documents", "doc_id", "text")):

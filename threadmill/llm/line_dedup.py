@@ -2,10 +2,12 @@
 
 A common block is covered by the shortest runs of its lines that have enough words for a block. Each such run points
 from its later holders to its first holder. So every block is found with a few pairs per line at most, however many
-documents share it. Pairs are aligned on line hashes; texts are joined in only to be cut.
+documents share it. Pairs are aligned on line hashes; texts are joined in only to be cut. Runs with fewer words are
+judged by their number of holders.
 """
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
@@ -59,16 +61,22 @@ def _phrases(lines: list[bytes], words: list[int], enough_words: int) -> Iterato
 
 
 def _repeated_runs(hashed: DataFrame, min_block_words: int) -> DataFrame:
-    """Per ``key``, each run of lines that an earlier document has too, with the first of them as ``earlier``."""
+    """Per ``key``, each run of lines that an earlier document has too, with the first of them as ``earlier``.
+
+    A run that is too short for a block also has its number of ``words`` and the ``lines`` of all its occurrences.
+    """
 
     def runs_of(key: dict, hashes: list[bytes], words: list[int]) -> Iterator[tuple]:
         for run in {run for run, _, _ in _shortest_blocks(hashes, words, min_block_words)}:
-            yield key, run, True
-        all_words = sum(words)
-        for run, total in {(run, total) for run, _, _, total in _phrases(hashes, words, min_block_words)}:
-            yield key, run, total == all_words
-
-    schema = f"key {hashed.schema['key'].dataType.simpleString()}, run binary, is_block boolean"
+            yield key, run, True, None, None
+        all_words, places = sum(words), defaultdict(list)
+        for run, start, stop, total in _phrases(hashes, words, min_block_words):
+            places[run, total] += range(start, stop)
+        for (run, total), lines in places.items():
+            yield key, run, total == all_words, total, lines
+
+    key_type = hashed.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, run binary, is_block boolean, words int, lines array<int>"
     runs = materialize(flat_map(hashed, runs_of, schema), "line-runs")
     holders = runs.groupBy("run").agg(F.min("key").alias("earlier"), F.count("*").alias("holders"))
     repeats = lookup_join(runs, holders.where(F.col("holders") > 1), ["run"])
@@ -103,7 +111,14 @@ def copied_lines(ours: list[bytes], words: list[int], theirs: list[bytes], enoug
     return sorted(set(copied))
 
 
-def _lines_to_remove(hashed: DataFrame, repeats: DataFrame, min_block_words: int) -> DataFrame:
+def _boilerplate(repeats: DataFrame, min_block_words: int, rare_holders: int) -> DataFrame:
+    """``key`` and ``lines`` of the short runs that too many documents hold for it to be chance."""
+    words, holders = F.col("words"), F.col("holders")
+    adds_up = (words > 1) & (words * (holders - 1) >= min_block_words)
+    return repeats.where(words.isNotNull() & (adds_up | (holders > rare_holders))).select("key", "lines")
+
+
+def _lines_to_remove(hashed: DataFrame, repeats: DataFrame, min_block_words: int, rare_holders: int) -> DataFrame:
     def copied(key: dict, hashes: list[bytes], words: list[int], earlier_hashes: list[bytes]) -> Iterator[tuple]:
         if lines := copied_lines(hashes, words, earlier_hashes, min(min_block_words, sum(words))):
             yield key, lines
@@ -113,6 +128,7 @@ def _lines_to_remove(hashed: DataFrame, repeats: DataFrame, min_block_words: int
     both = lookup_join(lookup_join(pairs, hashed, ["key"]), earlier, ["earlier"])
     schema = f"key {hashed.schema['key'].dataType.simpleString()}, lines array<int>"
     found = flat_map(both.select("key", "hashes", "words", "earlier_hashes"), copied, schema)
+    found = found.union(_boilerplate(repeats, min_block_words, rare_holders))
     lines = found.select("key", F.explode("lines").alias("line"))
     return lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
@@ -130,13 +146,17 @@ def remove_repeated_blocks(documents: DataFrame, min_block_words: int = 8, rare_
     or all words of the document, so a short phrase that two texts share by chance stays. Blocks go even if the later
     document has moved or repeated them. Lines that repeat only within one document stay.
 
+    A shorter line or run of lines leaves all but its first holder if its words, counted once for each further holder,
+    add up to ``min_block_words``, or if more than ``rare_holders`` distinct documents hold it. A single word recurs
+    by chance so readily that it goes only in the second case.
+
     A null text comes back empty, and a text of any length is aligned whole. A row with a null id is neither cut nor
     compared with. Rows that tie in their id are not later than each other, and repeated rows give repeated results.
     """
     texts = document_texts(documents).withColumn("key", document_key("doc_id", "text"))
     hashed = materialize(_hashed_lines(texts), "line-hashes")
     repeats = _repeated_runs(hashed, min_block_words)
-    removals = materialize(_lines_to_remove(hashed, repeats, min_block_words), "removed-lines")
+    removals = materialize(_lines_to_remove(hashed, repeats, min_block_words, rare_holders), "removed-lines")
 
     rows = lookup_join(texts, removals, ["key"], "left").withColumn("lines", F.split("text", "\n"))
     removed = F.col("removed_lines")
