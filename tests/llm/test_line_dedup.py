@@ -1,6 +1,7 @@
 """Patience diff against its definition, and line deduplication against planted blocks."""
 
 import random
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +45,23 @@ def test_very_long_texts_are_aligned_whole_however_their_lines_are_arranged():
         assert copied_lines(ours, [9] * len(ours), theirs, 8) == [at for at, line in enumerate(ours) if line >= 0]
 
 
+def test_a_block_of_short_lines_goes_however_often_it_is_repeated_back_to_back():
+    for copies in (2, 10_000):
+        assert copied_lines([1, 2, 3] * copies, [3] * 3 * copies, [1, 2, 3], 8) == list(range(3 * copies))
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(*[st.lists(st.sampled_from([0, 1, 3, 4, 8]), max_size=25)] * 2, st.integers(1, 9))
+def test_exactly_the_lines_of_common_blocks_are_copied(ours, theirs, enough_words):
+    """Each line is named by its number of words."""
+    held = {tuple(theirs[start:stop]) for start, stop in combinations(range(len(theirs) + 1), 2)}
+    expected = set()
+    for start, stop in combinations(range(len(ours) + 1), 2):
+        if sum(ours[start:stop]) >= enough_words and tuple(ours[start:stop]) in held:
+            expected.update(range(start, stop))
+    assert copied_lines(ours, ours, theirs, enough_words) == sorted(expected)
+
+
 def test_planted_blocks_leave_the_later_documents_only(spark):
     rng = random.Random(1)
     a, b, c, d, footer = (prose(rng, 12, 3) for _ in range(5))

@@ -9,9 +9,8 @@ judged by their number of holders.
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from hashlib import blake2b
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,31 +83,24 @@ def _repeated_runs(hashed: DataFrame, min_block_words: int) -> DataFrame:
 
 
 def copied_lines(ours: list[bytes], words: list[int], theirs: list[bytes], enough_words: int) -> list[int]:
-    """Our positions in the aligned blocks that have enough words.
+    """Our positions in all common blocks that have enough words.
 
-    A block cannot reach across a line that the other side lacks. So each stretch between such lines is aligned on its
-    own, which also finds moved and repeated blocks, and so is whatever an alignment leaves over of a stretch.
+    An alignment keeps the order of the lines and uses each of them once, so it passes over blocks that were moved or
+    repeated. What it leaves over is matched by the shortest blocks, which takes one pass for any number of copies.
     """
-    first_seen, words_of = dict(zip(reversed(theirs), reversed(range(len(theirs))))), dict(zip(ours, words))
-
-    @cache
-    def blocks_of(lines: tuple[bytes, ...]) -> list[list[int]]:
-        """Only the surroundings of its own lines matter to a stretch, so a long text is not read for each."""
-        places = [first_seen[line] for line in lines if words_of[line]]
-        return common_blocks(lines, theirs[max(min(places) - len(lines), 0) : max(places) + len(lines)])
-
-    copied, waiting = [], [[position for position, line in enumerate(ours) if line in first_seen]]
-    while waiting:
-        for _, run in groupby(enumerate(waiting.pop()), lambda entry: entry[1] - entry[0]):
-            stretch = [position for _, position in run]
-            if sum(words[position] for position in stretch) >= enough_words:
-                blocks = [[stretch[at] for at in block] for block in blocks_of(tuple(ours[at] for at in stretch))]
-                copied += (at for block in blocks if sum(words[at] for at in block) >= enough_words for at in block)
-                # Further copies of an aligned line are not aligned anew; they go if they are a block by themselves.
-                aligned = {ours[at] for block in blocks for at in block}
-                copied += (at for at in stretch if ours[at] in aligned and words[at] >= enough_words)
-                waiting.append([at for at in stretch if ours[at] not in aligned])
-    return sorted(set(copied))
+    blocks = common_blocks(ours, theirs)
+    copied = {at for block in blocks if sum(words[at] for at in block) >= enough_words for at in block}
+    if not set(theirs).isdisjoint(line for at, line in enumerate(ours) if at not in copied):
+        words_of = dict(zip(ours, words))
+        # No common block has a line that we lack, so the runs may as well end there.
+        their_words = [words_of.get(line, enough_words) for line in theirs]
+        held = {run for run, _, _ in _shortest_blocks(theirs, their_words, enough_words)}
+        spans = [(start, stop) for run, start, stop in _shortest_blocks(ours, words, enough_words) if run in held]
+        reached = 0
+        for start, stop in sorted(spans):
+            copied.update(range(max(start, reached), stop))
+            reached = max(reached, stop)
+    return sorted(copied)
 
 
 def _boilerplate(repeats: DataFrame, min_block_words: int, rare_holders: int) -> DataFrame:
