@@ -21,6 +21,10 @@ DISGUISES = {
     "w0rthl3$$ $tup!d id*ot": "worthless stupid idiot",
     "5 t u p 1 d   i d i 0 0 0 t": "stupid idiot",
     "ＩＤＩＯＴ lo\u200bser": "idiot loser",
+    "You id iot, stu pid and wor thl ess": "you idiot stupid and worthless",
+    "a stuupid idioot": "a stupid idiot",
+    "1d 10t": "idiot",
+    "yo* ar* a loser!": "you are a loser",
     "This is a GOOD book, about 1969... the moon.": "this is a good book about the moon",
     "": "",
 }
@@ -54,6 +58,11 @@ def test_a_corpus_restores_its_own_disguised_texts(spark):
     assert bag(restored.where("doc_id > 0")) == bag([(1, "idiot"), (2, "")])
 
 
+def test_fragments_and_doubled_letters_are_restored_although_the_model_has_counted_them(spark):
+    restored = restore_texts(documents(spark, [(0, PLAIN)] * 200 + [(1, "you id iot"), (2, "a stuupid book")]))
+    assert bag(restored.where("doc_id > 0")) == bag([(1, "you idiot"), (2, "a stupid book")])
+
+
 def test_disguised_insults_are_caught_and_odd_rows_left_alone(spark):
     rng = random.Random(1)
     endings = ["stupid", "idiot", "book", "moon", "good"]

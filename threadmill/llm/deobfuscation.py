@@ -2,7 +2,8 @@
 
 The channel says what each written character may stand for: itself, a letter that it resembles, or nothing. That gives
 a lattice of readings, and a Viterbi pass picks the one that is likeliest under the channel and a character language
-model of the corpus together. A word without any sign of disguise has only its literal reading and skips the pass.
+model of the corpus together. A word that is unlikely under the model may be a fragment, so it is decoded along with its
+neighbours. A likely word without any sign of disguise keeps its literal reading and skips the pass.
 """
 
 import math
@@ -25,6 +26,8 @@ _HASH_FACTOR = 696_931
 _BACKOFF_WEIGHT = 5.0
 _ALPHABET = 100
 _BEAM = 12.0
+# A word is unlikely if a character, or its end, follows those before it in at most this share of the corpus's cases.
+_UNLIKELY_SHARE = 0.001
 
 # Leetspeak: the letters that a digit or symbol is written for.
 _LOOK_ALIKES = {
@@ -34,10 +37,12 @@ _LOOK_ALIKES = {
 # How likely a character stands for a letter that it resembles, for itself although it resembles one, for a repeat of
 # the one before, and for mere spacing.
 _LOG_LOOK_ALIKE, _LOG_LITERAL, _LOG_REPEAT, _LOG_SPACER = map(math.log, (0.3, 0.2, 0.1, 0.2))
+# How likely an ordinary space splits a word.
+_LOG_SPLIT = math.log(0.01)
 
 _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]")
 _SPACED_OUT = re.compile(r" [^ ] [^ ](?: [^ ](?![^\W_]))+")
-_DISGUISE = re.compile(r"[\W\d_][^\W\d_]|[^\W\d_][\d$@€+]|([^\W\d_])\1(?:\1|(.)\2)")
+_DISGUISE = re.compile(r"[\W\d_][^\W\d_]|[^\W\d_][\d$@€+!|*(]|([^\W\d_])\1(?:\1|(.)\2)")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
 _NON_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -78,6 +83,7 @@ class Restorer:
     def __init__(self, counts: np.ndarray) -> None:
         self._counts = counts
         self._log_probability = Memo(lambda ngram: math.log(self._probability(ngram)))
+        self._rare = Memo(self._is_rare)
         self._restored = Memo(self._restore_word)
 
     def _count(self, ngram: str) -> float:
@@ -88,7 +94,7 @@ class Restorer:
 
     def _probability(self, ngram: str) -> float:
         """Of the last character after the others, interpolated with the shorter contexts."""
-        shorter = self._probability(ngram[1:]) if len(ngram) > 1 else 1 / _ALPHABET
+        shorter = math.exp(self._log_probability[ngram[1:]]) if len(ngram) > 1 else 1 / _ALPHABET
         context = self._count(ngram[:-1])
         return (min(self._count(ngram), context) + _BACKOFF_WEIGHT * shorter) / (context + _BACKOFF_WEIGHT)
 
@@ -100,7 +106,7 @@ class Restorer:
             readings = [(character if character.isalpha() else " ", _LOG_LITERAL * (character in _LOOK_ALIKES))]
             readings += [(letter, _LOG_LOOK_ALIKE) for letter in _LOOK_ALIKES.get(character, "")]
             if not character.isalnum():
-                readings.append(("", _LOG_SPACER))
+                readings.append(("", _LOG_SPLIT if character == " " else _LOG_SPACER))
             elif {character, *_LOOK_ALIKES.get(character, "")} & {before, *_LOOK_ALIKES.get(before, "")}:
                 readings.append(("", _LOG_REPEAT))
             yield readings
@@ -130,10 +136,37 @@ class Restorer:
             characters.append(character)
         return "".join(reversed(characters)).strip()
 
-    def _restore_word(self, written: str) -> str:
+    def _is_rare(self, ngram: str) -> bool:
+        """The model has counted the disguised words too, so the occurrence in question is left out."""
+        return self._count(ngram) - 1 <= _UNLIKELY_SHARE * self._count(ngram[:-1])
+
+    def _is_unlikely(self, word: str) -> bool:
+        ngram = " "
+        for character in f"{word} ":
+            ngram = ngram[1 - ORDER :] + character
+            if self._rare[ngram]:
+                return True
+        return False
+
+    def _restore_word(self, written: str) -> str | None:
+        """The reading of a word on its own, or None if that is unlikely."""
         if _DISGUISE.search(written):
-            return self.decode(_LONG_RUN.sub(r"\1\1\1", written))
-        return written if written.isalpha() else _NON_LETTERS.sub(" ", written).strip()
+            reading = self.decode(_LONG_RUN.sub(r"\1\1\1", written))
+        else:
+            reading = written if written.isalpha() else _NON_LETTERS.sub(" ", written).strip()
+        return None if any(map(self._is_unlikely, reading.split())) else reading
+
+    def _restore_words(self, words: list[str]) -> list[str]:
+        """The readings of the words. Unlikely ones are tied to their neighbours, and each such stretch read as one."""
+        readings, stretches, position = list(map(self._restored.__getitem__, words)), [], -1
+        for _ in range(readings.count(None)):
+            position = readings.index(None, position + 1)
+            start = stretches.pop()[0] if stretches and position <= stretches[-1][1] else max(position - 1, 0)
+            stretches.append((start, min(position + 2, len(words))))
+        for start, stop in stretches:
+            readings[start:stop] = [""] * (stop - start)
+            readings[start] = self.decode(_LONG_RUN.sub(r"\1\1\1", " ".join(words[start:stop])))
+        return readings
 
     def restore(self, text: str) -> str:
         """The text's words in lower case, without disguise or punctuation, joined by single spaces."""
@@ -142,4 +175,4 @@ class Restorer:
         spaced = f" {' '.join(text.lower().split())}"
         # Letters that stand alone are tied into one word, in which each tie may be read as a space or as nothing.
         tied = _SPACED_OUT.sub(lambda letters: " " + letters[0][1:].replace(" ", "_"), spaced)
-        return " ".join(filter(None, map(self._restored.__getitem__, tied.split())))
+        return " ".join(filter(None, self._restore_words(tied.split())))
