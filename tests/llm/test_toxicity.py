@@ -1,9 +1,13 @@
 """Restoring disguised words, and scores on held-out rows. The insults and their disguises are made up for the tests."""
 
+import cProfile
 import itertools
+import pstats
 import random
+import re
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
@@ -53,6 +57,38 @@ def test_decoding_finds_the_best_of_all_paths(restorer, written):
     assert restorer.decode(written).split() == spelled(max(itertools.product(*restorer.lattice(written)), key=score))
 
 
+def test_a_large_plain_vocabulary_takes_no_python_call_per_word(spark):
+    plain = prose(random.Random(2), 20_000, syllables=5)
+    counts = deobfuscation.count_character_ngrams(documents(spark, [(1, plain)] + [(2, PLAIN)] * 200))
+    restorer, profile = deobfuscation.Restorer(counts), cProfile.Profile()
+    assert restorer.restore(PLAIN) == PLAIN
+
+    assert profile.runcall(restorer.restore, f"{plain} you id iot") == f"{plain} you idiot"
+    assert pstats.Stats(profile).total_calls < len(set(plain.split())) / 4
+
+
+def test_signs_of_disguise_are_found_in_every_short_word_whatever_its_neighbours():
+    signs = re.compile(r"[\W\d_][^\W\d_]|[^\W\d_][\d$@€+!|*(]|([^\W\d_])\1(?:\1|(.)\2)")
+    words = ["".join(word) for length in range(5) for word in itertools.product("aé²1٣€!._\0", repeat=length)]
+    letters, is_disguised = deobfuscation._letters_and_disguises(words)
+    assert letters == [re.sub(r"[\W\d_]", "", word) for word in words]
+    assert is_disguised.tolist() == [bool(signs.search(word)) for word in words]
+
+
+def test_texts_of_one_batch_are_read_as_if_each_were_alone(restorer):
+    texts = ["you id", "iot", "", "stu", "...", "pid book", *DISGUISES]
+    batches = [pa.array(batch, pa.string()) for batch in (texts, [], texts[::-1])]
+    restored = pa.chunked_array(restorer.restore_batches(batches)).to_pylist()
+    assert restored == [restorer.restore(text) for text in texts + texts[::-1]]
+
+
+def test_texts_keep_their_ids_when_a_batch_is_restored_in_several_slices(spark):
+    filler = " ".join([PLAIN] * 8_000)
+    table = documents(spark, [(no, f"{filler} {written}") for no, written in enumerate(DISGUISES)]).coalesce(1)
+    endings = {no: text.removeprefix(filler).strip() for no, text in tuples(restore_texts(table))}
+    assert endings == dict(enumerate(DISGUISES.values()))
+
+
 def test_a_corpus_restores_its_own_disguised_texts(spark):
     restored = restore_texts(documents(spark, [(0, PLAIN)] * 200 + [(1, "1 d 1 0 t"), (2, None)]))
     assert bag(restored.where("doc_id > 0")) == bag([(1, "idiot"), (2, "")])

@@ -3,13 +3,14 @@
 The channel says what each written character may stand for: itself, a letter that it resembles, or nothing. That gives
 a lattice of readings, and a Viterbi pass picks the one that is likeliest under the channel and a character language
 model of the corpus together. A word that is unlikely under the model may be a fragment, so it is decoded along with its
-neighbours. A likely word without any sign of disguise keeps its literal reading and skips the pass.
+neighbours. A likely word without any sign of disguise keeps its literal reading and skips the pass. Most words
+are of that kind, so they are told from the others with array operations, on the distinct words of many texts at once.
 """
 
 import math
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,8 @@ _LOG_SPLIT = math.log(0.01)
 
 _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]")
 _SPACED_OUT = re.compile(r" [^ ] [^ ](?: [^ ](?![^\W_]))+")
-_DISGUISE = re.compile(r"[\W\d_][^\W\d_]|[^\W\d_][\d$@€+!|*(]|([^\W\d_])\1(?:\1|(.)\2)")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
-_NON_LETTERS = re.compile(r"[\W\d_]+")
+_SPACE = ord(" ")
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,58 +77,111 @@ def count_character_ngrams(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def _normalized(text: str) -> str:
+    """The text's written words in lower case, joined by single spaces."""
+    if not text.isascii():
+        text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
+    spaced = f" {' '.join(text.lower().split())}"
+    # Letters that stand alone are tied into one word, in which each tie may be read as a space or as nothing.
+    return _SPACED_OUT.sub(lambda letters: " " + letters[0][1:].replace(" ", "_"), spaced)[1:]
+
+
+def _spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the words, each followed by a space, and the position at which each word starts."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    return np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), np.uint32), np.cumsum(sizes) - sizes
+
+
+def _letters_and_disguises(words: list[str]) -> tuple[list[str], np.ndarray]:
+    """The letters of each word, and whether it shows a sign of disguise.
+
+    The signs are a letter after a non-letter, a digit or look-alike after a letter, a tripled letter, and a doubled
+    letter before another doubled character.
+    """
+    codes, starts = _spelled(words)
+    is_space, is_digit = codes == _SPACE, np.strings.isdecimal(codes.view("U1"))
+    is_letter = np.strings.isalnum(codes.view("U1")) & ~is_digit
+    is_look_alike = is_digit | np.isin(codes, list(map(ord, _LOOK_ALIKES)))
+    is_doubled = (codes == np.roll(codes, -1)) & ~is_space
+    signs = is_letter & (
+        np.roll(~is_letter & ~is_space, 1)
+        | np.roll(is_look_alike, -1)
+        | (is_doubled & (np.roll(is_doubled, -1) | np.roll(is_doubled, -2)))
+    )
+    letters = codes[is_letter | is_space].tobytes().decode("utf-32-le").split(" ")[:-1]
+    return letters, np.logical_or.reduceat(signs, starts)
+
+
+def _stretches(is_unlikely: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the unlikely words and their neighbours in the same text, and which of these start a stretch."""
+    is_tied_back = np.r_[False, is_unlikely] | np.r_[is_unlikely, False]
+    is_tied_back[offsets] = False
+    members = np.flatnonzero(is_unlikely | is_tied_back[:-1] | is_tied_back[1:])
+    return members, np.flatnonzero(~is_tied_back[members])
+
+
+def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, words), " ")
+
+
+def _channel_readings(pair: str) -> list[tuple[str, float]]:
+    """What the second character may stand for after the first, with the log probability of each reading."""
+    before, character = pair
+    readings = [(character if character.isalpha() else " ", _LOG_LITERAL * (character in _LOOK_ALIKES))]
+    readings += [(letter, _LOG_LOOK_ALIKE) for letter in _LOOK_ALIKES.get(character, "")]
+    if not character.isalnum():
+        readings.append(("", _LOG_SPLIT if character == " " else _LOG_SPACER))
+    elif {character, *_LOOK_ALIKES.get(character, "")} & {before, *_LOOK_ALIKES.get(before, "")}:
+        readings.append(("", _LOG_REPEAT))
+    return readings
+
+
 class Restorer:
     """Restores texts within one task, decoding each distinct word once."""
 
     def __init__(self, counts: np.ndarray) -> None:
         self._counts = counts
         self._log_probability = Memo(lambda ngram: math.log(self._probability(ngram)))
-        self._rare = Memo(self._is_rare)
-        self._restored = Memo(self._restore_word)
-
-    def _count(self, ngram: str) -> float:
-        cell = 0
-        for character in ngram:
-            cell = (cell * _HASH_FACTOR + ord(character)) % CELLS
-        return float(self._counts[cell])
+        self._channel = Memo(_channel_readings)
+        self._decoded_words = Memo(self._decode_shortened)
 
     def _probability(self, ngram: str) -> float:
         """Of the last character after the others, interpolated with the shorter contexts."""
         shorter = math.exp(self._log_probability[ngram[1:]]) if len(ngram) > 1 else 1 / _ALPHABET
-        context = self._count(ngram[:-1])
-        return (min(self._count(ngram), context) + _BACKOFF_WEIGHT * shorter) / (context + _BACKOFF_WEIGHT)
+        context_cell = cell = 0
+        for character in ngram:
+            context_cell, cell = cell, (cell * _HASH_FACTOR + ord(character)) % CELLS
+        context = self._counts.item(context_cell)
+        return (min(self._counts.item(cell), context) + _BACKOFF_WEIGHT * shorter) / (context + _BACKOFF_WEIGHT)
 
-    @staticmethod
-    def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
+    def lattice(self, written: str) -> Iterator[list[tuple[str, float]]]:
         """For each character, its readings with their log probability in the channel. A space ends a word."""
         before = " "
         for character in written:
-            readings = [(character if character.isalpha() else " ", _LOG_LITERAL * (character in _LOOK_ALIKES))]
-            readings += [(letter, _LOG_LOOK_ALIKE) for letter in _LOOK_ALIKES.get(character, "")]
-            if not character.isalnum():
-                readings.append(("", _LOG_SPLIT if character == " " else _LOG_SPACER))
-            elif {character, *_LOOK_ALIKES.get(character, "")} & {before, *_LOOK_ALIKES.get(before, "")}:
-                readings.append(("", _LOG_REPEAT))
-            yield readings
+            yield self._channel[before + character]
             before = character if character.isalnum() or character in _LOOK_ALIKES else before
         yield [(" ", 0.0)]
 
     def decode(self, written: str) -> str:
         """The likeliest reading. A state is the end of the current word; a path is a linked list of characters."""
         paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
+        best = 0.0
         for readings in self.lattice(written):
-            floor = max(score for score, _ in paths.values()) - _BEAM
+            floor, best = best - _BEAM, -math.inf
             extended: dict[str, tuple[float, tuple]] = {}
             for state, (score, path) in paths.items():
-                for character, log_channel in readings if score >= floor else ():
+                if score < floor:
+                    continue
+                for character, log_channel in readings:
                     if not character or character == state == " ":
-                        next_state, candidate = state, (score + log_channel, path)
+                        next_state, next_score, next_path = state, score + log_channel, path
                     else:
                         ngram = state + character
                         next_state = " " if character == " " else ngram[1 - ORDER :]
-                        candidate = score + log_channel + self._log_probability[ngram], (character, path)
-                    if next_state not in extended or candidate[0] > extended[next_state][0]:
-                        extended[next_state] = candidate
+                        next_score, next_path = score + log_channel + self._log_probability[ngram], (character, path)
+                    if next_state not in extended or next_score > extended[next_state][0]:
+                        extended[next_state] = next_score, next_path
+                        best = next_score if next_score > best else best
             paths = extended
         characters, path = [], paths[" "][1]
         while path:
@@ -136,43 +189,53 @@ class Restorer:
             characters.append(character)
         return "".join(reversed(characters)).strip()
 
-    def _is_rare(self, ngram: str) -> bool:
-        """The model has counted the disguised words too, so the occurrence in question is left out."""
-        return self._count(ngram) - 1 <= _UNLIKELY_SHARE * self._count(ngram[:-1])
-
-    def _is_unlikely(self, word: str) -> bool:
-        ngram = " "
-        for character in f"{word} ":
-            ngram = ngram[1 - ORDER :] + character
-            if self._rare[ngram]:
-                return True
-        return False
-
-    def _restore_word(self, written: str) -> str | None:
-        """The reading of a word on its own, or None if that is unlikely."""
-        if _DISGUISE.search(written):
-            reading = self.decode(_LONG_RUN.sub(r"\1\1\1", written))
-        else:
-            reading = written if written.isalpha() else _NON_LETTERS.sub(" ", written).strip()
-        return None if any(map(self._is_unlikely, reading.split())) else reading
-
-    def _restore_words(self, words: list[str]) -> list[str]:
-        """The readings of the words. Unlikely ones are tied to their neighbours, and each such stretch read as one."""
-        readings, stretches, position = list(map(self._restored.__getitem__, words)), [], -1
-        for _ in range(readings.count(None)):
-            position = readings.index(None, position + 1)
-            start = stretches.pop()[0] if stretches and position <= stretches[-1][1] else max(position - 1, 0)
-            stretches.append((start, min(position + 2, len(words))))
-        for start, stop in stretches:
-            readings[start:stop] = [""] * (stop - start)
-            readings[start] = self.decode(_LONG_RUN.sub(r"\1\1\1", " ".join(words[start:stop])))
+    def _decode_shortened(self, written: str) -> str:
+        return self.decode(_LONG_RUN.sub(r"\1\1\1", written))
+
+    def _are_unlikely(self, readings: list[str]) -> np.ndarray:
+        """Whether each reading has an unlikely word. An n-gram reaches back at most to the space before its word."""
+        codes, starts = _spelled(readings)
+        is_first = np.roll(codes, 1) == _SPACE
+        cells = codes.astype(np.int64)
+        for _ in range(ORDER - 1):
+            contexts = np.where(is_first, _SPACE, np.roll(cells, 1))
+            cells = (contexts * _HASH_FACTOR + codes) % CELLS
+        # The model has counted the disguised words too, so the occurrence in question is left out.
+        is_rare = self._counts[cells].astype(float) - 1 <= _UNLIKELY_SHARE * self._counts[contexts].astype(float)
+        is_empty = is_first & (codes == _SPACE)
+        return np.logical_or.reduceat(is_rare & ~is_empty, starts)
+
+    def _read_alone(self, words: list[str]) -> list[str]:
+        """The reading of each word without its neighbours."""
+        readings, is_disguised = _letters_and_disguises(words)
+        for position in np.flatnonzero(is_disguised).tolist():
+            readings[position] = self._decoded_words[words[position]]
         return readings
 
+    def _restore_together(self, texts: list[str]) -> pa.Array:
+        """Unlikely words are tied to their neighbours, and each such stretch is read as one."""
+        split = pc.split_pattern(pa.array(map(_normalized, texts), pa.string()), " ")
+        words, offsets = split.flatten(), split.offsets.to_numpy()
+        distinct = words.dictionary_encode()
+        choices = distinct.indices.to_numpy().copy()
+        readings = self._read_alone(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+
+        members, starts = _stretches(self._are_unlikely(readings)[choices], offsets)
+        stretches = _joined(words.take(members), np.r_[starts, len(members)]).dictionary_encode()
+        # The first word of a stretch gets the reading of all of it, and the others an empty one.
+        choices[members] = len(readings)
+        choices[members[starts]] = len(readings) + 1 + stretches.indices.to_numpy()
+        readings += ["", *map(self._decode_shortened, stretches.dictionary.to_pylist())]
+
+        all_readings = pa.array(readings, pa.string())
+        kept = np.flatnonzero(pc.binary_length(all_readings).to_numpy()[choices])
+        return _joined(all_readings.take(choices[kept]), np.searchsorted(kept, offsets))
+
     def restore(self, text: str) -> str:
         """The text's words in lower case, without disguise or punctuation, joined by single spaces."""
-        if not text.isascii():
-            text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
-        spaced = f" {' '.join(text.lower().split())}"
-        # Letters that stand alone are tied into one word, in which each tie may be read as a space or as nothing.
-        tied = _SPACED_OUT.sub(lambda letters: " " + letters[0][1:].replace(" ", "_"), spaced)
-        return " ".join(filter(None, self._restore_words(tied.split())))
+        return self._restore_together([text])[0].as_py()
+
+    def restore_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """What ``restore`` gives for every text, in order, in slices of bounded size."""
+        for batch in slices((pa.record_batch({"text": texts}) for texts in batches), "text"):
+            yield self._restore_together(batch["text"].to_pylist())

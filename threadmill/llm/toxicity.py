@@ -36,8 +36,7 @@ _EXAMPLES_PER_TASK = 20_000
 
 def _restored_texts(texts: Column, model: Broadcast) -> Column:
     def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer = Restorer(model.value)
-        return (pa.array([restorer.restore(text.as_py()) for text in batch], pa.string()) for batch in batches)
+        return Restorer(model.value).restore_batches(batches)
 
     return F.arrow_udf(restore, "string")(texts)
 
@@ -53,13 +52,12 @@ def _cues_found(texts: Column, cues: list[str], model: Broadcast | None) -> Colu
     """The cues in each text, which is restored first if there is a ``model``."""
 
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restore = Restorer(model.value).restore if model else str
         automaton = ahocorasick.Automaton()
         for cue in cues:
             automaton.add_word(cue, cue)
         automaton.make_automaton()
-        for batch in batches:
-            yield pa.array([_cues_in(restore(text.as_py()), automaton) for text in batch], pa.list_(pa.string()))
+        for batch in Restorer(model.value).restore_batches(batches) if model else batches:
+            yield pa.array([_cues_in(text.as_py(), automaton) for text in batch], pa.list_(pa.string()))
 
     return F.arrow_udf(find, "array<string>")(texts)
 
